@@ -1,0 +1,141 @@
+"""The live payment feed: a folder into which each load drops Parquet files of payments."""
+
+from datetime import date, timedelta
+from decimal import Decimal
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import all_filled, or_zero
+from tallyhouse.functions.dates import day_of, moment, up_to_day
+from tallyhouse.functions.money import MONEY, TOTAL, total
+from tallyhouse.session import run_together
+from tallyhouse.sources import folders
+from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.streaming.runner import drain, file_stream
+from tallyhouse.workspace import materialize
+
+FEED_COLUMNS = "order_id bigint, paid_at timestamp_ntz, paid_sum decimal(18,2), loaded_at timestamp_ntz"
+# Rows that agree in these columns are deliveries of one payment.
+PAYMENT = ("order_id", "paid_at", "paid_sum")
+
+
+def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The payments in the files under ``folder``, as a stream in the order in which the files arrived."""
+    return file_stream(spark, files_per_batch).schema(FEED_COLUMNS).parquet(str(folder), recursiveFileLookup=True)
+
+
+def update_daily_totals(
+    feed: DataFrame, output: str, lateness: timedelta = timedelta(hours=72), disorder: timedelta = timedelta(days=1)
+) -> KeyedTable:
+    """Add the newly arrived payments to the takings per day in ``output/daily_totals``, and return that table.
+
+    A row loaded more than ``lateness`` after it was paid is late, and one with a gap is invalid; both go to
+    ``output/quarantine``. Of the others, each payment counts once however often it is delivered.
+
+    A payment is remembered only for as long as a copy of it can still come on time, so the state stays bounded.
+    That relies on files arriving in ``loaded_at`` order give or take ``disorder``; the run fails if they don't.
+    """
+    spark = feed.sparkSession
+    table = KeyedTable(spark, f"{output}/daily_totals", ["paid_on"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch)
+        set_aside = rows.where(F.col("verdict").isin("invalid", "late")).withColumnRenamed("verdict", "reason")
+        run_together(
+            spark,
+            [
+                partial(folders.publish_batch, set_aside, f"{output}/quarantine", batch_id),
+                partial(table.merge, f"batch-{batch_id}", _totals_after(rows, table)),
+            ],
+        )
+
+    query = drain(_with_first_deliveries(feed, lateness, disorder), output, handle)
+    if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
+        raise RuntimeError(f"payments arrived more than {disorder} out of order; rebuild {output} with a larger `disorder`")
+    return table
+
+
+def _with_first_deliveries(feed: DataFrame, lateness: timedelta, disorder: timedelta) -> DataFrame:
+    """Each row with the ``verdict`` invalid, late or on_time, and each new payment once more as first."""
+    delay = F.col("loaded_at") - F.col("paid_at")
+    too_late = delay > F.lit(int(lateness.total_seconds())).cast("interval second")
+    judged = feed.withColumn("verdict", F.when(~all_filled(PAYMENT), "invalid").when(too_late, "late").otherwise("on_time"))
+
+    def watermarked(rows: DataFrame, time: str) -> DataFrame:
+        horizon = f"{int((lateness + disorder).total_seconds()) + 1} seconds"
+        return rows.withColumn("instant", _as_instant(F.col(time))).withWatermark("instant", horizon)
+
+    # Spark forgets by the earlier of the two watermarks, so a payment dated far ahead can't push others out.
+    firsts = watermarked(judged.where(F.col("verdict") == "on_time"), "paid_at").dropDuplicates(["order_id", "instant", "paid_sum"])
+    return watermarked(judged, "loaded_at").drop("instant").unionByName(firsts.withColumn("verdict", F.lit("first")).drop("instant"))
+
+
+def _as_instant(time: Column) -> Column:
+    """A zone-less time read as UTC. Watermarks need instants, and a zone with summer time would merge some."""
+    return F.timestamp_seconds((time - moment(date(1970, 1, 1))).cast("decimal(20,6)"))
+
+
+def _totals_after(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    """The totals of the days that the batch ``rows`` touches, with what ``table`` already holds for them."""
+    is_first, is_on_time, is_late = (F.col("verdict") == verdict for verdict in ("first", "on_time", "late"))
+    added = (
+        rows.where(F.col("verdict") != "invalid")
+        .groupBy(day_of("paid_at").alias("paid_on"))
+        .agg(
+            F.count_if(is_first).alias("payments"),
+            total(F.when(is_first, F.col("paid_sum"))).alias("amount"),
+            (F.count_if(is_on_time) - F.count_if(is_first)).alias("redelivered"),
+            F.count_if(is_late).alias("late_rows"),
+        )
+    )
+    if not table.labels():
+        return added
+    measures = added.drop("paid_on").schema
+    stored = table.read().select("paid_on", F.struct(*measures.names).alias("stored"))
+    sums = {each.name: (F.col(each.name) + or_zero(f"stored.{each.name}")).cast(each.dataType) for each in measures}
+    return added.join(stored, "paid_on", "left").withColumns(sums).drop("stored")
+
+
+def loan_terms(orders: DataFrame, plan: DataFrame, as_of: date) -> DataFrame:
+    """What a balance is held against: per loan, the amount ``due`` by ``as_of`` and its ``closed_at``."""
+    due = plan.where(up_to_day(F.col("plan_at"), as_of)).select("order_id", "plan_sum_total")
+    closed = orders.where(F.col("closed_at").isNotNull()).select("order_id", "closed_at")
+    return (
+        due.unionByName(closed, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(F.max("plan_sum_total").alias("due"), F.max("closed_at").alias("closed_at"))
+    )
+
+
+def update_balances(
+    feed: DataFrame, terms: DataFrame, as_of: date, output: str, tolerance: Decimal = Decimal("0.01")
+) -> KeyedTable:
+    """Apply the newly arrived payments to each loan's balance in ``output/balances``, and return that table.
+
+    Every payment made by ``as_of`` counts, however late and however often it arrives. ``terms`` comes from
+    :func:`loan_terms` and is read for every batch, so it should be stored. The stream's state is one row of sums
+    per loan, and a batch writes only the loans that it changed.
+    """
+    table = KeyedTable(feed.sparkSession, f"{output}/balances", ["order_id"])
+    sums = (
+        feed.where(F.col("order_id").isNotNull() & up_to_day(F.col("paid_at"), as_of))
+        .groupBy("order_id")
+        .agg(F.count("*").alias("payments"), total("paid_sum").alias("paid"), F.max("paid_at").alias("last_paid_at"))
+    )
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        due = or_zero("due").cast(MONEY)
+        balance = (due - F.col("paid")).cast(TOTAL)
+        # Spark commits the state only when the batch is read, which a repeated merge wouldn't do.
+        balances = materialize(changed).join(terms, "order_id", "left").select(
+            *sums.columns,
+            due.alias("due"),
+            balance.alias("balance"),
+            ((balance > tolerance) & F.col("closed_at").isNull()).alias("in_arrears"),
+        )
+        table.merge(f"batch-{batch_id}", balances)
+
+    drain(sums, output, handle, mode="update")
+    return table
