@@ -25,8 +25,7 @@ MONTH_NAMES = (
 )
 
 _MONTH_LABEL = r"\A([^ ]+) ([0-9]{4})\z"
-_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+TIMESTAMP_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 
 
 def moment(when: date) -> Column:
@@ -39,6 +38,11 @@ def day_of(timestamp: Column | str) -> Column:
     return (F.col(timestamp) if isinstance(timestamp, str) else timestamp).cast("date")
 
 
+def on_day(day: date) -> Column:
+    """A date literal. Unlike ``lit`` it doesn't pass through the machine's time zone."""
+    return day_of(moment(day))
+
+
 def month_of(timestamp: Column | str) -> Column:
     """The first day of a date's or timestamp's month."""
     return F.trunc(day_of(timestamp), "month")
@@ -49,11 +53,10 @@ def up_to_day(timestamp: Column, last_day: date) -> Column:
     return timestamp < moment(last_day + timedelta(days=1))
 
 
-def in_month(day: Column, month: date) -> Column:
-    """Whether the date ``day`` falls in ``month``'s month, in a form that a scan can filter by."""
-    first = month.replace(day=1)
-    following = (first + timedelta(days=31)).replace(day=1)
-    return (day >= day_of(moment(first))) & (day < day_of(moment(following)))
+def in_month(day: Column, month: date, through: date | None = None) -> Column:
+    """Whether the date ``day`` falls in ``month``, or from there ``through`` a later one, as a range for a scan."""
+    following = ((through or month).replace(day=1) + timedelta(days=31)).replace(day=1)
+    return (day >= on_day(month.replace(day=1))) & (day < on_day(following))
 
 
 def same_month(first: Column, second: Column) -> Column:
@@ -74,7 +77,7 @@ def seconds_since(timestamp: Column, start: date) -> Column:
 
 def days_since(timestamp: Column, start: date) -> Column:
     """Signed calendar days from ``start`` to ``timestamp``; the time of day is ignored."""
-    return F.datediff(day_of(timestamp), day_of(moment(start)))
+    return F.datediff(day_of(timestamp), on_day(start))
 
 
 def months_since(later: Column, earlier: Column) -> Column:
@@ -95,6 +98,6 @@ def parse_month_label(label: Column, names: Sequence[str] = MONTH_NAMES) -> Colu
     return F.make_date(year, month, F.lit(1))
 
 
-def parse_timestamp(text: Column, separators: str = " T") -> Column:
-    """A real ``yyyy-MM-dd`` date, perhaps followed by a separator and ``HH:mm:ss``; otherwise null."""
-    return F.when(matches(text, f"{_DAY}(?:[{separators}]{_TIME})?"), text.try_cast("timestamp_ntz"))
+def parse_timestamp(text: Column) -> Column:
+    """A real ``yyyy-MM-dd`` date, perhaps followed by a space or ``T`` and ``HH:mm:ss``; otherwise null."""
+    return F.when(matches(text, TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))

@@ -14,7 +14,7 @@ TOTAL = "decimal(28,2)"
 # Two more places hold a whole percentage of an amount without rounding.
 COMMISSION = "decimal(28,4)"
 
-_AMOUNT = r"-?[0-9]{1,15}(?:\.[0-9]+)?"
+AMOUNT_PATTERN = r"-?[0-9]{1,15}(?:\.[0-9]+)?"
 
 
 def total(amount: Column | str, as_type: str = TOTAL) -> Column:
@@ -24,7 +24,7 @@ def total(amount: Column | str, as_type: str = TOTAL) -> Column:
 
 def parse_money(text: Column) -> Column:
     """A written amount rounded half up to cents: ``0.28999999999999998`` gives 0.29, junk gives null."""
-    return F.when(matches(text, _AMOUNT), text.try_cast(MONEY))
+    return F.when(matches(text, AMOUNT_PATTERN), text.try_cast(MONEY))
 
 
 def has_sub_cent_digits(text: Column) -> Column:

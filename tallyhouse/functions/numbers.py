@@ -4,9 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Eighteen digits always fit a bigint.
-_DIGITS = r"[0-9]{1,18}"
-_DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
-_FLOAT = r"(?i)\s*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity)\s*"
+COUNT_PATTERN = r"[0-9]{1,18}"
+INTEGER_PATTERN = f"-?{COUNT_PATTERN}"
+_DECIMAL_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?"
+_FLOAT_PATTERN = r"(?i)\s*[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity)\s*"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -14,29 +15,24 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def is_integer(text: Column, signed: bool = True) -> Column:
-    """Whether ``text`` is 1 to 18 digits, after a minus if ``signed`` allows one."""
-    return matches(text, f"-?{_DIGITS}" if signed else _DIGITS)
+def is_integer(text: Column) -> Column:
+    """Whether ``text`` is 1 to 18 digits with an optional minus."""
+    return matches(text, INTEGER_PATTERN)
 
 
 def is_decimal(text: Column) -> Column:
     """Whether ``text`` is digits with an optional minus and an optional fraction."""
-    return matches(text, _DECIMAL)
+    return matches(text, _DECIMAL_PATTERN)
 
 
 def is_number(text: Column) -> Column:
     """Whether ``text`` is any floating-point literal, such as `` 1.2E+09 ``, ``.5`` or ``nan``."""
-    return matches(text, _FLOAT)
-
-
-def parse_integer(text: Column, signed: bool = True) -> Column:
-    """``text`` as a bigint if :func:`is_integer` accepts it."""
-    return F.when(is_integer(text, signed), text.try_cast("bigint"))
+    return matches(text, _FLOAT_PATTERN)
 
 
 def parse_count(text: Column) -> Column:
-    """A count written as plain digits; spaces around them are ignored."""
-    return parse_integer(F.trim(text), signed=False)
+    """A count written as 1 to 18 plain digits; spaces around them are ignored."""
+    return F.when(matches(text, f" *{COUNT_PATTERN} *"), text.try_cast("bigint"))
 
 
 def parse_grouped_count(text: Column) -> Column:

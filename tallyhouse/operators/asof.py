@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_filled, column, columns, or_zero
+from tallyhouse.functions.columns import all_filled, column, or_zero
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.sequences import running_totals
@@ -12,12 +12,13 @@ from tallyhouse.operators.sequences import running_totals
 def daily_totals(events: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Per ``key`` and ``day``, the number of ``events`` and their ``total``.
 
-    Events without a key or time are ignored. The sums start before the shuffle, so even a key with most of
-    the events leaves only one row per day.
+    Events without a key or time are ignored. The sums start before the shuffle, so even a key with most of the
+    events leaves only one row per day.
     """
     return (
         events.where(all_filled([key, time]))
-        .groupBy(column(key), day_of(column(time)).alias("day"))
+        .withColumn("day", day_of(column(time)))
+        .groupBy(column(key), "day")
         .agg(F.count("*").alias("events"), or_zero(F.sum(column(value))).alias("total"))
     )
 
@@ -25,21 +26,17 @@ def daily_totals(events: DataFrame, key: str, time: str, value: str) -> DataFram
 def totals_as_of(moments: DataFrame, daily: DataFrame, key: str, at: str, split: bool = True) -> DataFrame:
     """Add to each row of ``moments`` its key's ``events`` and ``total`` up to the end of ``at``'s day.
 
-    ``daily`` comes from :func:`daily_totals`. ``moments`` has distinct non-null ``(key, at)``, which
-    ``moment_no`` numbers from 1 within the key. Both are merged into one timeline per key and summed in one
-    pass. Pass ``split=False`` if no key has very many moments.
+    ``daily`` comes from :func:`daily_totals`. ``moments`` has distinct non-null ``(key, at)``, which ``moment_no``
+    numbers from 1 within the key. Both are merged into one timeline per key, on which a day's events stand at its
+    very start, and summed in one pass. Pass ``split=False`` if no key has very many moments.
     """
-    timeline = union_all([moments.withColumn("day", day_of(column(at))), daily])
+    at_midnight = daily.withColumn(at, F.col("day").cast(moments.schema[at].dataType)).drop("day")
+    timeline = union_all([moments.withColumn("_is_moment", F.lit(1)), at_midnight])
     summed = running_totals(
         timeline,
-        # A day's events have no `at`, so they come before that day's moments.
-        order=["day", column(at).asc_nulls_first()],
-        sums={
-            "events": F.col("events"),
-            "total": F.col("total"),
-            "moment_no": column(at).isNotNull().cast("int"),
-        },
+        order=[at, F.col("_is_moment").asc_nulls_first()],
+        sums={"events": F.col("events"), "total": F.col("total"), "moment_no": F.col("_is_moment")},
         by=[key],
         split=split,
     )
-    return summed.where(column(at).isNotNull()).select(*columns(moments.columns), "moment_no", "events", "total")
+    return summed.where(F.col("_is_moment").isNotNull()).drop("_is_moment")

@@ -5,22 +5,22 @@ each chunk works out its own share by walking down a binary tree of seeded binom
 group's chunks agree on. The chunks thus resample independently, and together draw exactly ``n`` rows.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_filled, column
+from tallyhouse.functions.columns import column
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.sequences import running_totals
+from tallyhouse.session import ship_with_tasks
 from tallyhouse.workspace import materialize
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
+
+_EXACT = "decimal(38,6)"
 
 
 def draws_on_chunk(chunk: int, rows: int, chunk_rows: int, resamples: int, seed: int) -> np.ndarray:
@@ -57,10 +57,10 @@ def mean_intervals(
     seed: int = 0,
     chunk_rows: int = 2048,
 ) -> DataFrame:
-    """Per non-null ``group``: its non-null ``rows``, their ``mean``, and the interval ``ci_low``, ``ci_high``.
+    """Per non-null ``group``: its ``size``, the ``mean`` of its values, and the interval ``ci_low``, ``ci_high``.
 
-    Both ends are means of actual resamples; a group of one row has none. The draws depend only on ``seed``
-    and the group's own values, so neither partitioning nor a retried task changes the result.
+    Both ends are means of actual resamples; with fewer than two values there are none. The draws depend only on
+    ``seed`` and the group's own values, so neither partitioning nor a retried task changes the result.
     """
     ends = [round((resamples - 1) * tail) for tail in ((1 - confidence) / 2, (1 + confidence) / 2)]
 
@@ -77,32 +77,34 @@ def mean_intervals(
     group_seed = F.shiftrightunsigned(F.xxhash64(column(group), F.lit(seed)), 1).alias("seed")
     chunk, rows = F.struct("values", "chunk", "rows", group_seed), F.col("rows")
 
-    single = chunks.where(rows == 1)
+    single = chunks.where(rows < 2)
     small = chunks.where(rows.between(2, chunk_rows)).withColumn("sums", end_sums(chunk))
     large = (
         chunks.where(rows > chunk_rows)
-        .select(column(group), "rows", "total", F.posexplode(all_sums(chunk)).alias("resample", "sum"))
-        .groupBy(column(group), "rows", "resample")
+        .select(column(group), "size", "rows", "total", F.posexplode(all_sums(chunk)).alias("resample", "sum"))
+        .groupBy(column(group), "size", "rows", "resample")
         # Decimals add up to the same number in any order.
-        .agg(F.sum("total").alias("total"), F.sum(F.col("sum").cast("decimal(38,6)")).cast("double").alias("sum"))
-        .groupBy(column(group), "rows")
+        .agg(F.sum("total").alias("total"), F.sum(F.col("sum").cast(_EXACT)).cast("double").alias("sum"))
+        .groupBy(column(group), "size", "rows")
         .agg(F.max("total").alias("total"), F.sort_array(F.collect_list("sum")).alias("sums"))
         .withColumn("sums", F.array(*[F.col("sums")[end] for end in ends]))
     )
     return union_all([single, small, large]).select(
         column(group),
-        "rows",
-        (F.col("total").cast("double") / rows).alias("mean"),
-        (F.col("sums")[0] / rows).alias("ci_low"),
-        (F.col("sums")[1] / rows).alias("ci_high"),
+        "size",
+        F.try_divide(F.col("total").cast("double"), rows).alias("mean"),
+        F.try_divide(F.col("sums")[0], rows).alias("ci_low"),
+        F.try_divide(F.col("sums")[1], rows).alias("ci_high"),
     )
 
 
 def _chunks(df: DataFrame, group: str, value: str, row_id: str, chunk_rows: int) -> DataFrame:
-    """Each group's sorted ``values`` in chunks of ``chunk_rows``, with their ``total`` and the group's size."""
-    narrow = df.where(all_filled([group, value])).select(column(group), column(value), column(row_id))
-    numbered = running_totals(narrow, [value, row_id], {"_number": F.lit(1)}, [group], {"rows": F.lit(1)})
-    return numbered.groupBy(column(group), "rows", F.expr(f"(_number - 1) div {chunk_rows}").alias("chunk")).agg(
+    """Each group's sorted ``values`` in chunks with their ``total``, and how many ``rows`` of its ``size`` have one."""
+    narrow = df.where(column(group).isNotNull()).select(column(group), column(value), column(row_id))
+    filled = column(value).isNotNull().cast("int")
+    numbered = running_totals(narrow, [value, row_id], {"_number": filled}, [group], {"rows": filled, "size": F.lit(1)})
+    chunk = F.expr(f"greatest(_number - 1, 0) div {chunk_rows}").alias("chunk")
+    return numbered.groupBy(column(group), "size", "rows", chunk).agg(
         F.sort_array(F.collect_list(column(value).cast("double"))).alias("values"),
-        F.sum(column(value).cast("decimal(38,6)")).alias("total"),
+        F.sum(column(value).cast(_EXACT)).alias("total"),
     )

@@ -64,7 +64,7 @@ def k_means(
         centres=literal_table(
             df.sparkSession,
             [(number, size, *mean) for number, (size, mean) in enumerate(zip(current.sizes, current.means), 1)],
-            {"cluster_no": "int", "size": "bigint", **dict.fromkeys(features, "double")},
+            ", ".join(["cluster_no int", "size bigint", *[f"{quoted(name)} double" for name in features]]),
         ),
     )
 

@@ -1,13 +1,19 @@
 """Who is linked to whom, when every row of a table links all the members it names."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, or_zero
 from tallyhouse.operators.joins import Lookup
-from tallyhouse.workspace import materialize
+from tallyhouse.session import run_together, ship_with_tasks
+from tallyhouse.workspace import materialize, store
+
+ship_with_tasks(__name__)
 
 
 def memberships(df: DataFrame, members: str) -> DataFrame:
@@ -15,7 +21,7 @@ def memberships(df: DataFrame, members: str) -> DataFrame:
 
     ``team`` identifies the set, ``size`` counts its members and ``leader`` is the smallest of them.
     """
-    teams = df.select(F.array_sort(F.array_distinct(column(members))).alias("members")).distinct()
+    teams = df.select(F.sort_array(F.array_distinct(column(members))).alias("members")).distinct()
     described = teams.select(
         "members",
         F.unhex(F.sha2(F.to_json("members"), 256)).alias("team"),
@@ -25,71 +31,85 @@ def memberships(df: DataFrame, members: str) -> DataFrame:
     return materialize(described.select("team", "size", "leader", F.explode("members").alias("member")))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map the ``node``s of a two-column edge table to a ``component``, which is one of the linked nodes.
+def linked_groups(members: DataFrame) -> DataFrame:
+    """Per ``member`` of :func:`memberships`: its group's smallest member and size, and its ``partners``.
 
-    A node that stands for its own component has no row. In each pass every node merges into whichever of
-    itself and its neighbours hashes lowest, and the edges are rewritten between the merged nodes (Łącki,
-    Mirrokni and Włodarczyk 2018). The graph shrinks geometrically, so even a long chain takes few passes.
+    A group holds everyone joined by a chain of shared teams. Linking each member to its team's leader connects
+    the same members as linking all pairs would.
     """
-    edges = _between_distinct_nodes(edges.toDF("a", "b"))
-    passes = []
-    for number in count():
-        merges = Lookup(_lowest_neighbours(edges, salt=number), "node")
-        if merges.count == 0:
-            break
-        passes.append(merges)
-        edges = _between_distinct_nodes(_follow(_follow(edges, "a", merges), "b", merges))
+    passes, everyone = run_together(
+        members.sparkSession,
+        [lambda: contract(members.select("leader", "member")), lambda: materialize(partner_counts(members))],
+    )
+    placed = everyone.withColumn("component", F.col("member"))
+    for merges in passes:
+        placed = _follow(placed if merges.is_small else materialize(placed), "component", merges)
+    placed = materialize(placed)
+    groups = placed.groupBy("component").agg(F.min("member").alias("group_name"), F.count("*").alias("group_size"))
+    return Lookup(groups, "component").join(placed).select("member", "group_name", "group_size", "partners")
 
-    # Going back from the last pass keeps each join as small as that pass's graph.
-    resolved = passes.pop() if passes else merges
-    for merges in reversed(passes):
-        not_merged_here = merges.join(resolved.rows, "left_anti")
-        resolved = Lookup(_follow(merges.rows, "component", resolved).unionByName(not_merged_here), "node")
-    return resolved.rows
 
+def contract(edges: DataFrame) -> list[Lookup]:
+    """Shrink each connected part of a two-column edge table to one node, and return every pass's merges.
 
-def _between_distinct_nodes(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    In a pass every ``node`` is ``merged_into`` the node with the lowest hash that it is seen to be linked to, and the
+    edges are rewritten between the merged nodes (after Łącki, Mirrokni and Włodarczyk 2018). The graph shrinks
+    geometrically, so even a long chain takes few passes.
+    """
+    passes, edges = [], edges.toDF("a", "b")
+    for salt in count():
+        ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        # A checkpoint would keep Spark's size estimate, which each pass's joins cube until planning stalls.
+        edges = store(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
+        if edges.isEmpty():
+            break
+        passes.append(Lookup(_merges(edges, salt), "node"))
+        edges = _follow(_follow(edges, "a", passes[-1]), "b", passes[-1])
+    return passes
 
 
-def _lowest_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
+def _merges(edges: DataFrame, salt: int) -> DataFrame:
+    node = edges.schema["a"].dataType.simpleString()
     return (
-        edges.select(F.greatest(a, b)["node"].alias("node"), F.least(a, b).alias("lower"))
+        edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(salt), end) for end in "ab"})
+        .mapInArrow(_merges_within_batches, f"node {node}, target {node}, hash bigint")
         .groupBy("node")
-        .agg(F.min("lower")["node"].alias("component"))
+        .agg(F.min_by("target", "hash").alias("merged_into"))
     )
 
 
-def _follow(df: DataFrame, name: str, merges: Lookup) -> DataFrame:
-    """Replace the nodes in column ``name`` by what they merged into."""
-    joined = merges.join(df, on=name, rename={"component": "_merged"})
-    return joined.withColumn(name, F.coalesce("_merged", name)).drop("_merged")
+def _merges_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each node at the lowest-hashed node that one Arrow batch's edges connect it to, directly or not."""
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        hashes = np.empty(len(ends.dictionary), np.int64)
+        hashes[ends.indices] = np.concatenate([batch["hash_a"], batch["hash_b"]])
+        by_hash = np.argsort(hashes)
+        nodes, hashes = ends.dictionary.take(by_hash), hashes[by_hash]
 
+        a, b = np.argsort(by_hash)[ends.indices].reshape(2, -1)
+        lowest = np.arange(len(nodes))
+        while (a != b).any():
+            np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+            a, b = lowest[a], lowest[b]
 
-def linked_groups(members: DataFrame) -> DataFrame:
-    """Per ``member`` of :func:`memberships`: its group's smallest member and size, and its ``partners``.
+        moved = np.flatnonzero(lowest != np.arange(len(nodes)))
+        targets = lowest[moved]
+        yield pa.record_batch({"node": nodes.take(moved), "target": nodes.take(targets), "hash": hashes[targets]})
 
-    A group holds everyone joined by a chain of shared teams. Linking each member to its team's leader
-    connects the same members as linking all pairs would.
-    """
-    components = Lookup(connected_components(members.select("leader", "member")), "node")
-    placed = materialize(
-        components.join(partner_counts(members), on="member").withColumn(
-            "component", F.coalesce("component", "member")
-        )
-    )
-    groups = placed.groupBy("component").agg(F.min("member").alias("group_name"), F.count("*").alias("group_size"))
-    return Lookup(groups, "component").join(placed).select("member", "group_name", "group_size", "partners")
+
+def _follow(df: DataFrame, name: str, merges: Lookup) -> DataFrame:
+    """Replace the nodes in column ``name`` by what they merged into."""
+    return merges.join(df, on=name).withColumn(name, F.coalesce("merged_into", name)).drop("merged_into")
 
 
 def partner_counts(members: DataFrame) -> DataFrame:
     """Per ``member`` of :func:`memberships`, the exact number of distinct ``partners`` it shares a team with.
 
-    A member's largest team, its home, is counted by size and never listed. Only partners from its other teams
-    are listed, to find those not already at home. One huge team therefore produces no pairs.
+    A member's largest team, its home, is counted by size and never listed. Only partners from its other teams are
+    listed, to find those not already at home. One huge team therefore produces no pairs.
     """
     homes = Lookup(
         members.groupBy("member")

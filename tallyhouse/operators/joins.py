@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -17,7 +17,7 @@ _FIELD_BYTES = 16
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once, to be joined onto large tables.
+    """A table with one or a few rows per key, computed and measured once, to be joined onto large tables.
 
     If it proves small it is broadcast, and the large table isn't shuffled at all. Otherwise both sides are
     shuffled, with the large table's hot keys salted. Spark's own skew handling can't be relied on for
@@ -27,8 +27,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
         self.rows = materialize(rows)
-        self.count, size = self.rows.agg(F.count("*"), or_zero(F.sum(_row_bytes(rows)))).first()
-        self.is_small = size <= settings.max_broadcast_bytes(rows.sparkSession)
+        self.is_small = _fits_in_broadcast(self.rows)
 
     def join(
         self,
@@ -48,18 +47,17 @@ class Lookup:
         return _salted_join(facts, rows, on, how)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += or_zero(F.octet_length(column(field.name)))
-        elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"can't measure the nested lookup column {field.name}")
-    return size
+def _fits_in_broadcast(rows: DataFrame) -> bool:
+    """Whether the measured size of ``rows`` is within the limit. Nested columns can't be measured, so never fit."""
+    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
+        return False
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))]
+    row_bytes = sum((or_zero(F.octet_length(text)) for text in columns(texts)), F.lit(_FIELD_BYTES * len(rows.columns)))
+    return rows.agg(or_zero(F.sum(row_bytes))).first()[0] <= settings.max_broadcast_bytes(rows.sparkSession)
 
 
 def _salted_join(facts: DataFrame, rows: DataFrame, key: str, how: str) -> DataFrame:
-    """Spread each hot key over all partitions, and copy only its lookup row to each of them."""
+    """Spread each hot key over all partitions, and copy only its lookup rows to each of them."""
     spark = facts.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(column(key))

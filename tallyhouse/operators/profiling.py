@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
-from tallyhouse.functions.columns import column, columns
+from tallyhouse.functions.columns import column, columns, or_zero
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.sketches import distinct_estimate, distinct_sketch
+from tallyhouse.sources.tables import one_row
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -33,7 +34,7 @@ def _number_type(df: DataFrame) -> str:
 def _every_column(df: DataFrame) -> DataFrame:
     """One row per column, so that a profile lists them all even if the table is empty."""
     described = F.arrays_zip(F.lit(df.columns), F.lit([data_type for _, data_type in df.dtypes]))
-    return df.sparkSession.range(0, 1, numPartitions=1).select(F.inline(described)).toDF("column_name", "data_type")
+    return one_row(df.sparkSession).select(F.inline(described)).toDF("column_name", "data_type")
 
 
 def column_profile(df: DataFrame, qualitative: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +71,7 @@ def column_profile(df: DataFrame, qualitative: Sequence[str] = ()) -> DataFrame:
             "column_name",
             "data_type",
             F.when(is_qualitative, "Qualitative").otherwise("Quantitative").alias("kind"),
-            "uniques",
+            F.when(F.col("column_name").isin(labels), or_zero("uniques")).alias("uniques"),
             "min_value",
             "max_value",
             "mean_value",

@@ -79,21 +79,19 @@ def key_audit(df: DataFrame, key: Sequence[str], parents: DataFrame | None = Non
     )
 
 
-def repeated_rows(df: DataFrame, row_id: str) -> DataFrame:
+def repeated_rows(df: DataFrame, row_id: str, carried: Sequence[str] = ()) -> DataFrame:
     """The rows that equal one with a smaller ``row_id`` in every other column, nulls included.
 
-    Each comes with ``first_row_id``, the smallest among its equals, and their number ``copies``.
+    Each comes with ``first_row_id``, the smallest among its equals, their number ``copies``, and ``carried``.
     """
     content = [name for name in df.columns if name != row_id]
-    digests = materialize(df.select(column(row_id), fingerprint(content).alias("_digest")))
-    groups = digests.groupBy("_digest").agg(
-        F.min(column(row_id)).alias("first_row_id"), F.count("*").alias("copies")
-    )
+    digests = materialize(df.select(*columns([row_id, *carried]), fingerprint(content).alias("_digest")))
+    groups = digests.groupBy("_digest").agg(F.min(column(row_id)).alias("first_row_id"), F.count("*").alias("copies"))
     return (
         Lookup(groups.where(F.col("copies") > 1), "_digest")
         .join(digests, "inner")
         .where(column(row_id) != F.col("first_row_id"))
-        .drop("_digest")
+        .select(column(row_id), "first_row_id", "copies", *columns(carried))
     )
 
 

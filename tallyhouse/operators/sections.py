@@ -5,7 +5,7 @@ length bounds the rows of every window, so one huge sheet spreads over the clust
 Only one summary row per block is ever ordered by sheet.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse import settings
@@ -16,13 +16,13 @@ def _with_block(df: DataFrame, position: str) -> DataFrame:
     return df.withColumn("_block", F.expr(f"{quoted(position)} div {settings.max_group_rows(df.sparkSession)}"))
 
 
-def _earlier_blocks(sheet: str) -> Window:
+def _earlier_blocks(sheet: str) -> WindowSpec:
     return Window.partitionBy(column(sheet)).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def fill_down(df: DataFrame, sheet: str, position: str, value: Column, name: str) -> DataFrame:
-    """Give each row the last non-null ``value`` at or above it in its sheet, or null if there is none."""
-    rows = _with_block(df.withColumn(name, value), position)
+def fill_down(df: DataFrame, sheet: str, position: str, name: str) -> DataFrame:
+    """Fill each null in the column ``name`` with the nearest value above it in its sheet, if there is one."""
+    rows = _with_block(df, position)
     last_in_block = F.max_by(column(name), F.when(column(name).isNotNull(), column(position)))
     inherited = (
         rows.groupBy(column(sheet), "_block")
@@ -77,7 +77,7 @@ def section_ranges(df: DataFrame, sheet: str, position: str, heading: Column, co
         counted.alias("_counted"),
     )
     return (
-        fill_down(narrow, sheet, position, F.col("_marker"), "_marker")
+        fill_down(narrow, sheet, position, "_marker")
         .where(F.col("_marker").isNotNull())
         .groupBy(column(sheet), "_marker.first_position", "_marker.heading")
         .agg(F.max(column(position)).alias("last_position"), F.count_if("_counted").alias("counted"))

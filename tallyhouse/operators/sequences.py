@@ -49,8 +49,11 @@ def running_totals(
     # The slice bounds are sampled, so they are frozen before two branches rely on them.
     ranged = df.repartitionByRange(*columns(by), *sort_keys(order))
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    piece = [*by, "_slice"]
-    within = sliced.withColumns(_window_sums(piece, order, sums, group_totals, through=Window.currentRow))
+    piece, slices = [*by, "_slice"], max(sliced.rdd.getNumPartitions(), 1)
+    own_sums = _window_sums(piece, order, sums, group_totals, through=Window.currentRow)
+    within = sliced.repartitionById(slices, "_slice").withColumns(own_sums)
+    if slices == 1:
+        return within.drop("_slice")
 
     outside = {name: f"_outside_{number}" for number, name in enumerate([*sums, *group_totals])}
     carried = _carried_between_slices(

@@ -1,19 +1,25 @@
 """Series with one row per day or month. The calendar bounds their length, so one task can order them."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
-from tallyhouse.functions.dates import day_of, days_since, moment
+from tallyhouse.functions.dates import days_since, on_day
 
 
 def calendar(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     """One row for every day from ``first`` through ``last``."""
     offsets = spark.range(0, (last - first).days + 1, numPartitions=1)
-    return offsets.select(F.date_add(day_of(moment(first)), F.col("id").cast("int")).alias(name))
+    return offsets.select(F.date_add(on_day(first), F.col("id").cast("int")).alias(name))
+
+
+def month_ends(first: date, last: date) -> list[date]:
+    """The last days of months from ``first`` through ``last``."""
+    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
+    return [day for day in days if (day + timedelta(days=1)).day == 1]
 
 
 def in_order(period: str, by: Sequence[str] = ()) -> WindowSpec:

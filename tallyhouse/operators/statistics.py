@@ -1,81 +1,101 @@
-"""Quantiles, correlations and least squares, from sums that are reduced before any shuffle."""
+"""Correlations and least squares, from moments that every task reduces to a fixed size before the shuffle.
 
-from collections.abc import Mapping, Sequence
+Twenty columns make 210 pairs, far more aggregates than Spark compiles, so tasks take the moments with NumPy.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from itertools import combinations_with_replacement
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_filled, column, columns, or_zero
-from tallyhouse.operators.ranking import value_counts
-from tallyhouse.operators.sequences import running_totals
-
+from tallyhouse.functions.columns import all_filled, columns
+from tallyhouse.session import ship_with_tasks
 
-def exact_quantiles(df: DataFrame, value: str, levels: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """Per group, its non-null ``rows``, their ``mean`` and one interpolated quantile per entry of ``levels``.
+ship_with_tasks(__name__)
 
-    Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here they are counted
-    and sorted across the cluster, and only the two values around each quantile are brought together.
-    """
-    copies, number = F.col("_copies"), column(value)
-    counted = running_totals(
-        value_counts(df, value, "_copies", by), [value], {"_through": copies}, by, group_totals={"_rows": copies}
-    )
+# Inputs whose correlation matrix has an eigenvalue below this count as linearly dependent.
+_SINGULAR = 1e-11
 
-    def value_at(position):
-        holds = (F.col("_through") - copies <= position) & (position < F.col("_through"))
-        return F.max(F.when(holds, number)).cast("double")
 
-    def quantile(level):
-        position = (F.col("_rows") - 1) * Decimal(str(level))
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position % 1).cast("double")
+class _Moments(NamedTuple):
+    """Two columns' means, sums of squared deviations and sum of multiplied deviations."""
 
-    return counted.groupBy(*columns(by)).agg(
-        or_zero(F.sum(copies)).alias("rows"),
-        (F.sum(number * copies.cast("decimal(19,0)")).cast("double") / F.sum(copies)).alias("mean"),
-        *[quantile(level).alias(name) for name, level in levels.items()],
-    )
+    rows: int
+    mean_a: float
+    mean_b: float
+    squares_a: float
+    squares_b: float
+    products: float
+
+    @classmethod
+    def of(cls, a: np.ndarray, b: np.ndarray) -> Self:
+        # Measuring from the first row keeps the sums small, and those of a constant column exactly 0.
+        x, y, rows = a - a[0], b - b[0], len(a)
+        mean_x, mean_y = x.mean(), y.mean()
+        x -= mean_x
+        y -= mean_y
+        return cls(rows, a[0] + mean_x, b[0] + mean_y, x @ x, y @ y, x @ y)
+
+    def merged(self, other: Self) -> Self:
+        """The moments of both sets of rows together (Chan, Golub and LeVeque 1979)."""
+        share = other.rows / (self.rows + other.rows)
+        gap_a, gap_b, weight = other.mean_a - self.mean_a, other.mean_b - self.mean_b, self.rows * share
+        return type(self)(
+            self.rows + other.rows,
+            self.mean_a + gap_a * share,
+            self.mean_b + gap_b * share,
+            self.squares_a + other.squares_a + gap_a * gap_a * weight,
+            self.squares_b + other.squares_b + gap_b * gap_b * weight,
+            self.products + other.products + gap_a * gap_b * weight,
+        )
+
+
+def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs: dict[tuple[int, int], _Moments] = {}
+    for batch in batches:
+        values = [each.to_numpy(zero_copy_only=False) for each in batch.columns]
+        present = [~np.isnan(each) for each in values]
+        for a, b in combinations_with_replacement(range(len(values)), 2):
+            both = present[a] & present[b]
+            if both.any():
+                found = _Moments.of(values[a][both], values[b][both])
+                pairs[a, b] = pairs[a, b].merged(found) if (a, b) in pairs else found
+    if pairs:
+        yield pa.RecordBatch.from_pylist([{"a": a, "b": b, **found._asdict()} for (a, b), found in pairs.items()])
 
 
-def approximate_quantiles(
-    df: DataFrame, value: str, percents: Sequence[int], by: Sequence[str] = (), accuracy: int = 10_000
-) -> DataFrame:
-    """Per group and ``pct``, the group's ``rows`` and an ``estimate`` from one mergeable summary.
+def pair_moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The moments of every two columns ``a <= b``, as indexes into ``names``, over the rows that have both.
 
-    The estimate is one of the group's values, and its rank is off by at most ``1 / accuracy`` of the rows.
+    They are ``rows``, ``mean_a``, the sums of squared deviations ``squares_a`` and ``squares_b``, which are exactly
+    0 for a constant column, and the sum of multiplied deviations ``products``.
     """
-    estimates = F.approx_percentile(column(value), [percent / 100 for percent in percents], accuracy)
-    return (
-        df.groupBy(*columns(by))
-        .agg(F.count(column(value)).alias("rows"), F.lit(list(percents)).alias("pct"), estimates.alias("estimate"))
-        .select(*columns(by), "rows", F.inline(F.arrays_zip("pct", "estimate")))
-    )
+    schema = "a long, b long, rows long, " + ", ".join(f"{name} double" for name in _Moments._fields[1:])
+    numbers = df.select(*[each.cast("double").alias(f"_{index}") for index, each in enumerate(columns(names))])
+    per_task = numbers.mapInArrow(_task_moments, schema)
 
+    pair, rows = Window.partitionBy("a", "b"), F.col("rows")
+    gaps = {f"gap_{side}": F.col(f"mean_{side}") - F.max_by(f"mean_{side}", rows).over(pair) for side in "ab"}
 
-def pair_moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The moments of every two columns ``a <= b`` (indexes into ``names``) over the rows that have both.
+    def between_tasks(first: str, second: str) -> Column:
+        x, y = F.col(first), F.col(second)
+        return F.sum(rows * x * y) - F.sum(rows * x) * F.sum(rows * y) / F.sum(rows)
 
-    They are ``rows``, ``mean_a``, ``mean_b``, the sums of squared deviations ``squares_a`` and ``squares_b``,
-    which are exactly 0 for a constant column, and the sum of multiplied deviations ``products``.
-    """
-    values = F.array(*[c.cast("double") for c in columns(names)])
-    x, y = F.col("x"), F.col("y")
-    pairs = (
-        df.select(values.alias("values"))
-        .select("values", F.posexplode("values").alias("a", "x"))
-        .select("a", "x", F.posexplode("values").alias("b", "y"))
-        .where((F.col("a") <= F.col("b")) & x.isNotNull() & y.isNotNull())
-    )
-    return pairs.groupBy("a", "b").agg(
-        F.count("*").alias("rows"),
-        F.avg(x).alias("mean_a"),
-        F.avg(y).alias("mean_b"),
-        F.when(F.min(x) < F.max(x), F.var_pop(x) * F.count("*")).otherwise(0.0).alias("squares_a"),
-        F.when(F.min(y) < F.max(y), F.var_pop(y) * F.count("*")).otherwise(0.0).alias("squares_b"),
-        (F.covar_pop(x, y) * F.count("*")).alias("products"),
+    return (
+        per_task.withColumns(gaps)
+        .groupBy("a", "b")
+        .agg(
+            F.sum(rows).alias("rows"),
+            (F.sum(rows * F.col("mean_a")) / F.sum(rows)).alias("mean_a"),
+            (F.sum("squares_a") + between_tasks("gap_a", "gap_a")).alias("squares_a"),
+            (F.sum("squares_b") + between_tasks("gap_b", "gap_b")).alias("squares_b"),
+            (F.sum("products") + between_tasks("gap_a", "gap_b")).alias("products"),
+        )
     )
 
 
@@ -84,7 +104,7 @@ def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
     It is null where fewer than two rows remain or either column is constant in them.
     """
-    ratio = F.try_divide("products", F.sqrt("squares_a") * F.sqrt("squares_b"))
+    ratio = F.try_divide("products", F.sqrt(F.col("squares_a") * F.col("squares_b")))
     correlation = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
     measured = pair_moments(df, names).select("a", "b", "rows", correlation.alias("correlation"))
 
@@ -108,21 +128,17 @@ class LinearFit:
     r_squared: float | None = None
 
 
-# Inputs whose correlation matrix has an eigenvalue below this count as linearly dependent.
-_SINGULAR = 1e-11
-
-
 def least_squares(df: DataFrame, inputs: Sequence[str], target: str) -> LinearFit:
     """Fit ``target`` on an intercept and ``inputs`` by ordinary least squares, over the rows that have all.
 
-    One pass gives the covariances, and only those are collected. Unlike MLlib's solver, which silently picks
-    one of many solutions, this reports dependent inputs as no fit.
+    One pass gives the covariances, and only those are collected. Unlike MLlib's solver, which picks one of many
+    solutions, this reports dependent inputs as no fit.
     """
     names = [*inputs, target]
     rows, means, scatter = 0, np.zeros(len(names)), np.zeros((len(names), len(names)))
     for pair in pair_moments(df.where(all_filled(names)), names).collect():
-        rows, means[pair.a] = pair.rows, pair.mean_a if pair.a == pair.b else means[pair.a]
-        scatter[pair.a, pair.b] = scatter[pair.b, pair.a] = pair.squares_a if pair.a == pair.b else pair.products
+        rows, means[pair.a] = pair.rows, pair.mean_a
+        scatter[pair.a, pair.b] = scatter[pair.b, pair.a] = pair.products
 
     spread = np.sqrt(np.diag(scatter))
     if rows <= len(inputs) or not spread.all():

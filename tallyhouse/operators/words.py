@@ -23,14 +23,10 @@ class WordCounts:
 
 
 def count_words(texts: DataFrame, words: Column, stop_words: DataFrame) -> WordCounts:
-    """Count the array ``words`` over all ``texts``, leaving out the column ``word`` of ``stop_words``."""
-    listed = texts.select(F.transform(words, lambda word: F.lower(word)).alias("form"))
-    paired = listed.withColumn("following", F.slice("form", 2, F.greatest(F.size("form"), F.lit(0))))
-    neighbours = materialize(
-        paired.select(F.inline(F.arrays_zip("form", "following")))
-        .groupBy("form", "following")
-        .agg(F.count("*").alias("times"))
-    )
+    """Count the lower-case array ``words`` over all ``texts``, leaving out the column ``word`` of ``stop_words``."""
+    following = F.slice("form", 2, F.array_size("form")).alias("following")
+    pairs = texts.select(words.alias("form")).select(F.inline(F.arrays_zip("form", following)))
+    neighbours = materialize(pairs.groupBy("form", "following").agg(F.count("*").alias("times")))
     vocabulary = (
         neighbours.groupBy("form")
         .agg(F.sum("times").alias("uses"))

@@ -26,7 +26,7 @@ def popularity_model(raw: DataFrame) -> DataFrame:
     return literal_table(
         raw.sparkSession,
         [(term, coefficient, fit.rows, fit.r_squared) for term, coefficient in coefficients.items()],
-        {"term": "string", "coefficient": "double", "tracks": "bigint", "r_squared": "double"},
+        "term string, coefficient double, tracks bigint, r_squared double",
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import profiling, quality
 from tallyhouse.operators.words import WordCounts
 from tallyhouse.plans.catalog import artists, models, rankings, reports, summaries, titles, tracks
-from tallyhouse.sources.delimited import rejected_lines
+from tallyhouse.sources.folders import exists
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.workspace import scratch_folder, store
 
@@ -34,16 +34,17 @@ def _restored_files(spark: SparkSession, data_dir: str) -> str:
 
 def catalog_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job from track CSV files to audits, rankings and a summary per release year."""
-    output, stop_words = scratch_folder(spark, "catalog-report"), table_path(data_dir, "title_stopwords")
-    return reports.exploration_report(spark, _restored_files(spark, data_dir), output, stop_words)
+    files, output = _restored_files(spark, data_dir), scratch_folder(spark, "catalog-report")
+    stop_words = table_path(data_dir, "title_stopwords")
+    return reports.exploration_report(spark, files, output, stop_words if exists(spark, stop_words) else None)
 
 
 def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track CSV files as typed rows; bad lines are quarantined."""
     scanned = tracks.scan_track_files(spark, _restored_files(spark, data_dir))
-    store(rejected_lines(scanned), "rejected-tracks")
+    store(tracks.rejected_lines(scanned), "rejected-tracks")
     file_id = F.regexp_extract("path", r"(-?\d+)\.csv\z", 1).cast("bigint")
-    return scanned.where(F.col("reason").isNull()).select(file_id.alias("file_id"), *tracks.RAW_TRACK.names)
+    return scanned.where("accepted").select(file_id.alias("file_id"), *tracks.RAW_TRACK.names)
 
 
 def catalog_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,11 @@ def catalog_non_numeric_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.non_numeric_cells(_raw(spark, data_dir), tracks.NUMBERS_AS_TEXT, "row_id")
 
 
+def catalog_inconsistent_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks with an impossible release date, a wrong artist count or an artist named twice."""
+    return tracks.inconsistencies(_raw(spark, data_dir))
+
+
 def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written catalog with its text counts repaired and corrupt plays filled with the mean."""
     return store(_cleaned(spark, data_dir), "tracks")
@@ -76,6 +82,11 @@ def catalog_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.correlations(_cleaned(spark, data_dir))
 
 
+def catalog_chart_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a track that charts on one service also charts on each other one."""
+    return summaries.chart_overlap(_cleaned(spark, data_dir))
+
+
 def catalog_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the seven audio features and of tempo."""
     return summaries.feature_histograms(_raw(spark, data_dir))

@@ -21,7 +21,12 @@ def top_tracks(tracks: DataFrame, metrics: Sequence[str] = POPULARITY_METRICS, k
     """For each ``metric``, the ``k`` tracks with the largest ``metric_value``."""
     return union_all(
         _largest(tracks, metric, k).select(
-            F.lit(metric).alias("metric"), "place", "row_id", "track_name", "artists_name", F.col(metric).alias("metric_value")
+            F.lit(metric).alias("metric"),
+            "place",
+            "row_id",
+            "track_name",
+            "artists_name",
+            F.col(metric).alias("metric_value"),
         )
         for metric in metrics
     )
@@ -33,7 +38,11 @@ def top_credits(tracks: DataFrame, metrics: Sequence[str] = POPULARITY_METRICS,
         top_tracks(tracks, metrics, k)
         .where(F.col("artists_name").isNotNull())
         .groupBy("metric", "artists_name")
-        .agg(F.count("*").alias("tracks"), F.avg("metric_value").alias("mean_value"), F.min("place").alias("best_place"))
+        .agg(
+            F.count("*").alias("tracks"),
+            F.avg("metric_value").alias("mean_value"),
+            F.min("place").alias("best_place"),
+        )
     )
 
 

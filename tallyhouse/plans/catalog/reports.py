@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import quality
 from tallyhouse.plans.catalog import artists, rankings, summaries, titles
-from tallyhouse.plans.catalog.tracks import NUMBERS_AS_TEXT, accepted_tracks, clean, scan_track_files
-from tallyhouse.sources.delimited import rejected_lines
+from tallyhouse.plans.catalog.tracks import NUMBERS_AS_TEXT, accepted_tracks, clean, rejected_lines, scan_track_files
 from tallyhouse.sources.reports import ReportFolder
-from tallyhouse.sources.tables import literal_table
+from tallyhouse.sources.tables import empty_table
 
 
 def exploration_report(spark: SparkSession, folder: str, output: str, stop_words: str | None = None) -> DataFrame:
@@ -23,7 +22,7 @@ def exploration_report(spark: SparkSession, folder: str, output: str, stop_words
     tracks = report.table("tracks", lambda: clean(raw))
 
     def title_words() -> DataFrame:
-        ignored = spark.read.parquet(stop_words) if stop_words else literal_table(spark, [], {"word": "string"})
+        ignored = spark.read.parquet(stop_words) if stop_words else empty_table(spark, "word string")
         return titles.common_words(titles.count_title_words(tracks, ignored))
 
     written = report.tables(

@@ -112,6 +112,18 @@ FROM track_catalog UNPIVOT (cell_text FOR column_name IN (streams, in_radio_play
 WHERE NOT regexp_full_match(cell_text, '(?i)[\s\v]*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf(inity)?)[\s\v]*')
 """
 
+INCONSISTENT_TRACKS_SQL = f"""
+WITH {_CREDITS}
+SELECT row_id, 'impossible_date' AS problem FROM track_catalog
+WHERE released_year + released_month + released_day IS NOT NULL
+  AND (released_year NOT BETWEEN 1 AND 9999 OR try(make_date(released_year, released_month, released_day)) IS NULL)
+UNION ALL
+SELECT row_id, 'wrong_artist_count' FROM track_catalog LEFT JOIN credits USING (row_id)
+WHERE artists_name IS NOT NULL GROUP BY row_id, artist_count HAVING count(DISTINCT artist) <> artist_count
+UNION ALL
+SELECT row_id, 'artist_named_twice' FROM credits GROUP BY row_id HAVING count(DISTINCT artist) < count(*)
+"""
+
 CLEAN_TRACKS_SQL = f"{_TRACKS} SELECT * FROM tracks"
 
 COLUMN_PROFILE_SQL = _TRACKS + " UNION ALL ".join(
@@ -148,6 +160,15 @@ FROM (SELECT column_a, unnest({_NUMBERS}) AS column_b FROM unnest({_NUMBERS}) AS
 LEFT JOIN measured USING (column_a, column_b)
 """
 
+CHART_OVERLAP_SQL = f"""{_TRACKS}, cells AS (
+    SELECT row_id, name, (value > 0)::INT AS charted
+    FROM tracks UNPIVOT (value FOR name IN (in_main_charts, in_store_charts, in_radio_charts, in_tag_charts))
+)
+SELECT a.name AS chart, b.name AS also_in, sum(a.charted)::BIGINT AS tracks,
+       avg(b.charted) FILTER (a.charted = 1) AS share, share / nullif(avg(b.charted), 0) AS lift
+FROM cells a JOIN cells b USING (row_id) WHERE a.name <> b.name GROUP BY a.name, b.name
+"""
+
 FEATURE_HISTOGRAMS_SQL = f"""
 WITH cells AS (
     SELECT feature, 2 * value::HUGEINT AS doubled

@@ -1,8 +1,9 @@
 """What the catalog looks like as a whole: its columns, how they relate, and how tracks are distributed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import all_filled
 from tallyhouse.operators import distributions, profiling, statistics
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import largest_first, shares_with_rest, top_k, value_counts
@@ -10,6 +11,7 @@ from tallyhouse.plans.catalog.tracks import FEATURES, RAW_TRACK, RELEASE_DATE
 
 FEATURE_BINS = 30
 TEMPO_BINS = 14
+CHARTS = ("in_main_charts", "in_store_charts", "in_radio_charts", "in_tag_charts")
 
 
 def column_profile(tracks: DataFrame) -> DataFrame:
@@ -23,9 +25,35 @@ def correlations(tracks: DataFrame) -> DataFrame:
     return statistics.correlation_matrix(data, profiling.numeric_columns(data)).withColumnRenamed("rows", "tracks")
 
 
+def chart_overlap(tracks: DataFrame) -> DataFrame:
+    """Whether success carries over: of the ``tracks`` in one service's ``chart``, the share ``also_in`` another's.
+
+    Only tracks for which both are known count. ``lift`` compares the ``share`` with that among all of them.
+    """
+    patterns = tracks.groupBy(*[(F.col(name) > 0).alias(name) for name in CHARTS]).agg(F.count("*").alias("rows"))
+    presence = F.map_from_arrays(F.lit(list(CHARTS)), F.array(*CHARTS))
+    pairs = (
+        patterns.select("*", F.explode(presence).alias("chart", "here"))
+        .select("rows", "chart", "here", F.explode(presence).alias("also_in", "there"))
+        .where((F.col("chart") != F.col("also_in")) & all_filled(["here", "there"]))
+    )
+
+    def rows_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    here, there = F.col("here"), F.col("there")
+    share = F.try_divide(rows_with(here & there), rows_with(here))
+    return pairs.groupBy("chart", "also_in").agg(
+        rows_with(here).alias("tracks"),
+        share.alias("share"),
+        F.try_divide(share * F.sum("rows"), rows_with(there)).alias("lift"),
+    )
+
+
 def feature_histograms(tracks: DataFrame) -> DataFrame:
     """Equal-width histograms of the audio features and of tempo."""
-    histograms = distributions.equal_width_histograms(tracks, {**dict.fromkeys(FEATURES, FEATURE_BINS), "bpm": TEMPO_BINS})
+    bins = {**dict.fromkeys(FEATURES, FEATURE_BINS), "bpm": TEMPO_BINS}
+    histograms = distributions.equal_width_histograms(tracks, bins)
     return histograms.withColumnsRenamed({"column_name": "feature", "rows": "tracks"})
 
 
@@ -39,7 +67,8 @@ def key_mode_counts(tracks: DataFrame, top: int = 30) -> DataFrame:
 
     def counted(name: str, chosen: DataFrame) -> DataFrame:
         labels = chosen.unpivot([], ["music_key", "music_mode"], "column_name", "label_text")
-        return value_counts(labels, "label_text", "tracks", by=["column_name"]).select(F.lit(name).alias("track_set"), "*")
+        counts = value_counts(labels, "label_text", "tracks", by=["column_name"])
+        return counts.select(F.lit(name).alias("track_set"), "*")
 
     most_played = tracks.orderBy(*largest_first("streams", "row_id")).limit(top)
     return union_all([counted("all", tracks), counted(f"top{top}", most_played)])

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tallyhouse.functions.columns import all_filled
 from tallyhouse.functions.numbers import parse_count, parse_grouped_count
+from tallyhouse.functions.text import split_values
 from tallyhouse.operators.cleaning import fill_with_mean
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.sequences import running_totals
@@ -54,7 +56,7 @@ def restore_track_files(archive: DataFrame, folder: str) -> None:
 
 
 def scan_track_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the CSV files under ``folder``, typed, with its ``path``, ``line_no`` and any ``reason``.
+    """Every record of the CSV files under ``folder``, typed, with its ``path``, ``line_no`` and ``accepted``.
 
     Fields map by position, so headers such as ``artist(s)_name`` or ``energy_%`` need no renaming.
     """
@@ -64,22 +66,43 @@ def scan_track_files(spark: SparkSession, folder: str) -> DataFrame:
         return (
             lines.withColumn("fields", delimited.quoted_fields(F.col("line")))
             .withColumn("track", delimited.typed_record(fields, RAW_TRACK))
-            .withColumn("reason", delimited.rejection(fields, F.col("track"), RAW_TRACK))
-            .select(*lines.columns, "reason", "track.*")
+            .withColumn("accepted", delimited.fits(fields, F.col("track"), RAW_TRACK))
+            .select(*lines.columns, "accepted", "track.*")
         )
 
     return delimited.parse_lines(delimited.scan_lines(spark.read, folder, "*.csv"), parse)
 
 
+def rejected_lines(scanned: DataFrame) -> DataFrame:
+    """The bad lines of :func:`scan_track_files`, each with its file, its number and a ``reason``."""
+    bad = scanned.where(~F.col("accepted")).withColumn("fields", delimited.quoted_fields(F.col("line")))
+    return bad.select("path", "line_no", delimited.rejection(F.col("fields"), RAW_TRACK).alias("reason"), "line")
+
+
 def accepted_tracks(scanned: DataFrame) -> DataFrame:
     """The good lines of :func:`scan_track_files` as a raw catalog, whose ``row_id`` rises by file and line."""
     files = scanned.groupBy("path").agg(F.max("line_no").alias("lines"))
     counted = running_totals(files, ["path"], {"through": F.col("lines")})
     starts = Lookup(counted.select("path", (F.col("through") - F.col("lines")).alias("lines_before")), "path")
-    accepted = starts.join(scanned.where(F.col("reason").isNull()))
+    accepted = starts.join(scanned.where("accepted"))
     return accepted.select((F.col("lines_before") + F.col("line_no")).alias("row_id"), *RAW_TRACK.names)
 
 
+def inconsistencies(tracks: DataFrame) -> DataFrame:
+    """One row per track and ``problem`` where its cells contradict the calendar or each other."""
+    year, month, day = map(F.col, RELEASE_DATE)
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year.cast("int"), month.cast("int"), F.lit(1))))
+    is_real = F.when(year.between(1, 9999) & month.between(1, 12), day.between(1, days_in_month)).otherwise(False)
+    named, distinct = F.array_size("artists"), F.array_size(F.array_distinct("artists"))
+    checks = {
+        "impossible_date": all_filled(RELEASE_DATE) & ~is_real,
+        "wrong_artist_count": F.col("artist_count") != distinct,
+        "artist_named_twice": named > distinct,
+    }
+    checked = tracks.withColumn("artists", split_values(F.col("artists_name"))).withColumns(checks)
+    return checked.unpivot("row_id", list(checks), "problem", "found").where("found").drop("found")
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """The catalog with its three text counts as numbers.
 

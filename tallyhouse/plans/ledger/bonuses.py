@@ -43,7 +43,7 @@ def _ongoing_and_sound() -> Column:
 
 
 def _reported_before(cutoff: date) -> Column:
-    return F.col("report_date") < dates.day_of(dates.moment(cutoff))
+    return F.col("report_date") < dates.on_day(cutoff)
 
 
 def receipt_timing(deals: DataFrame, cutoff: date) -> DataFrame:
@@ -87,11 +87,15 @@ def carryover_commission(deals: DataFrame, cutoff: date, rates: Rates = Rates())
     return carried.groupBy("sale").agg(F.count("*").alias("deals"), total("commission", COMMISSION).alias("commission"))
 
 
+def bonus(rates: Rates = Rates()) -> Column:
+    """What a deal earns under the full rule, which needs a manager, the original and both dates; else null."""
+    documented = (F.col("document_state") == ORIGINAL) & all_filled(["sale", "report_date", "receiving_date"])
+    return F.when(documented, F.when(_new_and_paid(), rates.on_new()).when(_ongoing_and_sound(), rates.on_ongoing()))
+
+
 def earned_bonuses(deals: DataFrame, rates: Rates = Rates()) -> DataFrame:
-    """The deals that earn a ``bonus`` under the full rule, which needs the original and both dates."""
-    documented = (F.col("document_state") == ORIGINAL) & all_filled(["sale", "deal_sum", "report_date", "receiving_date"])
-    bonus = F.when(_new_and_paid(), rates.on_new()).otherwise(rates.on_ongoing())
-    return deals.where(documented & (_new_and_paid() | _ongoing_and_sound())).withColumn("bonus", bonus)
+    """The deals that earn a ``bonus``."""
+    return deals.withColumn("bonus", bonus(rates)).where(F.col("bonus").isNotNull())
 
 
 def bonus_balance(deals: DataFrame, cutoff: date, rates: Rates = Rates()) -> DataFrame:
@@ -117,11 +121,12 @@ def bonus_balance(deals: DataFrame, cutoff: date, rates: Rates = Rates()) -> Dat
 def bonus_rollforward(deals: DataFrame, rates: Rates = Rates()) -> DataFrame:
     """Each manager's bonus month by month: ``accrued`` with the deal, ``paid`` once the original is there."""
     moves = earned_bonuses(deals, rates).withColumn("is_payment", F.explode(F.lit([False, True])))
-    is_payment, bonus = F.col("is_payment"), F.col("bonus")
+    is_payment, amount = F.col("is_payment"), F.col("bonus")
     payment_month = F.greatest("report_date", dates.month_of("receiving_date"))
-    monthly = moves.groupBy("sale", F.when(is_payment, payment_month).otherwise(F.col("report_date")).alias("bonus_month")).agg(
-        total(F.when(~is_payment, bonus), COMMISSION).alias("accrued"),
-        total(F.when(is_payment, bonus), COMMISSION).alias("paid"),
+    month = F.when(is_payment, payment_month).otherwise(F.col("report_date"))
+    monthly = moves.groupBy("sale", month.alias("bonus_month")).agg(
+        total(F.when(~is_payment, amount), COMMISSION).alias("accrued"),
+        total(F.when(is_payment, amount), COMMISSION).alias("paid"),
     )
     balance = F.sum(F.col("accrued") - F.col("paid")).over(series.so_far("bonus_month", by=["sale"]))
     return monthly.withColumn("closing_balance", balance.cast(COMMISSION))

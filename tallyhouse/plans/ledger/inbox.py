@@ -32,8 +32,9 @@ def restore_workbooks(archive: DataFrame, folder: str) -> None:
 
 def scan_inbox(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The sheet rows and receipts of :func:`scan_workbooks` for every workbook, with its branch and version."""
-    files = reader.format("binaryFile").schema(_FILE_COLUMNS).load(str(folder), pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    branch, day, time, number = (F.nullif(F.regexp_extract("path", _FILE_NAME, part), F.lit("")) for part in range(1, 5))
+    binary = reader.format("binaryFile").schema(_FILE_COLUMNS)
+    files = binary.load(str(folder), pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+    branch, day, time, number = (F.nullif(F.regexp_extract("path", _FILE_NAME, n), F.lit("")) for n in (1, 2, 3, 4))
     sent_at = F.concat(day, F.lit(" "), F.translate(time, "-", ":")).try_cast("timestamp_ntz")
     described = files.select(
         "path",
@@ -56,10 +57,14 @@ def unreadable(scanned: DataFrame) -> DataFrame:
     return failed.select("branch_code", *VERSION, F.col("problem").alias("reason"))
 
 
+def readable(scanned: DataFrame) -> DataFrame:
+    """The workbooks that could be read, even those without any row."""
+    return scanned.where(F.col("row_no").isNull() & F.col("problem").isNull()).select("branch_code", *VERSION)
+
+
 def latest_versions(scanned: DataFrame) -> DataFrame:
-    """Each branch's latest readable workbook, even if that has no rows."""
-    readable = scanned.where(F.col("row_no").isNull() & F.col("problem").isNull())
-    latest = readable.groupBy("branch_code").agg(F.max(F.struct(*VERSION)).alias("version"))
+    """Each branch's latest readable workbook."""
+    latest = readable(scanned).groupBy("branch_code").agg(F.max(F.struct(*VERSION)).alias("version"))
     return latest.select("branch_code", "version.*")
 
 

@@ -4,10 +4,21 @@
 PAID = "ОПЛАЧЕНО"
 OVERDUE = "ПРОСРОЧЕНО"
 INTERNAL = "ВНУТРЕННИЙ"
+IN_PROGRESS = "В РАБОТЕ"
+AT_SIGNING = "НА ПОДПИСАНИИ"
 
 # Deal types.
 NEW = "новая"
 ONGOING = "текущая"
 
-# The state of a contract whose signed original has arrived.
+# What has arrived of a deal's contract.
 ORIGINAL = "оригинал"
+SCAN = "скан"
+NO_DOCUMENT = "нет"
+
+# The labels that each column is meant to hold.
+KNOWN_LABELS = {
+    "status": (PAID, OVERDUE, INTERNAL, IN_PROGRESS, AT_SIGNING),
+    "new_current": (NEW, ONGOING),
+    "document_state": (ORIGINAL, SCAN, NO_DOCUMENT),
+}

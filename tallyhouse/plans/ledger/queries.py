@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import with_places
-from tallyhouse.plans.ledger import bonuses, inbox, reports, sales, sheets
+from tallyhouse.plans.ledger import audits, bonuses, inbox, reports, sales, sheets
 from tallyhouse.plans.ledger.questions import Questions
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.workspace import scratch_folder, store
@@ -29,6 +29,10 @@ def _restored_inbox(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _scanned_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store(inbox.scan_inbox(spark.read, _restored_inbox(spark, data_dir)), "workbook-rows")
+
+
 def ledger_workbook_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job from the branches' workbooks: revenue, takings, deal mix, documents and commission."""
     return reports.workbook_report(spark, _restored_inbox(spark, data_dir), scratch_folder(spark, "ledger-report"))
@@ -36,13 +40,14 @@ def ledger_workbook_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_whole_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manager: July revenue, September takings, and commission on contracts from 2 July 2021 on."""
-    summary = reports.whole_day_report(spark, table_path(data_dir, "ledger_rows"), scratch_folder(spark, "ledger-report"))
+    ledger, output = table_path(data_dir, "ledger_rows"), scratch_folder(spark, "ledger-report")
+    summary = reports.whole_day_report(spark, ledger, output)
     return summary.withColumnsRenamed({"revenue": "july_revenue", "takings": "september_takings"})
 
 
 def ledger_workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of every workbook with their place in the sheet; unreadable files are set aside."""
-    scanned = store(inbox.scan_inbox(spark.read, _restored_inbox(spark, data_dir)), "workbook-rows")
+    scanned = _scanned_workbooks(spark, data_dir)
     store(inbox.unreadable(scanned), "unreadable-workbooks")
     return inbox.sheet_rows(scanned).select("file_id", "row_no", *sheets.DEAL.names)
 
@@ -58,7 +63,7 @@ def ledger_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of status, deal type and document state that the deals hold."""
-    return sheets.label_values(_rows(spark, data_dir))
+    return sheets.label_values(sheets.undated_deals(_rows(spark, data_dir)))
 
 
 def ledger_sheet_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +149,23 @@ def ledger_bonus_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_bonus_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's bonus accrued, paid and outstanding, month by month."""
     return bonuses.bonus_rollforward(_deals(spark, data_dir))
+
+
+def ledger_client_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the revenue hangs on the largest clients."""
+    return sales.client_concentration(sheets.undated_deals(_rows(spark, data_dir)))
+
+
+def ledger_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deals entered more than once under the same sheet and month."""
+    return audits.double_entries(_deals(spark, data_dir))
+
+
+def ledger_bonus_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What misspelt labels cost or gain each manager in bonus."""
+    return audits.bonus_after_repair(_deals(spark, data_dir))
+
+
+def ledger_workbook_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months whose deals or revenue a branch changed by sending its workbook again."""
+    return audits.restatements(_scanned_workbooks(spark, data_dir))

@@ -40,9 +40,8 @@ def answers(deals: DataFrame, questions: Questions = Questions(), rates: Rates =
     """All answers in one table of ``question``, ``item`` and ``answer``."""
 
     def listed(question: str, table: DataFrame, item: Column, answer: str) -> DataFrame:
-        return table.select(
-            F.lit(f"ledger_{question}").alias("question"), item.alias("item"), F.col(answer).cast(COMMISSION).alias("answer")
-        )
+        answered = table.select(F.lit(f"ledger_{question}"), item, F.col(answer).cast(COMMISSION))
+        return answered.toDF("question", "item", "answer")
 
     takings = sales.manager_takings(deals, questions.ranking_month)
     deal_mix = sales.label_counts(deals, "new_current", questions.deal_mix_month)

@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import all_filled, differs
 from tallyhouse.functions.dates import in_month, month_of, months_since
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators import series
-from tallyhouse.operators.ranking import value_counts
+from tallyhouse.operators.ranking import largest_first, value_counts
 from tallyhouse.operators.sequences import running_totals
 from tallyhouse.plans.ledger.labels import ORIGINAL, OVERDUE
 
@@ -19,9 +19,9 @@ def not_overdue() -> Column:
     return differs(F.col("status"), OVERDUE)
 
 
-def reported_in(month: date) -> Column:
-    """Whether a deal stands under the heading of ``month``."""
-    return in_month(F.col("report_date"), month)
+def reported_in(month: date, through: date | None = None) -> Column:
+    """Whether a deal stands under the heading of ``month``, or of any month from there ``through`` a later one."""
+    return in_month(F.col("report_date"), month, through)
 
 
 def revenue(deals: DataFrame, month: date) -> DataFrame:
@@ -30,12 +30,12 @@ def revenue(deals: DataFrame, month: date) -> DataFrame:
     return counted.agg(F.count("*").alias("deals"), total("deal_sum").alias("revenue"))
 
 
-def revenue_curve(deals: DataFrame, month: date) -> DataFrame:
-    """The month's revenue adding up deal by deal, through all sheets in order.
+def revenue_curve(deals: DataFrame, month: date, through: date | None = None) -> DataFrame:
+    """The revenue of one month or a span of months adding up deal by deal, over all sheets in order.
 
     A deal without a sum shows no ``running_revenue``, and the total goes on after it.
     """
-    counted = deals.where(reported_in(month) & not_overdue()).select("row_id", "sheet_id", "deal_sum")
+    counted = deals.where(reported_in(month, through) & not_overdue()).select("row_id", "sheet_id", "deal_sum")
     summed = running_totals(counted, ["sheet_id", "row_id"], {"deal_no": F.lit(1), "so_far": F.col("deal_sum")})
     running_revenue = F.when(F.col("deal_sum").isNotNull(), F.col("so_far")).cast(TOTAL)
     return summed.select("row_id", "sheet_id", "deal_no", "deal_sum", running_revenue.alias("running_revenue"))
@@ -60,6 +60,23 @@ def revenue_trend(deals: DataFrame) -> DataFrame:
     )
 
 
+def client_concentration(deals: DataFrame) -> DataFrame:
+    """Every client from the largest revenue down, with the share of all clients' revenue reached by then."""
+    clients = (
+        deals.where(F.col("client_id").isNotNull() & not_overdue())
+        .groupBy("client_id")
+        .agg(F.count("*").alias("deals"), total("deal_sum").alias("revenue"))
+    )
+    ranked = running_totals(
+        clients,
+        largest_first("revenue", "client_id"),
+        {"place": F.lit(1), "so_far": F.col("revenue")},
+        group_totals={"overall": F.col("revenue")},
+    )
+    share = F.try_divide(F.col("so_far").cast("double"), F.col("overall").cast("double"))
+    return ranked.select(*clients.columns, "place", share.alias("cumulative_share"))
+
+
 def manager_takings(deals: DataFrame, month: date) -> DataFrame:
     """The money each manager brought in during the month, whatever the deals' status."""
     counted = deals.where(reported_in(month) & F.col("sale").isNotNull())

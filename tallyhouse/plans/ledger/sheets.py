@@ -5,17 +5,19 @@ row with nothing but a status is a heading such as ``Июль 2021``, and a row
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tallyhouse.functions.columns import any_filled
-from tallyhouse.functions.dates import MONTH_NAMES, parse_month_label
+from tallyhouse.functions.dates import MONTH_NAMES, on_day, parse_month_label
+from tallyhouse.functions.text import respell
 from tallyhouse.operators import sections
 from tallyhouse.operators.cleaning import blank_where
 from tallyhouse.operators.quality import missing_counts
-from tallyhouse.plans.ledger.labels import INTERNAL
+from tallyhouse.plans.ledger.labels import INTERNAL, KNOWN_LABELS
 from tallyhouse.workspace import materialize
 
 POSITION = ("row_id", "sheet_id")
@@ -30,9 +32,10 @@ DEAL = StructType(
         StructField("receiving_date", TimestampNTZType()),
     ]
 )
-LABEL_COLUMNS = ("status", "new_current", "document_state")
 # An internal deal has no manager or contract; sheets fill these cells with dashes.
 NOT_FOR_INTERNAL_DEALS = ("sale", "new_current", "document_state", "receiving_date")
+# Stands in for the month of an unreadable heading, which must still end the section above it.
+_UNREADABLE = date.max
 
 
 def _is_deal(rows: DataFrame) -> Column:
@@ -47,19 +50,29 @@ def _blank_internal(deals: DataFrame) -> DataFrame:
     return blank_where(deals, F.col("status") == INTERNAL, NOT_FOR_INTERNAL_DEALS)
 
 
+def undated_deals(rows: DataFrame) -> DataFrame:
+    """The deals of :func:`normalize` without their month, which takes no shuffle."""
+    return _blank_internal(rows.where(_is_deal(rows)).select(*POSITION, *DEAL.names))
+
+
 def normalize(rows: DataFrame, month_names: Sequence[str] = MONTH_NAMES) -> DataFrame:
     """One row per deal, with ``report_date``, the first day of the month in the nearest heading above it.
 
     It is null above a sheet's first heading and under one that names no month and year. Internal deals lose
     their manager and contract cells. Everything else, repeated deals too, stays as it was entered.
     """
-    heading = _heading(rows)
-    # In a struct, an unreadable heading is still a value and so ends the section before it.
-    section = F.when(heading.isNotNull(), F.struct(parse_month_label(F.col("status"), month_names).alias("month")))
+    month = F.coalesce(parse_month_label(F.col("status"), month_names), on_day(_UNREADABLE))
+    section = F.when(_heading(rows).isNotNull(), month)
     marked = rows.select(*POSITION, *DEAL.names, _is_deal(rows).alias("is_deal"), section.alias("section"))
-    filled = sections.fill_down(marked, "sheet_id", "row_id", F.col("section"), "section")
-    deals = filled.where("is_deal").select(*POSITION, *DEAL.names, F.col("section.month").alias("report_date"))
-    return _blank_internal(deals)
+    filled = sections.fill_down(marked, "sheet_id", "row_id", "section")
+    report_date = F.nullif(F.col("section"), on_day(_UNREADABLE))
+    return _blank_internal(filled.where("is_deal").select(*POSITION, *DEAL.names, report_date.alias("report_date")))
+
+
+def repair_labels(deals: DataFrame) -> DataFrame:
+    """The deals with misspelt labels put right. This is opt-in: no report applies it of its own accord."""
+    respelt = deals.withColumns({name: respell(F.col(name), labels) for name, labels in KNOWN_LABELS.items()})
+    return _blank_internal(respelt)
 
 
 def section_ranges(rows: DataFrame, month_names: Sequence[str] = MONTH_NAMES) -> DataFrame:
@@ -90,11 +103,10 @@ def missing_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def label_values(rows: DataFrame) -> DataFrame:
+def label_values(deals: DataFrame) -> DataFrame:
     """Every spelling, null included, of the deals' status, type and document state, and how widespread it is."""
-    deals = _blank_internal(rows.where(_is_deal(rows)))
     return (
-        deals.unpivot("sheet_id", list(LABEL_COLUMNS), "column_name", "label_text")
+        deals.unpivot("sheet_id", list(KNOWN_LABELS), "column_name", "label_text")
         .groupBy("column_name", "label_text")
         .agg(F.count("*").alias("deals"), F.count_distinct("sheet_id").alias("sheets"))
     )

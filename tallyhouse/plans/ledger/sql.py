@@ -1,5 +1,7 @@
 """The ledger results stated in plain DuckDB SQL, with no regard for scale. The tests compare against these."""
 
+from tallyhouse.plans.ledger.labels import KNOWN_LABELS
+
 _MONTHS = """['январь', 'февраль', 'март', 'апрель', 'май', 'июнь',
               'июль', 'август', 'сентябрь', 'октябрь', 'ноябрь', 'декабрь']"""
 
@@ -31,13 +33,23 @@ _TIERED = "(deal_sum::DECIMAL(24,2) * if(deal_sum > 10000, 0.05, 0.03))::DECIMAL
 _ONGOING_BEFORE_JULY = f"new_current = 'текущая' AND {_NOT_OVERDUE} AND report_date < DATE '2021-07-01'"
 _CARRIED = f"{_ONGOING_BEFORE_JULY} AND receiving_date > TIMESTAMP '2021-07-01'"
 
-_BONUSES = f"""{_DEALS}, bonuses AS (
+
+def _bonuses(deals: str) -> str:
+    return f"""
     SELECT *, if(new_current = 'новая', deal_sum::DECIMAL(24,2) * 0.07, {_TIERED}) AS bonus
-    FROM deals
+    FROM {deals}
     WHERE document_state = 'оригинал' AND sale IS NOT NULL AND deal_sum IS NOT NULL
-      AND report_date IS NOT NULL AND receiving_date IS NOT NULL
+      AND report_date IS NOT NULL AND receiving_date IS NOT NULL AND status IS DISTINCT FROM 'ВНУТРЕННИЙ'
       AND (new_current = 'новая' AND status = 'ОПЛАЧЕНО' OR new_current = 'текущая' AND {_NOT_OVERDUE})
-)"""
+    """
+
+
+def _respelt(name: str) -> str:
+    labels = " ".join(f"WHEN '{label.upper()}' THEN '{label}'" for label in KNOWN_LABELS[name])
+    return f"CASE translate(upper(trim({name}, ' ')), 'ABCEHKMOPTXY', 'АВСЕНКМОРТХУ') {labels} ELSE {name} END"
+
+
+_BONUSES = f"{_DEALS}, bonuses AS ({_bonuses('deals')})"
 
 DEALS_SQL = f"{_DEALS} SELECT * FROM deals"
 
@@ -178,3 +190,31 @@ SELECT sale,
            ::DECIMAL(28,4) AS commission
 FROM deals WHERE sale IS NOT NULL GROUP BY sale
 """
+
+CLIENT_CONCENTRATION_SQL = f"""{_DEALS}, clients AS (
+    SELECT client_id, count(*) AS deals, coalesce(sum(deal_sum), 0)::DECIMAL(28,2) AS revenue
+    FROM deals WHERE client_id IS NOT NULL AND {_NOT_OVERDUE} GROUP BY client_id
+)
+SELECT *, row_number() OVER largest AS place,
+       sum(revenue) OVER largest / nullif(sum(revenue) OVER (), 0) AS cumulative_share
+FROM clients WINDOW largest AS (ORDER BY revenue DESC, client_id)
+"""
+
+DOUBLE_ENTRIES_SQL = f"""{_DEALS}
+SELECT row_id, min(row_id) OVER equals AS first_row_id, count(*) OVER equals AS copies,
+       sheet_id, report_date, sale, deal_sum
+FROM deals
+WINDOW equals AS (PARTITION BY sheet_id, report_date, client_id, deal_sum, status, sale, new_current,
+                               document_state, receiving_date)
+QUALIFY row_id > first_row_id
+"""
+
+BONUS_AFTER_REPAIR_SQL = f"""{_BONUSES}, repaired AS (
+    SELECT * REPLACE ({", ".join(f"{_respelt(name)} AS {name}" for name in KNOWN_LABELS)}) FROM deals
+), repaired_bonuses AS ({_bonuses("repaired")})
+SELECT changed.sale, count(*) AS deals, coalesce(sum(b.bonus), 0)::DECIMAL(28,4) AS bonus_before,
+       coalesce(sum(a.bonus), 0)::DECIMAL(28,4) AS bonus_after
+FROM (SELECT * FROM repaired EXCEPT SELECT * FROM deals) changed
+LEFT JOIN bonuses b USING (row_id) LEFT JOIN repaired_bonuses a USING (row_id)
+WHERE changed.sale IS NOT NULL GROUP BY changed.sale
+"""

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.distributions import discrete_histogram, fixed_histogram
+from tallyhouse.operators.quantiles import approximate_quantiles, exact_quantiles
 from tallyhouse.operators.ranking import best_row
 from tallyhouse.operators.sequences import number_rows
-from tallyhouse.operators.statistics import approximate_quantiles, exact_quantiles
 from tallyhouse.sources.tables import literal_table
 
 PERCENTS = (5, 25, 50, 75, 95)
@@ -23,7 +23,7 @@ def overdue_counts(overdue: DataFrame) -> DataFrame:
 
 def shortfall_histogram(overdue: DataFrame, edges: range = BIN_EDGES) -> DataFrame:
     """The overdue ``instalments`` in each bin of shortfall, for open and for closed loans."""
-    states = literal_table(overdue.sparkSession, [(False,), (True,)], {"is_closed": "boolean"})
+    states = literal_table(overdue.sparkSession, [(False,), (True,)], "is_closed boolean")
     return fixed_histogram(overdue, "shortfall", edges, states).withColumnRenamed("rows", "instalments")
 
 
@@ -52,7 +52,8 @@ def overdue_runs(overdue: DataFrame, split: bool = True) -> DataFrame:
     Within a run, the instalment's number and its count among the overdue ones rise together, so their
     difference, ``run_no``, names the run. Pass the book's ``has_long_schedule`` as ``split``.
     """
-    counted = number_rows(overdue.select("order_id", "plan_at", "n_payment"), ["plan_at"], "missed", ["order_id"], split)
+    numbered = overdue.select("order_id", "plan_at", "n_payment")
+    counted = number_rows(numbered, ["plan_at"], "missed", by=["order_id"], split=split)
     return counted.groupBy("order_id", (F.col("n_payment") - F.col("missed")).alias("run_no")).agg(
         F.count("*").alias("length"), F.min("plan_at").alias("run_start"), F.max("plan_at").alias("run_end")
     )
@@ -70,12 +71,10 @@ def consecutive_overdue(runs: DataFrame) -> DataFrame:
 
 def longest_runs(runs: DataFrame) -> DataFrame:
     """Per loan, its overdue ``instalments`` and ``runs``, and the ``longest`` run, the earliest on a tie."""
-    return (
-        runs.groupBy("order_id")
-        .agg(
-            F.sum("length").alias("instalments"),
-            F.count("*").alias("runs"),
-            best_row("length", "run_no", ["run_start", "run_end"]).alias("best"),
-        )
-        .select("order_id", "instalments", "runs", F.col("best.length").alias("longest"), "best.run_start", "best.run_end")
+    per_loan = runs.groupBy("order_id").agg(
+        F.sum("length").alias("instalments"),
+        F.count("*").alias("runs"),
+        best_row("length", "run_no", ["run_start", "run_end"]).alias("best"),
     )
+    longest = F.col("best.length").alias("longest")
+    return per_loan.select("order_id", "instalments", "runs", longest, "best.run_start", "best.run_end")

@@ -5,13 +5,14 @@ then, minus everything the loan has paid up to the end of that day. There are tw
 
 - :func:`overdue` looks only at instalments that some payment precedes. It describes borrowers who pay too
   little; a loan that never paid doesn't appear in it.
-- :func:`assessed` judges every instalment, so never-paying loans count. Rates and forecasts rest on it.
+- :func:`assessed` covers every instalment, so never-paying loans count. Rates and forecasts rest on it.
 """
 
 from dataclasses import dataclass, replace
 from datetime import date
 from decimal import Decimal
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,25 +21,25 @@ from tallyhouse.functions.columns import all_filled
 from tallyhouse.functions.dates import day_of, up_to_day
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.asof import daily_totals, totals_as_of
+from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.sequences import has_large_group, number_rows
 
+TOLERANCE = Decimal("0.01")
 
-@dataclass(frozen=True)
-class LoanBook:
-    """The loans, one row each, with their cumulative schedules and their payments.
 
-    ``orders`` has ``order_id``, ``created_at``, ``put_at``, ``closed_at`` and ``issued_sum``; ``plan`` has
-    ``order_id``, ``plan_at`` and ``plan_sum_total``; ``payments`` has ``order_id``, ``paid_at`` and
-    ``paid_sum``. A loan missing from ``orders`` is open. A shortfall up to ``tolerance`` is forgiven.
+@dataclass(frozen=True, kw_only=True)
+class Repayments:
+    """What loans were to pay, and what they paid.
+
+    ``plan`` has ``order_id``, ``plan_at`` and the cumulative ``plan_sum_total``; ``payments`` has ``order_id``,
+    ``paid_at`` and ``paid_sum``.
     """
 
-    orders: DataFrame
     plan: DataFrame
     payments: DataFrame
-    tolerance: Decimal = Decimal("0.01")
 
-    def through(self, last_day: date) -> "LoanBook":
-        """The book without later instalments and payments, which change nothing about earlier days."""
+    def through(self, last_day: date) -> Self:
+        """The same without later instalments and payments, which change nothing about earlier days."""
         return replace(
             self,
             plan=self.plan.where(up_to_day(F.col("plan_at"), last_day)),
@@ -58,8 +59,32 @@ class LoanBook:
         within_days = self.plan.where(F.col("plan_at") != day_of("plan_at").cast("timestamp_ntz"))
         return has_large_group(within_days, ["order_id"])
 
+    def join_per_loan(self, instalments: DataFrame, per_loan: DataFrame) -> DataFrame:
+        """Left-join facts about loans onto their ``instalments``, without gathering a long schedule in one task."""
+        if self.has_long_schedule:
+            return Lookup(per_loan, "order_id").join(instalments)
+        return instalments.join(per_loan, "order_id", "left")
+
+
+@dataclass(frozen=True, kw_only=True)
+class LoanBook(Repayments):
+    """The repayments together with the loans themselves.
+
+    ``orders`` has one row per ``order_id`` with ``created_at``, ``put_at``, ``closed_at`` and ``issued_sum``; a loan
+    that it lacks is open. A shortfall up to ``tolerance`` is forgiven.
+    """
+
+    orders: DataFrame
+    tolerance: Decimal = TOLERANCE
+
+
+def daily_plan(plan: DataFrame) -> DataFrame:
+    """Per loan and ``day`` with a known total, the largest amount ``due``."""
+    known = plan.where(all_filled(["plan_at", "plan_sum_total"]))
+    return known.groupBy("order_id", day_of("plan_at").alias("day")).agg(F.max("plan_sum_total").alias("due"))
+
 
-def paid_as_of(book: LoanBook) -> DataFrame:
+def paid_as_of(book: Repayments) -> DataFrame:
     """Every instalment with its number, the amount ``due``, the payments up to its day and its ``shortfall``.
 
     Where a due time is listed more than once, its largest total is the one due.
@@ -81,7 +106,7 @@ def paid_as_of(book: LoanBook) -> DataFrame:
     )
 
 
-def shortfalls(book: LoanBook) -> DataFrame:
+def shortfalls(book: Repayments) -> DataFrame:
     """The instalments that some payment precedes, numbered by ``n_payment``, each with its ``shortfall``."""
     preceded = paid_as_of(book).where(F.col("payments") > 0).select("order_id", "plan_at", "shortfall")
     numbered = number_rows(preceded, ["plan_at"], "n_payment", ["order_id"], book.has_long_schedule)
@@ -95,7 +120,7 @@ def while_open(instalments: DataFrame, book: LoanBook, *loan_columns: str) -> Da
     """
     loans = book.orders.select("order_id", "closed_at", *loan_columns)
     in_force = F.col("closed_at").isNull() | (F.col("plan_at") <= F.col("closed_at"))
-    return instalments.join(loans, "order_id", "left").where(in_force)
+    return book.join_per_loan(instalments, loans).where(in_force)
 
 
 def falls_short(book: LoanBook, shortfall: Column | None = None) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tallyhouse.functions.money import has_sub_cent_digits, parse_money, to_cents, total
+from tallyhouse.functions.numbers import COUNT_PATTERN
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.session import run_together
 from tallyhouse.sources import delimited, folders
@@ -17,7 +18,7 @@ from tallyhouse.streaming.runner import drain, file_stream
 def _layout(times: list[str], amount: str) -> StructType:
     return StructType(
         [
-            StructField("order_id", LongType(), nullable=False, metadata={"unsigned": True}),
+            StructField("order_id", LongType(), nullable=False, metadata={"pattern": COUNT_PATTERN}),
             *[StructField(name, TimestampNTZType()) for name in times],
             StructField(amount, DecimalType(18, 2)),
         ]
@@ -37,10 +38,12 @@ def restore_exports(archive: DataFrame, folder: str) -> None:
 
     Where an office has a name more than once, the later files go under ``again-<file_id>/``.
     """
-    named = archive.withColumn("path", F.concat_ws("/", to_path_name(F.col("folder")), to_path_name(F.col("file_name"))))
-    repeats = named.groupBy("path").agg(F.min("file_id").alias("first_id"), F.count("*").alias("files")).where("files > 1")
+    office, name = to_path_name(F.col("folder")), to_path_name(F.col("file_name"))
+    named = archive.withColumn("path", F.concat_ws("/", office, name))
+    uses = named.groupBy("path").agg(F.min("file_id").alias("first_id"), F.count("*").alias("files"))
+    files = Lookup(uses.where(F.col("files") > 1), "path").join(named)
     prefix = F.when(F.col("file_id") != F.col("first_id"), F.format_string("again-%d", "file_id"))
-    restore_files(Lookup(repeats, "path").join(named), F.concat_ws("/", prefix, "path"), F.col("file_text"), folder)
+    restore_files(files, F.concat_ws("/", prefix, "path"), F.col("file_text"), folder)
 
 
 def load_exports(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
@@ -53,10 +56,11 @@ def load_exports(spark: SparkSession, folder: str, output: str) -> dict[str, Dat
 
     def load(lines: DataFrame, batch_id: int) -> None:
         parsed = delimited.parse_lines(lines, _parse)
-        accepted = parsed.where(F.col("reason").isNull())
+        accepted = parsed.where("accepted")
         tables = {name: accepted.where(F.col("stem") == name).select("folder", f"{name}.*") for name in LAYOUTS}
-        tables["rejected"] = delimited.rejected_lines(parsed)
-        run_together(spark, [partial(folders.publish_batch, table, f"{output}/{name}", batch_id) for name, table in tables.items()])
+        tables["rejected"] = _rejected(parsed)
+        writes = [partial(folders.publish_batch, rows, f"{output}/{name}", batch_id) for name, rows in tables.items()]
+        run_together(spark, writes)
 
     drain(delimited.scan_lines(file_stream(spark), folder, f"{{{','.join(LAYOUTS)}}}.csv"), output, load)
     office = StructField("folder", StringType())
@@ -66,12 +70,21 @@ def load_exports(spark: SparkSession, folder: str, output: str) -> dict[str, Dat
     }
 
 
+def rejection_counts(spark: SparkSession, output: str) -> DataFrame:
+    """What to take up with each office: the ``lines`` that :func:`load_exports` rejected, by table and reason."""
+    columns = StructType.fromDDL("folder string, stem string, reason string")
+    rejected = folders.read_batches(spark, f"{output}/rejected", columns)
+    return rejected.groupBy("folder", F.col("stem").alias("table_name"), "reason").agg(F.count("*").alias("lines"))
+
+
 def _parse(lines: DataFrame) -> DataFrame:
     """Give each line one struct per kind of file, of which only its own kind's is filled."""
     office, name = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-2, -1))
     fields, stem = F.col("fields"), F.col("stem")
-    records = {kind: F.when(stem == kind, delimited.typed_record(fields, layout)) for kind, layout in LAYOUTS.items()}
-    reasons = [F.when(stem == kind, delimited.rejection(fields, F.col(kind), layout)) for kind, layout in LAYOUTS.items()]
+    records, verdicts = {}, []
+    for kind, layout in LAYOUTS.items():
+        records[kind] = F.when(stem == kind, delimited.typed_record(fields, layout))
+        verdicts.append(F.when(stem == kind, delimited.fits(fields, F.col(kind), layout)))
     return (
         lines.withColumns(
             {
@@ -82,11 +95,17 @@ def _parse(lines: DataFrame) -> DataFrame:
             }
         )
         .withColumns(records)
-        .withColumn("reason", F.coalesce(*reasons))
+        .withColumn("accepted", F.coalesce(*verdicts))
         .drop("fields")
     )
 
 
+def _rejected(parsed: DataFrame) -> DataFrame:
+    bad = parsed.where(~F.col("accepted")).withColumn("fields", delimited.plain_fields(F.col("line")))
+    reasons = [F.when(F.col("stem") == kind, delimited.rejection(F.col("fields"), LAYOUTS[kind])) for kind in LAYOUTS]
+    return bad.select("folder", "stem", "path", "line_no", F.coalesce(*reasons).alias("reason"), "line")
+
+
 def amounts_in_cents(archive: DataFrame) -> DataFrame:
     """Per archived file, its amounts as whole cents, and how many were ``noisy`` from being exported as floats."""
     records = delimited.split_records(archive.select("file_id", "file_text"), "file_text")

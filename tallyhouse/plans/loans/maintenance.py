@@ -12,6 +12,14 @@ from tallyhouse.plans.loans.book import LoanBook, overdue
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.workspace import materialize
 
+ORDERS_SCHEMA = (
+    "order_id bigint, created_at timestamp_ntz, put_at timestamp_ntz, closed_at timestamp_ntz, "
+    "issued_sum decimal(18,2), exported_at timestamp_ntz, update_id bigint"
+)
+OVERDUE_SCHEMA = (
+    "order_id bigint, plan_at timestamp_ntz, n_payment int, shortfall decimal(28,2), "
+    "closed_at timestamp_ntz, is_closed boolean"
+)
 LOAN_STATE = ("created_at", "put_at", "closed_at", "issued_sum")
 # Of two updates of a loan, the greater in this order is the newer.
 UPDATE_ORDER = ("exported_at", "update_id")
@@ -20,21 +28,21 @@ INSTALMENT = ("order_id", "plan_at")
 
 def orders_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored loans, each with the ``exported_at`` and ``update_id`` of its latest update, if any."""
-    return KeyedTable(spark, path, ["order_id"])
+    return KeyedTable(spark, path, ORDERS_SCHEMA, ["order_id"])
 
 
 def seed_orders(table: KeyedTable, orders: DataFrame) -> None:
     """Start ``table`` from ``orders``, unless it has been started already."""
     if not table.labels():
-        never = {"exported_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
-        table.merge("seed", orders.select("order_id", *LOAN_STATE).withColumns(never))
+        table.merge("seed", orders.withColumns(dict.fromkeys(UPDATE_ORDER, F.lit(None))))
 
 
 def merge_updates(table: KeyedTable, updates: DataFrame, label: str) -> None:
     """Give each loan in ``updates`` its newest state there, nulls included, unless the stored one is newer."""
     newest = updates.groupBy("order_id").agg(F.max(F.struct(*UPDATE_ORDER, *LOAN_STATE)).alias("update"))
-    candidates = newest.select("order_id", "update.*").select("order_id", *LOAN_STATE, *UPDATE_ORDER)
-    stored = table.read().where(F.col("update_id").isNotNull()).select("order_id", F.struct(*UPDATE_ORDER).alias("stored"))
+    candidates = newest.select("order_id", "update.*")
+    updated = table.read().where(F.col("update_id").isNotNull())
+    stored = updated.select("order_id", F.struct(*UPDATE_ORDER).alias("stored"))
     is_newer = F.col("stored").isNull() | (F.struct(*UPDATE_ORDER) > F.col("stored"))
     table.merge(label, candidates.join(stored, "order_id", "left").where(is_newer).drop("stored"))
 
@@ -59,7 +67,7 @@ def merge_exports(table: KeyedTable, updates: DataFrame, batches: int = 2) -> No
 
 def overdue_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored overdue instalments."""
-    return KeyedTable(spark, path, INSTALMENT)
+    return KeyedTable(spark, path, OVERDUE_SCHEMA, INSTALMENT)
 
 
 def seed_overdue(table: KeyedTable, book: LoanBook, loaded_before: date) -> None:
@@ -72,7 +80,7 @@ def seed_overdue(table: KeyedTable, book: LoanBook, loaded_before: date) -> None
 def refresh_overdue(table: KeyedTable, book: LoanBook, loaded_since: date) -> DataFrame:
     """Bring ``table`` up to date for the loans with a payment loaded at or after ``loaded_since``.
 
-    A late payment changes instalments long past, so those loans are judged again in full; no other loan is.
+    A late payment changes instalments long past, so those loans are worked out again in full; no other loan is.
     Returns the instalments that were ``added``, ``removed`` or ``changed``, with their old and new shortfalls.
     Repeating a refresh finds no difference and writes nothing.
     """
@@ -89,8 +97,8 @@ def refresh_overdue(table: KeyedTable, book: LoanBook, loaded_since: date) -> Da
         return instalments.select(*INSTALMENT, F.struct(*instalments.drop(*INSTALMENT).columns).alias(name))
 
     old, new = F.col("old"), F.col("new")
-    compared = states(touched.join(table.read(), "left_semi"), "old").join(states(overdue(affected), "new"), list(INSTALMENT), "full")
-    differences = materialize(compared.where(~old.eqNullSafe(new)))
+    stored, current = states(touched.join(table.read(), "left_semi"), "old"), states(overdue(affected), "new")
+    differences = materialize(stored.join(current, list(INSTALMENT), "full").where(~old.eqNullSafe(new)))
     if not differences.isEmpty():
         upserts = differences.where(new.isNotNull()).select(*INSTALMENT, "new.*")
         table.merge(f"refresh-{len(table.labels())}", upserts, deleted=differences.where(new.isNull()))

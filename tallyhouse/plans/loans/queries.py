@@ -8,8 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.loans import arrears, exports, maintenance, repairs, repayment, reports, risk, trends
-from tallyhouse.plans.loans.book import LoanBook, overdue, paid_as_of, shortfalls
+from tallyhouse.operators.series import month_ends
+from tallyhouse.plans.loans import (
+    ageing,
+    arrears,
+    exports,
+    interest,
+    maintenance,
+    repairs,
+    repayment,
+    reports,
+    risk,
+    trends,
+)
+from tallyhouse.plans.loans.book import LoanBook, Repayments, overdue, paid_as_of, shortfalls
 from tallyhouse.sources.delimited import infer_column_types
 from tallyhouse.sources.tables import read_table
 from tallyhouse.workspace import materialize, scratch_folder, store
@@ -22,7 +34,11 @@ AS_OF = date(2022, 12, 8)
 
 def read_book(spark: SparkSession, data_dir: str) -> LoanBook:
     """The loan book of a data folder."""
-    return LoanBook(*(read_table(spark, data_dir, name) for name in ("loan_orders", "loan_plan", "loan_payments")))
+    return LoanBook(**{name: read_table(spark, data_dir, f"loan_{name}") for name in ("orders", "plan", "payments")})
+
+
+def _repayments(spark: SparkSession, data_dir: str) -> Repayments:
+    return Repayments(**{name: read_table(spark, data_dir, f"loan_{name}") for name in ("plan", "payments")})
 
 
 def _overdue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +66,8 @@ def _restored_exports(spark: SparkSession, data_dir: str) -> str:
 
 def loan_arrears_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job from the offices' CSV exports to the daily trend of overdue instalments."""
-    return reports.arrears_report(spark, _restored_exports(spark, data_dir), AS_OF, scratch_folder(spark, "loan-report"))
+    folder, output = _restored_exports(spark, data_dir), scratch_folder(spark, "loan-report")
+    return reports.arrears_report(spark, folder, AS_OF, output)
 
 
 def loan_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +76,13 @@ def loan_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.as_events(tables).select("folder", *repairs.EVENT_COLUMNS)
 
 
+def loan_export_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each office's exports are rejected, and why."""
+    output = scratch_folder(spark, "loan-tables")
+    exports.load_exports(spark, _restored_exports(spark, data_dir), output)
+    return exports.rejection_counts(spark, output)
+
+
 def loan_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV export's column types, showing where junk turns a numeric column into text."""
     return infer_column_types(read_table(spark, data_dir, "loan_files"), "file_id", "file_text")
@@ -109,12 +133,12 @@ def loan_unit_error_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_paid_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instalment with the total paid up to its due day, never-paying loans included."""
-    return paid_as_of(read_book(spark, data_dir))
+    return paid_as_of(_repayments(spark, data_dir))
 
 
 def loan_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount due minus amount paid for each instalment that some payment precedes."""
-    return shortfalls(read_book(spark, data_dir))
+    return shortfalls(_repayments(spark, data_dir))
 
 
 def loan_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +230,16 @@ def loan_arrears_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.arrears_stock(read_book(spark, data_dir), BOOKS_OPENED, AS_OF)
 
 
+def loan_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open loans and their arrears by days past due, at every month's end."""
+    return ageing.ageing(read_book(spark, data_dir), month_ends(BOOKS_OPENED, AS_OF))
+
+
+def loan_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares of loans that recover, close or fall further behind from one month's end to the next."""
+    return ageing.roll_rates(read_book(spark, data_dir), month_ends(BOOKS_OPENED, AS_OF))
+
+
 def loan_arrears_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether arrears rise or fall, over the whole period and over the last 30 days."""
     return trends.trend_fit(_daily(spark, data_dir), AS_OF)
@@ -223,7 +257,7 @@ def loan_cure_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_implied_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily interest factor behind each loan's schedule."""
-    return repayment.implied_rates(*(read_table(spark, data_dir, name) for name in ("loan_orders", "loan_plan")))
+    return interest.implied_rates(*(read_table(spark, data_dir, name) for name in ("loan_orders", "loan_plan")))
 
 
 def loan_paying_loans_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,10 +57,19 @@ def _repaired(amount: str) -> Column:
     return F.when(F.col("is_reported"), from_cents(F.col(amount))).otherwise(F.col(amount))
 
 
+def _all_events(book: LoanBook) -> DataFrame:
+    events = as_events({"loan_orders": book.orders, "loan_plan": book.plan, "loan_payments": book.payments})
+    return events.select(*EVENT_COLUMNS)
+
+
+def loan_history(book: LoanBook, order_id: int) -> DataFrame:
+    """One loan's application, schedule and payment rows in order of time."""
+    return _all_events(book).where(F.col("order_id") == order_id).orderBy("event_at", "table_name")
+
+
 def reported_rows(book: LoanBook, reports: DataFrame) -> DataFrame:
     """Every application, schedule and payment row of the reported loans, to look into them."""
-    events = as_events({"loan_orders": book.orders, "loan_plan": book.plan, "loan_payments": book.payments})
-    return _listed(reports).join(events, "left_semi").select(*EVENT_COLUMNS)
+    return _listed(reports).join(_all_events(book), "left_semi").select(*EVENT_COLUMNS)
 
 
 def rescale_plan(plan: DataFrame, reports: DataFrame) -> DataFrame:

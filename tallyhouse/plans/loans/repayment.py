@@ -1,4 +1,4 @@
-"""How loans are repaid: how they close, how long arrears last, and what interest their schedules imply."""
+"""How loans are repaid: how many are paying, how they close, and how long their arrears last."""
 
 from datetime import date
 
@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled
-from tallyhouse.functions.dates import day_of, moment
+from tallyhouse.functions.dates import day_of, on_day
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators import series
 from tallyhouse.operators.sketches import rolling_distinct
 from tallyhouse.plans.loans.book import LoanBook, assessed
 
-# Each of Newton's steps at least quarters the error times the slope, so this many reach double precision.
-_NEWTON_STEPS = 40
-_NEWTON_PRECISION = 1e-14
-
 
 def paying_loans(payments: DataFrame, days: int = 30) -> DataFrame:
     """The active base: per day, its payments and about how many loans paid on it and in the ``days`` up to it."""
@@ -74,69 +70,9 @@ def cure_times(book: LoanBook, as_of: date) -> DataFrame:
         return F.when((balance["day"] > F.col("due_date")) & (balance["paid"] >= F.col("enough")), balance["day"])
 
     return (
-        assessed(book)
-        .where("is_overdue")
+        book.join_per_loan(assessed(book).where("is_overdue"), histories)
         .withColumns({"due_date": day_of("plan_at"), "enough": (F.col("due") - book.tolerance).cast(TOTAL)})
-        .join(histories, "order_id", "left")
         .withColumn("cured_on", F.array_min(F.transform("history", day_if_covered)))
-        .withColumn("days_overdue", F.datediff(F.coalesce("cured_on", day_of(moment(as_of))), "due_date"))
+        .withColumn("days_overdue", F.datediff(F.coalesce("cured_on", on_day(as_of)), "due_date"))
         .select("order_id", "plan_at", "shortfall", "cured_on", "days_overdue")
     )
-
-
-def implied_rates(orders: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per paid-out loan, the ``daily_factor`` at which its schedule's steps discount to the sum lent.
-
-    The daily interest rate is the factor minus 1. There is none if a step falls due before the day after the
-    payout or is negative, or if the schedule doesn't add up to the sum lent.
-    """
-    steps = (
-        plan.where(all_filled(["plan_at", "plan_sum_total"]))
-        .groupBy("order_id", day_of("plan_at").alias("day"))
-        .agg(F.max("plan_sum_total").alias("due"))
-        .withColumn("step", F.coalesce(series.change("due", "day", by=["order_id"]), "due"))
-    )
-    loans = orders.where(F.col("put_at").isNotNull() & (F.col("issued_sum") > 0))
-    days = F.datediff("day", day_of("put_at"))
-    share = F.col("step").cast("double") / F.col("issued_sum").cast("double")
-    schedules = (
-        steps.join(loans, "order_id")
-        .groupBy("order_id")
-        .agg(
-            F.collect_list(F.struct(days.alias("days"), share.alias("share"))).alias("flows"),
-            ((F.min(days) >= 1) & (F.min("step") >= 0) & (F.max("due") >= F.max("issued_sum"))).alias("solvable"),
-        )
-    )
-    return schedules.withColumn("flows", F.sort_array("flows")).select(
-        "order_id",
-        F.size("flows").alias("due_days"),
-        F.when(F.col("solvable"), F.exp(_log_factor(F.col("flows")))).alias("daily_factor"),
-    )
-
-
-def _log_factor(flows: Column) -> Column:
-    """The ``x`` at which the flows' ``share * exp(-x * days)`` add up to 1.
-
-    The logarithm of that sum is convex and falls with ``x``, so Newton's method climbs to the root from 0.
-    """
-
-    def pair(first: Column, second: Column) -> Column:
-        return F.struct(first.alias("first"), second.alias("second"))
-
-    def improve(x: Column) -> Column:
-        def add_flow(sums: Column, flow: Column) -> Column:
-            discounted = flow["share"] * F.exp(-x * flow["days"])
-            return pair(sums["first"] + discounted, sums["second"] + discounted * flow["days"])
-
-        def advance(sums: Column) -> Column:
-            step = F.greatest(F.ln(sums["first"]) * sums["first"] / sums["second"], F.lit(0.0))
-            return pair(x + step, step)
-
-        return F.aggregate(flows, pair(F.lit(0.0), F.lit(0.0)), add_flow, advance)
-
-    return F.aggregate(
-        F.sequence(F.lit(1), F.lit(_NEWTON_STEPS)),
-        pair(F.lit(0.0), F.lit(1.0)),
-        lambda state, _: F.when(state["second"] > _NEWTON_PRECISION, improve(state["first"])).otherwise(state),
-        lambda state: state["first"],
-    )

@@ -14,15 +14,16 @@ from tallyhouse.sources.reports import ReportFolder
 def arrears_report(spark: SparkSession, folder: str, as_of: date, output: str) -> DataFrame:
     """Load the exports under ``folder``, write the analyses under ``output``, and return ``daily_trend``.
 
-    Besides the loaded tables and their ``rejected`` lines there are ``key_audit``, ``overdue``,
+    Besides the loaded tables and their ``rejected`` lines there are ``key_audit``, ``loans``, ``overdue``,
     ``overdue_counts``, ``shortfall_histogram``, ``shortfall_stats``, ``first_overdue``, ``consecutive_overdue``
     and ``peak_drilldown``. Only the trend and its peak stop at ``as_of``; the rest includes future instalments.
     """
     report = ReportFolder(spark, output, folder, as_of)
     orders, plan, payments = (table.drop("folder") for table in load_exports(spark, folder, report.path).values())
     # An export may list a loan twice; its latest times and largest sum stand.
-    loans = orders.groupBy("order_id").agg(*[F.max(name).alias(name) for name in orders.columns[1:]])
-    book = LoanBook(loans, plan, payments)
+    latest = [F.max(name).alias(name) for name in orders.drop("order_id").columns]
+    loans = report.table("loans", lambda: orders.groupBy("order_id").agg(*latest))
+    book = LoanBook(orders=loans, plan=plan, payments=payments)
 
     late = report.table("overdue", lambda: overdue(book))
     written = report.tables(
@@ -31,7 +32,7 @@ def arrears_report(spark: SparkSession, folder: str, as_of: date, output: str) -
             "key_audit": lambda: repairs.audit_keys(orders, plan, payments),
             "shortfall_stats": lambda: arrears.shortfall_stats(late),
             "first_overdue": lambda: arrears.first_overdue(late),
-            "consecutive_overdue": lambda: arrears.consecutive_overdue(arrears.overdue_runs(late, book.has_long_schedule)),
+            "consecutive_overdue": lambda: arrears.consecutive_overdue(arrears.overdue_runs(late)),
             "daily_trend": lambda: trends.smoothed(trends.daily_arrears(late, as_of)),
             "overdue_counts": lambda: arrears.overdue_counts(late),
             "shortfall_histogram": lambda: arrears.shortfall_histogram(late),

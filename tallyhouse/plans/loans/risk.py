@@ -63,15 +63,16 @@ def forecast_cases(book: LoanBook, first_day: date, last_day: date) -> DataFrame
     }
     exceeded = [f"if({name} > {level}, 1Y, 0Y)" for name, levels in SIGNAL_LEVELS.items() for level in levels]
     return (
-        instalments.where(days_since(F.col("put_at"), first_day) < begins)
-        .join(history, ["order_id", "period"])
+        book.join_per_loan(instalments.where(days_since(F.col("put_at"), first_day) < begins), history)
+        .where(F.col("period") == F.col("before_period"))
         .withColumns(signals)
-        .select("order_id", "plan_at", "period", "is_overdue", F.expr(f"array({', '.join(exceeded)})").alias("indicators"))
+        .withColumn("indicators", F.expr(f"array({', '.join(exceeded)})"))
+        .select("order_id", "plan_at", "period", "is_overdue", "indicators")
     )
 
 
 def _history(instalments: DataFrame, paydays: DataFrame) -> DataFrame:
-    """Per loan and period, what had fallen due, been missed and been paid in all the periods before it."""
+    """What each loan had been due, had missed and had paid in all the time before ``before_period``."""
     events = union_all(
         [
             instalments.select("order_id", "period", "due", "is_overdue"),
@@ -88,7 +89,7 @@ def _history(instalments: DataFrame, paydays: DataFrame) -> DataFrame:
     before = series.in_order("period", by=["order_id"]).rowsBetween(Window.unboundedPreceding, -1)
     return periods.select(
         "order_id",
-        "period",
+        F.col("period").alias("before_period"),
         F.sum("seen").over(before).alias("seen"),
         F.sum("missed").over(before).alias("missed"),
         F.max("due").over(before).cast("double").alias("due_before"),
@@ -103,10 +104,10 @@ def train(cases: DataFrame, model_path: str) -> None:
     Cases with equal indicators and outcome are counted first. That leaves a bounded number of weighted rows
     with the same likelihood, so the fit's many passes cost nothing, and sorting them makes it repeatable.
     """
-    label = F.col("is_overdue").cast("double").alias("label")
-    counted = cases.where(F.col("period") < 0).groupBy("indicators", label).agg(F.count("*").cast("double").alias("weight"))
+    past = cases.where(F.col("period") < 0).withColumn("label", F.col("is_overdue").cast("double"))
+    counted = past.groupBy("indicators", "label").agg(F.count("*").cast("double").alias("weight"))
     # Half a case of each outcome keeps the fit defined when the history has only one outcome, or none.
-    prior = literal_table(cases.sparkSession, [(0.0, 0.5), (1.0, 0.5)], {"label": "double", "weight": "double"})
+    prior = literal_table(cases.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     blank = F.array_repeat(F.lit(0).cast("tinyint"), sum(map(len, SIGNAL_LEVELS.values())))
     rows = counted.unionByName(prior.withColumn("indicators", blank))
     ordered = materialize(rows.repartition(1).sortWithinPartitions(*rows.columns))

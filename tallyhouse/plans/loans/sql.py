@@ -3,7 +3,9 @@
 _AS_OF = "DATE '2022-12-08'"
 
 
-def _judged(tag: str = "", orders: str = "loan_orders", plan: str = "loan_plan", payments: str = "loan_payments") -> str:
+def _arrears(
+    tag: str = "", orders: str = "loan_orders", plan: str = "loan_plan", payments: str = "loan_payments"
+) -> str:
     """The common table expressions from ``instalments`` to ``overdue``, each with ``tag`` after its name."""
     return f"""
 instalments{tag} AS (
@@ -36,7 +38,7 @@ def _five_row_mean(value: str) -> str:
     return f"CASE WHEN count(*) OVER {recent} = 5 THEN avg({value}) OVER {recent} END"
 
 
-_OVERDUE = f"WITH {_judged()}"
+_OVERDUE = f"WITH {_arrears()}"
 
 _ASSESSED = f"""{_OVERDUE}, assessed AS (
     SELECT p.*, put_at, shortfall > 0.01 AS is_overdue
@@ -76,13 +78,32 @@ _LOADED = f"""{_FILE_LINES}, loaded AS (
 
 FOLDER_LOAD_SQL = f"{_LOADED} SELECT * FROM loaded"
 
+EXPORT_REJECTIONS_SQL = f"""{_FILE_LINES}, kinds(file_name, names) AS (
+    VALUES ('orders.csv', ['order_id', 'created_at', 'put_at', 'closed_at', 'issued_sum']),
+           ('plan.csv', ['order_id', 'plan_at', 'plan_sum_total']),
+           ('payments.csv', ['order_id', 'paid_at', 'paid_sum'])
+), checked AS (
+    SELECT *, [CASE WHEN i = 1 THEN regexp_full_match(f, '[0-9]{{1,18}}') WHEN f = '' THEN true
+                    WHEN i = len(names) THEN regexp_full_match(f, {_AMOUNT})
+                    ELSE regexp_full_match(f, {_TIME}) AND try_cast(f AS TIMESTAMP) IS NOT NULL END
+               FOR f, i IN fields] AS readable
+    FROM file_fields JOIN kinds USING (file_name)
+)
+SELECT folder, replace(file_name, '.csv', '') AS table_name,
+       CASE WHEN len(fields) <> len(names) THEN len(fields) || ' fields instead of ' || len(names)
+            WHEN fields[1] = '' THEN 'no order_id'
+            ELSE 'unreadable ' || names[list_position(readable, false)] END AS reason,
+       count(*) AS lines
+FROM checked WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
 ARREARS_REPORT_SQL = f"""{_LOADED}, loaded_orders AS (
     SELECT order_id, max(closed_at) AS closed_at FROM loaded WHERE table_name = 'orders' GROUP BY order_id
 ), loaded_plan AS (
     SELECT order_id, event_at AS plan_at, amount AS plan_sum_total FROM loaded WHERE table_name = 'plan'
 ), loaded_payments AS (
     SELECT order_id, event_at AS paid_at, amount AS paid_sum FROM loaded WHERE table_name = 'payments'
-), {_judged("", "loaded_orders", "loaded_plan", "loaded_payments")}
+), {_arrears("", "loaded_orders", "loaded_plan", "loaded_payments")}
 SELECT due_date, instalments, amount, {_five_row_mean("instalments")} AS instalments_mean,
        {_five_row_mean("amount")} AS amount_mean,
        row_number() OVER (ORDER BY amount DESC, due_date) = 1 AS is_peak
@@ -124,7 +145,7 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY exported_at DESC NULLS
 
 OVERDUE_REFRESH_SQL = f"""{_OVERDUE}, earlier_payments AS (
     SELECT * FROM loan_payments WHERE loaded_at < DATE '2022-12-01'
-), {_judged("_old", payments="earlier_payments")}
+), {_arrears("_old", payments="earlier_payments")}
 SELECT order_id, plan_at,
        CASE WHEN o.shortfall IS NULL THEN 'added' WHEN n.shortfall IS NULL THEN 'removed'
             ELSE 'changed' END AS change_kind,
@@ -256,7 +277,7 @@ WHERE o.plan_at::DATE = (SELECT due_date FROM daily ORDER BY amount DESC, due_da
 """
 
 TREND_AFTER_REPAIR_SQL = f"""{_OVERDUE}, repaired_plan AS ({PLAN_RESCALE_SQL}),
-{_judged("_repaired", plan="repaired_plan")}
+{_arrears("_repaired", plan="repaired_plan")}
 SELECT due_date, coalesce(b.instalments, 0) AS instalments_before,
        coalesce(a.instalments, 0) AS instalments_after,
        coalesce(b.amount, 0) AS amount_before, coalesce(a.amount, 0) AS amount_after
@@ -318,6 +339,37 @@ SELECT book_date, count(gap) AS loans, coalesce(sum(gap), 0)::DECIMAL(28,2) AS a
 FROM days LEFT JOIN behind USING (book_date) GROUP BY book_date
 """
 
+_BANDS = """
+WITH days AS (
+    SELECT last_day(make_date(2022, unnest(range(6, 12)), 1)) AS book_date
+), received AS (
+    SELECT book_date, order_id, sum(paid_sum) AS paid
+    FROM days JOIN loan_payments ON paid_at::DATE <= book_date GROUP BY ALL
+), positions AS (
+    SELECT book_date, order_id, max(gap) FILTER (gap > 0.01) AS behind,
+           book_date - min(plan_at::DATE) FILTER (gap > 0.01) AS past_due
+    FROM (SELECT *, plan_sum_total - coalesce(paid, 0) AS gap
+          FROM days JOIN loan_plan ON plan_at::DATE <= book_date LEFT JOIN received USING (book_date, order_id))
+    WHERE gap IS NOT NULL GROUP BY book_date, order_id
+), bands AS (
+    SELECT book_date, order_id, behind,
+           CASE WHEN closed_at::DATE <= book_date THEN 'closed' WHEN past_due IS NULL THEN 'current'
+                ELSE ['0-29', '30-59', '60-89', '90+'][least(past_due // 30, 3) + 1] END AS band
+    FROM positions LEFT JOIN loan_orders USING (order_id)
+)"""
+
+AGEING_SQL = f"""{_BANDS}
+SELECT book_date, band, count(*) AS loans, coalesce(sum(behind), 0)::DECIMAL(28,2) AS amount
+FROM bands WHERE band <> 'closed' GROUP BY ALL
+"""
+
+ROLL_RATES_SQL = f"""{_BANDS}
+SELECT a.book_date, a.band AS from_band, b.band AS to_band, count(*) AS loans,
+       count(*) / sum(count(*)) OVER (PARTITION BY a.book_date, a.band) AS share
+FROM bands a JOIN bands b ON a.order_id = b.order_id AND b.book_date = last_day(a.book_date + 1)
+WHERE a.band <> 'closed' GROUP BY a.book_date, a.band, b.band
+"""
+
 ARREARS_TREND_FIT_SQL = f"""{_OVERDUE}, points AS (
     SELECT series, span, due_date - {_AS_OF} AS x, if(series = 'amount', amount, instalments)::DOUBLE AS y
     FROM (VALUES ('instalments', 'all'), ('instalments', 'recent'), ('amount', 'all'), ('amount', 'recent'))

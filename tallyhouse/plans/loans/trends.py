@@ -1,19 +1,21 @@
 """Arrears over time: daily series, their peak, and ways to tell worse behaviour from a growing book."""
 
 from datetime import date, timedelta
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled, or_zero
-from tallyhouse.functions.dates import day_of, moment, month_of, up_to_day
+from tallyhouse.functions.dates import day_of, month_of, on_day, up_to_day
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators import series
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import largest_first
 from tallyhouse.operators.sequences import rank_descending
 from tallyhouse.plans.loans.book import LoanBook, assessed, falls_short
-from tallyhouse.workspace import materialize
+from tallyhouse.sources.tables import literal_table, one_row
+from tallyhouse.workspace import materialize, store
 
 
 def daily_arrears(overdue: DataFrame, as_of: date) -> DataFrame:
@@ -30,7 +32,7 @@ def daily_arrears(overdue: DataFrame, as_of: date) -> DataFrame:
 
 
 def smoothed(daily: DataFrame, rows: int = 5) -> DataFrame:
-    """:func:`daily_arrears` with moving means over ``rows`` due dates, and the peak marked."""
+    """:func:`daily_arrears` in order, with moving means over ``rows`` due dates, and the peak marked."""
     return daily.select(
         "due_date",
         "instalments",
@@ -38,7 +40,7 @@ def smoothed(daily: DataFrame, rows: int = 5) -> DataFrame:
         series.rolling_mean("instalments", "due_date", rows).alias("instalments_mean"),
         series.rolling_mean("amount", "due_date", rows).alias("amount_mean"),
         (F.row_number().over(Window.orderBy(*largest_first("amount", "due_date"))) == 1).alias("is_peak"),
-    )
+    ).orderBy("due_date")
 
 
 def peak_date(daily: DataFrame) -> DataFrame:
@@ -54,30 +56,28 @@ def peak_drilldown(overdue: DataFrame, book: LoanBook, as_of: date) -> DataFrame
     twice and should be a stored table.
     """
     peak = peak_date(daily_arrears(overdue, as_of)).select("due_date").scalar()
-    on_peak = overdue.select(day_of("plan_at").alias("peak_date"), "order_id", "shortfall").where(F.col("peak_date") == peak)
-    detail = (
-        on_peak.join(book.orders.select("order_id", "issued_sum"), "order_id", "left")
-        .join(book.plan, "order_id")
-        .select("peak_date", "order_id", "shortfall", "issued_sum", "plan_at", "plan_sum_total")
-    )
+    on_peak = overdue.where(day_of("plan_at") == peak).select(peak.alias("peak_date"), "order_id", "shortfall")
+    # Spark splits a join's hot keys only if both sides come straight from tables.
+    traced = store(on_peak.join(book.orders.select("order_id", "issued_sum"), "order_id", "left"), "peak")
+    shown = ["peak_date", "order_id", "shortfall", "issued_sum", "plan_at", "plan_sum_total"]
+    detail = traced.join(book.plan, "order_id").select(*shown)
     return rank_descending(materialize(detail), "plan_sum_total", "place")
 
 
 def trend_fit(daily: DataFrame, as_of: date, recent_days: int = 30) -> DataFrame:
     """Whether the daily count and amount are ``rising`` or ``falling``, over ``all`` days and the ``recent`` ones."""
     measures, spans = ["instalments", "amount"], ["all", "recent"]
-    is_recent = F.col("due_date") > day_of(moment(as_of - timedelta(days=recent_days)))
+    is_recent = F.col("due_date") > on_day(as_of - timedelta(days=recent_days))
     points = (
         daily.unpivot("due_date", measures, "series", "value")
         .withColumn("span", F.explode(F.lit(spans)))
         .where((F.col("span") == "all") | is_recent)
     )
     fits = series.linear_trend(points, "due_date", "value", as_of, by=["series", "span"])
-    wanted = daily.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(measures)).alias("series"))
+    wanted = literal_table(daily.sparkSession, list(product(measures, spans)), "series string, span string")
     slope = F.col("slope")
     return (
-        wanted.withColumn("span", F.explode(F.lit(spans)))
-        .join(fits, ["series", "span"], "left")
+        wanted.join(fits, ["series", "span"], "left")
         .fillna(0, ["points"])
         .withColumn("direction", F.when(slope > 0, "rising").when(slope < 0, "falling").when(slope == 0, "flat"))
     )
@@ -121,7 +121,7 @@ def month_cycle(book: LoanBook, as_of: date) -> DataFrame:
         dated = df.where(up_to_day(F.col(time), as_of))
         return dated.groupBy(F.dayofmonth(time).alias("day_of_month")).agg(*counts)
 
-    days = book.orders.sparkSession.range(1, 32, numPartitions=1).select(F.col("id").cast("int").alias("day_of_month"))
+    days = one_row(book.orders.sparkSession).select(F.explode(F.sequence(F.lit(1), F.lit(31))).alias("day_of_month"))
     tallies = union_all(
         [
             days,
@@ -161,23 +161,26 @@ def _positions(book: LoanBook, first_day: date) -> DataFrame:
     """Per loan and eventful day: ``loans``, 1 if it ends the day in arrears or else 0, and by what ``amount``."""
 
     def events(df: DataFrame, time: str, value: str) -> DataFrame:
-        book_date = F.greatest(day_of(time), day_of(moment(first_day)))
+        book_date = F.greatest(day_of(time), on_day(first_day))
         return df.where(all_filled(["order_id", time, value])).select("order_id", book_date.alias("book_date"), value)
 
+    sources = [
+        events(book.plan, "plan_at", "plan_sum_total"),
+        events(book.payments, "paid_at", "paid_sum"),
+        events(book.orders, "closed_at", "closed_at"),
+    ]
     days = (
-        union_all(
-            [
-                events(book.plan, "plan_at", "plan_sum_total"),
-                events(book.payments, "paid_at", "paid_sum"),
-                events(book.orders, "closed_at", "closed_at"),
-            ]
-        )
+        union_all(sources)
         .groupBy("order_id", "book_date")
-        .agg(F.max("plan_sum_total").alias("due"), F.sum("paid_sum").alias("paid"), F.count("closed_at").alias("closings"))
+        .agg(
+            F.max("plan_sum_total").alias("due"),
+            F.sum("paid_sum").alias("paid"),
+            F.count("closed_at").alias("closings"),
+        )
     )
     so_far = series.so_far("book_date", by=["order_id"])
     behind = (F.max("due").over(so_far) - or_zero(F.sum("paid").over(so_far))).cast(TOTAL)
-    balances = days.select("order_id", "book_date", behind.alias("behind"), F.sum("closings").over(so_far).alias("closings"))
+    balances = days.withColumns({"behind": behind, "closings": F.sum("closings").over(so_far)})
     in_arrears = falls_short(book, F.col("behind")) & (F.col("closings") == 0)
     return balances.select(
         "order_id",

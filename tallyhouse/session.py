@@ -1,10 +1,11 @@
-"""The Spark session of the command-line jobs, and running independent steps side by side on it."""
+"""The Spark session of the command-line jobs, and ways to hand work to a session."""
 
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -36,3 +37,8 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once:
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
+
+
+def ship_with_tasks(module: str) -> None:
+    """Let tasks carry the functions they use from ``module``, so that executors need no copy of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])

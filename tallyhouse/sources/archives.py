@@ -1,20 +1,19 @@
 """Archive tables, which keep many small files as rows of Parquet, restored to folders for the file jobs."""
 
 import posixpath
-import sys
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import ship_with_tasks
 from tallyhouse.sources import folders
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def to_path_name(text: Column) -> Column:
@@ -40,7 +39,8 @@ def restore_files(archive: DataFrame, path: Column, content: Column, folder: str
     spark = archive.sparkSession
     if folders.exists(spark, folder):
         raise FileExistsError(folder)
-    location = folders.make_folder(spark, folder)
+    folders.make_folder(spark, folder)
+    location = quote(folders.qualified(spark, folder), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(location)

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from tallyhouse.functions.columns import or_zero
-from tallyhouse.functions.dates import parse_timestamp
-from tallyhouse.functions.money import MONEY, parse_money
-from tallyhouse.functions.numbers import is_decimal, is_integer, matches, parse_integer
+from tallyhouse.functions.dates import TIMESTAMP_PATTERN
+from tallyhouse.functions.money import AMOUNT_PATTERN, MONEY
+from tallyhouse.functions.numbers import INTEGER_PATTERN, is_decimal, is_integer, matches
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.sequences import running_totals
 from tallyhouse.sources import folders
@@ -24,6 +24,8 @@ from tallyhouse.workspace import store
 
 # One field as RFC 4180 writes it: in quotes with inner quotes doubled, or bare up to the next comma.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
+# How a field of each type must be written.
+_PATTERNS = {"string": "[^\n]++", "bigint": INTEGER_PATTERN, "timestamp_ntz": TIMESTAMP_PATTERN, MONEY: AMOUNT_PATTERN}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, encoding: str = "UTF-8") -> DataFrame:
@@ -50,8 +52,8 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern:
 def parse_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``parse`` to :func:`scan_lines`, add ``line_no``, and drop headers and empty lines.
 
-    ``parse`` adds typed columns and a ``reason``, which is null for a good line; only bad lines keep their
-    text. The outcome is stored, so that the files are parsed once however many tables are cut from it.
+    ``parse`` adds typed columns and says whether the line is ``accepted``; only the others keep their text. The
+    outcome is stored, so that the files are parsed once however many tables are cut from it.
     """
     line = F.col("line")
     ordered = lines.withColumns(
@@ -60,7 +62,7 @@ def parse_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Da
             "line": F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line),
         }
     )
-    kept_text = F.when(F.col("reason").isNotNull() | (line == ""), line)
+    kept_text = F.when(~F.col("accepted") | (line == ""), line)
     parsed = store(parse(ordered).withColumn("line", kept_text), "lines")
     parsed = parsed.withColumn("_split", F.unhex(F.md5(F.concat_ws("#", "path", "_split_start"))))
 
@@ -78,11 +80,6 @@ def parse_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Da
     )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The quarantine of :func:`parse_lines`: each bad line with its file, number and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line")
-
-
 def plain_fields(line: Column) -> Column:
     """The fields of a line in which every comma separates."""
     return F.split(line, ",")
@@ -103,35 +100,47 @@ def quoted_fields(line: Column) -> Column:
 
 
 def typed_record(fields: Column, schema: StructType) -> Column:
-    """``fields`` as a struct of ``schema``, by position. An empty or unreadable field is null."""
-    texts = [F.nullif(F.get(fields, index), F.lit("")) for index in range(len(schema))]
+    """``fields`` cast by position to a struct of ``schema``, with null for empty ones. See :func:`fits`."""
+    texts = [F.get(fields, index) for index in range(len(schema))]
     return F.struct(*[_typed(text, field).alias(field.name) for text, field in zip(texts, schema)])
 
 
 def _typed(text: Column, field: StructField) -> Column:
-    kind = field.dataType.simpleString()
-    if kind == "string":
-        return text
-    if kind == "bigint":
-        return parse_integer(text, signed=not field.metadata.get("unsigned"))
-    if kind == "timestamp_ntz":
-        return parse_timestamp(text)
-    if kind == MONEY:
-        return parse_money(text)
-    raise TypeError(f"no strict parser for {field.name} of type {kind}")
-
-
-def rejection(fields: Column, record: Column, schema: StructType) -> Column:
-    """The first reason why ``fields`` and their :func:`typed_record` don't fit ``schema``; null if they do."""
+    return F.when(text != "", text) if isinstance(field.dataType, StringType) else text.try_cast(field.dataType)
+
+
+def _pattern(field: StructField) -> str:
+    """How a field must be written: as its type asks, unless its metadata gives a ``pattern`` of its own."""
+    pattern = field.metadata.get("pattern") or _PATTERNS[field.dataType.simpleString()]
+    return f"(?:{pattern})?" if field.nullable else f"(?:{pattern})"
+
+
+def fits(fields: Column, record: Column, schema: StructType) -> Column:
+    """Whether ``fields`` are exactly those of ``schema``, each written as it should be, given their ``record``.
+
+    One pattern checks the whole line. A check per field would make the generated code too long for the JVM to
+    compile, so that is left to :func:`rejection`, which only bad lines reach.
+    """
+    well_written = matches(F.array_join(fields, "\n"), "\n".join(map(_pattern, schema)))
+    for index, field in enumerate(schema):
+        if isinstance(field.dataType, TimestampNTZType):
+            well_written &= record[field.name].isNotNull() | (F.get(fields, index) == "")
+    return fields.isNotNull() & well_written
+
+
+def rejection(fields: Column, schema: StructType) -> Column:
+    """The first reason why ``fields`` don't fit ``schema``; null if they do."""
     reason = F.when(fields.isNull(), "broken quoting").when(
         F.size(fields) != len(schema), F.format_string(f"%d fields instead of {len(schema)}", F.size(fields))
     )
     for index, field in enumerate(schema):
-        written = F.get(fields, index) != ""
+        text = F.get(fields, index)
         if not field.nullable:
-            reason = reason.when(~written, f"no {field.name}")
-        if field.dataType.simpleString() != "string":
-            reason = reason.when(record[field.name].isNull() & written, f"unreadable {field.name}")
+            reason = reason.when(text == "", f"no {field.name}")
+        if not isinstance(field.dataType, StringType):
+            reason = reason.when(~matches(text, _pattern(field)), f"unreadable {field.name}")
+        if isinstance(field.dataType, TimestampNTZType):
+            reason = reason.when((text != "") & _typed(text, field).isNull(), f"unreadable {field.name}")
     return reason
 
 
@@ -158,7 +167,7 @@ def _width(header: Column) -> Column:
 
 
 def infer_column_types(files: DataFrame, file_id: str, text: str) -> DataFrame:
-    """Judge each unquoted CSV file alone: one row per column with the narrowest type that fits all its fields.
+    """For each unquoted CSV file on its own: one row per column with the narrowest type that fits all its fields.
 
     ``inferred_type`` is ``empty``, ``bigint``, ``double`` or ``string``. ``records`` counts the file's records
     and ``filled`` the column's non-empty fields.

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.tables import empty_table
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -21,11 +23,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create the folder ``path`` and its parents unless it exists, and return its full URI."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system's scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` and its parents, unless it exists."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
-    return system.makeQualified(location).toUri().toASCIIString()
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
@@ -67,5 +74,5 @@ def publish_batch(df: DataFrame, table: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The ``schema`` columns of everything that :func:`publish_batch` has appended to ``table`` so far."""
     if not children(spark, table):
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(table).drop("batch")

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.columns import columns
+from tallyhouse.functions.columns import column, columns
+from tallyhouse.operators.joins import union_all
 from tallyhouse.sources import folders
+from tallyhouse.sources.tables import empty_table
 
 
 class KeyedTable:
@@ -18,23 +21,23 @@ class KeyedTable:
     are no longer read. Keys are never null and have one row or a few; there is one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 16):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.snapshot_every = snapshot_every
-        self._schema = None
 
     def labels(self) -> list[str]:
         """The labels of the merges applied so far, oldest first. There are none until the table exists."""
         return [name.split(".", 2)[2] for name in folders.children(self.spark, self.path)]
 
     def read(self) -> DataFrame:
-        """The current rows. The result stays the same whatever is merged later."""
+        """The current rows, none before the first merge. The result stays the same whatever is merged later."""
         live = self._live_commits()
         if not live:
-            raise FileNotFoundError(f"nothing has been merged into {self.path} yet")
-        return self._apply(self._load(live[:1]), self._load(live[1:]) if live[1:] else None).drop("_commit", "_deleted")
+            return empty_table(self.spark, self.schema)
+        return self._apply(live[0], [self._load(live[1:])] if live[1:] else []).select(*columns(self.schema.names))
 
     def merge(self, label: str, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows of their keys, and remove the keys in ``deleted``.
@@ -44,17 +47,16 @@ class KeyedTable:
         applied, live = self.labels(), self._live_commits()
         if label in applied:
             return
-        changes = rows.withColumn("_deleted", F.lit(False))
+        declared = [column(field.name).cast(field.dataType) for field in self.schema]
+        changes = rows.select(*declared, F.lit(False).alias("_deleted"))
         if live and deleted is not None:
-            removals = deleted.select(*columns(self.key), F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = union_all([changes, deleted.select(*columns(self.key), F.lit(True).alias("_deleted"))])
         changes = changes.withColumn("_commit", F.lit(len(applied)))
 
         kind = "changes" if 0 < len(live) < self.snapshot_every else "snapshot"
         if live and kind == "snapshot":
-            pending = self._load(live[1:]).unionByName(changes) if live[1:] else changes
-            changes = self._apply(self._load(live[:1]), pending)
-        self._schema = folders.publish(changes, f"{self.path}/{len(applied):08d}.{kind}.{label}").schema
+            changes = self._apply(live[0], [self._load(live[1:]), changes] if live[1:] else [changes])
+        folders.publish(changes, f"{self.path}/{len(applied):08d}.{kind}.{label}")
 
     def _live_commits(self) -> list[str]:
         """The latest snapshot and the changes after it."""
@@ -63,14 +65,14 @@ class KeyedTable:
         return names[snapshots[-1] :] if snapshots else []
 
     def _load(self, commits: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in commits]
-        self._schema = self._schema or self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(self._schema).parquet(*paths)
+        stored = StructType([*self.schema]).add("_deleted", "boolean").add("_commit", "integer")
+        return self.spark.read.schema(stored).parquet(*[f"{self.path}/{name}" for name in commits])
 
-    def _apply(self, snapshot: DataFrame, changes: DataFrame | None) -> DataFrame:
-        if changes is None:
-            return snapshot
+    def _apply(self, snapshot: str, pending: Sequence[DataFrame]) -> DataFrame:
+        """The snapshot with each key that ``pending`` mentions replaced by its rows from the newest commit."""
+        if not pending:
+            return self._load([snapshot])
+        changes = union_all(pending)
         newest_first = Window.partitionBy(*columns(self.key)).orderBy(F.desc("_commit"))
         newest = changes.withColumn("_age", F.rank().over(newest_first)).where("_age = 1 and not _deleted")
-        untouched = snapshot.join(changes, self.key, "left_anti")
-        return newest.drop("_age").unionByName(untouched)
+        return newest.drop("_age").unionByName(self._load([snapshot]).join(changes, self.key, "left_anti"))

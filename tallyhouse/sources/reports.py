@@ -22,7 +22,7 @@ class ReportFolder:
     def __init__(self, spark: SparkSession, path: str, source: str, options: object = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        signature = _signature(spark, source, options)
+        signature = _signature(spark, source, options, ignored=folders.qualified(spark, self.path))
         if folders.children(spark, f"{self.path}/_inputs") not in ([], [signature]):
             raise ValueError(f"{path} holds a report on other input files or options; choose a new folder")
         folders.make_folder(spark, f"{self.path}/_inputs/{signature}")
@@ -40,8 +40,9 @@ class ReportFolder:
         return dict(zip(builds, stored))
 
 
-def _signature(spark: SparkSession, source: str, options: object) -> str:
+def _signature(spark: SparkSession, source: str, options: object, ignored: str) -> str:
     """A digest of the options and of the source files' names, sizes and times. No file is opened."""
     files = spark.read.format("binaryFile").load(str(source), recursiveFileLookup=True)
+    files = files.where(~F.col("path").startswith(f"{ignored}/"))
     listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return hashlib.sha256(repr((*listing, options)).encode()).hexdigest()[:32]

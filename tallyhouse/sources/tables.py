@@ -1,9 +1,10 @@
 """Named Parquet tables in a data folder, and small tables of constants."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,12 +17,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], types: Mapping[str, str]) -> DataFrame:
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A handful of ``rows`` as constants in the plan; unlike ``createDataFrame`` it starts no Python task."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = F.array(*[F.struct(*map(F.lit, row)).cast(fields) for row in rows]).cast(ArrayType(fields))
+    return one_row(spark).select(F.inline(records))
 
-    def record(row: tuple):
-        return F.struct(*[F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, types.items())])
 
-    records = [record(row) for row in rows or [(None,) * len(types)]]
-    table = spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*records)))
-    return table if rows else table.limit(0)
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer removes from any join or union."""
+    return literal_table(spark, [], schema).limit(0)
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to explode constants from."""
+    return spark.range(0, 1, numPartitions=1).select()

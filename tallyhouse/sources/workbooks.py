@@ -5,7 +5,6 @@ Python only lifts the cells out of the XML. Types are given to them by Spark exp
 
 import io
 import posixpath
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
@@ -13,7 +12,6 @@ from datetime import date
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -21,17 +19,26 @@ from pyspark.sql.types import StructField, StructType
 from tallyhouse.functions.columns import columns
 from tallyhouse.functions.dates import moment, parse_timestamp
 from tallyhouse.functions.money import MONEY
+from tallyhouse.session import ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
-# Spreadsheets store a date as the days since this one, up to the end of the year 9999.
+# Spreadsheets store a date as the days since this one. Serials outside the years 1 to 9999 are no dates.
 _SERIAL_EPOCH = date(1899, 12, 30)
+_SERIAL_RANGE = ((date.min - _SERIAL_EPOCH).days, (date.max - _SERIAL_EPOCH).days)
 _DAY_SECONDS = 86_400
-_SERIAL_SECONDS = ((date.min - _SERIAL_EPOCH).days * _DAY_SECONDS, ((date.max - _SERIAL_EPOCH).days + 1) * _DAY_SECONDS - 1)
 
-# What a damaged archive, damaged XML or a missing part raises.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+# What a damaged or encrypted archive, damaged XML or a missing part raises.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 # A cell's text, and whether the sheet stores it as a number.
 Cell = tuple[str, bool]
@@ -82,9 +89,10 @@ def _typed(text: Column, is_numeric: Column, field: StructField) -> Column:
         exact = number.try_cast("decimal(38,18)")
         return F.when(exact % 1 == 0, exact.try_cast("bigint"))
     if kind == "timestamp_ntz":
-        seconds = F.round(number.try_cast("decimal(27,20)") * _DAY_SECONDS).cast("bigint")
-        from_serial = moment(_SERIAL_EPOCH) + F.when(seconds.between(*_SERIAL_SECONDS), seconds).cast("interval second")
-        return F.when(is_numeric, from_serial).otherwise(parse_timestamp(text, separators=" "))
+        serial = number.try_cast("decimal(27,20)")
+        elapsed = F.round(serial * _DAY_SECONDS).cast("bigint").cast("interval second")
+        from_serial = F.when(serial.between(*_SERIAL_RANGE), moment(_SERIAL_EPOCH) + elapsed)
+        return F.when(is_numeric, from_serial).when(~text.contains("T"), parse_timestamp(text))
     raise TypeError(f"can't read {field.name} of type {kind} from a workbook")
 
 

@@ -9,21 +9,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled, or_zero
 from tallyhouse.functions.dates import day_of, moment, up_to_day
-from tallyhouse.functions.money import MONEY, TOTAL, total
+from tallyhouse.functions.money import total
+from tallyhouse.plans.loans.book import TOLERANCE
 from tallyhouse.session import run_together
 from tallyhouse.sources import folders
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.streaming.runner import drain, file_stream
 from tallyhouse.workspace import materialize
 
-FEED_COLUMNS = "order_id bigint, paid_at timestamp_ntz, paid_sum decimal(18,2), loaded_at timestamp_ntz"
+FEED_SCHEMA = "order_id bigint, paid_at timestamp_ntz, paid_sum decimal(18,2), loaded_at timestamp_ntz"
+TOTALS_SCHEMA = "paid_on date, payments bigint, amount decimal(28,2), redelivered bigint, late_rows bigint"
+BALANCES_SCHEMA = (
+    "order_id bigint, payments bigint, paid decimal(28,2), last_paid_at timestamp_ntz, "
+    "due decimal(18,2), balance decimal(28,2), in_arrears boolean"
+)
 # Rows that agree in these columns are deliveries of one payment.
 PAYMENT = ("order_id", "paid_at", "paid_sum")
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The payments in the files under ``folder``, as a stream in the order in which the files arrived."""
-    return file_stream(spark, files_per_batch).schema(FEED_COLUMNS).parquet(str(folder), recursiveFileLookup=True)
+    return file_stream(spark, files_per_batch).schema(FEED_SCHEMA).parquet(str(folder), recursiveFileLookup=True)
 
 
 def update_daily_totals(
@@ -38,10 +44,12 @@ def update_daily_totals(
     That relies on files arriving in ``loaded_at`` order give or take ``disorder``; the run fails if they don't.
     """
     spark = feed.sparkSession
-    table = KeyedTable(spark, f"{output}/daily_totals", ["paid_on"])
+    table = KeyedTable(spark, f"{output}/daily_totals", TOTALS_SCHEMA, ["paid_on"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
+        if rows.isEmpty():
+            return
         set_aside = rows.where(F.col("verdict").isin("invalid", "late")).withColumnRenamed("verdict", "reason")
         run_together(
             spark,
@@ -53,7 +61,7 @@ def update_daily_totals(
 
     query = drain(_with_first_deliveries(feed, lateness, disorder), output, handle)
     if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-        raise RuntimeError(f"payments arrived more than {disorder} out of order; rebuild {output} with a larger `disorder`")
+        raise RuntimeError(f"payments came more than {disorder} out of order; rebuild {output} with more `disorder`")
     return table
 
 
@@ -61,15 +69,18 @@ def _with_first_deliveries(feed: DataFrame, lateness: timedelta, disorder: timed
     """Each row with the ``verdict`` invalid, late or on_time, and each new payment once more as first."""
     delay = F.col("loaded_at") - F.col("paid_at")
     too_late = delay > F.lit(int(lateness.total_seconds())).cast("interval second")
-    judged = feed.withColumn("verdict", F.when(~all_filled(PAYMENT), "invalid").when(too_late, "late").otherwise("on_time"))
+    verdict = F.when(~all_filled(PAYMENT), "invalid").when(too_late, "late").otherwise("on_time")
+    checked = feed.withColumn("verdict", verdict)
 
     def watermarked(rows: DataFrame, time: str) -> DataFrame:
         horizon = f"{int((lateness + disorder).total_seconds()) + 1} seconds"
         return rows.withColumn("instant", _as_instant(F.col(time))).withWatermark("instant", horizon)
 
     # Spark forgets by the earlier of the two watermarks, so a payment dated far ahead can't push others out.
-    firsts = watermarked(judged.where(F.col("verdict") == "on_time"), "paid_at").dropDuplicates(["order_id", "instant", "paid_sum"])
-    return watermarked(judged, "loaded_at").drop("instant").unionByName(firsts.withColumn("verdict", F.lit("first")).drop("instant"))
+    everything = watermarked(checked, "loaded_at")
+    on_time = watermarked(checked.where(F.col("verdict") == "on_time"), "paid_at")
+    firsts = on_time.dropDuplicates(["order_id", "instant", "paid_sum"]).withColumn("verdict", F.lit("first"))
+    return everything.drop("instant").unionByName(firsts.drop("instant"))
 
 
 def _as_instant(time: Column) -> Column:
@@ -90,12 +101,10 @@ def _totals_after(rows: DataFrame, table: KeyedTable) -> DataFrame:
             F.count_if(is_late).alias("late_rows"),
         )
     )
-    if not table.labels():
-        return added
-    measures = added.drop("paid_on").schema
-    stored = table.read().select("paid_on", F.struct(*measures.names).alias("stored"))
-    sums = {each.name: (F.col(each.name) + or_zero(f"stored.{each.name}")).cast(each.dataType) for each in measures}
-    return added.join(stored, "paid_on", "left").withColumns(sums).drop("stored")
+    measures = added.drop("paid_on").columns
+    stored = table.read().select("paid_on", F.struct(*measures).alias("stored"))
+    sums = {name: F.col(name) + or_zero(f"stored.{name}") for name in measures}
+    return added.join(stored, "paid_on", "left").withColumns(sums)
 
 
 def loan_terms(orders: DataFrame, plan: DataFrame, as_of: date) -> DataFrame:
@@ -110,7 +119,7 @@ def loan_terms(orders: DataFrame, plan: DataFrame, as_of: date) -> DataFrame:
 
 
 def update_balances(
-    feed: DataFrame, terms: DataFrame, as_of: date, output: str, tolerance: Decimal = Decimal("0.01")
+    feed: DataFrame, output: str, terms: DataFrame, as_of: date, tolerance: Decimal = TOLERANCE
 ) -> KeyedTable:
     """Apply the newly arrived payments to each loan's balance in ``output/balances``, and return that table.
 
@@ -118,7 +127,7 @@ def update_balances(
     :func:`loan_terms` and is read for every batch, so it should be stored. The stream's state is one row of sums
     per loan, and a batch writes only the loans that it changed.
     """
-    table = KeyedTable(feed.sparkSession, f"{output}/balances", ["order_id"])
+    table = KeyedTable(feed.sparkSession, f"{output}/balances", BALANCES_SCHEMA, ["order_id"])
     sums = (
         feed.where(F.col("order_id").isNotNull() & up_to_day(F.col("paid_at"), as_of))
         .groupBy("order_id")
@@ -126,16 +135,11 @@ def update_balances(
     )
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        due = or_zero("due").cast(MONEY)
-        balance = (due - F.col("paid")).cast(TOTAL)
-        # Spark commits the state only when the batch is read, which a repeated merge wouldn't do.
-        balances = materialize(changed).join(terms, "order_id", "left").select(
-            *sums.columns,
-            due.alias("due"),
-            balance.alias("balance"),
-            ((balance > tolerance) & F.col("closed_at").isNull()).alias("in_arrears"),
-        )
-        table.merge(f"batch-{batch_id}", balances)
+        # Spark commits the state only once the batch has been read, which a repeated merge wouldn't do.
+        balances = materialize(changed).join(terms, "order_id", "left").withColumn("due", or_zero("due"))
+        balance = F.col("due") - F.col("paid")
+        in_arrears = (balance > tolerance) & F.col("closed_at").isNull()
+        table.merge(f"batch-{batch_id}", balances.withColumns({"balance": balance, "in_arrears": in_arrears}))
 
     drain(sums, output, handle, mode="update")
     return table

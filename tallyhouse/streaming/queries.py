@@ -4,6 +4,7 @@ The history is delivered to a new inbox in waves, and the job is started again f
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,7 @@ def stream_loan_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paying loan's balance against its schedule, kept current from the payment feed."""
     orders, plan = (read_table(spark, data_dir, name) for name in ("loan_orders", "loan_plan"))
     terms = store(payments.loan_terms(orders, plan, AS_OF), "loan-terms")
-    return _backfill_payments(spark, data_dir, lambda feed, output: payments.update_balances(feed, terms, AS_OF, output))
+    return _backfill_payments(spark, data_dir, partial(payments.update_balances, terms=terms, as_of=AS_OF))
 
 
 def stream_ledger_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

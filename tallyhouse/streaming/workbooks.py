@@ -12,15 +12,22 @@ from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.streaming.runner import drain, file_stream
 from tallyhouse.workspace import materialize
 
+REVENUE_SCHEMA = (
+    "branch_code string, sent_at timestamp_ntz, file_id bigint, path string, "
+    "report_date date, deals bigint, revenue decimal(28,2)"
+)
 
-def update_branch_revenue(spark: SparkSession, folder: str, output: str, files_per_batch: int | None = None) -> KeyedTable:
+
+def update_branch_revenue(
+    spark: SparkSession, folder: str, output: str, files_per_batch: int | None = None
+) -> KeyedTable:
     """Apply the newly arrived workbooks to ``output/branch_revenue``, and return that table.
 
     A readable workbook replaces all of its branch's rows if it is a later version than the stored one, so the
     order of arrival doesn't matter. Unreadable ones go to ``output/unreadable`` and change nothing. Read the
     table with :func:`branch_revenue`.
     """
-    table = KeyedTable(spark, f"{output}/branch_revenue", ["branch_code"])
+    table = KeyedTable(spark, f"{output}/branch_revenue", REVENUE_SCHEMA, ["branch_code"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scanned = materialize(batch)
@@ -38,12 +45,10 @@ def update_branch_revenue(spark: SparkSession, folder: str, output: str, files_p
 
 def _replacements(scanned: DataFrame, table: KeyedTable) -> DataFrame:
     """The monthly rows of the branches whose latest workbook in this batch is newer than the stored one."""
-    versions = inbox.latest_versions(scanned)
-    if table.labels():
-        stored = table.read().groupBy("branch_code").agg(F.max(F.struct(*inbox.VERSION)).alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.struct(*inbox.VERSION) > F.col("stored"))
-        versions = versions.join(stored, "branch_code", "left").where(is_newer).drop("stored")
-    chosen = Lookup(versions, "path")
+    version = F.struct(*inbox.VERSION)
+    stored = table.read().groupBy("branch_code").agg(F.max(version).alias("stored"))
+    arrived = inbox.latest_versions(scanned).join(stored, "branch_code", "left")
+    chosen = Lookup(arrived.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored"), "path")
 
     monthly = (
         sheets.normalize(inbox.current_sheets(scanned, chosen))
