@@ -1,5 +1,6 @@
 import pytest
 
+from tests.samples import messy_tables, write_folder
 from tests.support import AS_IF_HUGE, configured, start_session
 
 
@@ -13,3 +14,13 @@ def any_scale(request, spark):
     """Runs a test twice: as it is, and with groups split, hot keys salted and nothing broadcast."""
     with configured(spark, AS_IF_HUGE if request.param == "as_if_huge" else {}):
         yield
+
+
+@pytest.fixture(scope="session")
+def messy_folder(spark, tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(spark, tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"))

@@ -7,14 +7,17 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse import settings
+from tallyhouse.sources import folders
 
 # Settings under which small tables take the plans meant for very large ones.
 AS_IF_HUGE = {
@@ -22,6 +25,7 @@ AS_IF_HUGE = {
     settings.MAX_BROADCAST_BYTES: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
 
 
@@ -58,6 +62,27 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping_before(target: str) -> Iterator[None]:
+    """Expect the ``with`` block to be stopped just before a table whose path contains ``target`` would appear."""
+    move = folders.move
+
+    def move_or_stop(spark: SparkSession, source: str, destination: str) -> None:
+        if target in destination:
+            raise InterruptedError("stopped by the test")
+        move(spark, source, destination)
+
+    with patch.object(folders, "move", move_or_stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> None:
+    """Write each content, exactly as given, under its relative path."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def arrow_table(schema: StructType | str, rows: Iterable[tuple]) -> pa.Table:
     """Rows in which decimals, dates and timestamps may be written as text; short rows end in nulls."""
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
