@@ -20,9 +20,9 @@ from tallyhouse.plans.loans.exports import load_exports
 from tallyhouse.plans.loans.queries import read_book
 from tallyhouse.plans.loans.reports import arrears_report
 from tallyhouse.session import build_session
-from tallyhouse.streaming import payments, workbooks
+from tallyhouse.streaming import balances, takings, workbooks
 from tallyhouse.streaming import queries as stream_queries
-from tallyhouse.workspace import store
+from tallyhouse.streaming.runner import payment_feed
 
 Options = argparse.Namespace
 
@@ -105,15 +105,15 @@ def _refresh_overdue(spark: SparkSession, options: Options) -> DataFrame:
 
 def _stream_takings(spark: SparkSession, options: Options) -> DataFrame:
     """Add the payments that arrived in a feed folder to the daily totals."""
-    feed = payments.read_feed(spark, options.feed, options.files_per_batch)
-    return payments.update_daily_totals(feed, options.output).read()
+    feed = payment_feed(spark, options.feed, options.files_per_batch)
+    return takings.update_daily_totals(feed, options.output).read()
 
 
 def _stream_balances(spark: SparkSession, options: Options) -> DataFrame:
     """Apply the payments that arrived in a feed folder to the loans' balances."""
-    book, feed = read_book(spark, options.data), payments.read_feed(spark, options.feed, options.files_per_batch)
-    terms = store(payments.loan_terms(book.orders, book.plan, options.as_of), "loan-terms")
-    return payments.update_balances(feed, options.output, terms, options.as_of).read()
+    book, feed = read_book(spark, options.data), payment_feed(spark, options.feed, options.files_per_batch)
+    terms = balances.loan_terms(book.orders, book.plan, options.as_of)
+    return balances.update_balances(feed, options.output, terms, options.as_of).read()
 
 
 def _stream_workbooks(spark: SparkSession, options: Options) -> DataFrame:

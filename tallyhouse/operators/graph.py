@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, or_zero
+from tallyhouse.operators.groups import with_group_aggregates
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.session import run_together, ship_with_tasks
 from tallyhouse.workspace import materialize, store
@@ -39,17 +40,17 @@ def linked_groups(members: DataFrame) -> DataFrame:
     """
     passes, everyone = run_together(
         members.sparkSession,
-        [lambda: contract(members.select("leader", "member")), lambda: materialize(partner_counts(members))],
+        [lambda: shrink(members.select("leader", "member")), lambda: materialize(partner_counts(members))],
     )
     placed = everyone.withColumn("component", F.col("member"))
     for merges in passes:
         placed = _follow(placed if merges.is_small else materialize(placed), "component", merges)
-    placed = materialize(placed)
-    groups = placed.groupBy("component").agg(F.min("member").alias("group_name"), F.count("*").alias("group_size"))
-    return Lookup(groups, "component").join(placed).select("member", "group_name", "group_size", "partners")
+    described = {"group_name": F.min("member"), "group_size": F.count("*")}
+    grouped = with_group_aggregates(materialize(placed), "component", described)
+    return grouped.select("member", *described, "partners")
 
 
-def contract(edges: DataFrame) -> list[Lookup]:
+def shrink(edges: DataFrame) -> list[Lookup]:
     """Shrink each connected part of a two-column edge table to one node, and return every pass's merges.
 
     In a pass every ``node`` is ``merged_into`` the node with the lowest hash that it is seen to be linked to, and the

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled, column, columns, fingerprint, or_zero
 from tallyhouse.functions.numbers import is_number
-from tallyhouse.operators.joins import Lookup, union_all
+from tallyhouse.operators.groups import with_group_aggregates
+from tallyhouse.operators.joins import union_all
 from tallyhouse.workspace import materialize
 
 
@@ -86,10 +87,9 @@ def repeated_rows(df: DataFrame, row_id: str, carried: Sequence[str] = ()) -> Da
     """
     content = [name for name in df.columns if name != row_id]
     digests = materialize(df.select(*columns([row_id, *carried]), fingerprint(content).alias("_digest")))
-    groups = digests.groupBy("_digest").agg(F.min(column(row_id)).alias("first_row_id"), F.count("*").alias("copies"))
+    equals = {"first_row_id": F.min(column(row_id)), "copies": F.count("*")}
     return (
-        Lookup(groups.where(F.col("copies") > 1), "_digest")
-        .join(digests, "inner")
+        with_group_aggregates(digests, "_digest", equals, having=F.col("copies") > 1)
         .where(column(row_id) != F.col("first_row_id"))
         .select(column(row_id), "first_row_id", "copies", *columns(carried))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import settings
 from tallyhouse.functions.columns import column, or_zero, quoted
+from tallyhouse.operators.groups import last_filled
 
 
 def _with_block(df: DataFrame, position: str) -> DataFrame:
@@ -23,10 +24,9 @@ def _earlier_blocks(sheet: str) -> WindowSpec:
 def fill_down(df: DataFrame, sheet: str, position: str, name: str) -> DataFrame:
     """Fill each null in the column ``name`` with the nearest value above it in its sheet, if there is one."""
     rows = _with_block(df, position)
-    last_in_block = F.max_by(column(name), F.when(column(name).isNotNull(), column(position)))
     inherited = (
         rows.groupBy(column(sheet), "_block")
-        .agg(last_in_block.alias("_inherited"))
+        .agg(last_filled(name, position).alias("_inherited"))
         .withColumn("_inherited", F.last("_inherited", ignorenulls=True).over(_earlier_blocks(sheet)))
         .where(F.col("_inherited").isNotNull())
     )

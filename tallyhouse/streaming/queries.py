@@ -13,29 +13,30 @@ from tallyhouse.plans.loans.queries import AS_OF
 from tallyhouse.sources import folders
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import read_table
-from tallyhouse.streaming import payments, workbooks
+from tallyhouse.streaming import balances, takings, workbooks
 from tallyhouse.streaming.replay import in_waves
-from tallyhouse.workspace import scratch_folder, store
+from tallyhouse.streaming.runner import payment_feed
+from tallyhouse.workspace import scratch_folder
 
 
 def _backfill_payments(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], KeyedTable]) -> DataFrame:
     feed, output = scratch_folder(spark, "payment-feed"), scratch_folder(spark, "payment-stream")
     for number, wave in enumerate(in_waves(read_table(spark, data_dir, "loan_payments"), "loaded_at")):
         folders.publish(wave, f"{feed}/wave-{number}")
-        table = job(payments.read_feed(spark, feed), output)
+        table = job(payment_feed(spark, feed), output)
     return table.read()
 
 
 def stream_payment_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily takings from the payment feed, without redeliveries and with late rows set aside."""
-    return _backfill_payments(spark, data_dir, payments.update_daily_totals)
+    return _backfill_payments(spark, data_dir, takings.update_daily_totals)
 
 
 def stream_loan_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paying loan's balance against its schedule, kept current from the payment feed."""
     orders, plan = (read_table(spark, data_dir, name) for name in ("loan_orders", "loan_plan"))
-    terms = store(payments.loan_terms(orders, plan, AS_OF), "loan-terms")
-    return _backfill_payments(spark, data_dir, partial(payments.update_balances, terms=terms, as_of=AS_OF))
+    terms = balances.loan_terms(orders, plan, AS_OF)
+    return _backfill_payments(spark, data_dir, partial(balances.update_balances, terms=terms, as_of=AS_OF))
 
 
 def stream_ledger_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
+
+FEED_SCHEMA = "order_id bigint, paid_at timestamp_ntz, paid_sum decimal(18,2), loaded_at timestamp_ntz"
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -12,20 +14,16 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def drain(
-    stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
-) -> StreamingQuery:
-    """Pass everything that arrived since the last run to ``handle(batch, batch_id)``, and return the ended query.
+def payment_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The payments that each load drops under ``folder`` as Parquet files, in the order in which the files arrived."""
+    return file_stream(spark, files_per_batch).schema(FEED_SCHEMA).parquet(str(folder), recursiveFileLookup=True)
+
+
+def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Pass everything that arrived since the last run to ``handle(batch, batch_id)``.
 
-    Progress and state are kept in ``output/_checkpoint``. A batch that was interrupted is handed over again with
-    the same id and rows, so ``handle`` must be safe to repeat.
+    Progress and state are kept in ``output/_checkpoint``. A batch that was interrupted is handed over again with the
+    same id and rows, so ``handle`` must be safe to repeat.
     """
-    query = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output}/_checkpoint")
-        .trigger(availableNow=True)
-        .foreachBatch(handle)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint")
+    writer.trigger(availableNow=True).foreachBatch(handle).start().awaitTermination()

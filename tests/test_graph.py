@@ -39,7 +39,7 @@ def test_groups_and_partners_match_brute_force(spark, any_scale, teams):
 
 def test_a_long_chain_shrinks_to_one_node_in_few_passes(spark):
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        passes = graph.contract(spark.range(3000).selectExpr("id", "id + 1"))
+        passes = graph.shrink(spark.range(3000).selectExpr("id", "id + 1"))
     assert len(passes) <= 20
     nodes = set(range(3001))
     for merges in passes:

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.session import SESSION_DEFAULTS
-from tallyhouse.streaming import payments, workbooks
+from tallyhouse.streaming import balances, takings, workbooks
+from tallyhouse.streaming.runner import payment_feed
 from tests.samples import SCHEMAS
 from tests.spreadsheets import HEADER, workbook
 from tests.support import arrow_table, assert_rows, configured, stopping_before, table, write_files
@@ -22,7 +23,7 @@ def deliver(spark, tmp_path):
 
     def drop(*rows):
         pq.write_table(arrow_table(SCHEMAS["loan_payments"], rows), feed / f"{next(numbers)}.parquet")
-        return payments.read_feed(spark, feed)
+        return payment_feed(spark, feed)
 
     with configured(spark, {**SESSION_DEFAULTS, "spark.sql.shuffle.partitions": "2"}):
         yield drop
@@ -38,33 +39,41 @@ def forget_last_commit(output):
 
 def test_daily_totals_survive_a_stop_between_their_two_writes(spark, deliver, tmp_path):
     output, payment = tmp_path / "out", (1, "2022-07-01 10:00", 50)
-    payments.update_daily_totals(deliver((*payment, "2022-07-01 11:00"), (None, None, 5, "2022-07-01 11:00")), output)
+    takings.update_daily_totals(deliver((*payment, "2022-07-01 11:00"), (None, None, 5, "2022-07-01 11:00")), output)
     just_in_time, late = (*payment, "2022-07-04 10:00"), (*payment, "2022-07-04 10:00:01")
     feed = deliver(just_in_time, late, (2, "2022-07-01 12:00", -7, "2022-07-04"))
     with stopping_before("daily_totals/"):
-        payments.update_daily_totals(feed, output)
+        takings.update_daily_totals(feed, output)
 
-    assert_rows(payments.update_daily_totals(feed, output).read(), [("2022-07-01", 2, 43, 1, 1)])
+    assert_rows(takings.update_daily_totals(feed, output).read(), [("2022-07-01", 2, 43, 1, 1)])
     assert_rows(spark.read.parquet(f"{output}/quarantine").select("reason"), [("invalid",), ("late",)])
 
 
 def test_a_payment_dated_far_ahead_neither_hides_others_nor_counts_twice(deliver, tmp_path):
     ahead = (1, "2030-01-01", 5)
-    payments.update_daily_totals(deliver((*ahead, "2022-07-01")), tmp_path)
-    payments.update_daily_totals(deliver((2, "2022-09-01", 7, "2022-09-01")), tmp_path)
-    totals = payments.update_daily_totals(deliver((*ahead, "2022-12-01")), tmp_path)
+    takings.update_daily_totals(deliver((*ahead, "2022-07-01")), tmp_path)
+    takings.update_daily_totals(deliver((2, "2022-09-01", 7, "2022-09-01")), tmp_path)
+    totals = takings.update_daily_totals(deliver((*ahead, "2022-12-01")), tmp_path)
     assert_rows(totals.read(), [("2030-01-01", 1, 5, 1, 0), ("2022-09-01", 1, 7, 0, 0)])
 
 
+def test_a_copy_that_arrives_after_its_payment_was_forgotten_is_set_aside(spark, deliver, tmp_path):
+    early, later = (1, "2022-07-01", 5, "2022-07-01"), (2, "2022-09-01", 7, "2022-09-01")
+    takings.update_daily_totals(deliver(early, later), tmp_path)
+    totals = takings.update_daily_totals(deliver(early, early), tmp_path)
+    assert_rows(totals.read(), [("2022-07-01", 1, 5, 0, 2), ("2022-09-01", 1, 7, 0, 0)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("reason", "copies"), [("out_of_order", 2)])
+
+
 def test_balances_survive_stops_before_and_after_their_write(spark, deliver, tmp_path):
-    terms = payments.loan_terms(
+    terms = balances.loan_terms(
         table(spark, SCHEMAS["loan_orders"], []),
         table(spark, SCHEMAS["loan_plan"], [(1, "2022-07-01", 100), (1, "2023-01-01", 900)]),
         date(2022, 12, 8),
     )
 
     def update(feed):
-        return payments.update_balances(feed, tmp_path, terms, date(2022, 12, 8))
+        return balances.update_balances(feed, tmp_path, terms, date(2022, 12, 8))
 
     update(deliver((1, "2022-07-02", 30, "2022-07-02"), (2, "2022-07-02", None, "2022-07-02")))
     forget_last_commit(tmp_path)
