@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,11 @@ from tallyhouse.plans.loans.exports import load_exports
 from tallyhouse.plans.loans.queries import read_book
 from tallyhouse.plans.loans.reports import arrears_report
 from tallyhouse.session import build_session
+from tallyhouse.sources.folders import exists
 from tallyhouse.streaming import balances, takings, workbooks
 from tallyhouse.streaming import queries as stream_queries
 from tallyhouse.streaming.runner import payment_feed
+from tallyhouse.workspace import store
 
 Options = argparse.Namespace
 
@@ -46,11 +49,14 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one analysis on a folder of Parquet tables."""
-    result = named_queries()[options.name](spark, options.data)
+    query = named_queries()[options.name]
     if not options.output:
-        return result
-    result.write.parquet(options.output)
-    return spark.read.parquet(options.output)
+        return query(spark, options.data)
+    if exists(spark, options.output):
+        raise FileExistsError(options.output)
+    if "output" in inspect.signature(query).parameters:
+        query = partial(query, output=options.output)
+    return store(query(spark, options.data), "result", options.output)
 
 
 def _inspect(spark: SparkSession, options: Options) -> DataFrame:
@@ -149,7 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", help="a new folder to write the result to")
+    query.add_argument("--output", help="a new folder for the result and any tables written on the way")
     command("inspect", _inspect, "folder")
     command("ledger-report", _ledger_report, "workbooks", "output", shared=[periods])
     command("manager-report", _manager_report, "ledger", "output", shared=[periods])

@@ -13,7 +13,8 @@ _CYRILLIC = "АВСЕНКМОРТХУ"
 
 def split_values(text: Column, separator: str = ",") -> Column:
     """The pieces of a delimited cell, trimmed of spaces. Empty pieces go and repeated ones stay."""
-    return F.array_remove(F.split(F.trim(text), rf" *\Q{separator}\E *"), "")
+    pieces = F.split(text, re.escape(separator))
+    return F.array_remove(F.transform(pieces, lambda piece: F.trim(piece)), "")
 
 
 def plain_words(text: Column, blocked: Sequence[str] = ()) -> Column:

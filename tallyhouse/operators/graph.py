@@ -109,8 +109,8 @@ def _follow(df: DataFrame, name: str, merges: Lookup) -> DataFrame:
 def partner_counts(members: DataFrame) -> DataFrame:
     """Per ``member`` of :func:`memberships`, the exact number of distinct ``partners`` it shares a team with.
 
-    A member's largest team, its home, is counted by size and never listed. Only partners from its other teams are
-    listed, to find those not already at home. One huge team therefore produces no pairs.
+    A member's largest team, its home, is counted by size and never listed. For its other teams, only those who are
+    not at that home too are listed. One huge team, or several nearly equal ones, therefore produce no pairs.
     """
     homes = Lookup(
         members.groupBy("member")
@@ -118,17 +118,16 @@ def partner_counts(members: DataFrame) -> DataFrame:
         .select("member", F.col("home.team").alias("home"), F.col("home.size").alias("home_size")),
         "member",
     )
-    mates = members.select("team", F.col("member").alias("partner"))
-    met_elsewhere = (
-        homes.join(members.where(F.col("size") > 1))
-        .where(F.col("team") != F.col("home"))
-        .join(mates, "team")
-        .where(F.col("partner") != F.col("member"))
-        .select("member", F.col("home").alias("team"), "partner")
+    visits = homes.join(members.where(F.col("size") > 1)).where(F.col("team") != F.col("home"))
+    rosters = members.select("team", F.col("member").alias("partner"))
+    strangers = (
+        visits.select("home", "team")
         .distinct()
-        .join(mates, ["team", "partner"], "left_anti")
-        .groupBy("member")
-        .agg(F.count("*").alias("elsewhere"))
+        .join(rosters, "team")
+        .join(rosters.withColumnRenamed("team", "home"), ["home", "partner"], "left_anti")
+    )
+    met_elsewhere = (
+        visits.join(strangers, ["home", "team"]).groupBy("member").agg(F.count_distinct("partner").alias("elsewhere"))
     )
     partners = F.col("home_size") - 1 + or_zero("elsewhere")
     return homes.rows.join(met_elsewhere, "member", "left").select("member", partners.alias("partners"))

@@ -14,6 +14,8 @@ from tallyhouse.workspace import materialize
 
 # A generous size for one field's slot in a row, apart from the bytes of its text.
 _FIELD_BYTES = 16
+# Pieces this much smaller than a partition even out, although they land on the partitions by hash.
+_PIECES_PER_PARTITION = 8
 
 
 class Lookup:
@@ -57,26 +59,22 @@ def _fits_in_broadcast(rows: DataFrame) -> bool:
 
 
 def _salted_join(facts: DataFrame, rows: DataFrame, key: str, how: str) -> DataFrame:
-    """Spread each hot key over all partitions, and copy only its lookup rows to each of them."""
+    """Cut each hot key of ``facts`` into pieces, and copy only that key's lookup rows to each piece."""
     spark = facts.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(column(key))
-    # No key after the first `partitions` can hold more than one partition's fair share.
-    hot = (
-        facts.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") > settings.max_group_rows(spark))
-        .orderBy(F.desc("count"))
-        .take(partitions)
-    )
-    if not hot:
-        return facts.join(rows, key, how)
-
-    is_hot = F.xxhash64(column(key).cast(facts.schema[key].dataType)).isin([row.key_hash for row in hot])
-    salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
-    copies = rows.withColumn("_salt", F.explode(salts))
-    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(column(key).cast(facts.schema[key].dataType))
+    sizes = facts.groupBy(key_hash.alias("_hash")).count()
+    most_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = sizes.agg(F.greatest(F.sum("count") / most_pieces, F.lit(settings.max_group_rows(spark)))).scalar()
+    # Fewer than `most_pieces` keys can be larger than a piece, whatever the size of the data.
+    pieces = sizes.select("_hash", F.ceil(F.col("count") / piece_rows).alias("_pieces"))
+    hot = F.broadcast(materialize(pieces.where(F.col("_pieces") > 1)))
+
+    def with_pieces(df: DataFrame) -> DataFrame:
+        return df.withColumn("_hash", key_hash).join(hot, "_hash", "left").fillna(1, ["_pieces"]).drop("_hash")
+
+    spread = with_pieces(facts).withColumn("_salt", F.spark_partition_id() % F.col("_pieces") + 1)
+    copies = with_pieces(rows).withColumn("_salt", F.explode(F.sequence(F.lit(1), "_pieces")))
+    return spread.drop("_pieces").join(copies.drop("_pieces"), [key, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -1,6 +1,6 @@
 """The catalog analyses, ready to run on a data folder with ``track_catalog``, ``track_files`` and ``title_stopwords``.
 
-Tables that a query writes on its way go to a new folder on the cluster's shared storage.
+A query that writes tables on its way puts them in the new folder ``output``, by default on shared storage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,17 +32,17 @@ def _restored_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def catalog_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job from track CSV files to audits, rankings and a summary per release year."""
-    files, output = _restored_files(spark, data_dir), scratch_folder(spark, "catalog-report")
+    files, output = _restored_files(spark, data_dir), output or scratch_folder(spark, "catalog-report")
     stop_words = table_path(data_dir, "title_stopwords")
     return reports.exploration_report(spark, files, output, stop_words if exists(spark, stop_words) else None)
 
 
-def catalog_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The track CSV files as typed rows; bad lines are quarantined."""
     scanned = tracks.scan_track_files(spark, _restored_files(spark, data_dir))
-    store(tracks.rejected_lines(scanned), "rejected-tracks")
+    store(tracks.rejected_lines(scanned), "rejected", output)
     file_id = F.regexp_extract("path", r"(-?\d+)\.csv\z", 1).cast("bigint")
     return scanned.where("accepted").select(file_id.alias("file_id"), *tracks.RAW_TRACK.names)
 
@@ -62,9 +62,9 @@ def catalog_inconsistent_tracks(spark: SparkSession, data_dir: str) -> DataFrame
     return tracks.inconsistencies(_raw(spark, data_dir))
 
 
-def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The written catalog with its text counts repaired and corrupt plays filled with the mean."""
-    return store(_cleaned(spark, data_dir), "tracks")
+    return store(_cleaned(spark, data_dir), "tracks", output)
 
 
 def catalog_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +183,8 @@ def catalog_popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.popularity_model(_raw(spark, data_dir))
 
 
-def catalog_sound_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_sound_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each track's place among six typical sounds. Also writes the sounds' centres and sizes."""
     clustering = models.sound_clusters(_raw(spark, data_dir))
-    store(clustering.centres, "sound-centres")
+    store(clustering.centres, "centres", output)
     return clustering.assignments

@@ -1,6 +1,6 @@
 """The ledger analyses, ready to run on a data folder with ``ledger_rows`` and ``ledger_workbooks``.
 
-Tables that a query writes on its way go to a new folder on the cluster's shared storage.
+A query that writes tables on its way puts them in the new folder ``output``, by default on shared storage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,31 +33,32 @@ def _scanned_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(inbox.scan_inbox(spark.read, _restored_inbox(spark, data_dir)), "workbook-rows")
 
 
-def ledger_workbook_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_workbook_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job from the branches' workbooks: revenue, takings, deal mix, documents and commission."""
-    return reports.workbook_report(spark, _restored_inbox(spark, data_dir), scratch_folder(spark, "ledger-report"))
+    folder = _restored_inbox(spark, data_dir)
+    return reports.workbook_report(spark, folder, output or scratch_folder(spark, "ledger-report"))
 
 
-def ledger_whole_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_whole_day_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per manager: July revenue, September takings, and commission on contracts from 2 July 2021 on."""
-    ledger, output = table_path(data_dir, "ledger_rows"), scratch_folder(spark, "ledger-report")
-    summary = reports.whole_day_report(spark, ledger, output)
+    ledger = table_path(data_dir, "ledger_rows")
+    summary = reports.whole_day_report(spark, ledger, output or scratch_folder(spark, "ledger-report"))
     return summary.withColumnsRenamed({"revenue": "july_revenue", "takings": "september_takings"})
 
 
-def ledger_workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_workbook_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed rows of every workbook with their place in the sheet; unreadable files are set aside."""
     scanned = _scanned_workbooks(spark, data_dir)
-    store(inbox.unreadable(scanned), "unreadable-workbooks")
+    store(inbox.unreadable(scanned), "unreadable", output)
     return inbox.sheet_rows(scanned).select("file_id", "row_no", *sheets.DEAL.names)
 
 
-def ledger_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_empty_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Missing cells per sheet and column. Also writes the ledger without its entirely empty columns."""
     rows = _rows(spark, data_dir)
     missing = sheets.missing_cells(rows)
     empty = missing.where("empty_everywhere").agg(F.collect_set("column_name")).first()[0]
-    store(rows.drop(*empty), "ledger-rows")
+    store(rows.drop(*empty), "ledger_rows", output)
     return missing
 
 
@@ -77,9 +78,9 @@ def ledger_section_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.section_ranges(_rows(spark, data_dir))
 
 
-def ledger_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_normalize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sheets as one clean, written table of deals with a report date."""
-    return store(_deals(spark, data_dir), "deals")
+    return store(_deals(spark, data_dir), "deals", output)
 
 
 def ledger_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

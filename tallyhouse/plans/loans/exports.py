@@ -62,7 +62,8 @@ def load_exports(spark: SparkSession, folder: str, output: str) -> dict[str, Dat
         writes = [partial(folders.publish_batch, rows, f"{output}/{name}", batch_id) for name, rows in tables.items()]
         run_together(spark, writes)
 
-    drain(delimited.scan_lines(file_stream(spark), folder, f"{{{','.join(LAYOUTS)}}}.csv"), output, load)
+    any_of_the_three = "{" + ",".join(LAYOUTS) + "}.csv"
+    drain(delimited.scan_lines(file_stream(spark), folder, any_of_the_three), output, load)
     office = StructField("folder", StringType())
     return {
         name: folders.read_batches(spark, f"{output}/{name}", StructType([office, *layout]))

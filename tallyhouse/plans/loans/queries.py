@@ -1,6 +1,6 @@
 """The loan analyses, ready to run on a data folder with the ``loan_*`` tables.
 
-Tables that a query writes on its way go to a new folder on the cluster's shared storage.
+A query that writes tables on its way puts them in the new folder ``output``, by default on shared storage.
 """
 
 from datetime import date
@@ -64,21 +64,22 @@ def _restored_exports(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def loan_arrears_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_arrears_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job from the offices' CSV exports to the daily trend of overdue instalments."""
-    folder, output = _restored_exports(spark, data_dir), scratch_folder(spark, "loan-report")
-    return reports.arrears_report(spark, folder, AS_OF, output)
+    folder = _restored_exports(spark, data_dir)
+    return reports.arrears_report(spark, folder, AS_OF, output or scratch_folder(spark, "loan-report"))
 
 
-def loan_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_folder_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The offices' CSV exports loaded into three typed tables, shown as one list; bad lines are quarantined."""
-    tables = exports.load_exports(spark, _restored_exports(spark, data_dir), scratch_folder(spark, "loan-tables"))
+    folder = _restored_exports(spark, data_dir)
+    tables = exports.load_exports(spark, folder, output or scratch_folder(spark, "loan-tables"))
     return repairs.as_events(tables).select("folder", *repairs.EVENT_COLUMNS)
 
 
-def loan_export_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_export_rejections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many lines of each office's exports are rejected, and why."""
-    output = scratch_folder(spark, "loan-tables")
+    output = output or scratch_folder(spark, "loan-tables")
     exports.load_exports(spark, _restored_exports(spark, data_dir), output)
     return exports.rejection_counts(spark, output)
 
@@ -93,18 +94,20 @@ def loan_amounts_in_cents(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.amounts_in_cents(read_table(spark, data_dir, "loan_files"))
 
 
-def loan_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_orders_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored loans table after merging the nightly exports into it, batch by batch."""
-    table = maintenance.orders_table(spark, scratch_folder(spark, "loan-orders"))
+    output = output or scratch_folder(spark, "loan-tables")
+    table = maintenance.orders_table(spark, f"{output}/orders")
     maintenance.seed_orders(table, read_table(spark, data_dir, "loan_orders"))
     maintenance.merge_exports(table, read_table(spark, data_dir, "loan_order_updates"))
     return table.read().select("order_id", *maintenance.LOAN_STATE, "exported_at")
 
 
-def loan_overdue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_overdue_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What changes in the stored overdue table with the payments loaded since 1 December 2022."""
     book = read_book(spark, data_dir)
-    table = maintenance.overdue_table(spark, scratch_folder(spark, "overdue"))
+    output = output or scratch_folder(spark, "loan-tables")
+    table = maintenance.overdue_table(spark, f"{output}/overdue")
     maintenance.seed_overdue(table, book, LAST_REFRESH)
     return maintenance.refresh_overdue(table, book, LAST_REFRESH)
 
@@ -120,9 +123,10 @@ def loan_reported_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.reported_rows(read_book(spark, data_dir), _reports(spark, data_dir))
 
 
-def loan_plan_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_plan_rescale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The schedule, written as a new table, with the reported loans' totals turned from cents into money."""
-    return store(repairs.rescale_plan(read_table(spark, data_dir, "loan_plan"), _reports(spark, data_dir)), "loan-plan")
+    repaired = repairs.rescale_plan(read_table(spark, data_dir, "loan_plan"), _reports(spark, data_dir))
+    return store(repaired, "loan_plan", output)
 
 
 def loan_unit_error_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +145,9 @@ def loan_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortfalls(_repayments(spark, data_dir))
 
 
-def loan_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_overdue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The written table of overdue instalments."""
-    return store(_overdue(spark, data_dir), "overdue")
+    return store(_overdue(spark, data_dir), "overdue", output)
 
 
 def loan_overdue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +269,7 @@ def loan_paying_loans_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return repayment.paying_loans(read_table(spark, data_dir, "loan_payments"))
 
 
-def loan_overdue_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_overdue_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The learned risk that each instalment due from 1 November 2022 is overdue, beside what happened."""
-    return risk.forecast(read_book(spark, data_dir), FORECAST_FROM, AS_OF, scratch_folder(spark, "risk-model"))
+    output = output or scratch_folder(spark, "risk")
+    return risk.forecast(read_book(spark, data_dir), FORECAST_FROM, AS_OF, f"{output}/model")

@@ -154,7 +154,8 @@ def split_records(files: DataFrame, text: str) -> DataFrame:
     headed = files.withColumn("header", plain_fields(F.nullif(first_line, F.lit(""))))
     carried = [name for name in headed.columns if name != text]
     lines = headed.select(*carried, F.posexplode(F.split(text, "\r?\n")).alias("_index", "_line"))
-    is_record = (F.col("_index") > 0) & (F.col("_line") != "") & (F.size("fields") == _width(F.col("header")))
+    same_width = F.size("fields") == F.coalesce(F.array_size("header"), F.lit(1))
+    is_record = (F.col("_index") > 0) & (F.col("_line") != "") & same_width
     return (
         lines.withColumn("fields", plain_fields(F.col("_line")))
         .withColumn("fields", F.when(is_record, F.col("fields")))
@@ -162,10 +163,6 @@ def split_records(files: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _width(header: Column) -> Column:
-    return F.coalesce(F.array_size(header), F.lit(1))
-
-
 def infer_column_types(files: DataFrame, file_id: str, text: str) -> DataFrame:
     """For each unquoted CSV file on its own: one row per column with the narrowest type that fits all its fields.
 
@@ -173,13 +170,14 @@ def infer_column_types(files: DataFrame, file_id: str, text: str) -> DataFrame:
     and ``filled`` the column's non-empty fields.
     """
     field = F.get("fields", "index")
-    width = F.when(field != "", F.when(is_integer(field), 1).when(is_decimal(field), 2).otherwise(3))
+    narrowest_first = F.lit(["empty", "bigint", "double", "string"])
+    needed = F.when(field != "", F.when(is_integer(field), 1).when(is_decimal(field), 2).otherwise(3))
     return (
         split_records(files.select(file_id, text), text)
         .select(file_id, "fields", F.posexplode("header").alias("index", "column_name"))
         .groupBy(file_id, (F.col("index") + 1).alias("column_no"), "column_name")
         .agg(
-            F.lit(["empty", "bigint", "double", "string"])[or_zero(F.max(width))].alias("inferred_type"),
+            narrowest_first[or_zero(F.max(needed))].alias("inferred_type"),
             F.count("fields").alias("records"),
             F.count_if(field != "").alias("filled"),
         )

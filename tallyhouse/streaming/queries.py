@@ -1,10 +1,10 @@
 """The streaming jobs, backfilled from the history in a data folder.
 
-The history is delivered to a new inbox in waves, and the job is started again from its checkpoint after each.
+The history is delivered to a new inbox in waves, and the job is started again from its checkpoint after each. Its
+tables go to the new folder ``output``, by default on shared storage.
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,29 +19,31 @@ from tallyhouse.streaming.runner import payment_feed
 from tallyhouse.workspace import scratch_folder
 
 
-def _backfill_payments(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], KeyedTable]) -> DataFrame:
-    feed, output = scratch_folder(spark, "payment-feed"), scratch_folder(spark, "payment-stream")
+def _backfill_payments(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], KeyedTable]) -> DataFrame:
+    feed = scratch_folder(spark, "payment-feed")
     for number, wave in enumerate(in_waves(read_table(spark, data_dir, "loan_payments"), "loaded_at")):
         folders.publish(wave, f"{feed}/wave-{number}")
-        table = job(payment_feed(spark, feed), output)
+        table = job(payment_feed(spark, feed))
     return table.read()
 
 
-def stream_payment_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily takings from the payment feed, without redeliveries and with late rows set aside."""
-    return _backfill_payments(spark, data_dir, takings.update_daily_totals)
+    output = output or scratch_folder(spark, "takings")
+    return _backfill_payments(spark, data_dir, lambda feed: takings.update_daily_totals(feed, output))
 
 
-def stream_loan_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_loan_balances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every paying loan's balance against its schedule, kept current from the payment feed."""
     orders, plan = (read_table(spark, data_dir, name) for name in ("loan_orders", "loan_plan"))
     terms = balances.loan_terms(orders, plan, AS_OF)
-    return _backfill_payments(spark, data_dir, partial(balances.update_balances, terms=terms, as_of=AS_OF))
+    output = output or scratch_folder(spark, "balances")
+    return _backfill_payments(spark, data_dir, lambda feed: balances.update_balances(feed, output, terms, AS_OF))
 
 
-def stream_ledger_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly revenue per branch as workbooks arrive, a re-sent workbook replacing the earlier one."""
-    inbox, output = scratch_folder(spark, "workbooks"), scratch_folder(spark, "workbook-stream")
+    inbox, output = scratch_folder(spark, "workbooks"), output or scratch_folder(spark, "branch-revenue")
     for number, wave in enumerate(in_waves(read_table(spark, data_dir, "ledger_workbooks"), "file_id")):
         restore_workbooks(wave, f"{inbox}/wave-{number}")
         table = workbooks.update_branch_revenue(spark, inbox, output)

@@ -11,7 +11,7 @@ from tallyhouse.plans.loans.exports import restore_exports
 from tallyhouse.session import SESSION_DEFAULTS
 from tallyhouse.sources.tables import read_table, table_path
 from tests.spreadsheets import HEADER, workbook
-from tests.support import assert_same, configured, data_folder, stopping_before, write_files
+from tests.support import assert_same, configured, data_folder, rows_of, stopping_before, write_files
 
 REPORTS = {
     "ledger-report": ("ledger_workbooks", restore_workbooks, [], "revenue_curve"),
@@ -65,10 +65,26 @@ def test_a_workbook_of_any_name_answers_for_the_month_asked(run, tmp_path):
 
 
 def test_a_query_writes_its_result_but_never_over_another(spark, run, data, tmp_path):
-    assert "revenue" in run("query", data, "ledger_revenue", "--output", tmp_path / "result")
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        run("query", data, "ledger_deal_mix", "--output", tmp_path / "result")
-    assert spark.read.parquet(str(tmp_path / "result")).columns == ["deals", "revenue"]
+    assert "revenue" in run("query", data, "ledger_revenue", "--output", tmp_path / "out")
+    with pytest.raises(FileExistsError):
+        run("query", data, "ledger_deal_mix", "--output", tmp_path / "out")
+    assert spark.read.parquet(f"{tmp_path}/out/result").columns == ["deals", "revenue"]
+
+
+def test_tables_written_on_the_way_land_beside_the_result(spark, run, messy_folder, tmp_path):
+    def written(query, name):
+        run("query", messy_folder, query, "--output", tmp_path / query)
+        return [spark.read.parquet(f"{tmp_path}/{query}/{table}") for table in ("result", name)]
+
+    tracks, centres = written("catalog_sound_clusters", "centres")
+    assert rows_of(centres.select("cluster_no", "size")) == rows_of(tracks.groupBy("cluster_no").count())
+
+    _, ledger = written("ledger_empty_columns", "ledger_rows")
+    assert_same(ledger, read_table(spark, messy_folder, "ledger_rows").drop("unnamed_5"))
+
+    _, rejected = written("catalog_csv_scan", "rejected")
+    reasons = {"broken quoting", "23 fields instead of 24", "25 fields instead of 24", "unreadable bpm"}
+    assert reasons <= {line.reason for line in rejected.collect()} and rejected.where("reason is null").isEmpty()
 
 
 def test_the_table_commands_run(run, data, tmp_path):

@@ -7,6 +7,8 @@ import pytest
 from tallyhouse.operators import graph
 from tests.support import assert_rows, configured, table
 
+CROWD = [f"m{n}" for n in range(400)]
+
 
 def brute_force(teams):
     partners, groups = {}, {}
@@ -28,9 +30,9 @@ def random_teams():
     "teams",
     [
         [*random_teams(), None],
-        [[f"m{n}" for n in range(400)], ["m0", "m1", "guest"], ["m1", "m0"], ["alone", "alone"]],
+        [CROWD, [*CROWD[5:], "late"], ["m0", "m9", "guest"], ["m1", "m0"], ["alone", "alone"]],
     ],
-    ids=["random", "one huge team"],
+    ids=["random", "huge teams"],
 )
 def test_groups_and_partners_match_brute_force(spark, any_scale, teams):
     members = graph.memberships(table(spark, "names array<string>", [(team,) for team in teams]), "names")
