@@ -1,110 +1,134 @@
 """Percentile bootstrap intervals (Efron 1979) for the mean of every group, however large.
 
-A group is cut into chunks of a fixed size. One resample's ``n`` draws fall on the chunks multinomially, and
-each chunk works out its own share by walking down a binary tree of seeded binomial splits that all of the
-group's chunks agree on. The chunks thus resample independently, and together draw exactly ``n`` rows.
+A large group is cut into chunks of a fixed size. One resample's ``n`` draws fall on the chunks multinomially, and
+each chunk works out its own share by walking down a binary tree of seeded binomial splits that all of the group's
+chunks agree on. The chunks thus resample independently, and together draw exactly ``n`` rows.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column
-from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.sequences import running_totals
+from tallyhouse import settings
+from tallyhouse.functions.columns import column, columns
+from tallyhouse.operators.joins import Lookup
+from tallyhouse.operators.sequences import number_rows
 from tallyhouse.session import ship_with_tasks
-from tallyhouse.workspace import materialize
 
 ship_with_tasks(__name__)
 
+# Decimals add up to the same number in any order.
 _EXACT = "decimal(38,6)"
 
 
-def draws_on_chunk(chunk: int, rows: int, chunk_rows: int, resamples: int, seed: int) -> np.ndarray:
-    """How many of each resample's ``rows`` draws fall on this chunk of a group."""
-    draws = np.full(resamples, rows)
-    first, end = 0, -(-rows // chunk_rows)
-    while end - first > 1:
-        middle = (first + end) // 2
-        share = (middle - first) * chunk_rows / (min(end * chunk_rows, rows) - first * chunk_rows)
-        on_left = np.random.default_rng([seed, first, end]).binomial(draws, share)
-        draws, first, end = (on_left, first, middle) if chunk < middle else (draws - on_left, middle, end)
-    return draws
-
-
-def _resampled_sums(chunks: pa.StructArray, chunk_rows: int, resamples: int) -> Iterator[np.ndarray]:
-    """For each chunk, what it adds to the sum of every resample."""
-    described = [chunks.field(name).to_pylist() for name in ("chunk", "rows", "seed")]
-    for listed, chunk, rows, seed in zip(chunks.field("values"), *described):
-        values = listed.values.to_numpy()
-        generator = np.random.default_rng([seed, chunk, chunk + 1])
-        draws = draws_on_chunk(chunk, rows, chunk_rows, resamples, seed)
-        drawn = values[generator.integers(len(values), size=draws.sum() + 1)]
-        drawn[-1] = 0
-        yield np.where(draws > 0, np.add.reduceat(drawn, np.cumsum(draws) - draws), 0)
-
-
-def mean_intervals(
-    df: DataFrame,
-    group: str,
-    value: str,
-    row_id: str,
-    resamples: int = 1000,
-    confidence: float = 0.95,
-    seed: int = 0,
-    chunk_rows: int = 2048,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Resampling:
+    """How to resample. A task holds at most ``chunk_rows`` values of a group at a time."""
+
+    resamples: int = 1000
+    confidence: float = 0.95
+    seed: int = 0
+    chunk_rows: int = 2048
+
+    @property
+    def ends(self) -> list[int]:
+        """The places of the interval's two ends among the sorted resamples."""
+        return [round((self.resamples - 1) * (1 + side * self.confidence) / 2) for side in (-1, 1)]
+
+    def draws(self, chunk: int, rows: int, group_seed: int) -> np.ndarray:
+        """How many of each resample's ``rows`` draws fall on this chunk of a group."""
+        draws, size = np.full(self.resamples, rows), self.chunk_rows
+        first, end = 0, -(-rows // size)
+        while end - first > 1:
+            middle = (first + end) // 2
+            share = (middle - first) * size / (min(end * size, rows) - first * size)
+            on_left = np.random.default_rng([group_seed, first, end]).binomial(draws, share)
+            draws, first, end = (on_left, first, middle) if chunk < middle else (draws - on_left, middle, end)
+        return draws
+
+    def sums(self, chunks: pa.StructArray) -> Iterator[np.ndarray | None]:
+        """What each chunk adds to the sum of every resample; nothing if its group has fewer than two values."""
+        described = [chunks.field(name).to_pylist() for name in ("values", "chunk", "rows", "seed")]
+        for values, chunk, rows, group_seed in zip(*described):
+            if rows < 2:
+                yield None
+                continue
+            draws = self.draws(chunk, rows, group_seed)
+            picks = np.random.default_rng([group_seed, chunk, chunk + 1]).integers(len(values), size=draws.sum())
+            sums, has_draws = np.zeros(self.resamples), draws > 0
+            sums[has_draws] = np.add.reduceat(np.take(values, picks), (np.cumsum(draws) - draws)[has_draws])
+            yield sums
+
+
+def mean_intervals(df: DataFrame, group: str, value: str, row_id: str, how: Resampling = Resampling()) -> DataFrame:
     """Per non-null ``group``: its ``size``, the ``mean`` of its values, and the interval ``ci_low``, ``ci_high``.
 
-    Both ends are means of actual resamples; with fewer than two values there are none. The draws depend only on
-    ``seed`` and the group's own values, so neither partitioning nor a retried task changes the result.
+    Both ends are means of actual resamples; with fewer than two values there are none. The draws depend only on the
+    seed and the group's own values, so neither partitioning nor a retried task changes the result.
     """
-    ends = [round((resamples - 1) * tail) for tail in ((1 - confidence) / 2, (1 + confidence) / 2)]
+    rows = df.where(column(group).isNotNull()).select(*columns([group, value, row_id])).toDF("group", "value", "id")
+    large = Lookup(rows.groupBy("group").agg(*_group_facts()).where(F.col("rows") > how.chunk_rows), "group")
+    intervals = _small_groups(large.join(rows, "left_anti"), how).unionByName(
+        _large_groups(large.join(rows, "inner"), how)
+    )
+    return intervals.select(
+        F.col("group").alias(group),
+        "size",
+        F.try_divide(F.col("total").cast("double"), "rows").alias("mean"),
+        F.try_divide(F.col("ends")[0], "rows").alias("ci_low"),
+        F.try_divide(F.col("ends")[1], "rows").alias("ci_high"),
+    )
 
-    @F.arrow_udf("array<double>")
-    def all_sums(chunks: pa.Array) -> pa.Array:
-        return pa.array(_resampled_sums(chunks, chunk_rows, resamples), pa.list_(pa.float64()))
+
+def _group_facts() -> list[Column]:
+    total = F.sum(F.col("value").cast(_EXACT))
+    return [F.count("*").alias("size"), F.count("value").alias("rows"), total.alias("total")]
+
+
+def _sorted_values() -> Column:
+    return F.sort_array(F.collect_list(F.col("value").cast("double"))).alias("values")
+
+
+def _chunk(how: Resampling) -> Column:
+    seed = F.shiftrightunsigned(F.xxhash64("group", F.lit(how.seed)), 1)
+    return F.struct("values", "chunk", "rows", seed.alias("seed"))
+
+
+def _small_groups(rows: DataFrame, how: Resampling) -> DataFrame:
+    """The groups that are a single chunk, whose resamples never leave the task that draws them."""
 
     @F.arrow_udf("array<double>")
     def end_sums(chunks: pa.Array) -> pa.Array:
-        sums = _resampled_sums(chunks, chunk_rows, resamples)
-        return pa.array((np.sort(each)[ends] for each in sums), pa.list_(pa.float64()))
-
-    chunks = materialize(_chunks(df, group, value, row_id, chunk_rows))
-    group_seed = F.shiftrightunsigned(F.xxhash64(column(group), F.lit(seed)), 1).alias("seed")
-    chunk, rows = F.struct("values", "chunk", "rows", group_seed), F.col("rows")
-
-    single = chunks.where(rows < 2)
-    small = chunks.where(rows.between(2, chunk_rows)).withColumn("sums", end_sums(chunk))
-    large = (
-        chunks.where(rows > chunk_rows)
-        .select(column(group), "size", "rows", "total", F.posexplode(all_sums(chunk)).alias("resample", "sum"))
-        .groupBy(column(group), "size", "rows", "resample")
-        # Decimals add up to the same number in any order.
-        .agg(F.sum("total").alias("total"), F.sum(F.col("sum").cast(_EXACT)).cast("double").alias("sum"))
-        .groupBy(column(group), "size", "rows")
-        .agg(F.max("total").alias("total"), F.sort_array(F.collect_list("sum")).alias("sums"))
-        .withColumn("sums", F.array(*[F.col("sums")[end] for end in ends]))
-    )
-    return union_all([single, small, large]).select(
-        column(group),
-        "size",
-        F.try_divide(F.col("total").cast("double"), rows).alias("mean"),
-        F.try_divide(F.col("sums")[0], rows).alias("ci_low"),
-        F.try_divide(F.col("sums")[1], rows).alias("ci_high"),
-    )
+        ends = (None if sums is None else np.sort(sums)[how.ends] for sums in how.sums(chunks))
+        return pa.array(ends, pa.list_(pa.float64()))
 
+    chunks = rows.groupBy("group").agg(*_group_facts(), _sorted_values(), F.lit(0).alias("chunk"))
+    return chunks.withColumn("ends", end_sums(_chunk(how))).drop("values", "chunk")
 
-def _chunks(df: DataFrame, group: str, value: str, row_id: str, chunk_rows: int) -> DataFrame:
-    """Each group's sorted ``values`` in chunks with their ``total``, and how many ``rows`` of its ``size`` have one."""
-    narrow = df.where(column(group).isNotNull()).select(column(group), column(value), column(row_id))
-    filled = column(value).isNotNull().cast("int")
-    numbered = running_totals(narrow, [value, row_id], {"_number": filled}, [group], {"rows": filled, "size": F.lit(1)})
-    chunk = F.expr(f"greatest(_number - 1, 0) div {chunk_rows}").alias("chunk")
-    return numbered.groupBy(column(group), "size", "rows", chunk).agg(
-        F.sort_array(F.collect_list(column(value).cast("double"))).alias("values"),
-        F.sum(column(value).cast(_EXACT)).alias("total"),
+
+def _large_groups(rows: DataFrame, how: Resampling) -> DataFrame:
+    """The groups of several chunks, whose parts of each resample are added up by Spark."""
+
+    @F.arrow_udf("array<double>")
+    def all_sums(chunks: pa.Array) -> pa.Array:
+        return pa.array(how.sums(chunks), pa.list_(pa.float64()))
+
+    facts = ["group", "size", "rows", "total"]
+    numbered = number_rows(rows.where(F.col("value").isNotNull()), ["value", "id"], "number", by=["group"])
+    in_order = F.sort_array(F.collect_list("sum"))
+    return (
+        numbered.withColumn("chunk", F.expr(f"(number - 1) div {how.chunk_rows}"))
+        # A chunk is little data but much work, so Spark must not merge these partitions by their size.
+        .repartition(settings.shuffle_partitions(rows.sparkSession), "group", "chunk")
+        .groupBy(*facts, "chunk")
+        .agg(_sorted_values())
+        .select(*facts, F.posexplode(all_sums(_chunk(how))).alias("resample", "sum"))
+        .groupBy(*facts, "resample")
+        .agg(F.sum(F.col("sum").cast(_EXACT)).cast("double").alias("sum"))
+        .groupBy(*facts)
+        .agg(F.array(*[in_order[end] for end in how.ends]).alias("ends"))
     )

@@ -1,4 +1,7 @@
-"""The numbers behind histograms and density curves. Empty bins are kept, so charts have no holes."""
+"""The numbers behind histograms and density curves. Empty bins are kept, so charts have no holes.
+
+The only thing broadcast here is a table of ranges, with one row per column that was asked for.
+"""
 
 import math
 from collections.abc import Mapping, Sequence

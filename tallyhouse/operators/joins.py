@@ -63,7 +63,7 @@ def _salted_join(facts: DataFrame, rows: DataFrame, key: str, how: str) -> DataF
     spark = facts.sparkSession
     key_hash = F.xxhash64(column(key).cast(facts.schema[key].dataType))
     sizes = facts.groupBy(key_hash.alias("_hash")).count()
-    most_pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = _PIECES_PER_PARTITION * settings.shuffle_partitions(spark)
     piece_rows = sizes.agg(F.greatest(F.sum("count") / most_pieces, F.lit(settings.max_group_rows(spark)))).scalar()
     # Fewer than `most_pieces` keys can be larger than a piece, whatever the size of the data.
     pieces = sizes.select("_hash", F.ceil(F.col("count") / piece_rows).alias("_pieces"))

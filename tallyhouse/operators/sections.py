@@ -2,7 +2,7 @@
 
 Positions are whole numbers that rise down a sheet without repeating. Cutting them into blocks of a fixed
 length bounds the rows of every window, so one huge sheet spreads over the cluster in a single shuffle.
-Only one summary row per block is ever ordered by sheet.
+Only one summary row per block is ever ordered by sheet, which is few as long as most gaps are short.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec

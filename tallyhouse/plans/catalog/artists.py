@@ -45,5 +45,5 @@ def collaboration_groups(tracks: DataFrame) -> DataFrame:
 
 def credit_mean_intervals(tracks: DataFrame, seed: int = 0) -> DataFrame:
     """Mean plays per unsplit credit with a 95% bootstrap interval: the error bars of an artist chart."""
-    intervals = bootstrap.mean_intervals(tracks, "artists_name", "streams", "row_id", seed=seed)
+    intervals = bootstrap.mean_intervals(tracks, "artists_name", "streams", "row_id", bootstrap.Resampling(seed=seed))
     return intervals.withColumnsRenamed({"size": "tracks", "mean": "mean_plays"})

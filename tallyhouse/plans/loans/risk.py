@@ -48,7 +48,7 @@ def forecast_cases(book: LoanBook, first_day: date, last_day: date) -> DataFrame
             "order_id", "plan_at", "offset", "period", "due", "is_overdue", "put_at", "issued_sum"
         )
     )
-    history = _history(instalments, placed(book.daily_payments(), "day"))
+    history = _history(instalments, placed(book.payments, "paid_at"))
 
     begins = F.col("period") * length
     paid, due_before = or_zero("paid") + float(book.tolerance), F.col("due_before")
@@ -71,19 +71,15 @@ def forecast_cases(book: LoanBook, first_day: date, last_day: date) -> DataFrame
     )
 
 
-def _history(instalments: DataFrame, paydays: DataFrame) -> DataFrame:
+def _history(instalments: DataFrame, payments: DataFrame) -> DataFrame:
     """What each loan had been due, had missed and had paid in all the time before ``before_period``."""
-    events = union_all(
-        [
-            instalments.select("order_id", "period", "due", "is_overdue"),
-            paydays.select("order_id", "period", "total", F.when(F.col("total") > 0, F.col("offset")).alias("paid_on")),
-        ]
-    )
+    paid_on = F.when(F.col("paid_sum") > 0, F.col("offset"))
+    events = union_all([instalments, payments.select("order_id", "period", "paid_sum", paid_on.alias("paid_on"))])
     periods = events.groupBy("order_id", "period").agg(
         F.count("due").alias("seen"),
         F.count_if("is_overdue").alias("missed"),
         F.max("due").alias("due"),
-        F.sum("total").alias("paid"),
+        F.sum("paid_sum").alias("paid"),
         F.max("paid_on").alias("paid_on"),
     )
     before = series.in_order("period", by=["order_id"]).rowsBetween(Window.unboundedPreceding, -1)

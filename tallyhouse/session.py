@@ -22,7 +22,8 @@ SESSION_DEFAULTS = {
 
 def build_session(name: str = "tallyhouse") -> SparkSession:
     """Start or join a session. The master and the executor sizes are left to ``spark-submit``."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    builder = SparkSession.builder.appName(name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    spark = builder.getOrCreate()
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

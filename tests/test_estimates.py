@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.bootstrap import draws_on_chunk, mean_intervals
+from tallyhouse.operators.bootstrap import Resampling, mean_intervals
 from tallyhouse.operators.sketches import rolling_distinct
 from tallyhouse.plans.catalog import queries as catalog
 from tallyhouse.plans.catalog.sql import CLEAN_TRACKS_SQL
@@ -76,8 +76,8 @@ def test_the_approximate_profile_is_close_to_the_exact_one(spark, folder):
 
 @given(rows=st.integers(1, 300), chunk_rows=st.integers(1, 40), seed=st.integers(0, 2**63 - 1))
 def test_the_chunks_of_a_group_draw_exactly_its_size_together(rows, chunk_rows, seed):
-    chunks = range(-(-rows // chunk_rows))
-    assert (sum(draws_on_chunk(chunk, rows, chunk_rows, 20, seed) for chunk in chunks) == rows).all()
+    how, chunks = Resampling(resamples=20, chunk_rows=chunk_rows), range(-(-rows // chunk_rows))
+    assert (sum(how.draws(chunk, rows, seed) for chunk in chunks) == rows).all()
 
 
 def assert_is_interval_of(values, low, high):
@@ -97,7 +97,8 @@ def test_bootstrap_intervals_match_brute_force(spark, chunk_rows):
     rows = [*[(name, v) for name, values in groups.items() for v in values], ("one", 4), ("none", None), (None, 1)]
     df = table(spark, "id int, name string, value long", [(number, *row) for number, row in enumerate(rows)])
 
-    intervals = rows_of(mean_intervals(df, "name", "value", "id", chunk_rows=chunk_rows))
+    how = Resampling(chunk_rows=chunk_rows)
+    intervals = rows_of(mean_intervals(df, "name", "value", "id", how))
     found = {name: rest for name, *rest in intervals}
     assert (found.pop("one"), found.pop("none")) == ([1, 4.0, None, None], [1, None, None, None])
     assert found.keys() == groups.keys()
@@ -106,7 +107,7 @@ def test_bootstrap_intervals_match_brute_force(spark, chunk_rows):
         assert_is_interval_of(groups[name], low, high)
 
     with configured(spark, AS_IF_HUGE):
-        assert rows_of(mean_intervals(df.repartition(5), "name", "value", "id", chunk_rows=chunk_rows)) == intervals
+        assert rows_of(mean_intervals(df.repartition(5), "name", "value", "id", how)) == intervals
 
 
 def test_every_credit_gets_its_interval(spark, folder):
