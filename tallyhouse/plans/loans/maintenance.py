@@ -82,7 +82,7 @@ def refresh_overdue(table: KeyedTable, book: LoanBook, loaded_since: date) -> Da
 
     A late payment changes instalments long past, so those loans are worked out again in full; no other loan is.
     Returns the instalments that were ``added``, ``removed`` or ``changed``, with their old and new shortfalls.
-    Repeating a refresh finds no difference and writes nothing.
+    Repeating a refresh finds no difference and writes nothing. A changed schedule or closing alone isn't noticed.
     """
     arrived = book.payments.where((F.col("loaded_at") >= moment(loaded_since)) & F.col("order_id").isNotNull())
     touched = Lookup(arrived.select("order_id").distinct(), "order_id")

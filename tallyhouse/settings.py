@@ -12,7 +12,9 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size at which a lookup table is broadcast instead of shuffled."""
+    """The largest measured size at which a lookup table is broadcast; -1 where the session has turned that off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 

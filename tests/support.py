@@ -22,7 +22,6 @@ from tallyhouse.sources import folders
 # Settings under which small tables take the plans meant for very large ones.
 AS_IF_HUGE = {
     settings.MAX_GROUP_ROWS: "2",
-    settings.MAX_BROADCAST_BYTES: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",

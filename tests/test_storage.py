@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse import workspace
+from tallyhouse.operators.sequences import number_rows
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.reports import ReportFolder
-from tests.support import assert_rows, stopping_before, table, write_files
+from tests.support import AS_IF_HUGE, assert_rows, configured, stopping_before, table, write_files
 
 SCHEMA = "key int, value string"
 
@@ -50,6 +51,18 @@ def test_a_report_folder_refuses_other_inputs_and_keeps_its_tables(spark, tmp_pa
         ReportFolder(spark, output, source, "options")
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark):
+    def lose_shuffle_output():
+        environment = spark.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with configured(spark, AS_IF_HUGE):
+        numbered = number_rows(spark.range(5000).repartition(5), ["id"], "number")
+        for _ in range(2):
+            lose_shuffle_output()
+            assert_rows(numbered, [(n, n + 1) for n in range(5000)])
+
+
 def session_like(master, options):
     """Just enough of a session to see where its shared folder ends up."""
     chosen = []
