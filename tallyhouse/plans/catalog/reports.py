@@ -1,7 +1,5 @@
 """The whole catalog job: from CSV files through audit, repair and profile to rankings and a yearly summary."""
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import quality
@@ -16,9 +14,13 @@ def exploration_report(spark: SparkSession, folder: str, output: str, stop_words
 
     ``stop_words`` is the path of a Parquet table whose column ``word`` is left out of the title words.
     """
+
+    def load() -> dict[str, DataFrame]:
+        scanned = scan_track_files(spark, folder)
+        return {"raw_tracks": accepted_tracks(scanned), "rejected": rejected_lines(scanned)}
+
     report = ReportFolder(spark, output, folder, stop_words)
-    scanned = cache(lambda: scan_track_files(spark, folder))
-    raw = report.table("raw_tracks", lambda: accepted_tracks(scanned()))
+    raw = report.group(["raw_tracks", "rejected"], load)["raw_tracks"]
     tracks = report.table("tracks", lambda: clean(raw))
 
     def title_words() -> DataFrame:
@@ -27,7 +29,6 @@ def exploration_report(spark: SparkSession, folder: str, output: str, stop_words
 
     written = report.tables(
         {
-            "rejected": lambda: rejected_lines(scanned()),
             "missing_values": lambda: quality.overview({"raw_tracks": raw, "tracks": tracks}),
             "repeated_rows": lambda: quality.repeated_rows(raw, "row_id"),
             "non_numeric_cells": lambda: quality.non_numeric_cells(raw, NUMBERS_AS_TEXT, "row_id"),

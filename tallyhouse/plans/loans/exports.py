@@ -4,6 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tallyhouse.functions.money import has_sub_cent_digits, parse_money, to_cents, total
@@ -31,6 +33,7 @@ LAYOUTS = {
     "plan": _layout(["plan_at"], "plan_sum_total"),
     "payments": _layout(["paid_at"], "paid_sum"),
 }
+TABLE_NAMES = (*LAYOUTS, "rejected")
 
 
 def restore_exports(archive: DataFrame, folder: str) -> None:
@@ -46,24 +49,36 @@ def restore_exports(archive: DataFrame, folder: str) -> None:
     restore_files(files, F.concat_ws("/", prefix, "path"), F.col("file_text"), folder)
 
 
+def scan_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The lines of the three kinds of file anywhere under ``folder``. Files of other names are ignored."""
+    return delimited.scan_lines(reader, folder, "{" + ",".join(LAYOUTS) + "}.csv")
+
+
+def typed_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """The lines of :func:`scan_exports` as the tables in ``TABLE_NAMES``.
+
+    Each kind of file gives a table with the office's ``folder`` and its layout's columns. Lines that don't fit go to
+    ``rejected`` with their file and a reason.
+    """
+    parsed = delimited.parse_lines(lines, _parse)
+    accepted = parsed.where("accepted")
+    tables = {name: accepted.where(F.col("stem") == name).select("folder", f"{name}.*") for name in LAYOUTS}
+    return {**tables, "rejected": _rejected(parsed)}
+
+
 def load_exports(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
-    """Load the files under ``folder`` that no earlier run has loaded, and return the three tables by name.
+    """Append the new files under ``folder`` to the :func:`typed_tables` under ``output``; return all but ``rejected``.
 
-    Each table lies under ``output`` and has its layout's columns after the office's ``folder``. Lines that
-    don't fit go to ``rejected`` with their file and a reason. Every file is loaded exactly once, whether runs
-    repeat or stop half-way, so a corrected export must come under a new path.
+    Every file is loaded exactly once, whether runs repeat or stop half-way, so a corrected export must come under a
+    new path.
     """
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        parsed = delimited.parse_lines(lines, _parse)
-        accepted = parsed.where("accepted")
-        tables = {name: accepted.where(F.col("stem") == name).select("folder", f"{name}.*") for name in LAYOUTS}
-        tables["rejected"] = _rejected(parsed)
+        tables = typed_tables(lines)
         writes = [partial(folders.publish_batch, rows, f"{output}/{name}", batch_id) for name, rows in tables.items()]
         run_together(spark, writes)
 
-    any_of_the_three = "{" + ",".join(LAYOUTS) + "}.csv"
-    drain(delimited.scan_lines(file_stream(spark), folder, any_of_the_three), output, load)
+    drain(scan_exports(file_stream(spark), folder), output, load)
     office = StructField("folder", StringType())
     return {
         name: folders.read_batches(spark, f"{output}/{name}", StructType([office, *layout]))

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.loans import arrears, repairs, trends
+from tallyhouse.plans.loans import arrears, exports, repairs, trends
 from tallyhouse.plans.loans.book import LoanBook, overdue
-from tallyhouse.plans.loans.exports import load_exports
 from tallyhouse.sources.reports import ReportFolder
 
 
@@ -19,7 +18,8 @@ def arrears_report(spark: SparkSession, folder: str, as_of: date, output: str) -
     and ``peak_drilldown``. Only the trend and its peak stop at ``as_of``; the rest includes future instalments.
     """
     report = ReportFolder(spark, output, folder, as_of)
-    orders, plan, payments = (table.drop("folder") for table in load_exports(spark, folder, report.path).values())
+    loaded = report.group(exports.TABLE_NAMES, lambda: exports.typed_tables(exports.scan_exports(spark.read, folder)))
+    orders, plan, payments = (loaded[name].drop("folder") for name in ("orders", "plan", "payments"))
     # An export may list a loan twice; its latest times and largest sum stand.
     latest = [F.max(name).alias(name) for name in orders.drop("order_id").columns]
     loans = report.table("loans", lambda: orders.groupBy("order_id").agg(*latest))

@@ -1,7 +1,7 @@
 """The output folder of a batch job, which a rerun completes instead of rewriting."""
 
 import hashlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,12 @@ class ReportFolder:
         stored = run_together(self.spark, [partial(self.table, name, build) for name, build in builds.items()])
         return dict(zip(builds, stored))
 
+    def group(self, names: Sequence[str], build: Callable[[], Mapping[str, DataFrame]]) -> dict[str, DataFrame]:
+        """Like :meth:`tables` for tables that one ``build`` gives together. It is skipped if all are there."""
+        finished = all(folders.exists(self.spark, f"{self.path}/{name}") for name in names)
+        built = {} if finished else build()
+        return self.tables({name: partial(built.get, name) for name in names})
+
 
 def _signature(spark: SparkSession, source: str, options: object, ignored: str) -> str:
     """A digest of the options and of the source files' names, sizes and times. No file is opened."""

@@ -88,9 +88,10 @@ def test_tables_written_on_the_way_land_beside_the_result(spark, run, messy_fold
 
 
 def test_the_table_commands_run(run, data, tmp_path):
-    write_files(tmp_path, {"csv/things.csv": "size\n1\n"})
+    write_files(tmp_path, {"csv/things.csv": "size\n1\n", "csv/plan.csv": "order_id,plan_at,total\n4711,,\n"})
     orders, updates, ledger = (table_path(data, name) for name in ("loan_orders", "loan_order_updates", "ledger_rows"))
     assert "things" in run("inspect", tmp_path / "csv")
+    assert "4711" in run("load-loans", tmp_path / "csv", tmp_path / "loaded")
     assert "loan_orders" in run("--rows", 1000, "show-loan", data, 5_000_000_000)
     assert "commission" in run("manager-report", ledger, tmp_path / "managers", "--cutoff", "2021-08-01")
     assert "exported_at" in run("merge-orders", orders, updates, tmp_path / "orders")
