@@ -42,7 +42,7 @@ class Repayments:
         """The same without later instalments and payments, which change nothing about earlier days."""
         return replace(
             self,
-            plan=self.plan.where(up_to_day(F.col("plan_at"), last_day)),
+            plan=self.plan.where(due_by(last_day)),
             payments=self.payments.where(up_to_day(F.col("paid_at"), last_day)),
         )
 
@@ -78,6 +78,11 @@ class LoanBook(Repayments):
     tolerance: Decimal = TOLERANCE
 
 
+def due_by(last_day: date) -> Column:
+    """Whether an instalment falls due on or before ``last_day``."""
+    return up_to_day(F.col("plan_at"), last_day)
+
+
 def daily_plan(plan: DataFrame) -> DataFrame:
     """Per loan and ``day`` with a known total, the largest amount ``due``."""
     known = plan.where(all_filled(["plan_at", "plan_sum_total"]))

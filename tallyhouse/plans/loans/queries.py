@@ -21,7 +21,7 @@ from tallyhouse.plans.loans import (
     risk,
     trends,
 )
-from tallyhouse.plans.loans.book import LoanBook, Repayments, overdue, paid_as_of, shortfalls
+from tallyhouse.plans.loans.book import LoanBook, Repayments, assessed, overdue, paid_as_of, shortfalls
 from tallyhouse.sources.delimited import infer_column_types
 from tallyhouse.sources.tables import read_table
 from tallyhouse.workspace import materialize, scratch_folder, store
@@ -37,6 +37,10 @@ def read_book(spark: SparkSession, data_dir: str) -> LoanBook:
     return LoanBook(**{name: read_table(spark, data_dir, f"loan_{name}") for name in ("orders", "plan", "payments")})
 
 
+def _book_to_date(spark: SparkSession, data_dir: str) -> LoanBook:
+    return read_book(spark, data_dir).through(AS_OF)
+
+
 def _repayments(spark: SparkSession, data_dir: str) -> Repayments:
     return Repayments(**{name: read_table(spark, data_dir, f"loan_{name}") for name in ("plan", "payments")})
 
@@ -51,10 +55,10 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.daily_arrears(overdue(read_book(spark, data_dir).through(AS_OF)), AS_OF)
+    return trends.daily_arrears(overdue(_book_to_date(spark, data_dir)), AS_OF)
 
 
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def _unit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_unit_reports")
 
 
@@ -120,19 +124,19 @@ def loan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_reported_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the loans that are reported as keyed in cents."""
-    return repairs.reported_rows(read_book(spark, data_dir), _reports(spark, data_dir))
+    return repairs.reported_rows(read_book(spark, data_dir), _unit_reports(spark, data_dir))
 
 
 def loan_plan_rescale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The schedule, written as a new table, with the reported loans' totals turned from cents into money."""
-    repaired = repairs.rescale_plan(read_table(spark, data_dir, "loan_plan"), _reports(spark, data_dir))
+    repaired = repairs.rescale_plan(read_table(spark, data_dir, "loan_plan"), _unit_reports(spark, data_dir))
     return store(repaired, "loan_plan", output)
 
 
 def loan_unit_error_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans whose schedule is at least 50 times the sum lent."""
     orders, plan = (read_table(spark, data_dir, name) for name in ("loan_orders", "loan_plan"))
-    return repairs.unit_error_suspects(orders, plan, _reports(spark, data_dir))
+    return repairs.unit_error_suspects(orders, plan, _unit_reports(spark, data_dir))
 
 
 def loan_paid_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,22 +215,23 @@ def loan_peak_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_trend_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily arrears before and after repairing the reported schedules."""
-    return repairs.trend_after_repair(read_book(spark, data_dir), _reports(spark, data_dir), AS_OF)
+    return repairs.trend_after_repair(read_book(spark, data_dir), _unit_reports(spark, data_dir), AS_OF)
 
 
 def loan_overdue_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily share of due instalments that are overdue, never-paying loans included."""
-    return trends.overdue_rate(read_book(spark, data_dir), AS_OF)
+    return trends.overdue_rate(assessed(_book_to_date(spark, data_dir)), AS_OF)
 
 
 def loan_month_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payouts, payments and arrears by day of the month."""
-    return trends.month_cycle(read_book(spark, data_dir), AS_OF)
+    book = _book_to_date(spark, data_dir)
+    return trends.month_cycle(assessed(book), book, AS_OF)
 
 
 def loan_vintage_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrears by month of payout and instalment number."""
-    return trends.vintage_arrears(read_book(spark, data_dir), AS_OF)
+    return trends.vintage_arrears(assessed(_book_to_date(spark, data_dir)), AS_OF)
 
 
 def loan_arrears_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +261,8 @@ def loan_closing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_cure_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each overdue instalment took to be made good, or has stood unpaid."""
-    return repayment.cure_times(read_book(spark, data_dir), AS_OF)
+    book = _book_to_date(spark, data_dir)
+    return repayment.cure_times(assessed(book), book, AS_OF)
 
 
 def loan_implied_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import day_of, on_day
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators import series
 from tallyhouse.operators.sketches import rolling_distinct
-from tallyhouse.plans.loans.book import LoanBook, assessed
+from tallyhouse.plans.loans.book import LoanBook, due_by
 
 
 def paying_loans(payments: DataFrame, days: int = 30) -> DataFrame:
@@ -50,16 +50,16 @@ def closing_patterns(book: LoanBook) -> DataFrame:
     )
 
 
-def cure_times(book: LoanBook, as_of: date) -> DataFrame:
+def cure_times(assessed: DataFrame, book: LoanBook, as_of: date) -> DataFrame:
     """For each overdue instalment, never-paying loans included, the first later day on which it was covered.
 
     ``days_overdue`` runs to that day, ``cured_on``, or else to ``as_of``. A later reversal doesn't undo a cure.
     Each loan's balances travel as one array, which holds at most one entry per calendar day.
     """
-    book = book.through(as_of)
     paid = F.sum("total").over(series.so_far("day", by=["order_id"])).cast(TOTAL)
     histories = (
-        book.daily_payments()
+        book.through(as_of)
+        .daily_payments()
         .withColumn("paid", paid)
         .where(F.col("total") > 0)
         .groupBy("order_id")
@@ -70,7 +70,7 @@ def cure_times(book: LoanBook, as_of: date) -> DataFrame:
         return F.when((balance["day"] > F.col("due_date")) & (balance["paid"] >= F.col("enough")), balance["day"])
 
     return (
-        book.join_per_loan(assessed(book).where("is_overdue"), histories)
+        book.join_per_loan(assessed.where(F.col("is_overdue") & due_by(as_of)), histories)
         .withColumns({"due_date": day_of("plan_at"), "enough": (F.col("due") - book.tolerance).cast(TOTAL)})
         .withColumn("cured_on", F.array_min(F.transform("history", day_if_covered)))
         .withColumn("days_overdue", F.datediff(F.coalesce("cured_on", on_day(as_of)), "due_date"))

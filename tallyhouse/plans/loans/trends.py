@@ -1,4 +1,7 @@
-"""Arrears over time: daily series, their peak, and ways to tell worse behaviour from a growing book."""
+"""Arrears over time: daily series, their peak, and ways to tell worse behaviour from a growing book.
+
+``overdue`` and ``assessed`` are the book's tables of those names. Store one to ask it several questions.
+"""
 
 from datetime import date, timedelta
 from itertools import product
@@ -13,7 +16,7 @@ from tallyhouse.operators import series
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import largest_first
 from tallyhouse.operators.sequences import rank_descending
-from tallyhouse.plans.loans.book import LoanBook, assessed, falls_short
+from tallyhouse.plans.loans.book import LoanBook, due_by, falls_short
 from tallyhouse.sources.tables import literal_table, one_row
 from tallyhouse.workspace import materialize, store
 
@@ -21,7 +24,7 @@ from tallyhouse.workspace import materialize, store
 def daily_arrears(overdue: DataFrame, as_of: date) -> DataFrame:
     """Per ``due_date`` through ``as_of`` with overdue instalments: their number, ``amount`` and largest shortfall."""
     return (
-        overdue.where(up_to_day(F.col("plan_at"), as_of))
+        overdue.where(due_by(as_of))
         .groupBy(day_of("plan_at").alias("due_date"))
         .agg(
             F.count("*").alias("instalments"),
@@ -91,11 +94,11 @@ def _overdue_rate() -> Column:
     return F.try_divide("overdue", "instalments").alias("overdue_rate")
 
 
-def overdue_rate(book: LoanBook, as_of: date) -> DataFrame:
+def overdue_rate(assessed: DataFrame, as_of: date) -> DataFrame:
     """Per due date, the share of instalments that are overdue, never-paying loans included."""
     unpaid = F.count_if(F.col("is_overdue") & (F.col("payments") == 0))
     return (
-        assessed(book.through(as_of))
+        assessed.where(due_by(as_of))
         .groupBy(day_of("plan_at").alias("due_date"))
         .agg(*_outcome_counts(), unpaid.alias("overdue_unpaid"))
         .select("*", _overdue_rate())
@@ -103,18 +106,17 @@ def overdue_rate(book: LoanBook, as_of: date) -> DataFrame:
     )
 
 
-def vintage_arrears(book: LoanBook, as_of: date) -> DataFrame:
+def vintage_arrears(assessed: DataFrame, as_of: date) -> DataFrame:
     """Arrears of the loans paid out in each month, compared at the same instalment of their schedules."""
     return (
-        assessed(book.through(as_of))
-        .where(F.col("put_at").isNotNull())
+        assessed.where(due_by(as_of) & F.col("put_at").isNotNull())
         .groupBy(month_of("put_at").alias("vintage"), "instalment_no")
         .agg(*_outcome_counts(), total(F.when(F.col("is_overdue"), F.col("shortfall"))).alias("amount"))
         .select("vintage", "instalment_no", "instalments", "overdue", _overdue_rate(), "amount")
     )
 
 
-def month_cycle(book: LoanBook, as_of: date) -> DataFrame:
+def month_cycle(assessed: DataFrame, book: LoanBook, as_of: date) -> DataFrame:
     """Payouts, payments and due and overdue instalments for each of the 31 days of the month."""
 
     def tally(df: DataFrame, time: str, *counts: Column) -> DataFrame:
@@ -127,7 +129,7 @@ def month_cycle(book: LoanBook, as_of: date) -> DataFrame:
             days,
             tally(book.orders, "put_at", F.count("*").alias("loans_issued")),
             tally(book.payments, "paid_at", F.count("*").alias("payments")),
-            tally(assessed(book.through(as_of)), "plan_at", *_outcome_counts()),
+            tally(assessed, "plan_at", *_outcome_counts()),
         ]
     )
     counts = [or_zero(F.sum(name)).alias(name) for name in tallies.columns[1:]]

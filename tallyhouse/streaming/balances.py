@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import or_zero
 from tallyhouse.functions.dates import up_to_day
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.loans.book import TOLERANCE
+from tallyhouse.plans.loans.book import TOLERANCE, due_by
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.streaming.runner import drain
 from tallyhouse.workspace import materialize, store
@@ -26,7 +26,7 @@ def loan_terms(orders: DataFrame, plan: DataFrame, as_of: date) -> DataFrame:
 
     Every batch reads it, so it is worked out once and stored.
     """
-    due = plan.where(up_to_day(F.col("plan_at"), as_of)).select("order_id", "plan_sum_total")
+    due = plan.where(due_by(as_of)).select("order_id", "plan_sum_total")
     closed = orders.where(F.col("closed_at").isNotNull()).select("order_id", "closed_at")
     per_loan = union_all([due, closed]).groupBy("order_id")
     return store(per_loan.agg(F.max("plan_sum_total").alias("due"), F.max("closed_at").alias("closed_at")), "terms")
