@@ -57,6 +57,13 @@ def test_two_runs_of_two_are_three_in_a_row_but_two_at_the_longest(one_loan):
     assert_rows(arrears.longest_runs(runs), [(1, 4, 2, 2, "2022-07-01", "2022-07-02")])
 
 
+def test_the_earlier_of_two_equal_days_is_the_peak(one_loan):
+    late = overdue(one_loan([("2022-07-02", 100), ("2022-07-01", 100), ("2022-07-03", 900)], [("2022-06-01", 1)]))
+    daily = trends.daily_arrears(late, as_of=date(2022, 7, 2))
+    assert_rows(trends.peak_date(daily), [("2022-07-01", 99, 1, 99)])
+    assert_rows(trends.smoothed(daily).where("is_peak").select("due_date"), [("2022-07-01",)])
+
+
 def test_only_many_due_times_within_days_make_a_schedule_long(spark, one_loan):
     with configured(spark, AS_IF_HUGE):
         assert not one_loan([("2022-07-01", 1)] * 9, []).has_long_schedule
@@ -87,7 +94,7 @@ def stored_orders(spark, messy_folder, tmp_path):
 
 def test_updates_may_come_twice_and_in_any_order(spark, messy_folder, stored_orders):
     updates = read_table(spark, messy_folder, "loan_order_updates")
-    for number, batch in enumerate(["day(exported_at) > 12", "update_id % 2 = 1", "true"]):
+    for number, batch in enumerate(["day(exported_at) > 12", "update_id % 2 = 1", "true", "update_id < 15"]):
         maintenance.merge_updates(stored_orders, updates.where(batch), f"batch-{number}")
     assert_same(stored_orders.read().drop("update_id"), run_sql(messy_folder, ORDERS_UPSERT_SQL))
 
@@ -113,3 +120,12 @@ def test_a_refresh_leaves_exactly_the_new_state_and_repeating_it_changes_nothing
 
     assert maintenance.refresh_overdue(stored, book, since).isEmpty()
     assert len(stored.labels()) == 2
+
+
+def test_a_renumbered_instalment_is_stored_anew_but_not_reported(spark, one_loan, tmp_path):
+    payments = [("2022-07-08", 50, "2022-07-08"), ("2022-06-30", 0, "2022-12-01")]
+    book, since = one_loan([("2022-07-01", 100), ("2022-07-15", 200)], payments), date(2022, 12, 1)
+    stored = maintenance.overdue_table(spark, tmp_path)
+    maintenance.seed_overdue(stored, book, since)
+    assert_rows(maintenance.refresh_overdue(stored, book, since), [(1, "2022-07-01", "added", None, 100)])
+    assert_rows(stored.read().select("n_payment", "shortfall"), [(1, 100), (2, 150)])

@@ -10,12 +10,12 @@ import pytest
 
 from tallyhouse.plans.ledger import queries, sheets
 from tallyhouse.plans.ledger import sql as ledger_sql
-from tallyhouse.plans.ledger.inbox import HEADERS
+from tallyhouse.plans.ledger.inbox import HEADERS, latest_versions, scan_inbox
 from tallyhouse.sources.workbooks import scan_workbooks
 from tallyhouse.streaming.queries import stream_ledger_workbooks
 from tests.samples import SCHEMAS, messy_tables, write_folder
 from tests.spreadsheets import HEADER, package, workbook
-from tests.support import arrow_table, assert_rows, data_folder, rows_of, run_sql, table
+from tests.support import arrow_table, assert_rows, data_folder, rows_of, run_sql, table, write_files
 
 
 def scan(spark, *contents):
@@ -127,6 +127,12 @@ def test_the_stream_ends_with_the_latest_readable_workbooks(spark, folder):
     assert_rows(stream_ledger_workbooks(spark, folder), rows_of(run_sql(folder, expected)))
 
 
+def test_of_two_workbooks_sent_at_once_the_greater_number_counts(spark, tmp_path):
+    write_files(tmp_path, {f"north__2022-08-01T09-00-00__{number}.xlsx": workbook([HEADER]) for number in (9, 10)})
+    latest = latest_versions(scan_inbox(spark.read, tmp_path))
+    assert_rows(latest.drop("path"), [("north", "2022-08-01 09:00", 10)])
+
+
 def test_restatements_compare_a_branchs_first_and_latest_workbook(spark, tmp_path):
     def months(**sums):
         sections = [([None, None, f"{name} 2021"], [1, amount]) for name, amount in sums.items()]
