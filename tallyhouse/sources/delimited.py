@@ -56,14 +56,16 @@ def parse_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Da
     outcome is stored, so that the files are parsed once however many tables are cut from it.
     """
     line = F.col("line")
+    without_last_byte = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
     ordered = lines.withColumns(
         {
             "_order": F.monotonically_increasing_id(),
-            "line": F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line),
+            "line": F.when(line.endswith("\r"), without_last_byte).otherwise(line),
         }
     )
-    kept_text = F.when(~F.col("accepted") | (line == ""), line)
-    parsed = store(parse(ordered).withColumn("line", kept_text), "lines")
+    checked = parse(ordered).withColumn("accepted", F.col("accepted") & F.is_valid_utf8(line))
+    kept_text = F.when(~F.col("accepted") | (line == ""), F.make_valid_utf8(line))
+    parsed = store(checked.withColumn("line", kept_text), "lines")
     parsed = parsed.withColumn("_split", F.unhex(F.md5(F.concat_ws("#", "path", "_split_start"))))
 
     # One task reads a split from top to bottom, so its lines have consecutive ids.
@@ -129,7 +131,7 @@ def fits(fields: Column, record: Column, schema: StructType) -> Column:
 
 
 def rejection(fields: Column, schema: StructType) -> Column:
-    """The first reason why ``fields`` don't fit ``schema``; null if they do."""
+    """The first reason why a rejected line's ``fields`` don't fit ``schema``. If they do, it was its encoding."""
     reason = F.when(fields.isNull(), "broken quoting").when(
         F.size(fields) != len(schema), F.format_string(f"%d fields instead of {len(schema)}", F.size(fields))
     )
@@ -141,7 +143,7 @@ def rejection(fields: Column, schema: StructType) -> Column:
             reason = reason.when(~matches(text, _pattern(field)), f"unreadable {field.name}")
         if isinstance(field.dataType, TimestampNTZType):
             reason = reason.when((text != "") & _typed(text, field).isNull(), f"unreadable {field.name}")
-    return reason
+    return reason.otherwise("not UTF-8")
 
 
 def split_records(files: DataFrame, text: str) -> DataFrame:

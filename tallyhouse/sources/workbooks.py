@@ -4,6 +4,7 @@ Python only lifts the cells out of the XML. Types are given to them by Spark exp
 """
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -32,6 +33,7 @@ _DAY_SECONDS = 86_400
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -80,7 +82,9 @@ def scan_workbooks(files: DataFrame, schema: StructType, headers: Mapping[str, s
 
 
 def _typed(text: Column, is_numeric: Column, field: StructField) -> Column:
-    kind, number = field.dataType.simpleString(), F.when(is_numeric, text)
+    kind = field.dataType.simpleString()
+    # No double has a four-digit exponent, and even a lenient cast fails on a long enough one.
+    number = F.when(is_numeric & ~text.rlike("[Ee][+-]?[0-9]{4}"), text)
     if kind == "string":
         return text
     if kind in (MONEY, "double"):

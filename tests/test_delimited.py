@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.catalog import tracks
 from tallyhouse.plans.loans.exports import load_exports
 from tallyhouse.sources import delimited
 from tests.support import assert_rows, configured, rows_of, stopping_before, table, write_files
@@ -65,6 +66,15 @@ def test_rejected_lines_come_with_their_file_number_and_reason(spark, tmp_path):
     )
 
 
+def test_lines_in_another_encoding_are_rejected_and_not_garbled(spark, tmp_path):
+    lines = [b"header", "Зима".encode("cp1251") + b"," * 23, b"\xf0", "Зима".encode() + b"," * 23, b""]
+    write_files(tmp_path, {"tracks.csv": b"\r\n".join(lines)})
+    scanned = tracks.scan_track_files(spark, tmp_path)
+    assert_rows(tracks.accepted_tracks(scanned).select("row_id", "track_name"), [(4, "Зима")])
+    reasons = tracks.rejected_lines(scanned).select("line_no", "reason")
+    assert_rows(reasons, [(2, "not UTF-8"), (3, "1 fields instead of 24")])
+
+
 def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, tmp_path):
     write_files(tmp_path, {"in/a/plan.csv": "".join(f"{n},,{'x' if n % 50 == 0 else 1}\n" for n in range(1, 301))})
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):

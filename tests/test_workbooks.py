@@ -42,10 +42,11 @@ def test_cells_that_do_not_fit_their_column_are_null(spark):
         row(7.5, "12", "2021-07-01T09:30:00"),
         row("7", 1e30, 1e30),
         row(1e30, "-", -5_000_000),
+        row(*[Decimal("1E-999999999")] * 3),
     ]
     assert_rows(
         cells(spark, workbook([HEADER, *rows]), "client_id", "deal_sum", "receiving_date"),
-        [(2, 120, "2.68", "2021-07-02"), (3, 7, "5992.51", "2021-07-01 09:30"), (4,), (5,), (6,)],
+        [(2, 120, "2.68", "2021-07-02"), (3, 7, "5992.51", "2021-07-01 09:30"), (4,), (5,), (6,), (7,)],
     )
 
 
@@ -59,12 +60,14 @@ def test_formatted_text_formulas_and_cells_without_addresses(spark):
 
 def test_an_unreadable_file_gives_a_reason_and_no_rows(spark):
     good, no_parts = workbook([HEADER, [1, 2]]), io.BytesIO()
-    zipfile.ZipFile(no_parts, "w").close()
+    with zipfile.ZipFile(no_parts, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("_rels/.rels", "<Relationships/>")
     header = "".join(f'<c t="str"><v>{name}</v></c>' for name in HEADER)
     damaged = [
         good[:-30],
         b"",
         no_parts.getvalue(),
+        no_parts.getvalue()[:45] + b"\xff" * 5 + no_parts.getvalue()[50:],
         workbook([HEADER[:-1], [1, 2]]),
         workbook({2: HEADER}),
         package(f"<row>{header}</row><row><c><v>1</v></c></row><row>"),
