@@ -76,9 +76,7 @@ def equal_width_histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 
 def discrete_histogram(df: DataFrame, value: str, weights: Mapping[str, Column]) -> DataFrame:
     """One row per integer from the smallest to the largest ``value``, with each of ``weights`` summed."""
-    sums = materialize(
-        df.groupBy(column(value)).agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
-    )
+    sums = materialize(df.groupBy(column(value)).agg(*[F.sum(weight).alias(name) for name, weight in weights.items()]))
     low, high = sums.agg(F.min(column(value)), F.max(column(value))).first()
     if low is None:
         return sums.limit(0)

@@ -43,30 +43,12 @@ def column_profile(df: DataFrame, qualitative: Sequence[str] = ()) -> DataFrame:
     Numbers are ``Quantitative`` unless named in ``qualitative``. Other columns are ``Qualitative`` and get
     ``uniques``, their exact number of distinct values with null as one of them.
     """
-    numbers, value = numeric_columns(df), F.col("value")
+    numbers = numeric_columns(df)
     labels = [name for name in df.columns if name not in numbers]
-    measured = (
-        cells(df, numbers, _number_type(df))
-        .groupBy("column_name")
-        .agg(
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
-            F.stddev_samp(value).alias("std_value"),
-            F.count_if(value.isNull()).alias("missing"),
-        )
-    )
-    counted = (
-        cells(df, labels, "string")
-        .groupBy("column_name", "value")
-        .agg(F.count_if(value.isNull()).alias("missing"))
-        .groupBy("column_name")
-        .agg(F.count("*").alias("uniques"), F.sum("missing").alias("missing"))
-    )
     is_qualitative = F.col("column_name").isin([*labels, *qualitative])
     return (
         _every_column(df)
-        .join(union_all([measured, counted]), "column_name", "left")
+        .join(union_all([_measure_numbers(df, numbers), _count_labels(df, labels)]), "column_name", "left")
         .select(
             "column_name",
             "data_type",
@@ -82,15 +64,37 @@ def column_profile(df: DataFrame, qualitative: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _measure_numbers(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    return (
+        cells(df, names, _number_type(df))
+        .groupBy("column_name")
+        .agg(
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean_value"),
+            F.stddev_samp("value").alias("std_value"),
+            F.count_if(F.isnull("value")).alias("missing"),
+        )
+    )
+
+
+def _count_labels(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    return (
+        cells(df, names, "string")
+        .groupBy("column_name", "value")
+        .agg(F.count_if(F.isnull("value")).alias("missing"))
+        .groupBy("column_name")
+        .agg(F.count("*").alias("uniques"), F.sum("missing").alias("missing"))
+    )
+
+
 def approximate_profile(df: DataFrame, accuracy: int = 1000) -> DataFrame:
     """One row per column: exact ``filled``, a ``distinct_estimate`` and for numbers a ``median_estimate``.
 
     Only fixed-size sketches are shuffled. The median is one of the column's values, and its rank is off by
     at most ``1 / accuracy`` of the rows.
     """
-    hashed = df.select(
-        *[F.when(column(name).isNotNull(), F.xxhash64(column(name))).alias(name) for name in df.columns]
-    )
+    hashed = df.select(*[F.when(column(name).isNotNull(), F.xxhash64(column(name))).alias(name) for name in df.columns])
     distinct = (
         cells(hashed, df.columns)
         .groupBy("column_name")

@@ -34,6 +34,7 @@ class _Moments(NamedTuple):
 
     @classmethod
     def of(cls, a: np.ndarray, b: np.ndarray) -> Self:
+        """The moments of two equally long, non-empty arrays without gaps."""
         # Measuring from the first row keeps the sums small, and those of a constant column exactly 0.
         x, y, rows = a - a[0], b - b[0], len(a)
         mean_x, mean_y = x.mean(), y.mean()

@@ -28,9 +28,11 @@ class Rates:
     ongoing_tiers: tuple[tuple[Decimal, Decimal], ...] = ((Decimal(10_000), Decimal("0.05")),)
 
     def on_new(self) -> Column:
+        """What a deal's sum earns at the rate for new deals."""
         return tiered_commission(F.col("deal_sum"), self.new, ())
 
     def on_ongoing(self) -> Column:
+        """What a deal's sum earns at its tier's rate for ongoing deals."""
         return tiered_commission(F.col("deal_sum"), self.ongoing, self.ongoing_tiers)
 
 

@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_zero
@@ -32,16 +32,21 @@ def loan_terms(orders: DataFrame, plan: DataFrame, as_of: date) -> DataFrame:
     return store(per_loan.agg(F.max("plan_sum_total").alias("due"), F.max("closed_at").alias("closed_at")), "terms")
 
 
+def balances_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The stored balance of each paying loan."""
+    return KeyedTable(spark, f"{output}/balances", BALANCES_SCHEMA, ["order_id"])
+
+
 def update_balances(
     feed: DataFrame, output: str, terms: DataFrame, as_of: date, tolerance: Decimal = TOLERANCE
 ) -> KeyedTable:
-    """Apply the newly arrived payments to each loan's balance in ``output/balances``, and return that table.
+    """Apply the newly arrived payments to the :func:`balances_table` under ``output``, and return it.
 
     Every payment made by ``as_of`` counts, however late and however often it arrives. The stream's state is one row
     of sums per loan, and a batch writes only the loans that it changed. Other :func:`loan_terms` or another
     ``as_of`` therefore need a new ``output``.
     """
-    table = KeyedTable(feed.sparkSession, f"{output}/balances", BALANCES_SCHEMA, ["order_id"])
+    table = balances_table(feed.sparkSession, output)
     sums = (
         feed.where(F.col("order_id").isNotNull() & up_to_day(F.col("paid_at"), as_of))
         .groupBy("order_id")

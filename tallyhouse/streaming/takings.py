@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled, or_zero
@@ -20,10 +20,15 @@ TOTALS_SCHEMA = "paid_on date, payments bigint, amount decimal(28,2), redelivere
 PAYMENT = ("order_id", "paid_at", "paid_sum")
 
 
+def totals_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The stored takings per day."""
+    return KeyedTable(spark, f"{output}/daily_totals", TOTALS_SCHEMA, ["paid_on"])
+
+
 def update_daily_totals(
     feed: DataFrame, output: str, lateness: timedelta = timedelta(hours=72), disorder: timedelta = timedelta(days=1)
 ) -> KeyedTable:
-    """Add the newly arrived payments to the takings per day in ``output/daily_totals``, and return that table.
+    """Add the newly arrived payments to the :func:`totals_table` under ``output``, and return it.
 
     A row with a gap is ``invalid``, and one loaded more than ``lateness`` after it was paid is ``late``. Both go to
     ``output/quarantine`` with their number of ``copies``. Of the others, each payment counts once.
@@ -33,7 +38,7 @@ def update_daily_totals(
     has been forgotten can't be checked; it is quarantined as ``out_of_order`` and counted with the late ones.
     """
     spark = feed.sparkSession
-    table = KeyedTable(spark, f"{output}/daily_totals", TOTALS_SCHEMA, ["paid_on"])
+    table = totals_table(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         deliveries = materialize(_deliveries(batch))

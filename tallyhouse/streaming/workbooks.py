@@ -18,16 +18,20 @@ REVENUE_SCHEMA = (
 )
 
 
+def revenue_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The stored version and months of each branch. Read it with :func:`branch_revenue`."""
+    return KeyedTable(spark, f"{output}/branch_revenue", REVENUE_SCHEMA, ["branch_code"])
+
+
 def update_branch_revenue(
     spark: SparkSession, folder: str, output: str, files_per_batch: int | None = None
 ) -> KeyedTable:
-    """Apply the newly arrived workbooks to ``output/branch_revenue``, and return that table.
+    """Apply the newly arrived workbooks to the :func:`revenue_table` under ``output``, and return it.
 
     A readable workbook replaces all of its branch's rows if it is a later version than the stored one, so the
-    order of arrival doesn't matter. Unreadable ones go to ``output/unreadable`` and change nothing. Read the
-    table with :func:`branch_revenue`.
+    order of arrival doesn't matter. Unreadable ones go to ``output/unreadable`` and change nothing.
     """
-    table = KeyedTable(spark, f"{output}/branch_revenue", REVENUE_SCHEMA, ["branch_code"])
+    table = revenue_table(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         scanned = materialize(batch)
