@@ -1,35 +1,35 @@
 """Sheets, in which a row's position carries meaning: a heading governs the rows below it.
 
-Positions are whole numbers that rise down a sheet without repeating. Cutting them into blocks of a fixed
-length bounds the rows of every window, so one huge sheet spreads over the cluster in a single shuffle.
-Only one summary row per block is ever ordered by sheet, which is few as long as most gaps are short.
+Positions are whole numbers that rise down a sheet without repeating. Cutting them into blocks of a fixed length
+bounds the rows of every window, so one huge sheet spreads over the cluster in a single shuffle. What carries over
+between blocks is worked out on one summary row per block, in slices if a sheet may have very many.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import settings
-from tallyhouse.functions.columns import column, or_zero, quoted
+from tallyhouse.functions.columns import column, quoted
 from tallyhouse.operators.groups import last_filled
+from tallyhouse.operators.joins import Lookup
+from tallyhouse.operators.sequences import running_totals
 
 
 def _with_block(df: DataFrame, position: str) -> DataFrame:
     return df.withColumn("_block", F.expr(f"{quoted(position)} div {settings.max_group_rows(df.sparkSession)}"))
 
 
-def _earlier_blocks(sheet: str) -> WindowSpec:
-    return Window.partitionBy(column(sheet)).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+def _spans_many_blocks(rows: DataFrame) -> bool:
+    """Whether one sheet could have more blocks than a task should take. Runs a job that reads only positions."""
+    first, last = rows.agg(F.min("_block"), F.max("_block")).first()
+    return first is not None and last - first >= settings.max_group_rows(rows.sparkSession)
 
 
 def fill_down(df: DataFrame, sheet: str, position: str, name: str) -> DataFrame:
     """Fill each null in the column ``name`` with the nearest value above it in its sheet, if there is one."""
     rows = _with_block(df, position)
-    inherited = (
-        rows.groupBy(column(sheet), "_block")
-        .agg(last_filled(name, position).alias("_inherited"))
-        .withColumn("_inherited", F.last("_inherited", ignorenulls=True).over(_earlier_blocks(sheet)))
-        .where(F.col("_inherited").isNotNull())
-    )
+    blocks = rows.groupBy(column(sheet), "_block").agg(last_filled(name, position).alias("_last"))
+    inherited = _inherit_in_slices(blocks, sheet) if _spans_many_blocks(rows) else _inherit(blocks, sheet)
     above = (
         Window.partitionBy(column(sheet), "_block")
         .orderBy(column(position))
@@ -37,29 +37,42 @@ def fill_down(df: DataFrame, sheet: str, position: str, name: str) -> DataFrame:
     )
     return (
         rows.withColumn(name, F.last(column(name), ignorenulls=True).over(above))
-        .join(inherited, [sheet, "_block"], "left")
+        .join(inherited.select(column(sheet), "_block", "_inherited"), [sheet, "_block"], "left")
         .withColumn(name, F.coalesce(column(name), "_inherited"))
         .drop("_block", "_inherited")
     )
 
 
+def _inherit(blocks: DataFrame, sheet: str) -> DataFrame:
+    """The blocks that start below some value, with the nearest one as ``_inherited``."""
+    earlier = Window.partitionBy(column(sheet)).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = blocks.withColumn("_inherited", F.last("_last", ignorenulls=True).over(earlier))
+    return inherited.where(F.col("_inherited").isNotNull())
+
+
+def _inherit_in_slices(blocks: DataFrame, sheet: str) -> DataFrame:
+    """:func:`_inherit` without a window per sheet: blocks with a value are numbered, and looked up by that number."""
+    has_value = F.col("_last").isNotNull()
+    counted = running_totals(blocks, [sheet, "_block"], {"_source": has_value.cast("int")})
+    sources = counted.where(has_value).select("_source", column(sheet).alias("_sheet"), "_last")
+    heirs = counted.select(column(sheet), "_block", (F.col("_source") - has_value.cast("int")).alias("_source"))
+    matched = Lookup(sources, "_source").join(heirs, "inner", rename={"_last": "_inherited"})
+    return matched.where(column(sheet) == F.col("_sheet"))
+
+
 def index_rows(df: DataFrame, sheet: str, position: str, from_top: str, from_bottom: str) -> DataFrame:
     """Number each sheet's rows from 0 without gaps, both from its top and from its bottom."""
     rows = _with_block(df, position)
-    blocks = rows.groupBy(column(sheet), "_block").agg(F.count("*").alias("_rows"))
-    offsets = blocks.withColumns(
-        {
-            "_above": or_zero(F.sum("_rows").over(_earlier_blocks(sheet))),
-            "_rows": F.sum("_rows").over(Window.partitionBy(column(sheet))),
-        }
-    )
+    blocks = rows.groupBy(column(sheet), "_block").agg(F.count("*").alias("_size"))
+    size = F.col("_size")
+    offsets = running_totals(blocks, ["_block"], {"_through": size}, [sheet], {"_all": size}, _spans_many_blocks(rows))
     in_block = Window.partitionBy(column(sheet), "_block").orderBy(column(position))
     return (
         rows.withColumn(from_top, F.row_number().over(in_block) - 1)
         .join(offsets, [sheet, "_block"])
-        .withColumn(from_top, column(from_top) + F.col("_above"))
-        .withColumn(from_bottom, F.col("_rows") - 1 - column(from_top))
-        .drop("_block", "_above", "_rows")
+        .withColumn(from_top, column(from_top) + F.col("_through") - size)
+        .withColumn(from_bottom, F.col("_all") - 1 - column(from_top))
+        .drop("_block", "_size", "_through", "_all")
     )
 
 
