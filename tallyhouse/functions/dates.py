@@ -87,7 +87,9 @@ def months_since(later: Column, earlier: Column) -> Column:
 
 def month_number(name: Column, names: Sequence[str] = MONTH_NAMES) -> Column:
     """The number, from 1, of a month name in any case; null for any other text."""
-    position = F.array_position(F.lit([known.lower() for known in names]), F.lower(name))
+    # `lower` would make every JVM spend over a second on loading its case tables, for these few letters.
+    letters = "".join(sorted({letter for letter in "".join(names).lower() if len(letter.upper()) == 1}))
+    position = F.array_position(F.lit([known.lower() for known in names]), F.translate(name, letters.upper(), letters))
     return F.nullif(position, F.lit(0)).cast("int")
 
 
