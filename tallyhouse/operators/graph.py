@@ -42,14 +42,17 @@ def linked_groups(members: DataFrame) -> DataFrame:
         members.sparkSession,
         [lambda: shrink(members.select("leader", "member")), lambda: materialize(partner_counts(members))],
     )
-    placed = everyone.withColumn("component", F.col("member"))
-    for merges in passes:
-        placed = _follow(placed if merges.is_small else materialize(placed), "component", merges)
+    placed = _follow_all(everyone.withColumn("component", F.col("member")), "component", passes)
     described = {"group_name": F.min("member"), "group_size": F.count("*")}
     grouped = with_group_aggregates(materialize(placed), "component", described)
     return grouped.select("member", *described, "partners")
 
 
+def contract(df: DataFrame, name: str, edges: DataFrame) -> DataFrame:
+    """Replace the nodes in column ``name`` that a two-column edge table connects by one and the same of them."""
+    return _follow_all(df, name, shrink(edges))
+
+
 def shrink(edges: DataFrame) -> list[Lookup]:
     """Shrink each connected part of a two-column edge table to one node, and return every pass's merges.
 
@@ -106,6 +109,12 @@ def _follow(df: DataFrame, name: str, merges: Lookup) -> DataFrame:
     return merges.join(df, on=name).withColumn(name, F.coalesce("merged_into", name)).drop("merged_into")
 
 
+def _follow_all(df: DataFrame, name: str, passes: list[Lookup]) -> DataFrame:
+    for merges in passes:
+        df = _follow(df if merges.is_small else materialize(df), name, merges)
+    return df
+
+
 def partner_counts(members: DataFrame) -> DataFrame:
     """Per ``member`` of :func:`memberships`, the exact number of distinct ``partners`` it shares a team with.
 
