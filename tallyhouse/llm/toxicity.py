@@ -35,7 +35,8 @@ _PRIOR_VARIANCE = 4.0
 _MIN_WEIGHT = 0.05
 _MISSPELT_FACTOR = 0.75
 _AIMED_FACTOR = 1.5
-_PEAK_WORDS = 100
+# The weight that a window loses per word.
+_SLOW_FADING, _FAST_FADING = 0.001, 0.02
 _CONTEXT_CHARS = 80
 _GRID_STEP = 0.2
 
@@ -51,13 +52,15 @@ class ToxicityModel:
     """A lexicon and the ``coefficients`` of the intercept and ``FEATURES``.
 
     ``weights[term, view, misspelt]`` is what a hit adds. View 0 scores new text. Views 1 and 2 leave out one clean or
-    one toxic document, so that a training document isn't judged by what it taught. Innocent words near a term are
-    in the lexicon with no weight.
+    one toxic document, so that a training document isn't judged by what it taught. ``innocent`` words are near a term
+    but no misspellings of it. ``background`` is the weight that clean text gathers per word by chance.
     """
 
     terms: Sequence[str]
     trie: LexiconTrie
     weights: np.ndarray
+    innocent: frozenset[str]
+    background: float
     coefficients: Sequence[float] = _PRIOR
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -65,25 +68,37 @@ class ToxicityModel:
         return _probabilities(self.features(texts, np.zeros(len(texts), np.int64)), np.array(self.coefficients))
 
     def features(self, texts: list[str], views: np.ndarray) -> np.ndarray:
-        """Per text, log(1 + x) of the weight of abuse: in all, in its worst window, per 100 words; and of quotation."""
+        """Per text, log(1 + x) of each of ``FEATURES``.
+
+        These are the abuse in its worst long and worst short window, the former per 100 words of the text, and the
+        quotation in its worst long window.
+        """
         words = _Words(texts)
-        word, term, edits = self.trie.matches(words.distinct.to_pylist()).T
+        distinct = words.distinct.to_pylist()
+        matches = self.trie.matches(distinct)
+        word, term, edits = matches[[distinct[word] not in self.innocent for word in matches[:, 0]]].T
         closest_first = np.lexsort([-self.weights[term, 0, 1], edits, word])
         closest = closest_first[np.diff(word[closest_first], prepend=-1) > 0]
-        weight_of = np.zeros((len(words.distinct), self.weights.shape[1]))
+        weight_of = np.zeros((len(distinct), self.weights.shape[1]))
         weight_of[word[closest]] = self.weights[term[closest], :, np.minimum(edits[closest], 1)]
 
         hits = np.flatnonzero(weight_of.any(axis=1)[words.codes])
         rows = words.rows[hits]
         weight = weight_of[words.codes[hits], views[rows]]
         factor = np.array([_context_factor(words.text, words.starts[hit], words.ends[hit]) for hit in hits])
-        so_far = np.concatenate([[0], np.cumsum(weight * factor)])
-        window_starts = np.maximum(np.searchsorted(hits, hits - _PEAK_WORDS, "right"), np.searchsorted(rows, rows))
-        peak = np.zeros(len(texts))
-        np.maximum.at(peak, rows, so_far[1:] - so_far[window_starts])
-        abuse, quoted = (np.bincount(rows, weight * share, len(texts)) for share in (factor, factor == 0))
+
+        def worst_window(added: np.ndarray, fading: float) -> np.ndarray:
+            """Each word of a window costs more than chance brings, so sheer length never makes a text toxic."""
+            faded = np.diff(hits, prepend=0) * (fading + 2 * self.background)
+            level, worst = np.zeros((2, len(texts)))
+            for row, gain, loss in zip(rows, added, faded):
+                level[row] = max(level[row] - loss, 0) + gain
+                worst[row] = max(worst[row], level[row])
+            return worst
+
+        abuse, peak = (worst_window(weight * factor, fading) for fading in (_SLOW_FADING, _FAST_FADING))
         density = 100 * abuse / np.maximum(np.bincount(words.rows, minlength=len(texts)), 1)
-        return np.log1p(np.stack([abuse, peak, density, quoted], axis=1))
+        return np.log1p(np.stack([abuse, peak, density, worst_window(weight * (factor == 0), _SLOW_FADING)], axis=1))
 
 
 def fit(
@@ -100,17 +115,17 @@ def fit(
     examples = store(examples.select("text", "toxic"), "examples")
     vocabulary = store(_vocabulary(examples), "vocabulary")
 
-    markers = _markers(vocabulary, max_terms)
+    markers, background = _markers(vocabulary, max_terms)
     markers |= dict.fromkeys(_Words(list(seed_terms)).distinct.to_pylist(), (0, [1.0, 1.0, 1.0]))
-    terms, budgets = list(markers), [min(len(term) // 4, max_edits) for term in markers]
-    innocent, strays = _near_misses(vocabulary, terms, LexiconTrie(terms, budgets), 8 * max_terms)
+    terms = list(markers)
+    trie = LexiconTrie(terms, [min(len(term) // 4, max_edits) for term in terms])
+    innocent, strays = _near_misses(vocabulary, terms, trie, 8 * max_terms)
 
     # Near misses seen once in clean text tell how many unseen ones are innocent too (Good 1953).
     misspellings = 1 + _MISSPELT_SHARE * np.array([support for support, _ in markers.values()])
-    weights = np.zeros((len(terms) + len(innocent), 3, 2))
-    weights[: len(terms)] = np.array([views for _, views in markers.values()]).reshape(-1, 3, 1)
-    weights[: len(terms), :, 1] *= (_MISSPELT_FACTOR * misspellings / (misspellings + strays))[:, None]
-    model = ToxicityModel(terms + innocent, LexiconTrie(terms + innocent, budgets + [0] * len(innocent)), weights)
+    exact = np.array([views for _, views in markers.values()]).reshape(-1, 3)
+    misspelt = exact * (_MISSPELT_FACTOR * misspellings / (misspellings + strays))[:, None]
+    model = ToxicityModel(terms, trie, np.stack([exact, misspelt], axis=2), frozenset(innocent), background)
     return replace(model, coefficients=_calibrate(model, examples))
 
 
@@ -191,13 +206,13 @@ def _vocabulary(examples: DataFrame) -> DataFrame:
     )
 
 
-def _markers(vocabulary: DataFrame, max_terms: int) -> dict[str, tuple[int, list[float]]]:
-    """The strongest words, with their support and their weight in each view.
+def _markers(vocabulary: DataFrame, max_terms: int) -> tuple[dict[str, tuple[int, list[float]]], float]:
+    """The strongest words with their support and their weight in each view, and what they add to clean text per word.
 
     A weight is the chance that the word is a marker rather than lopsided by luck, times its share of toxic documents.
     """
-    words, toxic, clean = vocabulary.agg(F.count("*"), *[or_zero(F.sum(name)) for name in ("toxic", "clean")]).first()
-    by_luck = (toxic + 1) / (toxic + clean + 2)
+    words, n_toxic, n_clean = vocabulary.agg(F.count("*"), or_zero(F.sum("toxic")), or_zero(F.sum("clean"))).first()
+    by_luck = (n_toxic + 1) / (n_toxic + n_clean + 2)
     per_toxic = np.log((1 - _CLEAN_RARITY * (1 - by_luck)) / by_luck)
     prior = np.log(_EXPECTED_TERMS / max(words, 100 * _EXPECTED_TERMS))
 
@@ -209,7 +224,9 @@ def _markers(vocabulary: DataFrame, max_terms: int) -> dict[str, tuple[int, list
     views = [weight(support, clean), weight(support, F.greatest(clean - 1, F.lit(0))), weight(support - 1, clean)]
     counted = F.array(*[F.when(view >= _MIN_WEIGHT, view).otherwise(0.0) for view in views])
     strongest = vocabulary.where(views[1] >= _MIN_WEIGHT).orderBy((views[0] * support).desc(), "word").limit(max_terms)
-    return {word: (support, views) for word, support, views in strongest.select("word", "support", counted).collect()}
+    rows = strongest.withColumn("views", counted).collect()
+    background = sum(row.clean * row.views[1] for row in rows) / max(n_clean, 1)
+    return {row.word: (row.support, row.views) for row in rows}, background
 
 
 def _near_misses(vocabulary: DataFrame, terms: list[str], trie: LexiconTrie, most: int) -> tuple[list[str], np.ndarray]:
