@@ -8,14 +8,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import settings
 from tallyhouse.functions.columns import column, or_zero
 from tallyhouse.operators.groups import with_group_aggregates
-from tallyhouse.operators.joins import Lookup
+from tallyhouse.operators.joins import Lookup, union_all
 from tallyhouse.session import run_together, ship_with_tasks
 from tallyhouse.workspace import materialize, store
 
 ship_with_tasks(__name__)
 
+# The largest team whose pairs of members are listed.
+_LISTED_TEAM = 32
+
 
 def memberships(df: DataFrame, members: str) -> DataFrame:
     """One row per distinct set in the array column ``members`` and ``member`` of it.
@@ -118,25 +122,48 @@ def _follow_all(df: DataFrame, name: str, passes: list[Lookup]) -> DataFrame:
 def partner_counts(members: DataFrame) -> DataFrame:
     """Per ``member`` of :func:`memberships`, the exact number of distinct ``partners`` it shares a team with.
 
-    A member's largest team, its home, is counted by size and never listed. For its other teams, only those who are
-    not at that home too are listed. One huge team, or several nearly equal ones, therefore produce no pairs.
+    Only small teams are listed as pairs. For the large ones, members of just the same large teams form a *circle* and
+    have the same partners there, so circles are counted by their sizes.
     """
-    homes = Lookup(
-        members.groupBy("member")
-        .agg(F.max(F.struct("size", "team")).alias("home"))
-        .select("member", F.col("home.team").alias("home"), F.col("home.size").alias("home_size")),
-        "member",
-    )
-    visits = homes.join(members.where(F.col("size") > 1)).where(F.col("team") != F.col("home"))
-    rosters = members.select("team", F.col("member").alias("partner"))
+    is_small = F.col("size") <= min(_LISTED_TEAM, settings.max_group_rows(members.sparkSession))
+    small, large = members.where(is_small).select("team", "member"), members.where(~is_small)
+    pairs = small.join(small.toDF("team", "partner"), "team").where("member != partner").drop("team").distinct()
+    parts = [members.select("member", F.lit(0).alias("partners")), pairs.select("member", F.lit(1).alias("partners"))]
+    if not large.isEmpty():
+        parts += _partners_in_large_teams(large, pairs)
+    return union_all(parts).groupBy("member").agg(F.sum("partners").alias("partners"))
+
+
+def _partners_in_large_teams(large: DataFrame, pairs: DataFrame) -> list[DataFrame]:
+    """Each member's ``partners`` in its ``large`` teams, and -1 for each of the listed ``pairs`` that is among them.
+
+    A circle's largest team, its home, is counted by size. Only the circles met elsewhere are listed.
+    """
+    teams_hash = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(half), "team")) for half in range(2)])
+    placed = large.groupBy("member").agg(teams_hash.alias("circle"), F.max(F.struct("size", "team")).alias("largest"))
+    circles = Lookup(placed.select("member", "circle", F.col("largest.team").alias("home"), "largest.size"), "member")
+    rosters = materialize(circles.join(large.select("team", "member")).groupBy("team", "circle", "home").count())
+    at_home = rosters.select(F.col("team").alias("home"), F.col("circle").alias("other"))
+    met = materialize(_met_elsewhere(rosters, at_home))
+
+    elsewhere = Lookup(met.groupBy("circle").agg(F.sum("count").alias("elsewhere")), "circle")
+    partners = (F.col("size") - 1 + or_zero("elsewhere")).alias("partners")
+    others = {"circle": "other", "home": "other_home", "size": "other_size"}
+    listed = materialize(circles.join(materialize(circles.join(pairs, "inner")), "inner", "partner", others))
+    twice = [listed.join(at_home, ["home", "other"], "left_semi"), listed.join(met, ["circle", "other"], "left_semi")]
+    corrections = union_all(twice).select("member", F.lit(-1).alias("partners"))
+    return [elsewhere.join(circles.rows).select("member", partners), corrections]
+
+
+def _met_elsewhere(rosters: DataFrame, at_home: DataFrame) -> DataFrame:
+    """For each ``circle``, every ``other`` one, with its ``count``, that shares a team with it but not its home."""
+    piece = F.pmod(F.xxhash64("circle"), F.lit(settings.shuffle_partitions(rosters.sparkSession)))
+    visits = rosters.where("team != home").select("home", "team", "circle", piece.alias("piece"))
     strangers = (
-        visits.select("home", "team")
-        .distinct()
-        .join(rosters, "team")
-        .join(rosters.withColumnRenamed("team", "home"), ["home", "partner"], "left_anti")
-    )
-    met_elsewhere = (
-        visits.join(strangers, ["home", "team"]).groupBy("member").agg(F.count_distinct("partner").alias("elsewhere"))
+        visits.groupBy("home", "team")
+        .agg(F.collect_set("piece").alias("pieces"))
+        .join(rosters.select("team", F.col("circle").alias("other"), "count"), "team")
+        .join(at_home, ["home", "other"], "left_anti")
+        .withColumn("piece", F.explode("pieces"))
     )
-    partners = F.col("home_size") - 1 + or_zero("elsewhere")
-    return homes.rows.join(met_elsewhere, "member", "left").select("member", partners.alias("partners"))
+    return visits.join(strangers, ["home", "team", "piece"]).select("circle", "other", "count").distinct()

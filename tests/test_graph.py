@@ -48,3 +48,11 @@ def test_a_long_chain_shrinks_to_one_node_in_few_passes(spark):
         merged_into = dict(merges.rows.collect())
         nodes = {merged_into.get(node, node) for node in nodes}
     assert len(nodes) == 1
+
+
+def test_two_huge_teams_that_overlap_by_half_are_not_paired_up(spark):
+    first, second = ([f"m{n}" for n in range(start, start + 20_000)] for start in (0, 10_000))
+    duets = [[f"m{n}", f"guest{n}"] for n in range(30_000)]
+    members = graph.memberships(table(spark, "names array<string>", zip([first, second, *duets])), "names")
+    counts = graph.partner_counts(members).groupBy("partners").count()
+    assert_rows(counts, [(1, 30_000), (20_000, 20_000), (30_000, 10_000)])
