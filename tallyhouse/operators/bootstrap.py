@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import settings
 from tallyhouse.functions.columns import column, columns
-from tallyhouse.operators.joins import Lookup
+from tallyhouse.operators.joins import Lookup, union_all
 from tallyhouse.operators.sequences import number_rows
 from tallyhouse.session import ship_with_tasks
 
@@ -50,13 +50,12 @@ class Resampling:
             draws, first, end = (on_left, first, middle) if chunk < middle else (draws - on_left, middle, end)
         return draws
 
-    def sums(self, chunks: pa.StructArray) -> Iterator[np.ndarray | None]:
-        """What each chunk adds to the sum of every resample; nothing if its group has fewer than two values."""
-        described = [chunks.field(name).to_pylist() for name in ("values", "chunk", "rows", "seed")]
-        for values, chunk, rows, group_seed in zip(*described):
-            if rows < 2:
-                yield None
-                continue
+    def sums(self, chunks: pa.StructArray) -> Iterator[np.ndarray]:
+        """What each chunk adds to the sum of every resample."""
+        lists = chunks.field("values")
+        views = np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        described = [chunks.field(name).to_pylist() for name in ("chunk", "rows", "seed")]
+        for values, chunk, rows, group_seed in zip(views, *described):
             draws = self.draws(chunk, rows, group_seed)
             picks = np.random.default_rng([group_seed, chunk, chunk + 1]).integers(len(values), size=draws.sum())
             sums, has_draws = np.zeros(self.resamples), draws > 0
@@ -103,11 +102,11 @@ def _small_groups(rows: DataFrame, how: Resampling) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def end_sums(chunks: pa.Array) -> pa.Array:
-        ends = (None if sums is None else np.sort(sums)[how.ends] for sums in how.sums(chunks))
-        return pa.array(ends, pa.list_(pa.float64()))
+        return pa.array((np.sort(sums)[how.ends] for sums in how.sums(chunks)), pa.list_(pa.float64()))
 
     chunks = rows.groupBy("group").agg(*_group_facts(), _sorted_values(), F.lit(0).alias("chunk"))
-    return chunks.withColumn("ends", end_sums(_chunk(how))).drop("values", "chunk")
+    resampled = chunks.where(F.col("rows") > 1).withColumn("ends", end_sums(_chunk(how)))
+    return union_all([resampled, chunks.where(F.col("rows") <= 1)]).drop("values", "chunk")
 
 
 def _large_groups(rows: DataFrame, how: Resampling) -> DataFrame:

@@ -15,7 +15,7 @@ ship_with_tasks(__name__)
 
 # Each of Newton's steps at least quarters the error times the slope, so this many reach double precision.
 _MAX_STEPS = 50
-_PRECISION = 1e-14
+_PRECISION = 1e-12
 
 
 def implied_rates(orders: DataFrame, plan: DataFrame) -> DataFrame:
@@ -56,6 +56,8 @@ def _daily_factors(schedules: pa.Array) -> pa.Array:
         x += step
         if (step < _PRECISION).all():
             break
+    else:
+        raise ArithmeticError(f"an interest factor did not converge in {_MAX_STEPS} steps")
     factors = np.full(len(schedules), np.nan)
     factors[solvable] = np.exp(x)
     return pa.array(factors, from_pandas=True)

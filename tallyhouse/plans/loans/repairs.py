@@ -45,8 +45,12 @@ def as_events(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _flags(reports: DataFrame) -> DataFrame:
+    return reports.select("order_id", F.lit(True).alias("is_reported")).distinct()
+
+
 def _listed(reports: DataFrame) -> Lookup:
-    return Lookup(reports.select("order_id", F.lit(True).alias("is_reported")).distinct(), "order_id")
+    return Lookup(_flags(reports), "order_id")
 
 
 def _flag_reported(df: DataFrame, reports: DataFrame) -> DataFrame:
@@ -97,7 +101,8 @@ def trend_after_repair(book: LoanBook, reports: DataFrame, as_of: date) -> DataF
     The repair changes only what is due, so the payments are summed once for both versions.
     """
     instalments = paid_as_of(book.through(as_of)).where(F.col("payments") > 0)
-    both = _flag_reported(instalments, reports).withColumn("repaired", _repaired("due") - F.col("paid_to_date"))
+    flagged = book.join_per_loan(instalments, _flags(reports))
+    both = flagged.withColumn("repaired", _repaired("due") - F.col("paid_to_date"))
     before, after = (F.when(falls_short(book, F.col(name)), F.col(name)) for name in ("shortfall", "repaired"))
     return (
         while_open(both.where(before.isNotNull() | after.isNotNull()), book)
