@@ -1,18 +1,22 @@
 """Sheets, in which a row's position carries meaning: a heading governs the rows below it.
 
 Positions are whole numbers that rise down a sheet without repeating. Cutting them into blocks of a fixed length
-bounds the rows of every window, so one huge sheet spreads over the cluster in a single shuffle. What carries over
-between blocks is worked out on one summary row per block, in slices if a sheet may have very many.
+bounds the rows of every window and join key, so one huge sheet spreads over the cluster in a single shuffle. What
+carries over between blocks is worked out on one summary row per block, in slices if a sheet may have very many.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import settings
-from tallyhouse.functions.columns import column, quoted
+from tallyhouse.functions.columns import column, columns, quoted
 from tallyhouse.operators.groups import last_filled
 from tallyhouse.operators.joins import Lookup
-from tallyhouse.operators.sequences import running_totals
+from tallyhouse.operators.sequences import has_large_group, running_totals
+from tallyhouse.workspace import materialize
+
+# A row is compared with every range of its block, so blocks that are joined are kept short.
+_JOINED_BLOCK = 2048
 
 
 def _with_block(df: DataFrame, position: str) -> DataFrame:
@@ -26,38 +30,42 @@ def _spans_many_blocks(rows: DataFrame) -> bool:
 
 
 def fill_down(df: DataFrame, sheet: str, position: str, name: str) -> DataFrame:
-    """Fill each null in the column ``name`` with the nearest value above it in its sheet, if there is one."""
-    rows = _with_block(df, position)
-    blocks = rows.groupBy(column(sheet), "_block").agg(last_filled(name, position).alias("_last"))
-    inherited = _inherit_in_slices(blocks, sheet) if _spans_many_blocks(rows) else _inherit(blocks, sheet)
-    above = (
-        Window.partitionBy(column(sheet), "_block")
-        .orderBy(column(position))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        rows.withColumn(name, F.last(column(name), ignorenulls=True).over(above))
-        .join(inherited.select(column(sheet), "_block", "_inherited"), [sheet, "_block"], "left")
-        .withColumn(name, F.coalesce(column(name), "_inherited"))
-        .drop("_block", "_inherited")
+    """Fill each null in the column ``name`` with the nearest value above it in its sheet, if there is one.
+
+    The values cut each block into ranges, and the rows are hash-joined to those. Rows are never sorted, and a filter on
+    ``name`` reaches the ranges before the join.
+    """
+    length = min(_JOINED_BLOCK, settings.max_group_rows(df.sparkSession))
+    rows = df.withColumn("_block", F.expr(f"{quoted(position)} div {length}"))
+    mark = F.when(column(name).isNotNull(), F.struct(column(position).alias("_from"), column(name).alias("_value")))
+    summaries = [F.sort_array(F.collect_list(mark)).alias("_marks"), last_filled(name, position).alias("_last")]
+    blocks = materialize(rows.groupBy(column(sheet), "_block").agg(*summaries))
+    inherited = _inherit_in_slices(blocks, sheet) if has_large_group(blocks, [sheet]) else _inherit(blocks, sheet)
+
+    opening = F.struct(F.lit(None).alias("_from"), F.col("_inherited").alias("_value"))
+    bounded = F.transform(
+        F.concat(F.array(opening), "_marks"), lambda each, at: each.withField("_until", F.get("_marks", at)["_from"])
     )
+    ranges = inherited.select(column(sheet), "_block", F.inline(bounded))
+    outside = (column(position) < F.col("_from")) | (column(position) >= F.col("_until"))
+    joined = rows.drop(name).join(ranges.hint("shuffle_hash"), [sheet, "_block"]).where(~outside.eqNullSafe(True))
+    return joined.withColumnRenamed("_value", name).select(*columns(df.columns))
 
 
 def _inherit(blocks: DataFrame, sheet: str) -> DataFrame:
-    """The blocks that start below some value, with the nearest one as ``_inherited``."""
+    """The blocks with the nearest value above them, if any, as ``_inherited``."""
     earlier = Window.partitionBy(column(sheet)).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = blocks.withColumn("_inherited", F.last("_last", ignorenulls=True).over(earlier))
-    return inherited.where(F.col("_inherited").isNotNull())
+    return blocks.withColumn("_inherited", F.last("_last", ignorenulls=True).over(earlier))
 
 
 def _inherit_in_slices(blocks: DataFrame, sheet: str) -> DataFrame:
     """:func:`_inherit` without a window per sheet: blocks with a value are numbered, and looked up by that number."""
     has_value = F.col("_last").isNotNull()
     counted = running_totals(blocks, [sheet, "_block"], {"_source": has_value.cast("int")})
-    sources = counted.where(has_value).select("_source", column(sheet).alias("_sheet"), "_last")
-    heirs = counted.select(column(sheet), "_block", (F.col("_source") - has_value.cast("int")).alias("_source"))
-    matched = Lookup(sources, "_source").join(heirs, "inner", rename={"_last": "_inherited"})
-    return matched.where(column(sheet) == F.col("_sheet"))
+    sources = counted.where(has_value).select("_source", column(sheet).alias("_sheet"), F.col("_last").alias("_above"))
+    heirs = counted.withColumn("_source", F.col("_source") - has_value.cast("int"))
+    matched = Lookup(sources, "_source").join(heirs)
+    return matched.withColumn("_inherited", F.when(column(sheet) == F.col("_sheet"), F.col("_above")))
 
 
 def index_rows(df: DataFrame, sheet: str, position: str, from_top: str, from_bottom: str) -> DataFrame:

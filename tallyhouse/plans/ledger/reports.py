@@ -66,13 +66,13 @@ def whole_day_report(
     """Answer per manager from the Parquet table ``ledger``, comparing receipts with the cutoff by whole days.
 
     Writes ``deals``, with ``current_year`` and ``current_month``, and ``answers`` under ``output``, and returns
-    the latter.
+    the latter. Of the ledger's further columns, the deals keep those that aren't entirely empty.
     """
 
     def dated_deals() -> DataFrame:
         rows = drop_empty_columns(spark.read.parquet(str(ledger)), keep=[*sheets.POSITION, *sheets.DEAL.names])
         period = {"current_year": F.year("report_date"), "current_month": F.month("report_date")}
-        return sheets.normalize(rows).withColumns(period)
+        return sheets.normalize(rows, extra_cells=True).withColumns(period)
 
     report = ReportFolder(spark, output, ledger, (questions, rates))
     deals = report.table("deals", dated_deals)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tallyhouse.functions.columns import any_filled
+from tallyhouse.functions.columns import any_filled, columns
 from tallyhouse.functions.dates import MONTH_NAMES, on_day, parse_month_label
 from tallyhouse.functions.text import respell
 from tallyhouse.operators import sections
@@ -55,18 +55,25 @@ def undated_deals(rows: DataFrame) -> DataFrame:
     return _blank_internal(rows.where(_is_deal(rows)).select(*POSITION, *DEAL.names))
 
 
-def normalize(rows: DataFrame, month_names: Sequence[str] = MONTH_NAMES) -> DataFrame:
+def normalize(
+    rows: DataFrame, month_names: Sequence[str] = MONTH_NAMES, extra_cells: bool = False, notes: Sequence[str] = ()
+) -> DataFrame:
     """One row per deal, with ``report_date``, the first day of the month in the nearest heading above it.
 
     It is null above a sheet's first heading and under one that names no month and year. Internal deals lose
     their manager and contract cells. Everything else, repeated deals too, stays as it was entered.
+
+    Cells beyond those of ``DEAL`` are returned only with ``extra_cells``. The columns ``notes`` are returned too, but
+    they aren't cells, and so make no row a deal.
     """
+    cells, standard = rows.drop(*notes), [*POSITION, *DEAL.names]
+    further = columns([*(cells.drop(*standard).columns if extra_cells else []), *notes])
     month = F.coalesce(parse_month_label(F.col("status"), month_names), on_day(_UNREADABLE))
-    section = F.when(_heading(rows).isNotNull(), month)
-    marked = rows.select(*POSITION, *DEAL.names, _is_deal(rows).alias("is_deal"), section.alias("section"))
-    filled = sections.fill_down(marked, "sheet_id", "row_id", "section")
-    report_date = F.nullif(F.col("section"), on_day(_UNREADABLE))
-    return _blank_internal(filled.where("is_deal").select(*POSITION, *DEAL.names, report_date.alias("report_date")))
+    section = F.when(_heading(cells).isNotNull(), month)
+    marked = rows.select(*standard, *further, _is_deal(cells).alias("_is_deal"), section.alias("_section"))
+    deals = sections.fill_down(marked, "sheet_id", "row_id", "_section").where("_is_deal")
+    report_date = F.nullif(F.col("_section"), on_day(_UNREADABLE))
+    return _blank_internal(deals.select(*standard, report_date.alias("report_date"), *further))
 
 
 def repair_labels(deals: DataFrame) -> DataFrame:
