@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators import quality
 from tallyhouse.plans import overview
 from tallyhouse.plans.catalog import queries as catalog_queries
 from tallyhouse.plans.catalog.reports import exploration_report
@@ -21,11 +22,11 @@ from tallyhouse.plans.loans.exports import load_exports
 from tallyhouse.plans.loans.queries import read_book
 from tallyhouse.plans.loans.reports import arrears_report
 from tallyhouse.session import build_session
-from tallyhouse.sources.folders import exists
+from tallyhouse.sources.delimited import read_csv_folder
+from tallyhouse.sources.folders import exists, publish
 from tallyhouse.streaming import balances, takings, workbooks
 from tallyhouse.streaming import queries as stream_queries
 from tallyhouse.streaming.runner import payment_feed
-from tallyhouse.workspace import store
 
 Options = argparse.Namespace
 
@@ -34,6 +35,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every analysis that runs on a data folder, by name."""
     modules = {
         "table_": overview,
+        "csv_": overview,
         "ledger_": ledger_queries,
         "loan_": loan_queries,
         "catalog_": catalog_queries,
@@ -56,12 +58,18 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
         raise FileExistsError(options.output)
     if "output" in inspect.signature(query).parameters:
         query = partial(query, output=options.output)
-    return store(query(spark, options.data), "result", options.output)
+    return publish(query(spark, options.data), f"{options.output}/result")
 
 
 def _inspect(spark: SparkSession, options: Options) -> DataFrame:
-    """Show the shape, types and gaps of each CSV file in a folder."""
-    return overview.csv_overview(spark, options.folder)
+    """Show the first rows, shape, inferred types and gaps of each CSV file in a folder."""
+    tables = read_csv_folder(spark, options.folder)
+    if not tables:
+        raise FileNotFoundError(f"no .csv file in {options.folder}")
+    for name, rows in tables.items():
+        print(name)
+        rows.show(5, truncate=60)
+    return quality.overview(tables)
 
 
 def _ledger_report(spark: SparkSession, options: Options) -> DataFrame:
@@ -103,7 +111,7 @@ def _merge_orders(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _refresh_overdue(spark: SparkSession, options: Options) -> DataFrame:
-    """Update the stored overdue table with newly loaded payments, and show what changed."""
+    """Update the stored overdue table with newly loaded payments, and record and show what changed."""
     book, table = read_book(spark, options.data), maintenance.overdue_table(spark, options.table)
     maintenance.seed_overdue(table, book, options.loaded_since)
     return maintenance.refresh_overdue(table, book, options.loaded_since)
@@ -151,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
         flag = "--" + field.name.replace("_", "-")
         periods.add_argument(flag, default=field.default, help="default: %(default)s", **day)
     as_of.add_argument("--as-of", required=True, help="the last day that the data covers", **day)
-    batching.add_argument("--files-per-batch", type=int, help="default: all new files in one batch")
+    batching.add_argument("--files-per-batch", type=int, help="default: as many as the session's byte limit allows")
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")

@@ -27,16 +27,19 @@ def count_words(texts: DataFrame, words: Column, stop_words: DataFrame) -> WordC
     following = F.slice("form", 2, F.array_size("form")).alias("following")
     pairs = texts.select(words.alias("form")).select(F.inline(F.arrays_zip("form", following)))
     neighbours = materialize(pairs.groupBy("form", "following").agg(F.count("*").alias("times")))
-    vocabulary = (
-        neighbours.groupBy("form")
-        .agg(F.sum("times").alias("uses"))
-        .join(stop_words.select(F.lower("word").alias("form")), "form", "left_anti")
-    )
-    return WordCounts(Lookup(_merge_plurals(vocabulary), "form"), neighbours)
+    vocabulary = neighbours.groupBy("form").agg(F.sum("times").alias("uses"))
+    return WordCounts(Lookup(_forms(vocabulary, stop_words), "form"), neighbours)
+
+
+def count_single_words(texts: DataFrame, words: Column, stop_words: DataFrame) -> DataFrame:
+    """The :func:`word_uses` of :func:`count_words`, without the cost of counting neighbours."""
+    vocabulary = texts.select(F.explode(words).alias("form")).groupBy("form").agg(F.count("*").alias("uses"))
+    return _forms(vocabulary, stop_words).where(F.col("form") == F.col("word")).select("word", "uses")
 
 
-def _merge_plurals(vocabulary: DataFrame) -> DataFrame:
-    """A form that ends in a single s joins the form without it, if there is one."""
+def _forms(vocabulary: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Stop words go, and a form that ends in a single s joins the form without it, if there is one."""
+    vocabulary = vocabulary.join(stop_words.select(F.lower("word").alias("form")), "form", "left_anti")
     stem = F.regexp_replace("form", r"(?<!s)s\z", "")
     # A stem has at most two forms: itself and its plural.
     stems = vocabulary.groupBy(stem.alias("stem")).agg(

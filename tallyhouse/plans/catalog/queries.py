@@ -1,6 +1,7 @@
 """The catalog analyses, ready to run on a data folder with ``track_catalog``, ``track_files`` and ``title_stopwords``.
 
-A query that writes tables on its way puts them in the new folder ``output``, by default on shared storage.
+A query that writes tables on its way puts them in the folder ``output``, by default a new one on shared storage. Run
+again on the same ``output``, it finishes what is left and gives the same result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import profiling, quality
 from tallyhouse.operators.words import WordCounts
 from tallyhouse.plans.catalog import artists, models, rankings, reports, summaries, titles, tracks
-from tallyhouse.sources.folders import exists
+from tallyhouse.sources.archives import restored
+from tallyhouse.sources.folders import publish
+from tallyhouse.sources.reports import keep
 from tallyhouse.sources.tables import read_table, table_path
-from tallyhouse.workspace import scratch_folder, store
+from tallyhouse.workspace import scratch_folder
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,25 +29,23 @@ def _title_words(spark: SparkSession, data_dir: str) -> WordCounts:
     return titles.count_title_words(_raw(spark, data_dir), read_table(spark, data_dir, "title_stopwords"))
 
 
-def _restored_files(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "track-files")
-    tracks.restore_track_files(read_table(spark, data_dir, "track_files"), folder)
-    return folder
+def _restored_files(spark: SparkSession, data_dir: str, output: str) -> str:
+    return restored(spark, data_dir, "track_files", output, tracks.restore_track_files)
 
 
 def catalog_exploration_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job from track CSV files to audits, rankings and a summary per release year."""
-    files, output = _restored_files(spark, data_dir), output or scratch_folder(spark, "catalog-report")
-    stop_words = table_path(data_dir, "title_stopwords")
-    return reports.exploration_report(spark, files, output, stop_words if exists(spark, stop_words) else None)
+    output, stop_words = output or scratch_folder(spark, "catalog-report"), table_path(data_dir, "title_stopwords")
+    return reports.exploration_report(spark, _restored_files(spark, data_dir, output), output, stop_words)
 
 
 def catalog_csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The track CSV files as typed rows; bad lines are quarantined."""
-    scanned = tracks.scan_track_files(spark, _restored_files(spark, data_dir))
-    store(tracks.rejected_lines(scanned), "rejected", output)
+    output = output or scratch_folder(spark, "track-scan")
+    scanned = tracks.scan_track_files(spark, _restored_files(spark, data_dir, output))
+    publish(tracks.rejected_lines(scanned), f"{output}/rejected")
     file_id = F.regexp_extract("path", r"(-?\d+)\.csv\z", 1).cast("bigint")
-    return scanned.where("accepted").select(file_id.alias("file_id"), *tracks.RAW_TRACK.names)
+    return scanned.accepted.select(file_id.alias("file_id"), *tracks.RAW_TRACK.names)
 
 
 def catalog_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def catalog_inconsistent_tracks(spark: SparkSession, data_dir: str) -> DataFrame
 
 def catalog_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The written catalog with its text counts repaired and corrupt plays filled with the mean."""
-    return store(_cleaned(spark, data_dir), "tracks", output)
+    return keep(_cleaned(spark, data_dir), "tracks", output, data_dir)
 
 
 def catalog_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def catalog_credit_mean_intervals(spark: SparkSession, data_dir: str) -> DataFra
 
 def catalog_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits behind the ten top tracks by playlists, charts and plays."""
-    return rankings.top_credits(_cleaned(spark, data_dir))
+    return rankings.top_credits(rankings.top_tracks(_cleaned(spark, data_dir)))
 
 
 def catalog_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +166,7 @@ def catalog_top_track_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most common words in titles, with plurals merged."""
-    return titles.common_words(_title_words(spark, data_dir))
+    return titles.common_words(_raw(spark, data_dir), read_table(spark, data_dir, "title_stopwords"))
 
 
 def catalog_title_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,5 +187,5 @@ def catalog_popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_sound_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each track's place among six typical sounds. Also writes the sounds' centres and sizes."""
     clustering = models.sound_clusters(_raw(spark, data_dir))
-    store(clustering.centres, "centres", output)
+    keep(clustering.centres, "centres", output, data_dir)
     return clustering.assignments

@@ -32,11 +32,10 @@ def top_tracks(tracks: DataFrame, metrics: Sequence[str] = POPULARITY_METRICS, k
     )
 
 
-def top_credits(tracks: DataFrame, metrics: Sequence[str] = POPULARITY_METRICS, k: int = 10) -> DataFrame:
+def top_credits(top: DataFrame) -> DataFrame:
     """The unsplit credits behind the :func:`top_tracks`. A credit with several of them shows their mean."""
     return (
-        top_tracks(tracks, metrics, k)
-        .where(F.col("artists_name").isNotNull())
+        top.where(F.col("artists_name").isNotNull())
         .groupBy("metric", "artists_name")
         .agg(
             F.count("*").alias("tracks"),

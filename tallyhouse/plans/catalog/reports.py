@@ -6,14 +6,15 @@ from tallyhouse.operators import quality
 from tallyhouse.plans.catalog import artists, rankings, summaries, titles
 from tallyhouse.plans.catalog.tracks import NUMBERS_AS_TEXT, accepted_tracks, clean, rejected_lines, scan_track_files
 from tallyhouse.sources.reports import ReportFolder
-from tallyhouse.sources.tables import empty_table
 
 
 def exploration_report(spark: SparkSession, folder: str, output: str, stop_words: str | None = None) -> DataFrame:
     """Explore the track files under ``folder``, write one table per finding under ``output``, and return ``years``.
 
-    ``stop_words`` is the path of a Parquet table whose column ``word`` is left out of the title words.
+    ``stop_words`` is the path of a Parquet table whose column ``word`` is left out of the title words. Without it,
+    ``titles.STOP_WORDS`` are.
     """
+    ignored = spark.read.parquet(str(stop_words)) if stop_words else titles.default_stop_words(spark)
 
     def load() -> dict[str, DataFrame]:
         scanned = scan_track_files(spark, folder)
@@ -22,11 +23,6 @@ def exploration_report(spark: SparkSession, folder: str, output: str, stop_words
     report = ReportFolder(spark, output, folder, stop_words)
     raw = report.group(["raw_tracks", "rejected"], load)["raw_tracks"]
     tracks = report.table("tracks", lambda: clean(raw))
-
-    def title_words() -> DataFrame:
-        ignored = spark.read.parquet(stop_words) if stop_words else empty_table(spark, "word string")
-        return titles.common_words(titles.count_title_words(tracks, ignored))
-
     written = report.tables(
         {
             "missing_values": lambda: quality.overview({"raw_tracks": raw, "tracks": tracks}),
@@ -34,7 +30,7 @@ def exploration_report(spark: SparkSession, folder: str, output: str, stop_words
             "non_numeric_cells": lambda: quality.non_numeric_cells(raw, NUMBERS_AS_TEXT, "row_id"),
             "column_profile": lambda: summaries.column_profile(tracks),
             "correlations": lambda: summaries.correlations(tracks),
-            "title_words": title_words,
+            "title_words": lambda: titles.common_words(tracks, ignored),
             "feature_histograms": lambda: summaries.feature_histograms(tracks),
             "feature_density": lambda: summaries.feature_density(tracks),
             "key_mode_counts": lambda: summaries.key_mode_counts(tracks),
@@ -42,8 +38,9 @@ def exploration_report(spark: SparkSession, folder: str, output: str, stop_words
             "artist_count_share": lambda: summaries.artist_count_share(tracks),
             "most_credited": lambda: artists.most_credited(tracks),
             "oldest_tracks": lambda: rankings.oldest_tracks(tracks),
-            "top_credits": lambda: rankings.top_credits(tracks),
-            "top_tracks": lambda: rankings.top_tracks(tracks),
+            "top_credits": lambda: rankings.top_credits(
+                report.table("top_tracks", lambda: rankings.top_tracks(tracks))
+            ),
             "largest_collaborations": lambda: rankings.largest_collaborations(tracks),
             "top_track_per_year": lambda: rankings.top_track_per_year(tracks),
             "years": lambda: summaries.yearly_summary(tracks),

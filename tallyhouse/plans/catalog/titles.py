@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import plain_words
 from tallyhouse.operators import words
 from tallyhouse.operators.ranking import largest_first, top_k
 from tallyhouse.operators.words import WordCounts
+from tallyhouse.sources.tables import one_row
 
 # Words that describe a release and not the song. They are dropped only in exactly this spelling.
 RELEASE_WORDS = (
@@ -25,17 +26,34 @@ RELEASE_WORDS = (
     "Music",
     "Edit",
 )
+# English articles, pronouns, auxiliaries, prepositions and conjunctions, spelt without apostrophes as titles are read.
+STOP_WORDS = """
+    a about after again all also am an and any are arent as at be because been before being between both but by
+    can cannot cant could did didnt do does doesnt doing dont down during each for from had has have having he her
+    here hers him his how i if im in into is isnt it its ive just me more most my no nor not of off on once only or
+    other our ours out over she should so some such than that thats the their theirs them then there these they
+    this those through to too under until up very was wasnt we were what when where which while who whom why with
+    wont would you your youre yours
+""".split()
 MIN_PHRASE_SCORE = 30
 
 
+def default_stop_words(spark: SparkSession) -> DataFrame:
+    """``STOP_WORDS`` as a table with the column ``word``."""
+    return one_row(spark).select(F.explode(F.lit(STOP_WORDS)).alias("word"))
+
+
 def count_title_words(tracks: DataFrame, stop_words: DataFrame, blocked: Sequence[str] = RELEASE_WORDS) -> WordCounts:
     """Read all titles once. Blocked words vanish so that their neighbours meet, while stop words separate."""
     return words.count_words(tracks, plain_words(F.col("track_name"), blocked), stop_words)
 
 
-def common_words(counts: WordCounts, k: int = 200) -> DataFrame:
+def common_words(
+    tracks: DataFrame, stop_words: DataFrame, blocked: Sequence[str] = RELEASE_WORDS, k: int = 200
+) -> DataFrame:
     """The ``k`` most used words, with plurals counted under their singular."""
-    return _weighted_top(words.word_uses(counts), "word", k)
+    counted = words.count_single_words(tracks, plain_words(F.col("track_name"), blocked), stop_words)
+    return _weighted_top(counted, "word", k)
 
 
 def set_phrases(counts: WordCounts, min_score: float = MIN_PHRASE_SCORE) -> DataFrame:

@@ -8,10 +8,8 @@ from tallyhouse.functions.columns import all_filled
 from tallyhouse.functions.numbers import parse_count, parse_grouped_count
 from tallyhouse.functions.text import split_values
 from tallyhouse.operators.cleaning import fill_with_mean
-from tallyhouse.operators.joins import Lookup
-from tallyhouse.operators.sequences import running_totals
 from tallyhouse.sources import delimited
-from tallyhouse.sources.archives import restore_files
+from tallyhouse.sources.archives import restore_files, subfolder
 
 # The audio features, each a percentage.
 FEATURES = (
@@ -51,12 +49,13 @@ RAW_TRACK = StructType(
 
 
 def restore_track_files(archive: DataFrame, folder: str) -> None:
-    """Write an archive of ``file_id`` and ``file_text`` out as the files ``<file_id>.csv``."""
-    restore_files(archive, F.format_string("%d.csv", "file_id"), F.col("file_text"), folder)
+    """Write an archive of ``file_id`` and ``file_text`` out as the files ``<file_id>.csv`` in subfolders."""
+    path = F.format_string("%s/%d.csv", subfolder(F.col("file_id"), archive.count()), "file_id")
+    restore_files(archive, path, F.col("file_text"), folder)
 
 
-def scan_track_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of the CSV files under ``folder``, typed, with its ``path``, ``line_no`` and ``accepted``.
+def scan_track_files(spark: SparkSession, folder: str) -> delimited.ParsedLines:
+    """Every record of the CSV files under ``folder``, typed, with its ``path``.
 
     Fields map by position, so headers such as ``artist(s)_name`` or ``energy_%`` need no renaming.
     """
@@ -70,22 +69,18 @@ def scan_track_files(spark: SparkSession, folder: str) -> DataFrame:
             .select(*lines.columns, "accepted", "track.*")
         )
 
-    return delimited.parse_lines(delimited.scan_lines(spark.read, folder, "*.csv"), parse)
+    return delimited.ParsedLines(delimited.scan_lines(spark.read, folder, "*.csv"), parse)
 
 
-def rejected_lines(scanned: DataFrame) -> DataFrame:
+def rejected_lines(scanned: delimited.ParsedLines) -> DataFrame:
     """The bad lines of :func:`scan_track_files`, each with its file, its number and a ``reason``."""
-    bad = scanned.where(~F.col("accepted")).withColumn("fields", delimited.quoted_fields(F.col("line")))
+    bad = scanned.rejected().withColumn("fields", delimited.quoted_fields(F.col("line")))
     return bad.select("path", "line_no", delimited.rejection(F.col("fields"), RAW_TRACK).alias("reason"), "line")
 
 
-def accepted_tracks(scanned: DataFrame) -> DataFrame:
+def accepted_tracks(scanned: delimited.ParsedLines) -> DataFrame:
     """The good lines of :func:`scan_track_files` as a raw catalog, whose ``row_id`` rises by file and line."""
-    files = scanned.groupBy("path").agg(F.max("line_no").alias("lines"))
-    counted = running_totals(files, ["path"], {"through": F.col("lines")})
-    starts = Lookup(counted.select("path", (F.col("through") - F.col("lines")).alias("lines_before")), "path")
-    accepted = starts.join(scanned.where("accepted"))
-    return accepted.select((F.col("lines_before") + F.col("line_no")).alias("row_id"), *RAW_TRACK.names)
+    return scanned.accepted_in_order("row_id").select("row_id", *RAW_TRACK.names)
 
 
 def inconsistencies(tracks: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ A file is named ``<branch>__<time sent>__<number>.xlsx``, such as ``north__2022-
 file named otherwise is a branch of its own, called by the file's stem and sent when it was last modified.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.operators.joins import Lookup
-from tallyhouse.plans.ledger.sheets import DEAL
-from tallyhouse.sources.archives import from_path_name, restore_files, to_path_name
+from tallyhouse.plans.ledger.sheets import DEAL, normalize
+from tallyhouse.sources import archives
 from tallyhouse.sources.workbooks import scan_workbooks
 
 # The sheet's headers where they differ from the column names of the deals table.
@@ -23,27 +23,33 @@ _FILE_NAME = r"/([^/]+)__(\d{4}-\d\d-\d\d)T(\d\d-\d\d-\d\d(?:\.\d+)?)__(-?\d+)\.
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def restore_workbooks(archive: DataFrame, folder: str) -> None:
-    """Write an archive of ``file_id``, ``branch_code``, ``sent_at`` and ``file_bytes`` out as an inbox."""
+def restore_workbooks(archive: DataFrame, folder: str, under: Column | None = None) -> None:
+    """Write an archive of ``file_id``, ``branch_code``, ``sent_at`` and ``file_bytes`` out as an inbox.
+
+    ``under`` names a folder of the inbox for each workbook to go in.
+    """
     sent = F.translate(F.col("sent_at").cast("string"), " :", "T-")
-    name = F.format_string("%s__%s__%d.xlsx", to_path_name(F.col("branch_code")), sent, "file_id")
-    restore_files(archive, name, F.col("file_bytes"), folder)
+    name = F.format_string("%s__%s__%d.xlsx", archives.to_path_name(F.col("branch_code")), sent, "file_id")
+    path = F.concat_ws("/", F.lit(under), archives.subfolder(F.col("file_id"), archive.count()), name)
+    archives.restore_files(archive, path, F.col("file_bytes"), folder)
+    archives.record_long_names(archive, "branch_code", folder)
 
 
-def scan_inbox(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def scan_inbox(reader: DataFrameReader | DataStreamReader, folder: str, extras: bool = False) -> DataFrame:
     """The sheet rows and receipts of :func:`scan_workbooks` for every workbook, with its branch and version."""
     binary = reader.format("binaryFile").schema(_FILE_COLUMNS)
     files = binary.load(str(folder), pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     branch, day, time, number = (F.nullif(F.regexp_extract("path", _FILE_NAME, n), F.lit("")) for n in (1, 2, 3, 4))
     sent_at = F.concat(day, F.lit(" "), F.translate(time, "-", ":")).try_cast("timestamp_ntz")
+    stem = F.regexp_extract("path", r"([^/]*)\.xlsx\z", 1)
     described = files.select(
         "path",
-        F.coalesce(from_path_name(branch), F.regexp_extract("path", r"([^/]*)\.xlsx\z", 1)).alias("branch_code"),
+        F.coalesce(archives.from_path_name(branch), stem).alias("branch_code"),
         F.coalesce(sent_at, F.col("modificationTime").cast("timestamp_ntz")).alias("sent_at"),
         F.coalesce(number.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
         "content",
     )
-    return scan_workbooks(described, DEAL, HEADERS)
+    return scan_workbooks(archives.with_long_names(described, "branch_code", folder), DEAL, HEADERS, extras)
 
 
 def sheet_rows(scanned: DataFrame) -> DataFrame:
@@ -51,6 +57,16 @@ def sheet_rows(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("row_no").isNotNull()).drop("problem")
 
 
+def deals_with_extras(scanned: DataFrame) -> DataFrame:
+    """The deals of every workbook that was scanned with its ``extras``. One extra cell makes a row a deal."""
+    has_extra = F.when(F.exists("extra_cells", lambda cell: cell.isNotNull()), True).alias("has_extra")
+    extras = ["extra_names", "extra_cells"]
+    rows = sheet_rows(scanned).select("file_id", "row_no", *DEAL.names, has_extra, *extras)
+    deals = normalize(rows.withColumnsRenamed({"file_id": "sheet_id", "row_no": "row_id"}), notes=extras)
+    position = [F.col("sheet_id").alias("file_id"), F.col("row_id").alias("row_no")]
+    return deals.select(*position, *DEAL.names, "report_date", *extras)
+
+
 def unreadable(scanned: DataFrame) -> DataFrame:
     """The workbooks that could not be read, each with the ``reason``."""
     failed = scanned.where(F.col("problem").isNotNull())

@@ -1,6 +1,7 @@
 """The ledger analyses, ready to run on a data folder with ``ledger_rows`` and ``ledger_workbooks``.
 
-A query that writes tables on its way puts them in the new folder ``output``, by default on shared storage.
+A query that writes tables on its way puts them in the folder ``output``, by default a new one on shared storage. Run
+again on the same ``output``, it finishes what is left and gives the same result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ranking import with_places
 from tallyhouse.plans.ledger import audits, bonuses, inbox, reports, sales, sheets
 from tallyhouse.plans.ledger.questions import Questions
+from tallyhouse.sources.archives import restored
+from tallyhouse.sources.folders import publish
+from tallyhouse.sources.reports import keep
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.workspace import scratch_folder, store
 
@@ -23,20 +27,21 @@ def _deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.normalize(_rows(spark, data_dir))
 
 
-def _restored_inbox(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "workbooks")
-    inbox.restore_workbooks(read_table(spark, data_dir, "ledger_workbooks"), folder)
-    return folder
+def _restored_inbox(spark: SparkSession, data_dir: str, output: str) -> str:
+    return restored(spark, data_dir, "ledger_workbooks", output, inbox.restore_workbooks)
 
 
-def _scanned_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store(inbox.scan_inbox(spark.read, _restored_inbox(spark, data_dir)), "workbook-rows")
+def _scanned_workbooks(spark: SparkSession, data_dir: str, output: str, extras: bool = False) -> DataFrame:
+    """Read all workbooks once, and set the unreadable ones aside under ``output``."""
+    scanned = store(inbox.scan_inbox(spark.read, _restored_inbox(spark, data_dir, output), extras), "workbook-rows")
+    publish(inbox.unreadable(scanned), f"{output}/unreadable")
+    return scanned
 
 
 def ledger_workbook_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job from the branches' workbooks: revenue, takings, deal mix, documents and commission."""
-    folder = _restored_inbox(spark, data_dir)
-    return reports.workbook_report(spark, folder, output or scratch_folder(spark, "ledger-report"))
+    output = output or scratch_folder(spark, "ledger-report")
+    return reports.workbook_report(spark, _restored_inbox(spark, data_dir, output), output)
 
 
 def ledger_whole_day_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,17 +53,23 @@ def ledger_whole_day_report(spark: SparkSession, data_dir: str, output: str | No
 
 def ledger_workbook_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed rows of every workbook with their place in the sheet; unreadable files are set aside."""
-    scanned = _scanned_workbooks(spark, data_dir)
-    store(inbox.unreadable(scanned), "unreadable", output)
+    scanned = _scanned_workbooks(spark, data_dir, output or scratch_folder(spark, "workbook-scan"))
     return inbox.sheet_rows(scanned).select("file_id", "row_no", *sheets.DEAL.names)
 
 
+def ledger_extra_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The written deals of every workbook, with its columns beyond the standard seven unless they are empty."""
+    output = output or scratch_folder(spark, "workbook-scan")
+    deals = inbox.deals_with_extras(_scanned_workbooks(spark, data_dir, output, extras=True))
+    return publish(deals, f"{output}/deals_with_extras")
+
+
 def ledger_empty_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Missing cells per sheet and column. Also writes the ledger without its entirely empty columns."""
     rows = _rows(spark, data_dir)
     missing = sheets.missing_cells(rows)
     empty = missing.where("empty_everywhere").agg(F.collect_set("column_name")).first()[0]
-    store(rows.drop(*empty), "ledger_rows", output)
+    keep(rows.drop(*empty), "ledger_rows", output, data_dir)
     return missing
 
 
@@ -80,7 +91,7 @@ def ledger_section_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_normalize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sheets as one clean, written table of deals with a report date."""
-    return store(_deals(spark, data_dir), "deals", output)
+    return keep(_deals(spark, data_dir), "deals", output, data_dir)
 
 
 def ledger_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +168,11 @@ def ledger_client_concentration(spark: SparkSession, data_dir: str) -> DataFrame
     return sales.client_concentration(sheets.undated_deals(_rows(spark, data_dir)))
 
 
+def ledger_client_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first-time clients deal again in later months, and for what revenue."""
+    return sales.client_retention(_deals(spark, data_dir))
+
+
 def ledger_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals entered more than once under the same sheet and month."""
     return audits.double_entries(_deals(spark, data_dir))
@@ -167,6 +183,6 @@ def ledger_bonus_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.bonus_after_repair(_deals(spark, data_dir))
 
 
-def ledger_workbook_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_workbook_restatements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The months whose deals or revenue a branch changed by sending its workbook again."""
-    return audits.restatements(_scanned_workbooks(spark, data_dir))
+    return audits.restatements(_scanned_workbooks(spark, data_dir, output or scratch_folder(spark, "workbook-scan")))

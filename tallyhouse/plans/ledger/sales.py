@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled, differs
@@ -77,6 +77,32 @@ def client_concentration(deals: DataFrame) -> DataFrame:
     return ranked.select(*clients.columns, "place", share.alias("cumulative_share"))
 
 
+def client_retention(deals: DataFrame) -> DataFrame:
+    """Per ``cohort`` of clients who first dealt in one month, and per month from then on: how many dealt, for how much.
+
+    Overdue deals don't count. A client's deals are reduced to one row per month before they meet.
+    """
+    months = (
+        deals.where(all_filled(["client_id", "report_date"]) & not_overdue())
+        .groupBy("client_id", "report_date")
+        .agg(F.sum("deal_sum").alias("revenue"))
+        .withColumn("cohort", F.min("report_date").over(Window.partitionBy("client_id")))
+        .groupBy("cohort", "report_date")
+        .agg(F.count("*").alias("active_clients"), total("revenue").alias("revenue"))
+    )
+    # All of a cohort's clients are active in its first month.
+    cohort_clients = F.max("active_clients").over(Window.partitionBy("cohort"))
+    return months.select(
+        "cohort",
+        "report_date",
+        months_since(F.col("report_date"), F.col("cohort")).alias("months_since"),
+        cohort_clients.alias("cohort_clients"),
+        "active_clients",
+        (F.col("active_clients") / cohort_clients).alias("retention"),
+        "revenue",
+    )
+
+
 def manager_takings(deals: DataFrame, month: date) -> DataFrame:
     """The money each manager brought in during the month, whatever the deals' status."""
     counted = deals.where(reported_in(month) & F.col("sale").isNotNull())

@@ -218,3 +218,15 @@ FROM (SELECT * FROM repaired EXCEPT SELECT * FROM deals) changed
 LEFT JOIN bonuses b USING (row_id) LEFT JOIN repaired_bonuses a USING (row_id)
 WHERE changed.sale IS NOT NULL GROUP BY changed.sale
 """
+
+CLIENT_RETENTION_SQL = f"""{_DEALS}, counted AS (
+    SELECT *, min(report_date) OVER (PARTITION BY client_id) AS cohort
+    FROM deals WHERE client_id IS NOT NULL AND report_date IS NOT NULL AND {_NOT_OVERDUE}
+), cohorts AS (
+    SELECT cohort, count(DISTINCT client_id) AS cohort_clients FROM counted GROUP BY cohort
+)
+SELECT cohort, report_date, date_diff('month', cohort, report_date)::INT AS months_since, cohort_clients,
+       count(DISTINCT client_id) AS active_clients, active_clients / cohort_clients AS retention,
+       coalesce(sum(deal_sum), 0)::DECIMAL(28,2) AS revenue
+FROM counted JOIN cohorts USING (cohort) GROUP BY cohort, report_date, cohort_clients
+"""

@@ -13,7 +13,14 @@ from tallyhouse.functions.numbers import COUNT_PATTERN
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.session import run_together
 from tallyhouse.sources import delimited, folders
-from tallyhouse.sources.archives import from_path_name, restore_files, to_path_name
+from tallyhouse.sources.archives import (
+    from_path_name,
+    record_long_names,
+    restore_files,
+    subfolder,
+    to_path_name,
+    with_long_names,
+)
 from tallyhouse.streaming.runner import drain, file_stream
 
 
@@ -39,14 +46,17 @@ TABLE_NAMES = (*LAYOUTS, "rejected")
 def restore_exports(archive: DataFrame, folder: str) -> None:
     """Write an archive of ``file_id``, ``folder``, ``file_name`` and ``file_text`` out as the offices' folders.
 
-    Where an office has a name more than once, the later files go under ``again-<file_id>/``.
+    Each holds its office's first file of the three kinds. All other files go under ``~file-<file_id>/<office>/``.
     """
-    office, name = to_path_name(F.col("folder")), to_path_name(F.col("file_name"))
+    office, name, n_files = to_path_name(F.col("folder")), to_path_name(F.col("file_name")), archive.count()
     named = archive.withColumn("path", F.concat_ws("/", office, name))
     uses = named.groupBy("path").agg(F.min("file_id").alias("first_id"), F.count("*").alias("files"))
     files = Lookup(uses.where(F.col("files") > 1), "path").join(named)
-    prefix = F.when(F.col("file_id") != F.col("first_id"), F.format_string("again-%d", "file_id"))
-    restore_files(files, F.concat_ws("/", prefix, "path"), F.col("file_text"), folder)
+    is_apart = (F.col("file_id") != F.col("first_id")) | ~F.col("file_name").isin([f"{kind}.csv" for kind in LAYOUTS])
+    own_folder = F.format_string("%s/~file-%d", subfolder(F.col("file_id"), n_files), "file_id")
+    parent = F.when(is_apart, own_folder).otherwise(subfolder(F.col("folder"), n_files))
+    restore_files(files, F.concat_ws("/", parent, "path"), F.col("file_text"), folder)
+    record_long_names(archive, "folder", folder)
 
 
 def scan_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -54,16 +64,16 @@ def scan_exports(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     return delimited.scan_lines(reader, folder, "{" + ",".join(LAYOUTS) + "}.csv")
 
 
-def typed_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """The lines of :func:`scan_exports` as the tables in ``TABLE_NAMES``.
+def typed_tables(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """The lines that :func:`scan_exports` found under ``folder`` as the tables in ``TABLE_NAMES``.
 
     Each kind of file gives a table with the office's ``folder`` and its layout's columns. Lines that don't fit go to
     ``rejected`` with their file and a reason.
     """
-    parsed = delimited.parse_lines(lines, _parse)
-    accepted = parsed.where("accepted")
-    tables = {name: accepted.where(F.col("stem") == name).select("folder", f"{name}.*") for name in LAYOUTS}
-    return {**tables, "rejected": _rejected(parsed)}
+    parsed = delimited.ParsedLines(lines, _parse, ["stem"])
+    tables = {name: parsed.accepted.where(F.col("stem") == name).select("folder", f"{name}.*") for name in LAYOUTS}
+    tables["rejected"] = _rejected(parsed)
+    return {name: with_long_names(rows, "folder", folder) for name, rows in tables.items()}
 
 
 def load_exports(spark: SparkSession, folder: str, output: str) -> dict[str, DataFrame]:
@@ -74,7 +84,7 @@ def load_exports(spark: SparkSession, folder: str, output: str) -> dict[str, Dat
     """
 
     def load(lines: DataFrame, batch_id: int) -> None:
-        tables = typed_tables(lines)
+        tables = typed_tables(lines, folder)
         writes = [partial(folders.publish_batch, rows, f"{output}/{name}", batch_id) for name, rows in tables.items()]
         run_together(spark, writes)
 
@@ -116,8 +126,8 @@ def _parse(lines: DataFrame) -> DataFrame:
     )
 
 
-def _rejected(parsed: DataFrame) -> DataFrame:
-    bad = parsed.where(~F.col("accepted")).withColumn("fields", delimited.plain_fields(F.col("line")))
+def _rejected(parsed: delimited.ParsedLines) -> DataFrame:
+    bad = parsed.rejected().withColumn("fields", delimited.plain_fields(F.col("line")))
     reasons = [F.when(F.col("stem") == kind, delimited.rejection(F.col("fields"), LAYOUTS[kind])) for kind in LAYOUTS]
     return bad.select("folder", "stem", "path", "line_no", F.coalesce(*reasons).alias("reason"), "line")
 

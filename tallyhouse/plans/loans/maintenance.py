@@ -2,13 +2,16 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import day_of, moment, up_to_day
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.plans.loans.book import LoanBook, overdue
+from tallyhouse.sources import folders
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.workspace import materialize
 
@@ -20,6 +23,10 @@ OVERDUE_SCHEMA = (
     "order_id bigint, plan_at timestamp_ntz, n_payment int, shortfall decimal(28,2), "
     "closed_at timestamp_ntz, is_closed boolean"
 )
+CHANGES_SCHEMA = (
+    "order_id bigint, plan_at timestamp_ntz, change_kind string, "
+    "old_shortfall decimal(28,2), new_shortfall decimal(28,2)"
+)
 LOAN_STATE = ("created_at", "put_at", "closed_at", "issued_sum")
 # Of two updates of a loan, the greater in this order is the newer.
 UPDATE_ORDER = ("exported_at", "update_id")
@@ -48,21 +55,30 @@ def merge_updates(table: KeyedTable, updates: DataFrame, label: str) -> None:
 
 
 def merge_exports(table: KeyedTable, updates: DataFrame, batches: int = 2) -> None:
-    """Merge a backlog of nightly exports in up to ``batches`` runs of consecutive nights.
+    """Merge a backlog of nightly exports in ``batches`` runs of nights or, if there are fewer nights, of update ids.
 
-    A batch is labelled by its nights and its content. After a stop, calling this again therefore skips what
+    A batch is labelled by its range and its content. After a stop, calling this again therefore skips what
     was merged and applies the rest, and a night that has gained rows is merged anew.
     """
     night = day_of("exported_at").cast("string").alias("night")
     checksum = F.sum(F.xxhash64("update_id").cast("decimal(28,0)")).alias("checksum")
-    nights = sorted(updates.groupBy(night).agg(checksum).collect())
-    size = max(1, -(-len(nights) // batches))
-    for start in range(0, len(nights), size):
-        batch = nights[start : start + size]
+    ids = [F.min("update_id").alias("first_id"), F.max("update_id").alias("last_id")]
+    nights = sorted(updates.groupBy(night).agg(checksum, *ids).collect())
+    for start, end in _even_ranges(0, len(nights), batches):
+        batch = nights[start:end]
         first, last = date.fromisoformat(batch[0].night), date.fromisoformat(batch[-1].night)
         label = f"{first}_{last}_{sum(int(each.checksum) for each in batch) % 2**64:016x}"
-        in_batch = (F.col("exported_at") >= moment(first)) & up_to_day(F.col("exported_at"), last)
-        merge_updates(table, updates.where(in_batch), label)
+        rows = updates.where((F.col("exported_at") >= moment(first)) & up_to_day(F.col("exported_at"), last))
+        if len(nights) >= batches:
+            merge_updates(table, rows, label)
+            continue
+        for low, high in _even_ranges(batch[0].first_id, batch[0].last_id + 1, -(-batches // len(nights))):
+            merge_updates(table, rows.where(F.col("update_id").between(low, high - 1)), f"{label}_{low}_{high}")
+
+
+def _even_ranges(start: int, end: int, parts: int) -> list[tuple[int, int]]:
+    """A half-open range cut into ``parts`` of nearly equal length, or into fewer if it is too short."""
+    return list(pairwise(sorted({end - (end - start) * part // parts for part in range(parts + 1)})))
 
 
 def overdue_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -81,8 +97,9 @@ def refresh_overdue(table: KeyedTable, book: LoanBook, loaded_since: date) -> Da
     """Bring ``table`` up to date for the loans with a payment loaded at or after ``loaded_since``.
 
     A late payment changes instalments long past, so those loans are worked out again in full; no other loan is.
-    Returns the instalments that were ``added``, ``removed`` or ``changed``, with their old and new shortfalls.
-    Repeating a refresh finds no difference and writes nothing. A changed schedule or closing alone isn't noticed.
+    Returns the instalments that were ``added``, ``removed`` or ``changed``, with their old and new shortfalls,
+    and adds them to the :func:`recorded_changes`. Repeating a refresh finds no difference and writes nothing. A changed
+    schedule or closing alone isn't noticed.
     """
     arrived = book.payments.where((F.col("loaded_at") >= moment(loaded_since)) & F.col("order_id").isNotNull())
     touched = Lookup(arrived.select("order_id").distinct(), "order_id")
@@ -99,14 +116,20 @@ def refresh_overdue(table: KeyedTable, book: LoanBook, loaded_since: date) -> Da
     old, new = F.col("old"), F.col("new")
     stored, current = states(touched.join(table.read(), "left_semi"), "old"), states(overdue(affected), "new")
     differences = materialize(stored.join(current, list(INSTALMENT), "full").where(~old.eqNullSafe(new)))
-    if not differences.isEmpty():
-        upserts = differences.where(new.isNotNull()).select(*INSTALMENT, "new.*")
-        table.merge(f"refresh-{len(table.labels())}", upserts, deleted=differences.where(new.isNull()))
-
     # An instalment that was only renumbered is stored anew, but there is nothing to report about it.
-    return differences.where(~old["shortfall"].eqNullSafe(new["shortfall"])).select(
+    changes = differences.where(~old["shortfall"].eqNullSafe(new["shortfall"])).select(
         *INSTALMENT,
         F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_kind"),
         old["shortfall"].alias("old_shortfall"),
         new["shortfall"].alias("new_shortfall"),
     )
+    if not differences.isEmpty():
+        number, upserts = len(table.labels()), differences.where(new.isNotNull()).select(*INSTALMENT, "new.*")
+        folders.publish_batch(changes, f"{table.path}/_log/changes", number)
+        table.merge(f"refresh-{number}", upserts, deleted=differences.where(new.isNull()))
+    return changes
+
+
+def recorded_changes(table: KeyedTable) -> DataFrame:
+    """What every :func:`refresh_overdue` of ``table`` has reported so far."""
+    return folders.read_batches(table.spark, f"{table.path}/_log/changes", StructType.fromDDL(CHANGES_SCHEMA))

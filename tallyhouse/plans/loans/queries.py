@@ -1,6 +1,7 @@
 """The loan analyses, ready to run on a data folder with the ``loan_*`` tables.
 
-A query that writes tables on its way puts them in the new folder ``output``, by default on shared storage.
+A query that writes tables on its way puts them in the folder ``output``, by default a new one on shared storage. Run
+again on the same ``output``, it finishes what is left and gives the same result.
 """
 
 from datetime import date
@@ -18,13 +19,16 @@ from tallyhouse.plans.loans import (
     repairs,
     repayment,
     reports,
+    reversals,
     risk,
     trends,
 )
 from tallyhouse.plans.loans.book import LoanBook, Repayments, assessed, overdue, paid_as_of, shortfalls
+from tallyhouse.sources.archives import restored
 from tallyhouse.sources.delimited import infer_column_types
+from tallyhouse.sources.reports import ReportFolder, keep
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import materialize, scratch_folder, store
+from tallyhouse.workspace import materialize, scratch_folder
 
 BOOKS_OPENED = date(2022, 6, 1)
 FORECAST_FROM = date(2022, 11, 1)
@@ -62,29 +66,27 @@ def _unit_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loan_unit_reports")
 
 
-def _restored_exports(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "loan-exports")
-    exports.restore_exports(read_table(spark, data_dir, "loan_files"), folder)
-    return folder
+def _restored_exports(spark: SparkSession, data_dir: str, output: str) -> str:
+    return restored(spark, data_dir, "loan_files", output, exports.restore_exports)
 
 
 def loan_arrears_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole job from the offices' CSV exports to the daily trend of overdue instalments."""
-    folder = _restored_exports(spark, data_dir)
-    return reports.arrears_report(spark, folder, AS_OF, output or scratch_folder(spark, "loan-report"))
+    output = output or scratch_folder(spark, "loan-report")
+    return reports.arrears_report(spark, _restored_exports(spark, data_dir, output), AS_OF, output)
 
 
 def loan_folder_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The offices' CSV exports loaded into three typed tables, shown as one list; bad lines are quarantined."""
-    folder = _restored_exports(spark, data_dir)
-    tables = exports.load_exports(spark, folder, output or scratch_folder(spark, "loan-tables"))
+    output = output or scratch_folder(spark, "loan-tables")
+    tables = exports.load_exports(spark, _restored_exports(spark, data_dir, output), output)
     return repairs.as_events(tables).select("folder", *repairs.EVENT_COLUMNS)
 
 
 def loan_export_rejections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many lines of each office's exports are rejected, and why."""
     output = output or scratch_folder(spark, "loan-tables")
-    exports.load_exports(spark, _restored_exports(spark, data_dir), output)
+    exports.load_exports(spark, _restored_exports(spark, data_dir, output), output)
     return exports.rejection_counts(spark, output)
 
 
@@ -113,7 +115,22 @@ def loan_overdue_refresh(spark: SparkSession, data_dir: str, output: str | None
     output = output or scratch_folder(spark, "loan-tables")
     table = maintenance.overdue_table(spark, f"{output}/overdue")
     maintenance.seed_overdue(table, book, LAST_REFRESH)
-    return maintenance.refresh_overdue(table, book, LAST_REFRESH)
+    maintenance.refresh_overdue(table, book, LAST_REFRESH)
+    return maintenance.recorded_changes(table)
+
+
+def loan_payment_reversals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether each negative payment reverses another. Also writes the payments and arrears without such pairs."""
+    report = ReportFolder(spark, output or scratch_folder(spark, "reversals"), data_dir)
+    journal = read_table(spark, data_dir, "loan_payment_journal")
+    payments = report.table("booked_payments", lambda: reversals.booked_payments(journal))
+    paired = report.table("reversals", lambda: reversals.pair_reversals(payments))
+    cleared = report.table("cleared_payments", lambda: reversals.cleared_payments(payments, paired))
+    orders, plan = (read_table(spark, data_dir, name) for name in ("loan_orders", "loan_plan"))
+    book = LoanBook(orders=orders, plan=plan, payments=cleared).through(AS_OF)
+    wanted = ["order_id", "plan_at", "shortfall"]
+    report.table("cleared_overdue", lambda: assessed(book).where("is_overdue").select(*wanted))
+    return paired
 
 
 def loan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +147,7 @@ def loan_reported_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_plan_rescale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The schedule, written as a new table, with the reported loans' totals turned from cents into money."""
     repaired = repairs.rescale_plan(read_table(spark, data_dir, "loan_plan"), _unit_reports(spark, data_dir))
-    return store(repaired, "loan_plan", output)
+    return keep(repaired, "loan_plan", output, data_dir)
 
 
 def loan_unit_error_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +168,7 @@ def loan_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_overdue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The written table of overdue instalments."""
-    return store(_overdue(spark, data_dir), "overdue", output)
+    return keep(_overdue(spark, data_dir), "overdue", output, data_dir)
 
 
 def loan_overdue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +276,11 @@ def loan_closing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return repayment.closing_patterns(read_book(spark, data_dir))
 
 
+def loan_repayment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a loan is scheduled and paid by each tenth of its term, and how often in one payment."""
+    return repayment.repayment_profile(read_book(spark, data_dir), AS_OF)
+
+
 def loan_cure_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each overdue instalment took to be made good, or has stood unpaid."""
     book = _book_to_date(spark, data_dir)
@@ -277,5 +299,5 @@ def loan_paying_loans_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_overdue_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The learned risk that each instalment due from 1 November 2022 is overdue, beside what happened."""
-    output = output or scratch_folder(spark, "risk")
-    return risk.forecast(read_book(spark, data_dir), FORECAST_FROM, AS_OF, f"{output}/model")
+    report = ReportFolder(spark, output or scratch_folder(spark, "risk"), data_dir)
+    return risk.forecast(read_book(spark, data_dir), FORECAST_FROM, AS_OF, f"{report.path}/model")

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_filled
-from tallyhouse.functions.dates import day_of, on_day
+from tallyhouse.functions.columns import all_filled, or_zero
+from tallyhouse.functions.dates import day_of, on_day, up_to_day
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators import series
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.sketches import rolling_distinct
-from tallyhouse.plans.loans.book import LoanBook, due_by
+from tallyhouse.plans.loans.book import LoanBook, daily_plan, due_by
 
 
 def paying_loans(payments: DataFrame, days: int = 30) -> DataFrame:
@@ -50,6 +51,57 @@ def closing_patterns(book: LoanBook) -> DataFrame:
     )
 
 
+def repayment_profile(book: LoanBook, as_of: date, stages: int = 10) -> DataFrame:
+    """By ``term_months`` and ``stage`` of the term: how much of their total loans were to pay by then, and paid.
+
+    It covers the loans whose schedule ended by ``as_of``. A term has ``stages`` equal parts, and one more stage holds
+    what came after it. ``lump_loans`` counts the loans with a payment in that very stage that alone covers the total.
+    """
+    schedule = daily_plan(book.plan)
+    ends = schedule.groupBy("order_id").agg(F.max("day").alias("last_day"), F.max("due").alias("total"))
+    loans = (
+        book.orders.select("order_id", day_of("put_at").alias("put_on"))
+        .join(ends, "order_id")
+        .withColumn("term", F.datediff("last_day", "put_on"))
+        .where((F.col("term") > 0) & (F.col("total") > 0) & (F.col("last_day") <= on_day(as_of)))
+    )
+    payments = (
+        book.payments.where(all_filled(["order_id", "paid_sum"]) & up_to_day(F.col("paid_at"), as_of))
+        .groupBy("order_id", day_of("paid_at").alias("day"))
+        .agg(F.sum("paid_sum").alias("paid"), F.max("paid_sum").alias("largest"))
+    )
+
+    def rounded_up(dividend: Column, divisor: Column) -> Column:
+        return F.call_function("div", dividend + divisor - 1, divisor).cast("int")
+
+    def mean_share(amount: str) -> Column:
+        return F.avg(or_zero(amount).cast("double") / F.col("total").cast("double"))
+
+    unbounded = rounded_up(stages * F.datediff("day", "put_on"), F.col("term"))
+    own_stage = F.greatest(F.least(unbounded, F.lit(stages + 1)), F.lit(1))
+    loan, reached = ["order_id", "term", "total"], F.col("own_stage") <= F.col("stage")
+    return (
+        union_all([schedule, payments])
+        .join(loans, "order_id")
+        .groupBy(*loan, own_stage.alias("own_stage"))
+        .agg(F.max("due").alias("due"), F.sum("paid").alias("paid"), F.max("largest").alias("largest"))
+        .withColumn("stage", F.explode(F.sequence(F.lit(1), F.lit(stages + 1))))
+        .groupBy(*loan, "stage")
+        .agg(
+            F.max(F.when(reached, F.col("due"))).alias("due"),
+            F.sum(F.when(reached, F.col("paid"))).alias("paid"),
+            F.max(F.when(F.col("own_stage") == F.col("stage"), F.col("largest"))).alias("largest"),
+        )
+        .groupBy(rounded_up(F.col("term"), F.lit(30)).alias("term_months"), "stage")
+        .agg(
+            F.count("*").alias("loans"),
+            mean_share("due").alias("scheduled_share"),
+            mean_share("paid").alias("paid_share"),
+            F.count_if(F.col("largest") >= F.col("total")).alias("lump_loans"),
+        )
+    )
+
+
 def cure_times(assessed: DataFrame, book: LoanBook, as_of: date) -> DataFrame:
     """For each overdue instalment, never-paying loans included, the first later day on which it was covered.
 

@@ -18,7 +18,9 @@ def arrears_report(spark: SparkSession, folder: str, as_of: date, output: str) -
     and ``peak_drilldown``. Only the trend and its peak stop at ``as_of``; the rest includes future instalments.
     """
     report = ReportFolder(spark, output, folder, as_of)
-    loaded = report.group(exports.TABLE_NAMES, lambda: exports.typed_tables(exports.scan_exports(spark.read, folder)))
+    loaded = report.group(
+        exports.TABLE_NAMES, lambda: exports.typed_tables(exports.scan_exports(spark.read, folder), folder)
+    )
     orders, plan, payments = (loaded[name].drop("folder") for name in ("orders", "plan", "payments"))
     # An export may list a loan twice; its latest times and largest sum stand.
     latest = [F.max(name).alias(name) for name in orders.drop("order_id").columns]
@@ -32,7 +34,9 @@ def arrears_report(spark: SparkSession, folder: str, as_of: date, output: str) -
             "key_audit": lambda: repairs.audit_keys(orders, plan, payments),
             "shortfall_stats": lambda: arrears.shortfall_stats(late),
             "first_overdue": lambda: arrears.first_overdue(late),
-            "consecutive_overdue": lambda: arrears.consecutive_overdue(arrears.overdue_runs(late)),
+            "consecutive_overdue": lambda: arrears.consecutive_overdue(
+                arrears.overdue_runs(late, book.has_long_schedule)
+            ),
             "daily_trend": lambda: trends.smoothed(trends.daily_arrears(late, as_of)),
             "overdue_counts": lambda: arrears.overdue_counts(late),
             "shortfall_histogram": lambda: arrears.shortfall_histogram(late),

@@ -17,6 +17,7 @@ from tallyhouse.functions.dates import days_since
 from tallyhouse.operators import series
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.loans.book import LoanBook, assessed
+from tallyhouse.sources.folders import publish_folder
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.workspace import materialize
 
@@ -123,7 +124,10 @@ def _with_features(df: DataFrame) -> DataFrame:
 
 
 def forecast(book: LoanBook, first_day: date, last_day: date, model_path: str) -> DataFrame:
-    """Train on the instalments due before ``first_day``, save the model, and score those due through ``last_day``."""
+    """Train on the instalments due before ``first_day``, save the model, and score those due through ``last_day``.
+
+    A model that an earlier run finished at ``model_path`` is used as it is.
+    """
     cases = materialize(forecast_cases(book, first_day, last_day))
-    train(cases, model_path)
+    publish_folder(cases.sparkSession, str(model_path), lambda folder: train(cases, folder))
     return score(cases, model_path)

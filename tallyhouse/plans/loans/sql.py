@@ -397,3 +397,58 @@ SELECT CASE sign(closed_at::DATE - last_due) WHEN -1 THEN 'early' WHEN 0 THEN 'o
 FROM loan_orders LEFT JOIN schedules USING (order_id) LEFT JOIN receipts USING (order_id)
 WHERE closed_at IS NOT NULL GROUP BY ALL
 """
+
+REPAYMENT_PROFILE_SQL = f"""
+WITH loans AS (
+    SELECT order_id, put_at::DATE AS put_on, max(plan_at)::DATE - put_at::DATE AS term, max(plan_sum_total) AS total
+    FROM loan_orders JOIN loan_plan USING (order_id)
+    WHERE plan_at IS NOT NULL AND plan_sum_total IS NOT NULL
+    GROUP BY order_id, put_at HAVING term > 0 AND total > 0 AND max(plan_at)::DATE <= {_AS_OF}
+), entries AS (
+    SELECT order_id, plan_at::DATE AS day, plan_sum_total AS due FROM loan_plan WHERE plan_at IS NOT NULL
+    UNION ALL BY NAME
+    SELECT order_id, paid_at::DATE AS day, paid_sum AS paid FROM loan_payments WHERE paid_at::DATE <= {_AS_OF}
+), staged AS (
+    SELECT *, greatest(1, least(11, ceil(10 * (day - put_on) / term))) AS own FROM entries JOIN loans USING (order_id)
+), per_loan AS (
+    SELECT order_id, ceil(term / 30)::INT AS term_months, stage::INT AS stage,
+           coalesce(max(due) FILTER (own <= stage), 0) / total AS scheduled,
+           coalesce(sum(paid) FILTER (own <= stage), 0) / total AS paid,
+           count(*) FILTER (own = stage AND staged.paid >= total) AS lumps
+    FROM staged, range(1, 12) AS stages(stage) GROUP BY order_id, term, total, stages.stage
+)
+SELECT term_months, stage, count(*) AS loans, avg(scheduled) AS scheduled_share, avg(paid) AS paid_share,
+       count(*) FILTER (lumps > 0) AS lump_loans
+FROM per_loan GROUP BY term_months, stage
+"""
+
+_REVERSALS = """booked AS (
+    SELECT DISTINCT * FROM loan_payment_journal
+), compared AS (
+    SELECT r.*, o.payment_id AS original_id, o.paid_at AS original_at,
+           coalesce(o.order_id = r.order_id AND o.paid_sum = -r.paid_sum AND o.paid_at <= r.paid_at, false) AS fits
+    FROM booked r LEFT JOIN booked o ON o.payment_id = r.reverses_id WHERE r.paid_sum < 0
+), reversals AS (
+    SELECT *, CASE WHEN reverses_id IS NULL THEN 'no_reference' WHEN original_id IS NULL THEN 'unknown'
+                   WHEN NOT fits THEN 'mismatch'
+                   WHEN row_number() OVER (PARTITION BY reverses_id, fits ORDER BY paid_at, payment_id) > 1
+                   THEN 'already_reversed' ELSE 'paired' END AS verdict
+    FROM compared
+), cleared AS (
+    SELECT * FROM booked
+    WHERE payment_id NOT IN (SELECT unnest([payment_id, reverses_id]) FROM reversals WHERE verdict = 'paired')
+)"""
+
+PAYMENT_REVERSALS_SQL = f"""WITH {_REVERSALS}
+SELECT payment_id, order_id, paid_at, paid_sum, reverses_id, verdict,
+       if(verdict = 'paired', original_at, NULL) AS original_paid_at,
+       (paid_at::DATE - original_paid_at::DATE)::INT AS days_to_reversal
+FROM reversals
+"""
+
+CLEARED_PAYMENTS_SQL = f"WITH {_REVERSALS} SELECT * FROM cleared"
+
+OVERDUE_WHEN_CLEARED_SQL = f"""WITH {_REVERSALS}, {_arrears(payments="cleared")}
+SELECT order_id, plan_at, shortfall FROM paid LEFT JOIN loan_orders USING (order_id)
+WHERE shortfall > 0.01 AND (closed_at IS NULL OR plan_at <= closed_at) AND plan_at::DATE <= {_AS_OF}
+"""

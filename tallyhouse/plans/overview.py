@@ -1,9 +1,12 @@
-"""A first look at a data folder or a folder of CSV files."""
+"""A first look at the tables and the archived CSV files of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.quality import overview
-from tallyhouse.sources.delimited import read_csv_folder
+from tallyhouse.sources import delimited
 from tallyhouse.sources.tables import read_table
 
 MAIN_TABLES = ("loan_orders", "loan_plan", "loan_payments", "ledger_rows", "track_catalog")
@@ -14,12 +17,15 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview({name: read_table(spark, data_dir, name) for name in MAIN_TABLES})
 
 
-def csv_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """Shape, inferred column types and missing values of each CSV file in an unfamiliar folder."""
-    tables = read_csv_folder(spark, folder)
-    if not tables:
-        raise FileNotFoundError(f"no .csv file in {folder}")
-    return overview(tables)
+def csv_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five records of every archived loan and track file, cell by cell, before any typing or repair."""
+
+    def preview(name: str, fields_of: Callable[[Column], Column]) -> DataFrame:
+        files = read_table(spark, data_dir, name)
+        named = files.select(F.lit(name).alias("table_name"), "file_id", "file_name", "file_text")
+        return delimited.first_records(named, "file_text", fields_of)
+
+    return preview("loan_files", delimited.plain_fields).union(preview("track_files", delimited.quoted_fields))
 
 
 TABLE_OVERVIEW_SQL = " UNION ALL ".join(
@@ -34,3 +40,30 @@ TABLE_OVERVIEW_SQL = " UNION ALL ".join(
     """
     for name in MAIN_TABLES
 )
+
+_FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
+
+FILE_PREVIEW_SQL = rf"""
+WITH files AS (
+    SELECT table_name, file_id, file_name,
+           string_split_regex(regexp_replace(file_text, '^' || chr(65279), ''), '\r?\n') AS lines
+    FROM (SELECT 'loan_files' AS table_name, * FROM loan_files
+          UNION ALL BY NAME SELECT 'track_files' AS table_name, * FROM track_files)
+), file_lines AS (
+    SELECT * EXCLUDE lines, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files
+), file_fields AS (
+    SELECT *, CASE WHEN table_name = 'loan_files' THEN string_split(line, ',')
+                   WHEN len(string_split(line, '"')) % 2 = 1 AND regexp_full_match(line || ',', '({_FIELD},)+')
+                   THEN [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+                         FOR f IN regexp_extract_all(line || ',', '{_FIELD},', 1)] END AS fields
+    FROM file_lines WHERE line <> ''
+), records AS (
+    SELECT r.*, h.fields AS names,
+           row_number() OVER (PARTITION BY table_name, file_id ORDER BY r.line_no)::INT AS record_no
+    FROM file_fields r JOIN file_fields h USING (table_name, file_id)
+    WHERE h.line_no = 1 AND r.line_no > 1 AND len(r.fields) = len(h.fields)
+)
+SELECT table_name, file_id, file_name, record_no, generate_subscripts(fields, 1)::INT AS column_no,
+       unnest(names) AS column_name, nullif(unnest(fields), '') AS cell_text
+FROM records WHERE record_no <= 5
+"""

@@ -11,13 +11,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # Settings that suit these jobs. Any of them that the cluster sets itself is left alone.
-SESSION_DEFAULTS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+SESSION_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 def build_session(name: str = "tallyhouse") -> SparkSession:

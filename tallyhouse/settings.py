@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.tallyhouse.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tallyhouse.maxBroadcastBytes"
+MAX_BATCH_BYTES = "spark.tallyhouse.maxBatchBytes"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -18,6 +19,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that a stream takes in one batch; by default 64 MiB per shuffle partition."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(64 * 1024 * 1024 * shuffle_partitions(spark))))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,35 +1,95 @@
-"""Archive tables, which keep many small files as rows of Parquet, restored to folders for the file jobs."""
+"""Archive tables, which keep many small files as rows of Parquet, restored to folders for the file jobs.
+
+However large the archive and whatever it holds, no restored folder has more than about a thousand entries, and no
+name is longer than a file system allows.
+"""
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import column
 from tallyhouse.session import ship_with_tasks
 from tallyhouse.sources import folders
+from tallyhouse.sources.reports import ReportFolder
+from tallyhouse.sources.tables import read_table, table_path
 
 ship_with_tasks(__name__)
 
+# The table beside restored files that holds the texts which were too long to be names.
+LONG_NAMES = "long_names.parquet"
+
+_LONGEST_NAME = 160
+_FOLDER_ENTRIES = 1000
+
+
+def restored(
+    spark: SparkSession, data_dir: str, name: str, output: str, restore: Callable[[DataFrame, str], None]
+) -> str:
+    """The folder under ``output`` into which ``restore`` has written the table ``name`` of a data folder.
+
+    It is written once and appears whole, so a job that is run again meets the very files that it has seen before. An
+    ``output`` that was begun from another table is refused.
+    """
+    place = ReportFolder(spark, f"{output}/_restored", table_path(data_dir, name))
+    return place.folder(name, lambda folder: restore(read_table(spark, data_dir, name), folder))
+
+
+def subfolder(key: Column, n_keys: int) -> Column:
+    """A relative path that spreads ``n_keys`` values of ``key`` over as many levels of folders as they need."""
+    bucket = F.pmod(F.xxhash64(key), F.lit(n_keys // _FOLDER_ENTRIES + 1))
+    return F.replace(F.format_number(bucket, 0), F.lit(","), F.lit("k/"))
+
 
 def to_path_name(text: Column) -> Column:
     """Any text as one visible file or folder name that can't point outside its folder.
 
-    Ordinary names stay as they are. Others are URL-encoded, with ``~`` put before an empty or hidden one.
+    Ordinary names stay as they are. Others are URL-encoded, with ``~`` put before an empty or hidden one. Where that
+    is too long, the name is a digest; see :func:`record_long_names`.
     """
-    encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(encoded, r"\A(?=[._]|\z)", "~")
+    return F.when(_is_too_long(text), _digest(text)).otherwise(_encoded(text))
 
 
 def from_path_name(name: Column) -> Column:
-    """The text behind :func:`to_path_name`; a name that isn't validly encoded is taken as it is."""
+    """The text behind :func:`to_path_name`. A digest, or a name that isn't validly encoded, is taken as it is."""
     return F.coalesce(F.try_url_decode(F.regexp_replace(name, r"\A~", "")), name)
 
 
+def record_long_names(archive: DataFrame, name: str, folder: str) -> None:
+    """Keep the texts of column ``name`` that :func:`to_path_name` turns into digests, if any, in ``folder``."""
+    long_ones = archive.select(column(name).alias("full_name")).where(_is_too_long(F.col("full_name")))
+    if not long_ones.isEmpty():
+        folders.publish(long_ones.distinct(), f"{folder}/{LONG_NAMES}")
+
+
+def with_long_names(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """``df`` with the digests in column ``name`` replaced by the texts that ``folder`` has recorded for them."""
+    spark = df.sparkSession
+    if not folders.exists(spark, f"{folder}/{LONG_NAMES}"):
+        return df
+    recorded = spark.read.parquet(f"{folder}/{LONG_NAMES}")
+    joined = df.join(recorded, column(name) == _digest(recorded["full_name"]), "left")
+    return joined.withColumn(name, F.coalesce("full_name", column(name))).drop("full_name")
+
+
+def _encoded(text: Column) -> Column:
+    return F.regexp_replace(F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A")), r"\A(?=[._]|\z)", "~")
+
+
+def _is_too_long(text: Column) -> Column:
+    return F.length(_encoded(text)) > _LONGEST_NAME
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(text, 256)
+
+
 def restore_files(archive: DataFrame, path: Column, content: Column, folder: str) -> None:
     """Write each row's ``content`` as the file ``path`` under the new ``folder``, in parallel on the executors.
 

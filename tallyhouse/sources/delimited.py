@@ -4,7 +4,8 @@ Spark's CSV reader guesses at short lines and loose numbers, and doesn't say why
 load therefore reads plain lines, which lets Spark split large files, and checks the fields itself.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import cached_property
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tallyhouse.functions.numbers import INTEGER_PATTERN, is_decimal, is_integer
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.operators.sequences import running_totals
 from tallyhouse.sources import folders
-from tallyhouse.workspace import store
+from tallyhouse.workspace import materialize, store
 
 # One field as RFC 4180 writes it: in quotes with inner quotes doubled, or bare up to the next comma.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
@@ -40,7 +41,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
-    """Every ``line`` of the UTF-8 files under ``folder`` whose name matches ``pattern``, for :func:`parse_lines`."""
+    """Every ``line`` of the UTF-8 files under ``folder`` whose name matches ``pattern``, for :class:`ParsedLines`."""
     text = reader.text(str(folder), lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("path"),
@@ -49,37 +50,62 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str, pattern:
     )
 
 
-def parse_lines(lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``parse`` to :func:`scan_lines`, add ``line_no``, and drop headers and empty lines.
+class ParsedLines:
+    """The lines of :func:`scan_lines` after ``parse``, without headers and empty lines.
 
-    ``parse`` adds typed columns and says whether the line is ``accepted``; only the others keep their text. The
-    outcome is stored, so that the files are parsed once however many tables are cut from it.
+    ``parse`` adds typed columns and says whether the line is ``accepted``; only the others keep their text. The outcome
+    is stored by that verdict and the columns ``partition_by``, so the files are parsed once, and each table that is
+    cut from them reads only its own part.
     """
-    line = F.col("line")
-    without_last_byte = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
-    ordered = lines.withColumns(
-        {
-            "_order": F.monotonically_increasing_id(),
-            "line": F.when(line.endswith("\r"), without_last_byte).otherwise(line),
-        }
-    )
-    checked = parse(ordered).withColumn("accepted", F.col("accepted") & F.is_valid_utf8(line))
-    kept_text = F.when(~F.col("accepted") | (line == ""), F.make_valid_utf8(line))
-    parsed = store(checked.withColumn("line", kept_text), "lines")
-    parsed = parsed.withColumn("_split", F.unhex(F.md5(F.concat_ws("#", "path", "_split_start"))))
-
-    # One task reads a split from top to bottom, so its lines have consecutive ids.
-    splits = parsed.groupBy("path", "_split_start", "_split").agg(
-        F.max("_order").alias("last_id"), F.count("*").alias("lines")
-    )
-    counted = running_totals(splits, ["_split_start"], {"last_no": F.col("lines")}, by=["path"], split=False)
-    shifts = Lookup(counted.select("_split", (F.col("last_no") - F.col("last_id")).alias("_shift")), "_split")
-    return (
-        shifts.join(parsed, "inner")
-        .withColumn("line_no", F.col("_order") + F.col("_shift"))
-        .where((F.col("line_no") > 1) & ~line.eqNullSafe(""))
-        .drop("_split", "_split_start", "_order", "_shift")
-    )
+
+    def __init__(self, lines: DataFrame, parse: Callable[[DataFrame], DataFrame], partition_by: Sequence[str] = ()):
+        line = F.col("line")
+        without_last_byte = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+        ordered = lines.withColumns(
+            {
+                "_order": F.monotonically_increasing_id(),
+                "line": F.when(line.endswith("\r"), without_last_byte).otherwise(line),
+            }
+        )
+        checked = parse(ordered).withColumn("accepted", F.col("accepted") & F.is_valid_utf8(line) & (line != ""))
+        kept_text = F.when(~F.col("accepted"), F.make_valid_utf8(line))
+        self._lines = store(checked.withColumn("line", kept_text), "lines", ["accepted", *partition_by])
+        # One task reads a split from top to bottom, so its lines have consecutive ids.
+        splits = self._lines.groupBy("path", "_split_start").agg(
+            F.min("_order").alias("first_id"),
+            F.min_by("accepted", "_order").alias("first_accepted"),
+            F.count("*").alias("lines"),
+        )
+        self._splits = materialize(splits)
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        """The good lines, which aren't shuffled.
+
+        A header normally fails to parse and so isn't among them. Only the headers that do parse have to be looked up.
+        """
+        lines = self._lines.where("accepted").drop("line", "accepted")
+        headers = self._splits.where((F.col("_split_start") == 0) & F.col("first_accepted")).select("first_id")
+        return lines if headers.isEmpty() else Lookup(headers, "first_id").join(lines, "left_anti", on="_order")
+
+    def rejected(self) -> DataFrame:
+        """The bad lines with their ``line_no`` in their file."""
+        lines = self._lines.where(~F.col("accepted") & (F.col("line") != ""))
+        return self._numbered(lines, "line_no", per_file=True).where(F.col("line_no") > 1)
+
+    def accepted_in_order(self, name: str) -> DataFrame:
+        """The good lines with their number, as ``name``, among all lines of all files in the order of their paths."""
+        return self._numbered(self.accepted, name, per_file=False)
+
+    def _numbered(self, lines: DataFrame, name: str, per_file: bool) -> DataFrame:
+        """Number ``lines`` from one offset per split."""
+        order, split_key = ["path", "_split_start"], F.unhex(F.md5(F.concat_ws("#", "path", "_split_start")))
+        by = ["path"] if per_file else []
+        counted = running_totals(self._splits, order, {"through": F.col("lines")}, by, split=not per_file)
+        shift = F.col("through") - F.col("lines") + 1 - F.col("first_id")
+        shifts = Lookup(counted.select(split_key.alias("_split"), shift.alias("_shift")), "_split")
+        joined = shifts.join(lines.withColumn("_split", split_key), "inner")
+        return joined.withColumn(name, F.col("_order") + F.col("_shift")).drop("_split", "_shift")
 
 
 def plain_fields(line: Column) -> Column:
@@ -146,14 +172,44 @@ def rejection(fields: Column, schema: StructType) -> Column:
     return reason.otherwise("not UTF-8")
 
 
+def _first_line(text: str) -> Column:
+    """A whole file's first line without a byte-order mark; null if it is empty."""
+    return F.nullif(F.regexp_extract(text, "\\A\ufeff?([^\n]*?)(?:\r?\n|\\z)", 1), F.lit(""))
+
+
+def first_records(files: DataFrame, text: str, fields_of: Callable[[Column], Column], records: int = 5) -> DataFrame:
+    """The cells of the first ``records`` of whole CSV files held in the column ``text``, untyped, without a shuffle.
+
+    A record is a later non-empty line in which ``fields_of`` finds as many fields as in the header. Each cell comes
+    with the file's other columns, ``record_no``, ``column_no``, ``column_name`` and ``cell_text``, null if empty.
+    """
+
+    def take(found: Column, line: Column) -> Column:
+        is_record = (line != "") & (F.array_size(fields_of(line)) == F.array_size("header"))
+        return F.when((F.size(found) < records) & is_record, F.array_append(found, line)).otherwise(found)
+
+    carried = files.drop(text).columns
+    later_lines = F.split(F.get(F.split(text, "\n", 2), 1), "\r?\n")
+    headed = files.withColumn("header", _first_line(text)).withColumn("header", fields_of(F.col("header")))
+    found = F.aggregate(later_lines, F.array().cast("array<string>"), take)
+    lines = headed.select(*carried, "header", F.posexplode(found).alias("record", "line"))
+    cells = lines.select("*", F.posexplode(fields_of(F.col("line"))).alias("index", "cell"))
+    return cells.select(
+        *carried,
+        (F.col("record") + 1).alias("record_no"),
+        (F.col("index") + 1).alias("column_no"),
+        F.get("header", "index").alias("column_name"),
+        F.nullif(F.col("cell"), F.lit("")).alias("cell_text"),
+    )
+
+
 def split_records(files: DataFrame, text: str) -> DataFrame:
     """The records of whole unquoted CSV files held in the column ``text``, as ``header`` and ``fields``.
 
     A record is a later non-empty line with as many fields as the header. So that no file drops out, its other
     lines stay as rows with null ``fields``. The header of a file whose first line is empty is null.
     """
-    first_line = F.regexp_extract(text, "\\A\ufeff?([^\n]*?)(?:\r?\n|\\z)", 1)
-    headed = files.withColumn("header", plain_fields(F.nullif(first_line, F.lit(""))))
+    headed = files.withColumn("header", plain_fields(_first_line(text)))
     carried = [name for name in headed.columns if name != text]
     lines = headed.select(*carried, F.posexplode(F.split(text, "\r?\n")).alias("_index", "_line"))
     same_width = F.size("fields") == F.coalesce(F.array_size("header"), F.lit(1))

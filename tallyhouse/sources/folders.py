@@ -5,8 +5,10 @@ system that renames a folder in one step, such as HDFS or a POSIX mount.
 """
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.tables import empty_table
@@ -23,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file, or of all files in the folder, at ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in full, with its file system's scheme."""
     system, location = _locate(spark, path)
@@ -53,17 +61,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Unless the folder ``path`` is there already, let ``write`` make a new one and rename that to ``path``."""
+    if not exists(spark, path):
+        staging = f"{path.rstrip('/').rpartition('/')[0] or '.'}/_staging-{uuid.uuid4().hex}"
+        write(staging)
+        move(spark, staging, path)
+
+
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the Parquet table ``path`` unless that is there already, and return the table.
 
     Repeating the call after a stop is therefore safe.
     """
-    spark = df.sparkSession
-    if not exists(spark, path):
-        staging = f"{path.rstrip('/').rpartition('/')[0] or '.'}/_staging-{uuid.uuid4().hex}"
-        df.write.parquet(staging)
-        move(spark, staging, path)
-    return spark.read.schema(df.schema).parquet(path)
+    publish_folder(df.sparkSession, path, df.write.parquet)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -76,3 +88,28 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
     if not children(spark, table):
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(table).drop("batch")
+
+
+def publish_batch_by_day(df: DataFrame, table: str, day: str, batch_id: int) -> None:
+    """Like :func:`publish_batch`, for a table that is partitioned by the date column ``day`` first.
+
+    The days appear one by one, so a batch is only whole once the call has returned.
+    """
+    spark, staging = df.sparkSession, f"{table}/_staging/{uuid.uuid4().hex}"
+    df.hint("rebalance", day).write.parquet(staging, partitionBy=day)
+    for partition in children(spark, staging):
+        if not exists(spark, target := f"{table}/{partition}/batch={batch_id}"):
+            make_folder(spark, f"{table}/{partition}")
+            move(spark, f"{staging}/{partition}", target)
+
+
+def read_days(
+    spark: SparkSession, table: str, schema: StructType, day: str, days: Iterable[str], before_batch: int
+) -> DataFrame:
+    """The ``schema`` columns of what :func:`publish_batch_by_day` has appended for some ``days`` in earlier batches."""
+    partitions = sorted({f"{day}={each}" for each in days}.intersection(children(spark, table)))
+    if not partitions:
+        return empty_table(spark, schema)
+    reader = spark.read.schema(StructType([*schema]).add("batch", "long")).option("basePath", table)
+    stored = reader.parquet(*[f"{table}/{partition}" for partition in partitions])
+    return stored.where(F.col("batch") < before_batch).select(*schema.names)

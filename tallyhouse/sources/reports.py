@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import run_together
 from tallyhouse.sources import folders
+from tallyhouse.workspace import store
 
 
 class ReportFolder:
@@ -34,6 +35,11 @@ class ReportFolder:
             return self.spark.read.parquet(path)
         return folders.publish(build(), path)
 
+    def folder(self, name: str, write: Callable[[str], None]) -> str:
+        """The path of the subfolder ``name``; ``write`` is called to fill a new folder only if it isn't there yet."""
+        folders.publish_folder(self.spark, f"{self.path}/{name}", write)
+        return f"{self.path}/{name}"
+
     def tables(self, builds: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Like :meth:`table` for several tables that don't depend on each other, written side by side."""
         stored = run_together(self.spark, [partial(self.table, name, build) for name, build in builds.items()])
@@ -46,6 +52,14 @@ class ReportFolder:
         return self.tables({name: partial(built.get, name) for name in names})
 
 
+def keep(df: DataFrame, name: str, output: str | None, source: str) -> DataFrame:
+    """Store ``df``, which comes from the files at ``source``, as the table ``name`` of the report folder ``output``.
+
+    Without an ``output`` it goes to a new folder on shared storage.
+    """
+    return ReportFolder(df.sparkSession, output, source).table(name, lambda: df) if output else store(df, name)
+
+
 def _signature(spark: SparkSession, source: str, options: object, ignored: str) -> str:
     """A digest of the options and of the source files' names, sizes and times. No file is opened."""
     files = spark.read.format("binaryFile").load(str(source), recursiveFileLookup=True)

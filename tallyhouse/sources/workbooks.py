@@ -15,6 +15,7 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.columns import columns
@@ -46,21 +47,27 @@ _DAMAGE = (
 Cell = tuple[str, bool]
 
 
-def scan_workbooks(files: DataFrame, schema: StructType, headers: Mapping[str, str] | None = None) -> DataFrame:
+def scan_workbooks(
+    files: DataFrame, schema: StructType, headers: Mapping[str, str] | None = None, extras: bool = False
+) -> DataFrame:
     """The rows of the first tab of every workbook in the binary column ``content`` of ``files``.
 
     Row 1 names the columns, in any order; ``headers`` gives those headed otherwise than in ``schema``. Each
     later row with a cell under them comes with its own ``row_no`` and the other columns of ``files``. A cell
     that doesn't fit its column's type is null.
 
+    With ``extras``, a workbook's other columns that have any cell are read too, from left to right, as the arrays
+    ``extra_names`` and ``extra_cells``. One without a header is named like ``Unnamed: 8``, counting from 0.
+
     Every file also gives one receipt, a row without a ``row_no``. Its ``problem`` says why the file is
     unreadable, in which case there are no other rows, and is null otherwise.
     """
     wanted = [(headers or {}).get(name, name) for name in schema.names]
     carried = files.drop("content")
     cell_columns = "row_no int, problem string, _texts array<string>, _numeric array<boolean>"
-    cell_types = [pa.int32(), pa.string(), pa.list_(pa.string()), pa.list_(pa.bool_())]
-    unpacked = StructType([*carried.schema, *StructType.fromDDL(cell_columns)])
+    extra_columns = ["extra_names", "extra_cells"] if extras else []
+    cell_fields = StructType.fromDDL(cell_columns + "".join(f", {name} array<string>" for name in extra_columns))
+    cell_types, unpacked = to_arrow_schema(cell_fields).types, StructType([*carried.schema, *cell_fields])
     names = unpacked.names
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,9 +75,10 @@ def scan_workbooks(files: DataFrame, schema: StructType, headers: Mapping[str, s
             described = batch.drop_columns("content")
             for index, content in enumerate(batch["content"]):
                 try:
-                    rows = [(None, None, None, None), *_table_rows(content.as_py() or b"", wanted)]
+                    problem, rows = None, list(_table_rows(content.as_py() or b"", wanted, extras))
                 except _DAMAGE as error:
-                    rows = [(None, f"{type(error).__name__}: {error}", None, None)]
+                    problem, rows = f"{type(error).__name__}: {error}", []
+                rows.append((None, problem, None, None, None, None))
                 cells = [pa.array(values, kind) for values, kind in zip(zip(*rows), cell_types)]
                 yield pa.record_batch([*[pa.repeat(c[index], len(rows)) for c in described.columns], *cells], names)
 
@@ -78,7 +86,8 @@ def scan_workbooks(files: DataFrame, schema: StructType, headers: Mapping[str, s
         _typed(F.get("_texts", index), F.get("_numeric", index), field).alias(field.name)
         for index, field in enumerate(schema)
     ]
-    return files.mapInArrow(unpack, unpacked).select(*columns(carried.columns), "row_no", "problem", *typed)
+    read = files.mapInArrow(unpack, unpacked)
+    return read.select(*columns(carried.columns), "row_no", "problem", *typed, *extra_columns)
 
 
 def _typed(text: Column, is_numeric: Column, field: StructField) -> Column:
@@ -100,18 +109,23 @@ def _typed(text: Column, is_numeric: Column, field: StructField) -> Column:
     raise TypeError(f"can't read {field.name} of type {kind} from a workbook")
 
 
-def _table_rows(content: bytes, wanted: Sequence[str]) -> Iterator[tuple]:
-    """``(row_no, None, texts, numeric flags)`` for each row with a cell under the ``wanted`` headers."""
+def _table_rows(content: bytes, wanted: Sequence[str], extras: bool) -> Iterator[tuple]:
+    """``(row_no, None, texts, numeric flags, extra names, extra texts)`` for each row with a cell that is read."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         rows = _first_tab(archive)
         row_no, header = next(rows, (1, {}))
         places = {text: place for place, (text, _) in sorted(header.items(), reverse=True) if row_no == 1}
         if missing := [name for name in wanted if name not in places]:
             raise ValueError(f"no column headed {', '.join(missing)}")
+        standard, others = [places[name] for name in wanted], []
+        if extras:
+            rows = list(rows)
+            others = sorted({place for _, cells in rows for place in cells}.difference(standard))
+        names = [header[place][0] if place in header else f"Unnamed: {place - 1}" for place in others]
         for row_no, cells in rows:
-            texts, numeric = zip(*[cells.get(places[name], (None, False)) for name in wanted])
+            texts, numeric = zip(*[cells.get(place, (None, False)) for place in standard + others])
             if any(texts):
-                yield row_no, None, texts, numeric
+                yield row_no, None, texts[: len(standard)], numeric[: len(standard)], names, texts[len(standard) :]
 
 
 def _first_tab(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, Cell]]]:

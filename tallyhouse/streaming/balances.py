@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.functions.dates import up_to_day
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import Lookup, union_all
 from tallyhouse.plans.loans.book import TOLERANCE, due_by
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.streaming.runner import drain
-from tallyhouse.workspace import materialize, store
+from tallyhouse.workspace import store
 
 BALANCES_SCHEMA = (
     "order_id bigint, payments bigint, paid decimal(28,2), last_paid_at timestamp_ntz, "
@@ -42,23 +42,29 @@ def update_balances(
 ) -> KeyedTable:
     """Apply the newly arrived payments to the :func:`balances_table` under ``output``, and return it.
 
-    Every payment made by ``as_of`` counts, however late and however often it arrives. The stream's state is one row
-    of sums per loan, and a batch writes only the loans that it changed. Other :func:`loan_terms` or another
-    ``as_of`` therefore need a new ``output``.
+    Every payment made by ``as_of`` counts, however late and however often it arrives. A batch is summed on its own and
+    added to the stored rows of its loans, so the table is the only state. Other loans aren't written again, which is
+    why other :func:`loan_terms` or another ``as_of`` need a new ``output``.
     """
     table = balances_table(feed.sparkSession, output)
-    sums = (
-        feed.where(F.col("order_id").isNotNull() & up_to_day(F.col("paid_at"), as_of))
-        .groupBy("order_id")
-        .agg(F.count("*").alias("payments"), total("paid_sum").alias("paid"), F.max("paid_at").alias("last_paid_at"))
-    )
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        # Spark commits the state only once the batch has been read, which a repeated merge wouldn't do.
-        balances = materialize(changed).join(terms, "order_id", "left").withColumn("due", or_zero("due"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("order_id").agg(
+            F.count("*").alias("payments"), total("paid_sum").alias("paid"), F.max("paid_at").alias("last_paid_at")
+        )
+        paying = Lookup(sums, "order_id")
+        known = paying.join(union_all([table.read().select(*sums.columns), terms]), "left_semi")
+        per_loan = union_all([paying.rows, known]).groupBy("order_id")
+        balances = per_loan.agg(
+            F.sum("payments").alias("payments"),
+            total("paid").alias("paid"),
+            F.max("last_paid_at").alias("last_paid_at"),
+            or_zero(F.max("due")).alias("due"),
+            F.max("closed_at").alias("closed_at"),
+        )
         balance = F.col("due") - F.col("paid")
         in_arrears = (balance > tolerance) & F.col("closed_at").isNull()
         table.merge(f"batch-{batch_id}", balances.withColumns({"balance": balance, "in_arrears": in_arrears}))
 
-    drain(sums, output, handle, mode="update")
+    drain(feed.where(F.col("order_id").isNotNull() & up_to_day(F.col("paid_at"), as_of)), output, handle)
     return table

@@ -1,36 +1,36 @@
 """The streaming jobs, backfilled from the history in a data folder.
 
-The history is delivered to a new inbox in waves, and the job is started again from its checkpoint after each. Its
-tables go to the new folder ``output``, by default on shared storage.
+The history is delivered to an inbox in waves, and the job is started again from its checkpoint after each. Inbox and
+tables lie in the folder ``output``, by default a new one on shared storage. Run again on the same ``output``, a query
+finishes what is left and gives the same result.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.ledger.inbox import restore_workbooks
 from tallyhouse.plans.loans.queries import AS_OF
-from tallyhouse.sources import folders
-from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.tables import read_table
 from tallyhouse.streaming import balances, takings, workbooks
-from tallyhouse.streaming.replay import in_waves
+from tallyhouse.streaming.replay import replay
 from tallyhouse.streaming.runner import payment_feed
 from tallyhouse.workspace import scratch_folder
 
 
-def _backfill_payments(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], KeyedTable]) -> DataFrame:
-    feed = scratch_folder(spark, "payment-feed")
-    for number, wave in enumerate(in_waves(read_table(spark, data_dir, "loan_payments"), "loaded_at")):
-        folders.publish(wave, f"{feed}/wave-{number}")
-        table = job(payment_feed(spark, feed))
-    return table.read()
+def _backfill_payments(spark: SparkSession, data_dir: str, output: str, job: Callable[[DataFrame], object]) -> None:
+    def write(payments: DataFrame, folder: str) -> None:
+        payments.write.parquet(folder, partitionBy="wave")
+
+    replay(spark, data_dir, "loan_payments", "loaded_at", output, write, lambda feed: job(payment_feed(spark, feed)))
 
 
 def stream_payment_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Daily takings from the payment feed, without redeliveries and with late rows set aside."""
     output = output or scratch_folder(spark, "takings")
-    return _backfill_payments(spark, data_dir, lambda feed: takings.update_daily_totals(feed, output))
+    _backfill_payments(spark, data_dir, output, lambda feed: takings.update_daily_totals(feed, output))
+    return takings.totals_table(spark, output).read()
 
 
 def stream_loan_balances(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,13 +38,19 @@ def stream_loan_balances(spark: SparkSession, data_dir: str, output: str | None
     orders, plan = (read_table(spark, data_dir, name) for name in ("loan_orders", "loan_plan"))
     terms = balances.loan_terms(orders, plan, AS_OF)
     output = output or scratch_folder(spark, "balances")
-    return _backfill_payments(spark, data_dir, lambda feed: balances.update_balances(feed, output, terms, AS_OF))
+    _backfill_payments(spark, data_dir, output, lambda feed: balances.update_balances(feed, output, terms, AS_OF))
+    return balances.balances_table(spark, output).read()
 
 
 def stream_ledger_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monthly revenue per branch as workbooks arrive, a re-sent workbook replacing the earlier one."""
-    inbox, output = scratch_folder(spark, "workbooks"), output or scratch_folder(spark, "branch-revenue")
-    for number, wave in enumerate(in_waves(read_table(spark, data_dir, "ledger_workbooks"), "file_id")):
-        restore_workbooks(wave, f"{inbox}/wave-{number}")
-        table = workbooks.update_branch_revenue(spark, inbox, output)
-    return workbooks.branch_revenue(table)
+    output = output or scratch_folder(spark, "branch-revenue")
+
+    def write(archive: DataFrame, folder: str) -> None:
+        restore_workbooks(archive, folder, under=F.concat(F.lit("wave="), "wave"))
+
+    def update(inbox: str) -> None:
+        workbooks.update_branch_revenue(spark, inbox, output)
+
+    replay(spark, data_dir, "ledger_workbooks", "file_id", output, write, update)
+    return workbooks.branch_revenue(workbooks.revenue_table(spark, output))

@@ -1,21 +1,61 @@
 """Feeding a stored table to a file stream in its original order, to backfill or rebuild a stream's tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import settings
 from tallyhouse.functions.columns import column
+from tallyhouse.sources import folders
+from tallyhouse.sources.archives import restored
+from tallyhouse.sources.tables import table_path
 
+_FEWEST_WAVES = 3
 
-def in_waves(df: DataFrame, arrival: str, waves: int = 3) -> Iterator[DataFrame]:
-    """All rows of ``df`` in ``waves`` parts of about equal size, in the order of the non-null ``arrival``."""
-    kind = df.schema[arrival].dataType
-    shares = [number / waves for number in range(1, waves)]
-    cuts = df.agg(F.approx_percentile(column(arrival), shares, 100).cast("array<string>")).first()[0] if shares else []
-    remaining = df
-    for cut in cuts or []:
-        has_arrived = column(arrival) <= F.lit(cut).cast(kind)
-        yield remaining.where(has_arrived)
-        remaining = df.where(~has_arrived)
-    yield remaining
+
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    arrival: str,
+    output: str,
+    write: Callable[[DataFrame, str], None],
+    job: Callable[[str], object],
+) -> None:
+    """Deliver the table ``name`` to an inbox under ``output`` in waves, and run ``job(inbox)`` after each.
+
+    The waves follow the non-null column ``arrival``, and there are enough of them that each is about one batch.
+    ``write(rows, folder)`` gets all rows once, and puts each under ``folder/wave=<its wave>``. A wave is delivered by
+    moving it, so a call that is repeated, after a stop or not, delivers nothing twice.
+    """
+
+    def write_waves(rows: DataFrame, folder: str) -> None:
+        waves = -(-folders.size(spark, table_path(data_dir, name)) // settings.max_batch_bytes(spark))
+        write(rows.withColumn("wave", _wave(rows, arrival, max(waves, _FEWEST_WAVES))), folder)
+
+    pending = restored(spark, data_dir, name, output, write_waves)
+    inbox = f"{pending}-delivered"
+    folders.make_folder(spark, inbox)
+    waiting = folders.children(spark, pending)
+    # Whatever lies beside the waves sorts before them, and so is there when the job first runs.
+    for entry in waiting:
+        folders.move(spark, f"{pending}/{entry}", f"{inbox}/{entry}")
+        if entry.startswith("wave=") and entry != waiting[-1]:
+            job(inbox)
+    job(inbox)
+
+
+def _wave(df: DataFrame, arrival: str, waves: int) -> Column:
+    """A name that sorts, for each of ``waves`` parts of ``df`` of about equal size."""
+    kind, shares = df.schema[arrival].dataType, [number / waves for number in range(1, waves)]
+    cuts = df.agg(F.approx_percentile(column(arrival), shares, 30 * waves).cast("array<string>")).first()[0]
+
+    def cuts_passed(among: Sequence[str], before: int) -> Column:
+        if not among:
+            return F.lit(f"{before:08d}")
+        middle = len(among) // 2
+        earlier, later = cuts_passed(among[:middle], before), cuts_passed(among[middle + 1 :], before + middle + 1)
+        return F.when(column(arrival) <= F.lit(among[middle]).cast(kind), earlier).otherwise(later)
+
+    return cuts_passed(cuts or [], 0)

@@ -5,13 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse import settings
+
 FEED_SCHEMA = "order_id bigint, paid_at timestamp_ntz, paid_sum decimal(18,2), loaded_at timestamp_ntz"
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every file once. By default Spark skips files a week older than the newest."""
+    """A reader that takes every file once, in batches that ``files_per_batch`` or else the session's limit bounds."""
+    # By default Spark skips files a week older than the newest.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", settings.max_batch_bytes(spark))
 
 
 def payment_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -19,11 +24,11 @@ def payment_feed(spark: SparkSession, folder: str, files_per_batch: int | None =
     return file_stream(spark, files_per_batch).schema(FEED_SCHEMA).parquet(str(folder), recursiveFileLookup=True)
 
 
-def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that arrived since the last run to ``handle(batch, batch_id)``.
 
-    Progress and state are kept in ``output/_checkpoint``. A batch that was interrupted is handed over again with the
+    Progress is kept in ``output/_checkpoint``. A batch that was interrupted is handed over again with the
     same id and rows, so ``handle`` must be safe to repeat.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
     writer.trigger(availableNow=True).foreachBatch(handle).start().awaitTermination()

@@ -1,14 +1,13 @@
 """Daily takings, kept current from the payment feed without counting a redelivered payment twice."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_filled, or_zero
-from tallyhouse.functions.dates import day_of, moment
+from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import total
-from tallyhouse.operators.joins import union_all
 from tallyhouse.session import run_together
 from tallyhouse.sources import folders
 from tallyhouse.sources.keyed import KeyedTable
@@ -25,87 +24,65 @@ def totals_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/daily_totals", TOTALS_SCHEMA, ["paid_on"])
 
 
-def update_daily_totals(
-    feed: DataFrame, output: str, lateness: timedelta = timedelta(hours=72), disorder: timedelta = timedelta(days=1)
-) -> KeyedTable:
+def update_daily_totals(feed: DataFrame, output: str, lateness: timedelta = timedelta(hours=72)) -> KeyedTable:
     """Add the newly arrived payments to the :func:`totals_table` under ``output``, and return it.
 
     A row with a gap is ``invalid``, and one loaded more than ``lateness`` after it was paid is ``late``. Both go to
     ``output/quarantine`` with their number of ``copies``. Of the others, each payment counts once.
 
-    A payment is remembered only for as long as a copy of it can still come on time, so the state stays bounded. That
-    relies on files arriving in ``loaded_at`` order, give or take ``disorder``. A row that turns up after its time
-    has been forgotten can't be checked; it is quarantined as ``out_of_order`` and counted with the late ones.
+    The counted payments are kept in ``output/payments``, by day, and a batch reads only the days that it touches.
+    Nothing is forgotten or held in memory, so neither the order of the files nor the size of the batches matters.
     """
-    spark = feed.sparkSession
+    spark, counted = feed.sparkSession, f"{output}/payments"
     table = totals_table(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deliveries = materialize(_deliveries(batch))
-        if deliveries.isEmpty():
-            return
-        set_aside = deliveries.where(F.col("reason").isNotNull()).drop("is_new")
+        deliveries = materialize(_deliveries(batch, lateness))
+        on_time = deliveries.where(F.col("reason").isNull()).select(*PAYMENT, "paid_on")
+        days = on_time.agg(F.collect_set(F.col("paid_on").cast("string"))).first()[0]
+        known = folders.read_days(spark, counted, on_time.drop("paid_on").schema, "paid_on", days, batch_id)
+        new = materialize(on_time.join(known, list(PAYMENT), "left_anti"))
+        set_aside = deliveries.where(F.col("reason").isNotNull()).drop("paid_on")
         run_together(
             spark,
             [
+                lambda: folders.publish_batch_by_day(new, counted, "paid_on", batch_id),
                 lambda: folders.publish_batch(set_aside, f"{output}/quarantine", batch_id),
-                lambda: table.merge(f"batch-{batch_id}", _totals_after(deliveries, table)),
+                lambda: table.merge(f"batch-{batch_id}", _totals_after(deliveries, new, table)),
             ],
         )
 
-    drain(_with_times_seen(feed, lateness, disorder), output, handle, mode="update")
+    drain(feed, output, handle)
     return table
 
 
-def _with_times_seen(feed: DataFrame, lateness: timedelta, disorder: timedelta) -> DataFrame:
-    """Each row with any ``reason`` to set it aside, and for each on-time payment one row with its ``times_seen``.
+def _deliveries(batch: DataFrame, lateness: timedelta) -> DataFrame:
+    """The batch's equal rows counted as ``copies``, with their day and any ``reason`` to set them aside.
 
-    Counting, unlike ``dropDuplicates``, reduces before the shuffle, so a flood of copies doesn't land on one task.
+    Counting reduces before the shuffle, so a flood of copies doesn't land on one task.
     """
-    too_late = _seconds(F.col("loaded_at")) - _seconds(F.col("paid_at")) > int(lateness.total_seconds())
-    checked = feed.withColumn("reason", F.when(~all_filled(PAYMENT), "invalid").when(too_late, "late"))
-
-    def watermarked(rows: DataFrame, time: str) -> DataFrame:
-        horizon = f"{int((lateness + disorder).total_seconds()) + 1} seconds"
-        return rows.withColumn("instant", F.timestamp_seconds(_seconds(F.col(time)))).withWatermark("instant", horizon)
-
-    # Spark forgets by the earlier of the two watermarks, so a payment dated far ahead can't push others out.
-    everything = watermarked(checked, "loaded_at")
-    on_time = watermarked(checked.where(F.col("reason").isNull()), "paid_at")
-    counts = on_time.groupBy(*PAYMENT, "instant").agg(F.count("*").alias("times_seen"))
-    return union_all([everything.drop("instant"), counts.drop("instant")])
-
-
-def _seconds(time: Column) -> Column:
-    """A zone-less time as exact seconds since 1970, which no change to summer time can shift."""
-    return (time - moment(date(1970, 1, 1))).cast("decimal(18,6)")
-
-
-def _deliveries(batch: DataFrame) -> DataFrame:
-    """The batch with equal rows counted as ``copies``. A payment ``is_new`` if these are all that were ever seen."""
-    reason, times_seen = F.col("reason"), F.col("times_seen")
-    return (
-        batch.groupBy(*PAYMENT, F.when(reason.isNotNull(), F.col("loaded_at")).alias("loaded_at"), reason)
-        .agg(F.count_if(times_seen.isNull()).alias("copies"), F.max(times_seen).alias("times_seen"))
-        .withColumn("reason", F.coalesce(reason, F.when(times_seen.isNull(), "out_of_order")))
-        .withColumn("is_new", times_seen == F.col("copies"))
-        .drop("times_seen")
-    )
+    too_late = F.col("loaded_at") - F.col("paid_at") > F.lit(lateness)
+    reason = F.when(~all_filled(PAYMENT), "invalid").when(too_late, "late")
+    loaded_at = F.when(reason.isNotNull(), F.col("loaded_at"))
+    counted = batch.groupBy(*PAYMENT, loaded_at.alias("loaded_at"), reason.alias("reason"))
+    return counted.agg(F.count("*").alias("copies")).withColumn("paid_on", day_of("paid_at"))
 
 
-def _totals_after(deliveries: DataFrame, table: KeyedTable) -> DataFrame:
-    """The totals of the days that a batch's ``deliveries`` touch, with what ``table`` already holds for them."""
+def _totals_after(deliveries: DataFrame, new: DataFrame, table: KeyedTable) -> DataFrame:
+    """The totals of the days that a batch touches: its ``new`` payments, other ``deliveries``, and the stored ones."""
 
     def rows_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("copies"))))
 
+    is_new = F.col("copies").isNull()
     added = (
         deliveries.where(all_filled(PAYMENT))
-        .groupBy(day_of("paid_at").alias("paid_on"))
+        .unionByName(new, allowMissingColumns=True)
+        .groupBy("paid_on")
         .agg(
-            F.count_if("is_new").alias("payments"),
-            total(F.when(F.col("is_new"), F.col("paid_sum"))).alias("amount"),
-            (rows_where(F.col("reason").isNull()) - F.count_if("is_new")).alias("redelivered"),
+            F.count_if(is_new).alias("payments"),
+            total(F.when(is_new, F.col("paid_sum"))).alias("amount"),
+            (rows_where(F.col("reason").isNull()) - F.count_if(is_new)).alias("redelivered"),
             rows_where(F.col("reason").isNotNull()).alias("late_rows"),
         )
     )

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,11 +34,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Write ``df`` as a new Parquet table in ``folder``, by default on shared storage, and return that table.
+def store(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a new Parquet table on shared storage, and return that table.
 
-    Unlike with :func:`materialize`, later steps read only the columns and row groups they need.
+    Unlike with :func:`materialize`, later steps read only the partitions, columns and row groups they need.
     """
-    path = f"{folder}/{name}" if folder else scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    path = scratch_folder(df.sparkSession, name)
+    df.write.parquet(path, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
