@@ -22,6 +22,8 @@ SCHEMAS = {
     "issued_sum decimal(18,2)",
     "loan_plan": "order_id long, plan_at timestamp_ntz, plan_sum_total decimal(18,2)",
     "loan_payments": "order_id long, paid_at timestamp_ntz, paid_sum decimal(18,2), loaded_at timestamp_ntz",
+    "loan_payment_journal": "payment_id long, order_id long, paid_at timestamp_ntz, paid_sum decimal(18,2), "
+    "reverses_id long",
     "loan_order_updates": "update_id long, order_id long, exported_at timestamp_ntz, created_at timestamp_ntz, "
     "put_at timestamp_ntz, closed_at timestamp_ntz, issued_sum decimal(18,2)",
     "loan_unit_reports": "order_id long, reported_at timestamp_ntz",
@@ -33,6 +35,8 @@ SCHEMAS = {
     "track_files": "file_id long, file_name string, file_text string",
     "title_stopwords": "word string",
 }
+# Far too long for the name of a file.
+LONG_NAME = "Северо-Западный филиал " * 15
 
 
 def write_folder(folder: Path, **tables: Iterable[tuple]) -> str:
@@ -46,6 +50,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every table but the workbooks, stored out of order."""
     draw = random.Random(seed)
     tables = {**_loan_tables(draw), "ledger_rows": _ledger_rows(draw), **_track_tables(draw)}
+    tables["loan_payment_journal"] = _journal(draw, tables["loan_payments"])
     for rows in tables.values():
         draw.shuffle(rows)
     return tables
@@ -93,6 +98,8 @@ def _loan_tables(draw: random.Random) -> dict[str, list[tuple]]:
         ("north", "payments.csv", export([("order_id", "paid_at", "paid_sum"), *[row[:3] for row in payments]])),
         ("_a b/../c+%", "orders.csv", "\n" + export([(order_id, *state()) for order_id in range(1, 6)])),
         ("", "payments.csv", "order_id,paid_at,paid_sum\n3,2022-10-02,1\n   \n4,2022-10-02,1\r5,2022-10-02,1"),
+        (LONG_NAME, "plan.csv", "header\n5,2022-10-02,70\n5,never,70\n"),
+        (LONG_NAME + "2", "plan.csv", "header\n6,2022-10-02,80\n"),
         ("south", "plan.csv", ""),
         ("south", "notes.csv", "a,,c\n1,,1234567890123456789\n-2,,3\n"),
     ]
@@ -106,6 +113,18 @@ def _loan_tables(draw: random.Random) -> dict[str, list[tuple]]:
     }
 
 
+def _journal(draw: random.Random, payments: list[tuple]) -> list[tuple]:
+    """The payments with ids, and reversals of the first ones that are right, doubled or wrong in one field."""
+    rows = [(payment_id, *row[:3], draw.choice([None, None, 3])) for payment_id, row in enumerate(payments)]
+    for payment_id in range(len(rows), len(rows) + 80):
+        named, order_id, paid_at, paid_sum, _ = draw.choice(rows[:40])
+        later = paid_at and paid_at + timedelta(hours=draw.choice([-1, 0, 0, 2, 50]))
+        right = (order_id, later, f"-{paid_sum}".replace("--", "-") if paid_sum else -5, named)
+        wrong = (draw.choice([None, 2]), None, -1, draw.choice([None, 9999, payment_id]))
+        rows.append((payment_id, *[draw.choices(either, [8, 1])[0] for either in zip(right, wrong)]))
+    return rows + rows[::7]
+
+
 def _spoiled(draw: random.Random, lines: list[str]) -> str:
     """A file of ``lines``, of which a few after the first are emptied, shortened or lengthened."""
     body = [draw.choices([line, "", line.rpartition(",")[0], line + ",7"], [30, 1, 1, 1])[0] for line in lines[1:]]

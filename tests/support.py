@@ -45,6 +45,8 @@ def start_session() -> SparkSession:
 
 def data_folder(size: str) -> str:
     """One of the sample data folders, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 

@@ -6,9 +6,12 @@ from tallyhouse.plans.catalog import artists, rankings, summaries, titles, track
 from tests.support import assert_rows, table
 
 
+def titles_and_stop_words(spark, names, stop_words=()):
+    return table(spark, "track_name string", zip(names)), table(spark, "word string", zip(stop_words))
+
+
 def word_counts(spark, names, stop_words=()):
-    catalog = table(spark, "track_name string", [(name,) for name in names])
-    return titles.count_title_words(catalog, table(spark, "word string", [(word,) for word in stop_words]))
+    return titles.count_title_words(*titles_and_stop_words(spark, names, stop_words))
 
 
 def test_a_name_given_twice_is_two_credits_but_one_track(spark):
@@ -21,14 +24,14 @@ def test_a_name_given_twice_is_two_credits_but_one_track(spark):
 def test_a_credit_with_several_top_tracks_shows_their_mean(spark):
     rows = [(1, "x", None, 50), (2, "y", "A", 40), (3, "z", "A", 10), (4, "w", "B", 10)]
     catalog = table(spark, "row_id long, track_name string, artists_name string, streams long", rows)
-    assert_rows(rankings.top_credits(catalog, ["streams"], k=3), [("streams", "A", 2, 25.0, 2)])
+    assert_rows(rankings.top_credits(rankings.top_tracks(catalog, ["streams"], k=3)), [("streams", "A", 2, 25.0, 2)])
 
 
 def test_a_plural_joins_its_singular_only_if_that_is_a_counted_word(spark):
-    counts = word_counts(spark, ["Night NIGHTS", "Days", "Kiss Kis", "It Its", "Remix REMIX", None], ["it"])
+    given = titles_and_stop_words(spark, ["Night NIGHTS", "Days", "Kiss Kis", "It Its", "Remix REMIX", None], ["it"])
     words = ["Days", "Its", "Kis", "Kiss", "Remix"]
     expected = [("Night", 2, 1.0, 1), *[(word, 1, 0.5, place) for place, word in enumerate(words, 2)]]
-    assert_rows(titles.common_words(counts), expected)
+    assert_rows(titles.common_words(*given), expected)
 
 
 def test_a_phrase_spans_a_blocked_word_but_neither_a_stop_word_nor_two_titles(spark):

@@ -58,6 +58,12 @@ def test_a_rerun_after_a_stop_leaves_the_outputs_of_an_unbroken_run(spark, run,
         assert_same(spark.read.parquet(str(resumed / name)), spark.read.parquet(str(unbroken / name)))
 
 
+def test_the_catalog_report_leaves_out_common_words_unasked(spark, run, tmp_path):
+    write_files(tmp_path, {"in/tracks.csv": "header\nDon't Tell Me the Story" + "," * 23})
+    run("catalog-report", tmp_path / "in", tmp_path / "out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/title_words").select("word")) == [("Story",), ("Tell",)]
+
+
 def test_a_workbook_of_any_name_answers_for_the_month_asked(run, tmp_path):
     write_files(tmp_path, {"in/sales.xlsx": workbook([HEADER, [None, None, "Март 2024"], [1, 1234.5]])})
     assert "1234.5000" in run("ledger-report", tmp_path / "in", tmp_path / "report", "--revenue-month", "2024-03-01")

@@ -2,10 +2,11 @@
 
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.loans import ageing, arrears, maintenance, trends
+from tallyhouse.plans.loans import ageing, arrears, interest, maintenance, repayment, trends
 from tallyhouse.plans.loans.book import LoanBook, assessed, overdue, shortfalls
 from tallyhouse.plans.loans.queries import read_book
 from tallyhouse.plans.loans.sql import ORDERS_UPSERT_SQL, OVERDUE_SQL
@@ -111,6 +112,32 @@ def test_a_restart_merges_the_remaining_exports(spark, messy_folder, stored_orde
     assert_same(stored_orders.read().drop("update_id"), run_sql(messy_folder, ORDERS_UPSERT_SQL))
 
 
+def test_the_updates_of_one_night_are_merged_in_two_batches(spark, messy_folder, stored_orders):
+    updates = read_table(spark, messy_folder, "loan_order_updates").where("day(exported_at) = 12")
+    for _ in range(2):
+        maintenance.merge_exports(stored_orders, updates)
+    assert len(stored_orders.labels()) == 3
+    newest = updates.groupBy("order_id").agg(F.max("update_id").alias("update_id"))
+    assert_same(stored_orders.read().select("order_id", "update_id").dropna(), newest)
+
+
+def test_an_interest_factor_that_has_not_converged_is_an_error(monkeypatch):
+    monkeypatch.setattr(interest, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError):
+        interest._daily_factors(pa.array([[{"days": 1, "share": 0.5}, {"days": 400, "share": 9.0}]]))
+
+
+def test_a_loan_repaid_in_one_sum_at_the_end_of_its_term(spark):
+    book = LoanBook(
+        orders=table(spark, SCHEMAS["loan_orders"], [(1, None, "2022-06-01 15:00")]),
+        plan=table(spark, SCHEMAS["loan_plan"], [(1, "2022-06-10", 50), (1, "2022-08-30", 100)]),
+        payments=table(spark, SCHEMAS["loan_payments"], [(1, "2022-08-22", 100), (1, "2022-08-31", -10)]),
+    )
+    waiting = [(3, stage, 1, 0.5, 0.0, 0) for stage in range(1, 10)]
+    expected = [*waiting, (3, 10, 1, 1.0, 1.0, 1), (3, 11, 1, 1.0, 0.9, 0)]
+    assert_rows(repayment.repayment_profile(book, date(2022, 12, 8)), expected)
+
+
 def test_a_refresh_leaves_exactly_the_new_state_and_repeating_it_changes_nothing(spark, messy_folder, tmp_path):
     book, since = read_book(spark, messy_folder), date(2022, 12, 1)
     stored = maintenance.overdue_table(spark, tmp_path / "overdue")

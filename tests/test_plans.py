@@ -5,7 +5,8 @@ import re
 import pytest
 
 from tallyhouse.cli import named_queries
-from tests.support import configured, data_folder
+from tallyhouse.plans.loans import exports
+from tests.support import configured, data_folder, write_files
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,9 +46,20 @@ def test_the_as_of_date_reaches_the_scans(plan_of):
     assert "LessThan(plan_at,2022-12-09" in pushed and "LessThan(paid_at,2022-12-09" in pushed
 
 
-def test_deals_are_never_ordered_by_whole_sheets(plan_of):
-    windows = re.findall(r"windowspecdefinition\((.*?) ASC", plan_of("ledger_revenue"))
-    assert sorted(re.sub(r"#\d+L?", "", keys) for keys in windows) == ["sheet_id, _block", "sheet_id, _block, row_id"]
+def test_a_month_filters_the_heading_ranges_and_no_deal_is_sorted(plan_of):
+    plan = re.sub(r"#\d+L?", "", plan_of("ledger_revenue"))
+    assert re.findall(r"Sort \[(.*?)\]", plan) == ["sheet_id ASC NULLS FIRST, _block ASC NULLS FIRST"]
+    assert re.search(r"ShuffledHashJoin(?s:.*)Filter .*2021-07-01.*\n.*Generate inline", plan)
+    assert plan.count("FileScan") == 1
+
+
+def test_accepted_csv_lines_are_never_shuffled(spark, plan_of, capsys, tmp_path):
+    assert "Exchange" not in plan_of("catalog_csv_scan")
+    write_files(tmp_path, {"north/plan.csv": "order_id,plan_at,plan_sum_total\n1,,\n1,bad,\n"})
+    with configured(spark, NOTHING_IS_SMALL):
+        exports.typed_tables(exports.scan_exports(spark.read, tmp_path), tmp_path)["plan"].explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and re.search(r"PartitionFilters: \[[^]]*accepted[^]]*= plan", plan)
 
 
 def test_a_top_list_reads_only_its_columns_and_sorts_nothing(plan_of):

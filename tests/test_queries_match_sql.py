@@ -15,6 +15,7 @@ QUERIES = named_queries()
 MODULES = {"ledger": ledger_sql, "loan": loan_sql, "catalog": catalog_sql, "stream": stream_sql}
 NAMED_OTHERWISE = {
     "table_overview": overview.TABLE_OVERVIEW_SQL,
+    "csv_file_preview": overview.FILE_PREVIEW_SQL,
     "ledger_normalize": ledger_sql.DEALS_SQL,
     "catalog_clean": catalog_sql.CLEAN_TRACKS_SQL,
     "stream_payment_daily_totals": stream_sql.DAILY_TOTALS_SQL,
@@ -22,6 +23,7 @@ NAMED_OTHERWISE = {
 # These read workbooks, estimate or learn. Their own tests check them by round trip, brute force or accuracy.
 WITHOUT_SQL = [
     "ledger_workbook_scan",
+    "ledger_extra_columns",
     "ledger_workbook_report",
     "ledger_workbook_restatements",
     "stream_ledger_workbooks",
@@ -44,6 +46,7 @@ SIZE_DEPENDENT = [
     "ledger_manager_ranking",
     "ledger_client_concentration",
     "loan_folder_load",
+    "loan_payment_reversals",
     "loan_plan_rescale",
     "loan_reported_lookup",
     "loan_paid_as_of",

@@ -7,12 +7,22 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.session import SESSION_DEFAULTS
-from tallyhouse.streaming import balances, takings, workbooks
+from tallyhouse import settings
+from tallyhouse.sources.tables import read_table, table_path
+from tallyhouse.streaming import balances, queries, sql, takings, workbooks
 from tallyhouse.streaming.runner import payment_feed
 from tests.samples import SCHEMAS
 from tests.spreadsheets import HEADER, workbook
-from tests.support import arrow_table, assert_rows, configured, stopping_before, table, write_files
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    assert_same,
+    configured,
+    run_sql,
+    stopping_before,
+    table,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -25,7 +35,7 @@ def deliver(spark, tmp_path):
         pq.write_table(arrow_table(SCHEMAS["loan_payments"], rows), feed / f"{next(numbers)}.parquet")
         return payment_feed(spark, feed)
 
-    with configured(spark, {**SESSION_DEFAULTS, "spark.sql.shuffle.partitions": "2"}):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield drop
 
 
@@ -57,12 +67,37 @@ def test_a_payment_dated_far_ahead_neither_hides_others_nor_counts_twice(deliver
     assert_rows(totals.read(), [("2030-01-01", 1, 5, 1, 0), ("2022-09-01", 1, 7, 0, 0)])
 
 
-def test_a_copy_that_arrives_after_its_payment_was_forgotten_is_set_aside(spark, deliver, tmp_path):
+def test_a_copy_is_recognized_however_long_after_its_payment_it_arrives(spark, deliver, tmp_path):
     early, later = (1, "2022-07-01", 5, "2022-07-01"), (2, "2022-09-01", 7, "2022-09-01")
     takings.update_daily_totals(deliver(early, later), tmp_path)
+    forget_last_commit(tmp_path)
     totals = takings.update_daily_totals(deliver(early, early), tmp_path)
-    assert_rows(totals.read(), [("2022-07-01", 1, 5, 0, 2), ("2022-09-01", 1, 7, 0, 0)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("reason", "copies"), [("out_of_order", 2)])
+    assert_rows(totals.read(), [("2022-07-01", 1, 5, 2, 0), ("2022-09-01", 1, 7, 0, 0)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3, None])
+def test_daily_totals_are_the_same_for_any_batch_size(spark, messy_folder, tmp_path, files_per_batch):
+    read_table(spark, messy_folder, "loan_payments").repartition(4).write.parquet(str(tmp_path / "feed"))
+    totals = takings.update_daily_totals(payment_feed(spark, tmp_path / "feed", files_per_batch), tmp_path)
+    assert len(totals.labels()) == {1: 4, 3: 2, None: 1}[files_per_batch]
+    assert_same(totals.read(), run_sql(messy_folder, sql.DAILY_TOTALS_SQL))
+
+
+@pytest.mark.parametrize(
+    "query, expected",
+    [
+        (queries.stream_payment_daily_totals, sql.DAILY_TOTALS_SQL),
+        (queries.stream_loan_balances, sql.LOAN_BALANCES_SQL),
+    ],
+    ids=["takings", "balances"],
+)
+def test_a_backfills_batches_follow_its_size_and_hold_no_state(spark, messy_folder, tmp_path, query, expected):
+    history_bytes = os.path.getsize(table_path(messy_folder, "loan_payments"))
+    with configured(spark, {settings.MAX_BATCH_BYTES: str(history_bytes // 5 + 1)}):
+        assert_same(query(spark, messy_folder, str(tmp_path)), run_sql(messy_folder, expected))
+    assert len(list((tmp_path / "_checkpoint" / "commits").glob("[0-9]*"))) == 5
+    assert not (tmp_path / "_checkpoint" / "state").exists()
 
 
 def test_balances_survive_stops_before_and_after_their_write(spark, deliver, tmp_path):

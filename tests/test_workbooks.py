@@ -154,6 +154,31 @@ def test_restatements_compare_a_branchs_first_and_latest_workbook(spark, tmp_pat
     )
 
 
+def test_extra_columns_stay_with_their_deals_unless_they_are_empty(spark, tmp_path):
+    def row(note=None, client=None, status=None, sale=None, *after):
+        return [note, client, None, status, sale, None, None, None, *after]
+
+    header = ["note", *HEADER, None, "empty", "sum", "note"]
+    rows = [
+        row(None, "no number", "Июль 2021"),
+        row("call", 1, "ВНУТРЕННИЙ", "-", Decimal("1.50"), None, 7),
+        row(None, None, "Август 2021", None, None, None, None, " see above "),
+        row(None, 2),
+    ]
+    files = [(1, "a", "2022-08-01", workbook([header, *rows])), (2, "a", "2022-08-02", workbook([header, rows[3]]))]
+    deals = queries.ledger_extra_columns(spark, write_folder(tmp_path, ledger_workbooks=files))
+    names = ["note", "Unnamed: 8", "sum", "note"]
+    assert_rows(
+        deals.select("file_id", "row_no", "sale", "report_date", "extra_names", "extra_cells"),
+        [
+            (1, 3, None, "2021-07-01", names, ["call", "1.50", "7", None]),
+            (1, 4, None, "2021-07-01", names, [None, None, None, " see above "]),
+            (1, 5, None, "2021-07-01", names, [None] * 4),
+            (2, 2, None, None, [], []),
+        ],
+    )
+
+
 def test_every_intact_sample_workbook_is_read(spark):
     folder = data_folder("sf0.01")
     files = rows_of(run_sql(folder, "SELECT file_id, file_bytes FROM ledger_workbooks"))
