@@ -23,7 +23,7 @@ def plan_runs(histogram: np.ndarray) -> list[Run]:
     """Place ``histogram[size]`` pieces of every size in sequences that hold ``len(histogram) - 1``.
 
     Patterns that fill a sequence exactly get their repeat counts by non-negative least squares. The counts are
-    rounded, as far as there are pieces for them, and the pieces left over go largest first to their best fit.
+    rounded down, as far as there are pieces for them, and the pieces left over go largest first to their best fit.
     """
     capacity, left, runs, opened = len(histogram) - 1, histogram.tolist(), [], 0
 
@@ -35,7 +35,7 @@ def plan_runs(histogram: np.ndarray) -> list[Run]:
     repeats = fit_repeats(patterns, histogram)
     for chosen in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
         sizes = [size for size in patterns[chosen].tolist() if size]
-        if sequences := min(round(repeats[chosen]), *(left[size] // sizes.count(size) for size in sizes)):
+        if sequences := min(int(repeats[chosen] + 1e-6), *(left[size] // sizes.count(size) for size in sizes)):
             for size in set(sizes):
                 place(size, sizes.count(size), opened, sequences)
             opened += sequences

@@ -101,4 +101,4 @@ def test_the_sample_documents_are_packed_tightly(spark):
     packed = queries.packed_pieces(spark, data_folder("sf0.01"))
     expected = [(*row[:4], zlib.crc32(row[4])) for row in expected_pieces(sample_rows(size="sf0.01"), 1024)]
     assert_rows(packed.drop("sequence_id", "offset"), expected)
-    assert np.mean(fills(packed, 1024)) > 0.98 * 1024
+    assert np.mean(fills(packed, 1024)) > 0.995 * 1024
