@@ -12,6 +12,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyhouse.llm.texts import split_words
 
+PARITY_WORDS = 16
+
 _SHINGLES_AT_ONCE = 1024
 
 
@@ -35,6 +37,15 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit per class of hashes, set if the set has an odd number of them.
+
+    Two sets differ in at least as many elements as these differ in bits (Sandes, Teodoro and Melo 2020).
+    """
+    classes = 64 * PARITY_WORDS
+    return np.packbits(np.bincount((shingles % classes).astype(np.intp), minlength=classes) % 2).view(np.int64)
+
+
 @dataclass
 class CirculantMinHash:
     """Signatures of ``bands * rows`` coordinates from two permutations of ``2 ** slot_bits`` slots.

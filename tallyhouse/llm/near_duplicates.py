@@ -18,12 +18,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.minhash import CirculantMinHash, shingle_sets
+from tallyhouse import settings
+from tallyhouse.llm.minhash import PARITY_WORDS, CirculantMinHash, parities, shingle_sets
 from tallyhouse.llm.texts import ids_and_texts, map_slices, offsets_of, whole_text
 from tallyhouse.operators.graph import contract
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.workspace import store
 
+# A shingle that calls for more comparisons than this is dealt out over several tasks.
+_COMPARISONS_PER_PIECE = 1 << 18
+
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, miss_rate: float = 1e-7) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id that links lead to) and whether it is ``kept``.
@@ -51,8 +55,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     repeated = grouped.where(F.col("kept") & (F.col("n_rows") > 1))
     if repeated.isEmpty():
         return kept
-    longest = rows.groupBy("doc_id").agg(F.max_by("row", "length").alias("row"))
-    return kept.union(longest.join(repeated, "doc_id", "left_semi").select("row.*"))
+    versions = Lookup(repeated.select("doc_id"), "doc_id").join(rows, "left_semi")
+    return kept.union(versions.groupBy("doc_id").agg(F.max_by("row", "length").alias("row")).select("row.*"))
 
 
 def _grouped(docs: DataFrame, threshold: float, width: int, miss_rate: float) -> DataFrame:
@@ -94,15 +98,15 @@ def _sketches(texts: DataFrame, width: int, minhash: CirculantMinHash) -> DataFr
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """The ``shingles`` of each ``node``. They are made anew, as keeping those of all documents would cost more."""
+    """Each ``node``'s ``shingles`` and ``parities``. Making them anew costs less than keeping all documents'."""
 
     def shingle(rows: pa.RecordBatch) -> list:
         sets = shingle_sets(rows["text"], width)
         own = np.array([made == wanted for made, wanted in zip(_digests(sets), rows["digest"].to_pylist())])
-        return [rows["doc_id"].filter(own), _lists(sets).filter(own)]
+        return [values.filter(own) for values in (rows["doc_id"], _lists(sets), _lists(list(map(parities, sets))))]
 
     wanted = Lookup(nodes.select("node", "digest"), "node").join(texts, "inner", on="doc_id")
-    return map_slices(wanted.distinct(), shingle, "node bigint, shingles array<bigint>")
+    return map_slices(wanted.distinct(), shingle, "node bigint, shingles array<bigint>, parities array<bigint>")
 
 
 def _digests(sets: list[np.ndarray]) -> list[bytes]:
@@ -169,18 +173,40 @@ def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     ranked = shingles.join(crossing, "shingle").withColumn("left", left).drop("frequency")
     prefixes = store(ranked.where(_suffices(F.col("left"), F.col("size"), F.col("left"), least)), "prefixes")
 
-    # Every pair has an end outside a shingle's main group, so that group is never joined with itself.
     groups = prefixes.groupBy("shingle", "label").agg(F.count("*").alias("count"), F.min("size").alias("size"))
+    comparisons = (F.sum("count") - F.max("count")) * F.sum("count").cast("double")
+    most_pieces = F.lit(settings.shuffle_partitions(sets.sparkSession))
+    pieces = F.least(F.ceil(comparisons / _COMPARISONS_PER_PIECE), most_pieces)
     mains = groups.groupBy("shingle").agg(
-        F.max_by("label", "count").alias("main"), F.min("size").alias("smallest"), F.count("*").alias("groups")
+        F.max_by("label", "count").alias("main"), F.min("size").alias("smallest"), pieces.alias("pieces")
     )
-    hopeful = prefixes.join(store(mains.where(F.col("groups") > 1), "mains"), "shingle")
-    hopeful = store(hopeful.where(_suffices(F.col("left"), F.col("size"), F.col("smallest"), least)), "hopeful")
+    hopeful = prefixes.join(store(mains.where(F.col("pieces") > 0), "mains"), "shingle")
+    hopeful = hopeful.where(_suffices(F.col("left"), F.col("size"), F.col("smallest"), least))
+    return _across_groups(store(hopeful.join(sets.select("node", "parities"), "node"), "hopeful"), least)
+
+
+def _across_groups(hopeful: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs with a common ``shingle`` that neither their places nor their parities rule out.
 
-    def side(rows: DataFrame, end: str) -> DataFrame:
-        facts = [F.col(name).alias(f"{name}_{end}") for name in ("label", "size", "left")]
-        return rows.select("shingle", F.col("node").alias(end), *facts)
+    Every pair has an end outside the shingle's ``main`` group, so that group is never joined with itself.
+    """
 
-    pairs = side(hopeful.where("label != main"), "a").join(side(hopeful, "b"), "shingle")
-    possible = _suffices(F.least("left_a", "left_b"), F.col("size_a"), F.col("size_b"), least)
-    return pairs.where("label_a != label_b").where(possible).select("a", "b", "label_a", "label_b").distinct()
+    def side(rows: DataFrame, end: str, piece: Column) -> DataFrame:
+        facts = [F.col(name).alias(f"{name}_{end}") for name in ("label", "size", "left", "parities")]
+        return rows.select("shingle", piece.alias("piece"), F.col("node").alias(end), *facts)
+
+    outsiders = side(hopeful.where("label != main"), "a", F.pmod(F.xxhash64("node"), "pieces") + 1)
+    everyone = side(hopeful, "b", F.explode(F.sequence(F.lit(1), "pieces")))
+    # A piece is little data but much work, so Spark must not merge these partitions by their size.
+    spread = outsiders.repartition(settings.shuffle_partitions(hopeful.sparkSession), "shingle", "piece")
+    pairs, sizes = spread.join(everyone, ["shingle", "piece"]), (F.col("size_a"), F.col("size_b"))
+    differing = sum(
+        F.bit_count(F.get("parities_a", word).bitwiseXOR(F.get("parities_b", word))) for word in range(PARITY_WORDS)
+    )
+    return (
+        pairs.where("label_a != label_b")
+        .where(_suffices(F.least("left_a", "left_b"), *sizes, least))
+        .where(_suffices(F.shiftright(sum(sizes) - differing, 1), *sizes, least))
+        .select("a", "b", "label_a", "label_b")
+        .distinct()
+    )

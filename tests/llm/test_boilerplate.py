@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, sql
 from tallyhouse.llm.boilerplate import boilerplate_lines, remove_boilerplate, strip_boilerplate
 from tests.llm.brute_force import stripped_rows
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
-from tests.support import assert_rows, data_folder
+from tests.support import assert_rows, assert_same, data_folder, run_sql
 
 PAGES = [
     (10, "Menu\nown text\n\nMenu\nOur shop", "a"),
@@ -55,4 +55,6 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_sample_documents_match_exact_counting(spark):
     expected = stripped_rows(sample_rows("SELECT doc_id, text, source FROM documents", "sf0.01"), 10)
     assert any(removed for *_, removed in expected)
-    assert_rows(queries.texts_without_boilerplate(spark, data_folder("sf0.01")), expected)
+    stripped = queries.texts_without_boilerplate(spark, data_folder("sf0.01"))
+    assert_rows(stripped, expected)
+    assert_same(stripped, run_sql(data_folder("sf0.01"), sql.TEXTS_WITHOUT_BOILERPLATE_SQL))

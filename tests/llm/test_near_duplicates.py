@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import near_duplicates as module
-from tallyhouse.llm import queries
-from tallyhouse.llm.minhash import CirculantMinHash
+from tallyhouse.llm import queries, sql
+from tallyhouse.llm.minhash import CirculantMinHash, parities
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tests.llm.brute_force import near_duplicate_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, words
-from tests.support import assert_rows, assert_same, data_folder, table
+from tests.support import assert_rows, assert_same, data_folder, run_sql, table
 
 
 def hard_texts():
@@ -39,16 +39,28 @@ def test_groups_match_all_pairs(spark, any_scale):
 
 def test_no_link_is_lost_when_all_documents_fall_in_one_bucket(spark, monkeypatch):
     monkeypatch.setattr(CirculantMinHash, "for_threshold", lambda *_: CirculantMinHash(bands=1, rows=1, slot_bits=0))
+    monkeypatch.setattr(module, "_COMPARISONS_PER_PIECE", 20)
     texts = hard_texts()
     assert_rows(near_duplicates(documents(spark, texts.items())), near_duplicate_rows(texts, Fraction(4, 5)))
 
 
+def pairs_among(spark, nodes):
+    rows = [(*node, parities(np.array(node[2]))) for node in nodes]
+    sets = table(spark, "node long, label long, shingles array<long>, parities array<long>", rows)
+    return module._prefix_pairs(sets, Fraction(4, 5)).count()
+
+
 def test_a_shared_passage_or_a_settled_group_makes_no_pairs(spark):
     passage = list(range(-70, 0))
     strangers = [(n, n, passage + list(range(30 * n, 30 * n + 30))) for n in range(300)]
     settled = [(1000 + n, 1000, [*range(20_000, 20_100), 30_000 + n]) for n in range(300)]
-    sets = table(spark, "node long, label long, shingles array<long>", strangers + settled)
-    assert module._prefix_pairs(sets, Fraction(4, 5)).isEmpty()
+    assert pairs_among(spark, strangers + settled) == 0
+
+
+def test_variants_of_a_missing_original_make_few_pairs(spark):
+    draw = random.Random(6)
+    variants = [(n, n, draw.sample(range(100), 89) + draw.sample(range(1000, 10**9), 11)) for n in range(1000)]
+    assert pairs_among(spark, variants) < 10
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -63,7 +75,9 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_sample_documents_match_all_pairs(spark):
     expected = near_duplicate_rows(dict(sample_rows()), Fraction(85, 100))
-    assert_rows(queries.near_duplicate_groups(spark, data_folder("sf0.001")), expected)
+    groups = queries.near_duplicate_groups(spark, data_folder("sf0.001"))
+    assert_rows(groups, expected)
+    assert_same(groups, run_sql(data_folder("sf0.001"), sql.NEAR_DUPLICATE_GROUPS_SQL))
 
 
 def test_each_coordinate_is_a_minimum_under_the_shifted_permutation():
