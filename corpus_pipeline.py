@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA OUTPUT``.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet on shared storage and read again,
 so a lost executor costs no finished stage. All stages but the last return the columns that they were given.
@@ -7,11 +7,18 @@ Null and empty texts pass the filters and are packed as the end token alone. Row
 one of the rows that share one, go with the near copies. Empty tables give an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import boilerplate, decontamination, near_duplicates, packing, queries, toxicity
+from tallyhouse.session import build_session
+from tallyhouse.sources.folders import publish
+from tallyhouse.sources.reports import ReportFolder
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import store
+from tallyhouse.workspace import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +55,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder.
+
+    Each stage's table goes to the folder ``output``, by default a new one on shared storage. Run again on the same
+    ``output``, the pipeline keeps the stages that were finished and does the rest.
+    """
+    results = ReportFolder(spark, output or scratch_folder(spark, "corpus"), sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = results.table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages, and join the packed pieces into the table ``sequences``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's table and the sequences")
+    options, spark = parser.parse_args(arguments), build_session("corpus-pipeline")
+    packed = run(spark, options.data, options.output)
+    publish(packing.sequences(packed), f"{options.output}/sequences")
+
+
+if __name__ == "__main__":
+    main()
