@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tallyhouse.session import SESSION_DEFAULTS
 from tallyhouse.sources.tables import read_table
 from tests.llm.brute_force import id_bytes, token_ids
 from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import arrow_table, assert_rows
+from tests.support import arrow_table, assert_rows, configured, stopping_before
 
 
 @pytest.fixture
@@ -21,7 +22,7 @@ def folder_with(spark, tmp_path):
     return write
 
 
-def test_each_stage_takes_out_its_own_kind_and_the_rest_is_packed(spark, folder_with, monkeypatch):
+def test_each_stage_takes_out_its_own_kind_and_the_rest_is_packed(spark, folder_with, tmp_path_factory):
     clean = {doc_id: prose(doc_id, 80) for doc_id in range(100, 200)}
     footed = [(doc_id, f"{text}\nAll rights reserved.", f"site {doc_id % 20}") for doc_id, text in clean.items()]
     toxic = [(n, f"{prose(n, 20)} grobble {prose(-n - 1, 20)} plonkus {prose(n + 50, 9)}") for n in range(300, 320)]
@@ -29,15 +30,15 @@ def test_each_stage_takes_out_its_own_kind_and_the_rest_is_packed(spark, folder_
     labels = [(doc_id, 0) for doc_id in clean] + [(doc_id, 1) for doc_id, _ in toxic[:15]]
     folder = folder_with([*ODD_ROWS, *footed, *toxic, *planted], labels, [(1, prose(999, 25))])
 
-    given = []
+    output = str(tmp_path_factory.mktemp("out"))
+    with stopping_before("decontamination"):
+        corpus_pipeline.run(spark, folder, output)
+    with configured(spark, SESSION_DEFAULTS):
+        corpus_pipeline.main([folder, output])
+    *kept, packed = (spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES)
+    given = [read_table(spark, folder, "documents"), *kept]
 
-    def watched(stage):
-        return lambda spark, docs, data_dir: given.append(docs) or stage(spark, docs, data_dir)
-
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
-    packed = corpus_pipeline.run(spark, folder)
-
-    assert all(docs.dtypes == read_table(spark, folder, "documents").dtypes for docs in given)
+    assert all(docs.dtypes == given[0].dtypes for docs in kept)
     ids = [{row.doc_id for row in docs.select("doc_id").collect()} for docs in given]
     gone = [before - after for before, after in zip(ids, ids[1:])]
     assert gone == [set(range(300, 320)), {400}, {401, 2**62, None}, {402}]
@@ -46,6 +47,8 @@ def test_each_stage_takes_out_its_own_kind_and_the_rest_is_packed(spark, folder_
     for piece in packed.orderBy("doc_id", "piece").collect():
         joined[piece.doc_id] = joined.get(piece.doc_id, b"") + piece.ids
     assert joined == {doc_id: id_bytes(token_ids(text)) for doc_id, text in texts.items()}
+    sequences = spark.read.parquet(f"{output}/sequences").collect()
+    assert sum(len(row.ids) for row in sequences) == sum(map(len, joined.values()))
 
 
 def test_empty_tables_give_no_sequences(spark, folder_with):
