@@ -110,7 +110,8 @@ def _with_ones(vectors: np.ndarray) -> np.ndarray:
 
 def _sum_by(columns: np.ndarray, values: np.ndarray, like: np.ndarray) -> np.ndarray:
     """A table shaped ``like`` another, with ``values[d, ...]`` added up in row d at their ``columns``."""
-    sums, columns = np.zeros_like(like), columns.ravel()
+    sums, columns = np.empty_like(like), columns.ravel()
     for row, addends in zip(sums, values):
-        np.add.at(row, columns, addends.ravel())
+        # `np.add.at` is far slower on arrays that came to the task in a pickle.
+        row[:] = np.bincount(columns, addends.ravel(), len(row))
     return sums
