@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import tokens
 from tallyhouse.llm.patterns import Run, plan_runs
-from tallyhouse.llm.texts import binary_array, ids_and_texts, ranges, slices
+from tallyhouse.llm.texts import binary_array, ids_and_texts, map_batches, ranges, slices
 from tallyhouse.operators.sequences import number_rows
 from tallyhouse.workspace import store
 
@@ -49,7 +49,7 @@ def cut_pieces(
                 }
             )
 
-    return ids_and_texts(docs).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_batches(ids_and_texts(docs), cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack(pieces: DataFrame, capacity: int = 1024, order: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
@@ -73,6 +73,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, order: Sequence[str] = ("doc_i
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces don't have a length from 1 to {capacity}")
 
+    # A size splits at most two stretches of sequences, so the plan's length is bounded by the capacity alone.
     plan = np.array(plan_runs(histogram), np.int64).reshape(-1, len(Run._fields))
     runs = spark.createDataFrame(pa.table(dict(zip(Run._fields, plan.T))))
     ranked = number_rows(sized, [*(f"key_{number}" for number in range(len(order))), "id"], "rank", by=["size"])

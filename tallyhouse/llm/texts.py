@@ -6,13 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 MEGABYTE = 1 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(name: str = "text") -> Column:
     """The column as valid UTF-8, with null read as the empty text."""
@@ -24,12 +26,30 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
 
 
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` for tables of texts."""
+    _limit_batches(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches to 8 MiB, unless the session has a limit of its own.
+
+    The JVM and the Python worker both hold several copies of a batch, outside the memory that Spark manages.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 8 * MEGABYTE)
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = MEGABYTE) -> Iterator[pa.RecordBatch]:
     """The rows in non-empty slices, each with at most ``size`` bytes of ``text`` before its last row."""
     for batch in batches:
         stretches = buffers(batch["text"])[1][:-1] // size
         for first, end in pairwise([*np.flatnonzero(np.diff(stretches, prepend=-1)), len(batch)]):
             yield batch.slice(first, end - first)
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(
@@ -42,7 +62,7 @@ def map_slices(
         for rows in slices(batches, size):
             yield pa.record_batch(list(function(rows)), schema=fields)
 
-    return df.mapInArrow(apply, schema)
+    return map_batches(df, apply, schema)
 
 
 def text_function(
@@ -55,6 +75,7 @@ def text_function(
         parts = slices([pa.record_batch({"text": texts})], size)
         return pa.concat_arrays([pa.array([], kind), *(pa.array(function(p["text"].to_pylist()), kind) for p in parts)])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import settings
 from tallyhouse.llm import tokens
-from tallyhouse.llm.texts import ids_and_texts, offsets_of, slices
+from tallyhouse.llm.texts import ids_and_texts, map_batches, offsets_of, slices
 from tallyhouse.operators.sequences import running_totals
 from tallyhouse.sources import folders
 from tallyhouse.workspace import store
@@ -71,9 +71,8 @@ def write_token_files(
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = ids_and_texts(docs).where(F.col("doc_id").isNotNull()).repartitionByRange(*order)
-    shards = ordered.sortWithinPartitions(*order).mapInArrow(
-        write, "shard bigint, file string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
-    )
+    listed = "shard bigint, file string, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint"
+    shards = map_batches(ordered.sortWithinPartitions(*order), write, listed)
     counted = running_totals(store(shards, "shards"), ["shard"], {"start": F.col("n_tokens")})
     return folders.publish(counted.withColumn("start", F.col("start") - F.col("n_tokens")), f"{folder}/manifest")
 

@@ -14,9 +14,9 @@ from tallyhouse.llm.texts import MEGABYTE, binary_array, buffers, offsets_of
 
 ID = np.dtype("<u4")
 END_ID = 2
-SLICE_BYTES = 8 * MEGABYTE
+SLICE_BYTES = 4 * MEGABYTE
 
-_MEMO_BYTES = 32 * MEGABYTE
+_MEMO_BYTES = 24 * MEGABYTE
 _WORDS_PER_CALL = 128
 
 
