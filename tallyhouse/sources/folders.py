@@ -90,24 +90,24 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(table).drop("batch")
 
 
-def publish_batch_by_day(df: DataFrame, table: str, day: str, batch_id: int) -> None:
-    """Like :func:`publish_batch`, for a table that is partitioned by the date column ``day`` first.
+def publish_partitions(df: DataFrame, table: str, by: str, batch_id: int) -> None:
+    """Like :func:`publish_batch`, for a table that is partitioned by the date column ``by`` first.
 
-    The days appear one by one, so a batch is only whole once the call has returned.
+    The partitions appear one by one, so a batch is only whole once the call has returned.
     """
     spark, staging = df.sparkSession, f"{table}/_staging/{uuid.uuid4().hex}"
-    df.hint("rebalance", day).write.parquet(staging, partitionBy=day)
+    df.hint("rebalance", by).write.parquet(staging, partitionBy=by)
     for partition in children(spark, staging):
         if not exists(spark, target := f"{table}/{partition}/batch={batch_id}"):
             make_folder(spark, f"{table}/{partition}")
             move(spark, f"{staging}/{partition}", target)
 
 
-def read_days(
-    spark: SparkSession, table: str, schema: StructType, day: str, days: Iterable[str], before_batch: int
+def read_partitions(
+    spark: SparkSession, table: str, schema: StructType, by: str, dates: Iterable[str], before_batch: int
 ) -> DataFrame:
-    """The ``schema`` columns of what :func:`publish_batch_by_day` has appended for some ``days`` in earlier batches."""
-    partitions = sorted({f"{day}={each}" for each in days}.intersection(children(spark, table)))
+    """The ``schema`` columns of what :func:`publish_partitions` has appended for some ``dates`` in earlier batches."""
+    partitions = sorted({f"{by}={each}" for each in dates}.intersection(children(spark, table)))
     if not partitions:
         return empty_table(spark, schema)
     reader = spark.read.schema(StructType([*schema]).add("batch", "long")).option("basePath", table)

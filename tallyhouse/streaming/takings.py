@@ -30,7 +30,7 @@ def update_daily_totals(feed: DataFrame, output: str, lateness: timedelta = time
     A row with a gap is ``invalid``, and one loaded more than ``lateness`` after it was paid is ``late``. Both go to
     ``output/quarantine`` with their number of ``copies``. Of the others, each payment counts once.
 
-    The counted payments are kept in ``output/payments``, by day, and a batch reads only the days that it touches.
+    The counted payments are kept in ``output/payments``, by week, and a batch reads only the days that it touches.
     Nothing is forgotten or held in memory, so neither the order of the files nor the size of the batches matters.
     """
     spark, counted = feed.sparkSession, f"{output}/payments"
@@ -39,14 +39,12 @@ def update_daily_totals(feed: DataFrame, output: str, lateness: timedelta = time
     def handle(batch: DataFrame, batch_id: int) -> None:
         deliveries = materialize(_deliveries(batch, lateness))
         on_time = deliveries.where(F.col("reason").isNull()).select(*PAYMENT, "paid_on")
-        days = on_time.agg(F.collect_set(F.col("paid_on").cast("string"))).first()[0]
-        known = folders.read_days(spark, counted, on_time.drop("paid_on").schema, "paid_on", days, batch_id)
-        new = materialize(on_time.join(known, list(PAYMENT), "left_anti"))
+        new = materialize(on_time.join(_counted_before(on_time, counted, batch_id), list(PAYMENT), "left_anti"))
         set_aside = deliveries.where(F.col("reason").isNotNull()).drop("paid_on")
         run_together(
             spark,
             [
-                lambda: folders.publish_batch_by_day(new, counted, "paid_on", batch_id),
+                lambda: folders.publish_partitions(new.withColumn("week", _week()), counted, "week", batch_id),
                 lambda: folders.publish_batch(set_aside, f"{output}/quarantine", batch_id),
                 lambda: table.merge(f"batch-{batch_id}", _totals_after(deliveries, new, table)),
             ],
@@ -68,6 +66,17 @@ def _deliveries(batch: DataFrame, lateness: timedelta) -> DataFrame:
     return counted.agg(F.count("*").alias("copies")).withColumn("paid_on", day_of("paid_at"))
 
 
+def _week() -> Column:
+    return F.trunc("paid_on", "week")
+
+
+def _counted_before(payments: DataFrame, counted: str, batch_id: int) -> DataFrame:
+    """What earlier batches added to the table ``counted`` for the days of these ``payments``."""
+    days, weeks = payments.agg(F.collect_set(F.unix_date("paid_on")), F.collect_set(_week().cast("string"))).first()
+    stored = folders.read_partitions(payments.sparkSession, counted, payments.schema, "week", weeks, batch_id)
+    return stored.where(F.col("paid_on").isin([F.date_from_unix_date(F.lit(day)) for day in days]))
+
+
 def _totals_after(deliveries: DataFrame, new: DataFrame, table: KeyedTable) -> DataFrame:
     """The totals of the days that a batch touches: its ``new`` payments, other ``deliveries``, and the stored ones."""
 
