@@ -10,6 +10,7 @@ Facts about a bucket, a shingle or a group of copies are aggregated and stored b
 of such a join are then plain shuffles, in which adaptive execution splits a hot key over many tasks.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -25,8 +26,8 @@ from tallyhouse.operators.graph import contract
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.workspace import store
 
-# A shingle that calls for more comparisons than this is dealt out over several tasks.
-_COMPARISONS_PER_PIECE = 1 << 18
+# The nodes that share a shingle are compared in tiles of about this many from each side.
+_TILE_NODES = 1024
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, miss_rate: float = 1e-7) -> DataFrame:
@@ -174,13 +175,13 @@ def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
     prefixes = store(ranked.where(_suffices(F.col("left"), F.col("size"), F.col("left"), least)), "prefixes")
 
     groups = prefixes.groupBy("shingle", "label").agg(F.count("*").alias("count"), F.min("size").alias("size"))
-    comparisons = (F.sum("count") - F.max("count")) * F.sum("count").cast("double")
-    most_pieces = F.lit(settings.shuffle_partitions(sets.sparkSession))
-    pieces = F.least(F.ceil(comparisons / _COMPARISONS_PER_PIECE), most_pieces)
     mains = groups.groupBy("shingle").agg(
-        F.max_by("label", "count").alias("main"), F.min("size").alias("smallest"), pieces.alias("pieces")
+        F.max_by("label", "count").alias("main"),
+        F.min("size").alias("smallest"),
+        F.sum("count").alias("everyone"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    hopeful = prefixes.join(store(mains.where(F.col("pieces") > 0), "mains"), "shingle")
+    hopeful = prefixes.join(store(mains.where(F.col("outsiders") > 0), "mains"), "shingle")
     hopeful = hopeful.where(_suffices(F.col("left"), F.col("size"), F.col("smallest"), least))
     return _across_groups(store(hopeful.join(sets.select("node", "parities"), "node"), "hopeful"), least)
 
@@ -188,18 +189,27 @@ def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
 def _across_groups(hopeful: DataFrame, least: Fraction) -> DataFrame:
     """The pairs with a common ``shingle`` that neither their places nor their parities rule out.
 
-    Every pair has an end outside the shingle's ``main`` group, so that group is never joined with itself.
+    Every pair has an end outside the shingle's ``main`` group, so that group is never joined with itself. A common
+    shingle's comparisons are cut into a grid of tiles, up to one for each partition.
     """
-
-    def side(rows: DataFrame, end: str, piece: Column) -> DataFrame:
-        facts = [F.col(name).alias(f"{name}_{end}") for name in ("label", "size", "left", "parities")]
-        return rows.select("shingle", piece.alias("piece"), F.col("node").alias(end), *facts)
-
-    outsiders = side(hopeful.where("label != main"), "a", F.pmod(F.xxhash64("node"), "pieces") + 1)
-    everyone = side(hopeful, "b", F.explode(F.sequence(F.lit(1), "pieces")))
-    # A piece is little data but much work, so Spark must not merge these partitions by their size.
-    spread = outsiders.repartition(settings.shuffle_partitions(hopeful.sparkSession), "shingle", "piece")
-    pairs, sizes = spread.join(everyone, ["shingle", "piece"]), (F.col("size_a"), F.col("size_b"))
+    longest_side = math.isqrt(settings.shuffle_partitions(hopeful.sparkSession)) + 1
+
+    def strips(count: str) -> Column:
+        return F.least(F.ceil(F.col(count) / _TILE_NODES), F.lit(longest_side))
+
+    def side(rows: DataFrame, end: str, own: str, other: str) -> DataFrame:
+        return rows.select(
+            "shingle",
+            (F.pmod(F.xxhash64("node"), strips(own)) + 1).alias(f"strip_of_{own}"),
+            F.explode(F.sequence(F.lit(1), strips(other))).alias(f"strip_of_{other}"),
+            F.col("node").alias(end),
+            *[F.col(name).alias(f"{name}_{end}") for name in ("label", "size", "left", "parities")],
+        )
+
+    outsiders = side(hopeful.where("label != main"), "a", "outsiders", "everyone")
+    everyone = side(hopeful, "b", "everyone", "outsiders")
+    pairs = outsiders.join(everyone, ["shingle", "strip_of_outsiders", "strip_of_everyone"])
+    sizes = F.col("size_a"), F.col("size_b")
     differing = sum(
         F.bit_count(F.get("parities_a", word).bitwiseXOR(F.get("parities_b", word))) for word in range(PARITY_WORDS)
     )

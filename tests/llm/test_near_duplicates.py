@@ -39,7 +39,7 @@ def test_groups_match_all_pairs(spark, any_scale):
 
 def test_no_link_is_lost_when_all_documents_fall_in_one_bucket(spark, monkeypatch):
     monkeypatch.setattr(CirculantMinHash, "for_threshold", lambda *_: CirculantMinHash(bands=1, rows=1, slot_bits=0))
-    monkeypatch.setattr(module, "_COMPARISONS_PER_PIECE", 20)
+    monkeypatch.setattr(module, "_TILE_NODES", 4)
     texts = hard_texts()
     assert_rows(near_duplicates(documents(spark, texts.items())), near_duplicate_rows(texts, Fraction(4, 5)))
 
