@@ -32,7 +32,8 @@ def strip_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source"
 
     Lines end at line feeds, and blank ones always stay. A line on exactly ``min_sites`` sites goes. All rows without a
     site count as one site. A null text stays null and has no lines. Repeated rows and rows with a null ``doc_id`` are
-    cleaned like any other, and an empty table gives no rows.
+    cleaned like any other, and an empty table gives no rows. Texts of any length are read whole, and other columns are
+    ignored.
     """
     return _stripped(docs, min_sites, site, precision).drop("row")
 

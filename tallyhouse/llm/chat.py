@@ -45,7 +45,8 @@ def format_windows(conversations: DataFrame, budget: Budget = Budget(), tokens:
 
     ``tokens`` gives a turn's exact token count where the table has one. A null role or text is empty. Turns with equal
     numbers go by role and text, those without a number last, and repeated rows are turns each. Rows without a
-    ``conv_id`` are left out, and an empty table gives no windows.
+    ``conv_id`` are left out, and an empty table gives no windows. Texts of any length are read whole, and other
+    columns are ignored.
     """
     counted = estimated_tokens(whole_text()) if tokens is None else F.greatest(tokens, F.lit(0))
     turns = conversations.where(F.col("conv_id").isNotNull()).select(

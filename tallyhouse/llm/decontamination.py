@@ -62,7 +62,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     and ``end`` in code points of the stretch that holds them. Of equally good places, a passage takes the first.
 
     Null and empty texts match nothing, on either side. Repeated items, and all without an id, count as one. Repeated
-    documents and those with a null ``doc_id`` get a row each. With an empty benchmark nothing is contaminated.
+    documents and those with a null ``doc_id`` get a row each. With an empty benchmark nothing is contaminated. Texts
+    of any length are read whole, and other columns are ignored.
     """
     matched = _with_matches(docs.select("doc_id", "text"), benchmark, rule)
     return matched.select(

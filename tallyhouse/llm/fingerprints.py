@@ -38,6 +38,7 @@ def fingerprint_documents(docs: DataFrame, syncmers: Syncmers = OF_WORDS) -> Dat
     """Per row: ``doc_id``, ``n_chars`` in code points, and the :func:`fingerprint` of its text.
 
     A null text is empty. Repeated rows and rows with a null ``doc_id`` get a row each; an empty table gives none.
+    Texts of any length are read whole, and other columns are ignored.
     """
     text = whole_text()
     n_chars = F.length(text).cast("bigint")

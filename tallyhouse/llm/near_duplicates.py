@@ -38,7 +38,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5, mis
     chance of about ``miss_rate``, a closer one far less often.
 
     A null, empty or blank text has no shingles and no links. Rows without a ``doc_id`` are left out. Rows that share
-    one are one document, with the largest of their sets. An empty table gives no rows.
+    one are one document, with the largest of their sets. An empty table gives no rows. Texts of any length are read
+    whole, and other columns are ignored.
     """
     return _grouped(docs, threshold, width, miss_rate).drop("n_rows")
 

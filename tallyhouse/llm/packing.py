@@ -26,8 +26,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each row and cut it into pieces: ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids``.
 
-    Only a document longer than ``capacity`` is cut, and all its pieces but the first are full. A null or empty text
-    is the end id alone. Repeated rows and rows with a null ``doc_id`` are cut like any other.
+    Only a document longer than ``capacity`` is cut, and all its pieces but the first are full. A null or empty text is
+    the end id alone. Repeated rows and rows with a null ``doc_id`` are cut like any other. Texts of any length are
+    read whole, and other columns are ignored.
     """
     tokenizer = tokens.read_tokenizer(tokenizer_path)
 

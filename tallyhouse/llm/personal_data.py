@@ -61,7 +61,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     parts up to 255, a card 14 to 19 digits that pass the Luhn check, and a phone number a plus and 10 to 15 digits.
 
     A null or empty text has no spans. Repeated rows and rows with a null ``doc_id`` get a row each, and an empty table
-    gives none.
+    gives none. Texts of any length are read whole, and other columns are ignored.
     """
     spans = text_function(lambda texts: [spans_of(text) for text in texts], _SPANS)
     return docs.select("doc_id", spans(whole_text()).alias("spans"))

@@ -50,7 +50,8 @@ def write_token_files(
     attempts that succeeded. A stopped run can thus be repeated. A folder that has a manifest is refused.
 
     A null or empty text is the end id alone. Repeated ids get a frame each. A row without a ``doc_id`` can't be asked
-    for, and is left out. An empty table gives an empty manifest.
+    for, and is left out. An empty table gives an empty manifest. Texts of any length are read whole, and other columns
+    are ignored.
     """
     spark = docs.sparkSession
     if folders.exists(spark, f"{folder}/manifest"):

@@ -133,7 +133,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id`` and the ``score`` of its text, from 0 to 1.
 
     A null or empty text scores like any text without a hit. Repeated rows and rows with a null ``doc_id`` get a row
-    each, and an empty table gives none.
+    each, and an empty table gives none. Texts of any length are read whole, and other columns are ignored.
     """
     return docs.select("doc_id", _score(model).alias("score"))
 
