@@ -4,7 +4,8 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 so a lost executor costs no finished stage. All stages but the last return the columns that they were given.
 
 Null and empty texts pass the filters and are packed as the end token alone. Rows without a ``doc_id``, and all but
-one of the rows that share one, go with the near copies. Empty tables give an empty result.
+one of the rows that share one, go with the near copies. Texts of any length are read whole, further columns are
+carried along whatever their names, and empty tables give an empty result.
 """
 
 import argparse
