@@ -13,7 +13,10 @@ import numpy as np
 from tallyhouse.llm.texts import offsets_of
 
 _NOISE_TICKETS = 16
-_TOKENS_AT_ONCE = 2048
+# A bias moves by its mean error in a step, as if it had this many more uses without an error.
+_BIAS_DAMPING = 8
+_TOKENS_PER_STEP = 4096
+_TOKENS_PER_PRODUCT = 1024
 
 
 class LogBilinear:
@@ -23,6 +26,8 @@ class LogBilinear:
     """
 
     def __init__(self, counts: np.ndarray, dimensions: int = 16, context: int = 3, seed: int = 0):
+        if dimensions % 2:
+            raise ValueError("dimensions must be even")
         self.context, self._side = context, math.isqrt(len(counts) - 1) + 1
         side, random = self._side, np.random.default_rng(seed)
         within = np.append(counts, np.zeros(side * side - len(counts))).reshape(side, side)
@@ -35,11 +40,11 @@ class LogBilinear:
         self._noise = np.repeat(np.arange(weights.size, dtype=np.int32), tickets.ravel())
         self._log_noise = np.log(tickets.ravel() / (side * _NOISE_TICKETS)).astype(np.float32)
 
-        embeddings = random.normal(0, 0.1, (dimensions, side * side))
-        mixing = np.tile(np.eye(dimensions) / math.sqrt(context), (context, 1, 1))
-        outputs = np.vstack([random.normal(0, 0.1, (dimensions, weights.size)), np.log(shares.ravel())])
-        squared_steps = [np.ones(embeddings.shape[1]), np.ones(dimensions), np.ones(weights.size)]
-        parts = [embeddings, mixing, outputs, *squared_steps]
+        embeddings = random.normal(0, 0.1, (side * side, dimensions))
+        mixing = np.tile(np.eye(dimensions) / math.sqrt(context), (context, 1))
+        outputs = random.normal(0, 0.1, (weights.size, dimensions))
+        squared_slopes = [np.ones(len(table)) for table in (embeddings, mixing, outputs)]
+        parts = [embeddings, mixing, outputs, np.log(shares.ravel()), *squared_slopes]
         self._shapes = [part.shape for part in parts]
         self.state = np.concatenate([part.ravel() for part in parts]).astype(np.float32)
 
@@ -50,49 +55,51 @@ class LogBilinear:
 
         ``histories[k]`` holds the tokens ``k + 1`` places before ``tokens``.
         """
-        embeddings, mixing, outputs, *squared_steps = self._parts()
+        embeddings, mixing, outputs, biases, *squared_slopes = self._parts()
         order, tickets = random.permutation(len(tokens)), self._side * _NOISE_TICKETS
-        for batch in np.array_split(order, -(-len(order) // (2 * _TOKENS_AT_ONCE))):
-            before = histories[:, batch]
-            seen = embeddings.take(before, axis=1).transpose(1, 0, 2)
-            predicted = _with_ones((mixing @ seen).sum(axis=0))
-            real = self._choices(tokens[batch])
+        examples = np.stack([tokens, *histories], axis=1).take(order, axis=0)
+        for batch in np.array_split(examples, -(-len(examples) // _TOKENS_PER_STEP)):
+            before = batch[:, 1:].ravel()
+            seen = embeddings.take(before, axis=0).reshape(len(batch), -1)
+            predicted = seen @ mixing
+            real = self._choices(batch[:, 0])
             drawn = self._noise[real // self._side * tickets + random.integers(tickets, size=(noise, *real.shape))]
             choices = np.vstack([real, *drawn])
 
-            chosen = outputs.take(choices, axis=1)
-            margins = np.einsum("dcb,db->cb", chosen, predicted) - self._log_noise[choices] - math.log(noise)
+            chosen = outputs.take(choices, axis=0)
+            margins = np.einsum("cbd,bd->cb", chosen, predicted) + (biases - self._log_noise)[choices] - math.log(noise)
             errors = -0.5 - 0.5 * np.tanh(0.5 * margins)
             errors[: len(real)] += 1
-            wanted = np.einsum("dcb,cb->db", chosen[:-1], errors)
+            wanted = np.einsum("cbd,cb->bd", chosen, errors)
             slopes = [
-                _sum_by(before, (mixing.transpose(0, 2, 1) @ wanted).transpose(1, 0, 2), embeddings),
-                wanted @ seen.transpose(0, 2, 1) / len(batch),
-                _sum_by(choices, errors * predicted[:, None], outputs),
+                _sum_by_row(before, (wanted @ mixing.T).reshape(len(before), -1)),
+                (np.arange(len(mixing)), seen.T @ wanted / len(batch)),
+                _sum_by_row(choices.ravel(), np.einsum("cb,bd->cbd", errors, predicted).reshape(choices.size, -1)),
             ]
-            for values, slope, squared in zip((embeddings, mixing, outputs), slopes, squared_steps):
-                columns = slope.reshape(-1, len(squared))
-                squared += np.einsum("dv,dv->v", columns, columns) / len(columns)
-                slope *= rate / np.sqrt(squared)
-                values += slope
+            for table, (rows, slope), squared in zip((embeddings, mixing, outputs), slopes, squared_slopes):
+                squared[rows] += np.einsum("rd,rd->r", slope, slope) / slope.shape[1]
+                steps = rate / np.sqrt(squared[rows])
+                table[rows] = table.take(rows, axis=0) + np.einsum("r,rd->rd", steps, slope)
+            uses = np.bincount(choices.ravel(), minlength=len(biases))
+            biases += rate * np.bincount(choices.ravel(), errors.ravel(), len(biases)) / (uses + _BIAS_DAMPING)
 
     def log_probabilities(self, histories: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The natural log of each token's probability after its history. Over all tokens these add up to 1."""
-        embeddings, mixing, outputs = self._parts()[:3]
-        shifted = [np.ascontiguousarray(_with_ones(matrix @ embeddings).T) for matrix in mixing]
-        predicted = sum(table.take(before, axis=0) for table, before in zip(shifted, histories))
-        predicted[:, -1] = 1
+        embeddings, mixing, outputs, biases = self._parts()[:4]
+        # A last column of ones picks up the biases within the same product.
+        options, predicted = np.column_stack([outputs, biases]), np.ones((len(tokens), len(outputs.T) + 1), np.float32)
+        for start in range(0, len(tokens), _TOKENS_PER_STEP):
+            seen = embeddings.take(histories[:, start : start + _TOKENS_PER_STEP].T, axis=0)
+            predicted[start : start + _TOKENS_PER_STEP, :-1] = seen.reshape(len(seen), -1) @ mixing
         total = np.zeros(len(tokens))
         for choices in self._choices(tokens):
-            order = np.argsort((choices // self._side).astype(np.int16), kind="stable")
-            for group, (first, end) in enumerate(pairwise(offsets_of(np.bincount(choices // self._side)))):
-                options = outputs[:, group * self._side : (group + 1) * self._side].T
-                for start in range(first, end, _TOKENS_AT_ONCE // 2):
-                    batch = order[start : min(start + _TOKENS_AT_ONCE // 2, end)]
-                    logits = options @ predicted.take(batch, axis=0).T
-                    logits -= logits.max(axis=0)
-                    own = logits[choices[batch] - group * self._side, np.arange(len(batch))]
-                    total[batch] += own - np.log(np.exp(logits, out=logits).sum(axis=0))
+            groups, places = np.divmod(choices.astype(np.int32), self._side)
+            order = np.argsort(groups.astype(np.int16), kind="stable")
+            for group, (first, end) in enumerate(pairwise(offsets_of(np.bincount(groups)))):
+                for start in range(first, end, _TOKENS_PER_PRODUCT):
+                    batch = order[start : min(start + _TOKENS_PER_PRODUCT, end)]
+                    logits = options[group * self._side : (group + 1) * self._side] @ predicted.take(batch, axis=0).T
+                    total[batch] += logits[places[batch], np.arange(len(batch))] - _log_sum_exp(logits)
         return total
 
     def _choices(self, tokens: np.ndarray) -> np.ndarray:
@@ -103,15 +110,20 @@ class LogBilinear:
         return [self.state[start:end].reshape(shape) for (start, end), shape in zip(bounds, self._shapes)]
 
 
-def _with_ones(vectors: np.ndarray) -> np.ndarray:
-    """A last row of ones, which picks up the outputs' last row as their biases."""
-    return np.vstack([vectors, np.ones(vectors.shape[1], vectors.dtype)])
+def _log_sum_exp(logits: np.ndarray) -> np.ndarray:
+    """Per column. The careful way is only taken where the direct one leaves the range of the floats."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        sums = np.ones(len(logits), np.float32) @ np.exp(logits)
+    return np.log(sums) if 1e-30 < sums.min() and sums.max() < np.inf else np.logaddexp.reduce(logits)
 
 
-def _sum_by(columns: np.ndarray, values: np.ndarray, like: np.ndarray) -> np.ndarray:
-    """A table shaped ``like`` another, with ``values[d, ...]`` added up in row d at their ``columns``."""
-    sums, columns = np.empty_like(like), columns.ravel()
-    for row, addends in zip(sums, values):
-        # `np.add.at` is far slower on arrays that came to the task in a pickle.
-        row[:] = np.bincount(columns, addends.ravel(), len(row))
-    return sums
+def _sum_by_row(rows: np.ndarray, addends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and for each the sum of its ``addends``."""
+    places = np.bincount(rows)
+    distinct = np.flatnonzero(places)
+    # Read as complex numbers, the floats are added two at a time.
+    pairs = addends.view(np.complex64)
+    sums = np.zeros((len(distinct), pairs.shape[1]), np.complex64)
+    places[distinct] = np.arange(len(distinct))
+    np.add.at(sums.ravel(), np.arange(sums.size).reshape(sums.shape).take(places[rows], axis=0).ravel(), pairs.ravel())
+    return distinct, sums.view(np.float32)

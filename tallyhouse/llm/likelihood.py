@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import or_zero
 from tallyhouse.llm.bilinear import LogBilinear
-from tallyhouse.llm.texts import MEGABYTE, ids_and_texts, map_slices, offsets_of, slices, split_words, whole_text
+from tallyhouse.llm.texts import (
+    MEGABYTE,
+    ids_and_texts,
+    map_batches,
+    map_slices,
+    offsets_of,
+    slices,
+    split_words,
+    whole_text,
+)
 from tallyhouse.workspace import store
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
@@ -72,15 +81,16 @@ def fit(
     depends a little on how the rows are partitioned; the counts don't. A null or empty text is the end token alone,
     and repeated rows count each time. An empty table gives a model that knows no word.
     """
-    texts = docs.select(whole_text().alias("text"))
-    words = store(_word_counts(texts), "words")
+    text = whole_text().alias("text")
+    words = store(_word_counts(docs.select(text)), "words")
     vocabulary = _vocabulary(words, n_frequent)
     shares = vocabulary.counts + 1
     shares[_RARE] = vocabulary.n_rare_shares
     network = LogBilinear(shares, dimensions, context)
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     for number, (low, high) in enumerate(list(pairwise(_ROUND_BOUNDS)) * epochs):
-        network.state = _trained_state(network, vocabulary, texts.where((lot >= low) & (lot < high)), number)
+        share = docs.where((lot >= low) & (lot < high)).select(text)
+        network.state = _trained_state(network, vocabulary, share, number)
     return LanguageModel(network, vocabulary, words)
 
 
@@ -89,6 +99,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Both scores are log10 probabilities of the whole text, the first under add-one unigram counts. A null or empty text
     is the end token alone. Repeated rows and rows with a null ``doc_id`` get a row each; an empty table gives none.
+    Texts of any length are read whole, and other columns are ignored.
     """
     network, vocabulary = model.network, model.vocabulary
 
@@ -110,7 +121,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = map_slices(ids_and_texts(docs), score_frequent, f"doc_id bigint, {sums}, rare array<string>", _SLICE_BYTES)
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     # Only rare words are shuffled, so no key of this join is hot.
-    found = scored.select("row", F.explode("rare").alias("word")).join(model.words, "word")
+    found = scored.select("row", F.explode("rare").alias("word")).join(model.words.hint("shuffle_hash"), "word")
     rare = found.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log")
     )
@@ -175,7 +186,8 @@ def _trained_state(network: LogBilinear, vocabulary: Vocabulary, texts: DataFram
             yield _chunk_rows(means)
 
     schema, state = "start bigint, weight bigint, values binary", network.state.copy()
-    for start, _, values in texts.mapInArrow(train, schema).repartition("start").mapInArrow(average, schema).collect():
+    averaged = map_batches(texts, train, schema).repartition("start").mapInArrow(average, schema)
+    for start, _, values in averaged.collect():
         state[start : start + _STATE_CHUNK] = np.frombuffer(values, np.float32)
     return state
 
