@@ -49,12 +49,12 @@ def running_totals(
     # The slice bounds are sampled, so they are frozen before two branches rely on them.
     ranged = df.repartitionByRange(*columns(by), *sort_keys(order))
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    piece, slices = [*by, "_slice"], max(sliced.rdd.getNumPartitions(), 1)
+    piece = [*by, "_slice"]
     own_sums = _window_sums(piece, order, sums, group_totals, through=Window.currentRow)
-    within = sliced.repartitionById(slices, "_slice").withColumns(own_sums)
-    if slices == 1:
-        return within.drop("_slice")
+    if sliced.where(F.col("_slice") > 0).isEmpty():
+        return sliced.coalesce(1).withColumns(own_sums).drop("_slice")
 
+    within = sliced.repartitionById(settings.shuffle_partitions(df.sparkSession), "_slice").withColumns(own_sums)
     outside = {name: f"_outside_{number}" for number, name in enumerate([*sums, *group_totals])}
     carried = _carried_between_slices(
         sliced,
