@@ -27,6 +27,7 @@ from tallyhouse.sources.folders import exists, publish
 from tallyhouse.streaming import balances, takings, workbooks
 from tallyhouse.streaming import queries as stream_queries
 from tallyhouse.streaming.runner import payment_feed
+from tallyhouse.workspace import scratch_space
 
 Options = argparse.Namespace
 
@@ -182,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command in ``arguments``, by default those of the process."""
-    options = build_parser().parse_args(arguments)
-    options.run(build_session(), options).show(options.rows, truncate=60)
+    """Run the command in ``arguments``, by default those of the process, and remove its intermediate tables."""
+    options, spark = build_parser().parse_args(arguments), build_session()
+    with scratch_space(spark):
+        options.run(spark, options).show(options.rows, truncate=60)

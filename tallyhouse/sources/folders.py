@@ -1,11 +1,12 @@
-"""Folders on any file system that Spark can reach. Nothing here deletes or overwrites.
+"""Folders on any file system that Spark can reach. Nothing here overwrites, or deletes what it didn't make.
 
 A table is written under a hidden name and then renamed, so it appears whole or not at all. That takes a file
 system that renames a folder in one step, such as HDFS or a POSIX mount.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder with a random name under ``parent``, which is removed with its content after the ``with`` block."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden. A missing folder has none."""
     system, location = _locate(spark, path)

@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folders import temporary_folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A local property: threads started for a job inherit it, and other jobs of the session don't see it.
+_SCRATCH_SPACE = "tallyhouse.scratchSpace"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -23,9 +29,26 @@ def shared_folder(spark: SparkSession) -> str:
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch folders of a ``with`` block into one new folder, which is removed when the block ends.
+
+    Whatever is needed afterwards must have been written elsewhere by then.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_SPACE)
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        context.setLocalProperty(_SCRATCH_SPACE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_SPACE, outer)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder on shared storage."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new folder on shared storage. It stays unless it is made within a :func:`scratch_space`."""
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_SPACE) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
