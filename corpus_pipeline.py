@@ -19,7 +19,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.folders import publish
 from tallyhouse.sources.reports import ReportFolder
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import scratch_folder
+from tallyhouse.workspace import scratch_folder, scratch_space
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources share, and the documents that had no other."""
+    """Remove the lines that ten or more sources share, and the documents that had no other, except whole articles."""
     return boilerplate.remove_boilerplate(docs)
 
 
@@ -60,12 +60,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the ``documents`` of a data folder.
 
     Each stage's table goes to the folder ``output``, by default a new one on shared storage. Run again on the same
-    ``output``, the pipeline keeps the stages that were finished and does the rest.
+    ``output``, the pipeline keeps the stages that were finished and does the rest. A stage's intermediate tables are
+    removed as soon as its own table is written.
     """
     results = ReportFolder(spark, output or scratch_folder(spark, "corpus"), sf_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = results.table(name, partial(stage, spark, docs, sf_dir))
+        with scratch_space(spark):
+            docs = results.table(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
