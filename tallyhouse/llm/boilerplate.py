@@ -35,21 +35,26 @@ def strip_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source"
     cleaned like any other, and an empty table gives no rows. Texts of any length are read whole, and other columns are
     ignored.
     """
-    return _stripped(docs, min_sites, site, precision).drop("row")
+    return _stripped(docs, min_sites, site, precision).drop("original", "row")
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source", precision: int = 12) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, min_sites: int = 10, site: str = "source", precision: int = 12, article_words: int = 50
+) -> DataFrame:
     """``docs`` with the texts of :func:`strip_boilerplate`, and ``n_chars`` brought up to date if it is there.
 
-    A document that consisted of boilerplate alone is dropped, as is therefore one that ``min_sites`` sites carry whole.
-    One that was null or blank to begin with stays.
+    A document of which nothing would be left is dropped, unless it has ``article_words`` words or more. It is then
+    taken for an article that many sites carry whole, and stays as it is, so that removing copies can keep one of them.
+    A document that was null or blank to begin with stays too.
     """
-    stripped = _stripped(docs, min_sites, site, precision)
-    changed = {"text": F.col("text")}
+    has_own_text = F.col("text").rlike(r"\S")
+    is_article = ~has_own_text & (F.regexp_count("original", F.lit(r"\S+")) >= article_words)
+    is_unchanged = (F.col("n_removed") == 0) | is_article
+    changed = {"text": F.when(is_unchanged, F.col("original")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed["n_chars"] = F.when(F.col("n_removed") > 0, length).otherwise(F.col("row.n_chars"))
-    remaining = stripped.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+        changed["n_chars"] = F.when(is_unchanged, F.col("row.n_chars")).otherwise(length)
+    remaining = _stripped(docs, min_sites, site, precision).where(has_own_text | is_unchanged)
     return remaining.select(*[changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
 
@@ -82,7 +87,10 @@ def _widespread(occurrences: DataFrame, min_sites: int, precision: int) -> DataF
 
 
 def _stripped(docs: DataFrame, min_sites: int, site: str, precision: int) -> DataFrame:
-    """The columns of :func:`strip_boilerplate`, and the original ``row``. Texts are shuffled once, by document."""
+    """The columns of :func:`strip_boilerplate`, the ``original`` text and the rest of its ``row``.
+
+    Texts are shuffled once, by document.
+    """
     occurrences = store(_occurrences(docs, site), "lines")
     # Stored tables make both sides of a join plain shuffles, in which adaptive execution splits a hot key.
     boilerplate = store(_widespread(occurrences, min_sites, precision), "boilerplate")
@@ -99,5 +107,6 @@ def _stripped(docs: DataFrame, min_sites: int, site: str, precision: int) -> Dat
         F.when(F.col("places").isNull(), F.col("text")).otherwise(cleaned).alias("text"),
         or_zero(F.array_size("lines")).cast("bigint").alias("n_lines"),
         or_zero(F.array_size("places")).cast("bigint").alias("n_removed"),
+        F.col("text").alias("original"),
         "row",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import queries, sql
 from tallyhouse.llm.boilerplate import boilerplate_lines, remove_boilerplate, strip_boilerplate
 from tests.llm.brute_force import stripped_rows
-from tests.llm.corpus import ODD_ROWS, documents, sample_rows
+from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 from tests.support import assert_rows, assert_same, data_folder, run_sql
 
 PAGES = [
@@ -48,6 +48,16 @@ def test_documents_keep_their_columns_unless_nothing_is_left(spark):
     )
 
 
+def test_an_article_that_many_sites_carry_whole_is_not_lost(spark):
+    article, notice = f"{prose(1, 25)}\n{prose(2, 25)}", prose(3, 49)
+    rows = [(n, text, site) for n, text in enumerate([article, notice, f"own words\n{notice}"]) for site in "abc"]
+    docs = documents(spark, rows[:7]).withColumns({"n_chars": F.lit(-1), "original": F.lit("mine")})
+    assert_rows(
+        remove_boilerplate(docs, min_sites=3).select("doc_id", "text", "n_chars", "original"),
+        [*[(0, article, -1, "mine")] * 3, (2, "own words", 9, "mine")],
+    )
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_rows(remove_boilerplate(documents(spark, [])), [])
 
