@@ -1,15 +1,12 @@
 """The stages remove what was planted and nothing else. All texts, the insults too, are made up."""
 
-from pathlib import Path
-from urllib.parse import urlparse
-
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tallyhouse import workspace
 from tallyhouse.session import SESSION_DEFAULTS
 from tallyhouse.sources.tables import read_table
-from tallyhouse.workspace import shared_folder
 from tests.llm.brute_force import id_bytes, token_ids
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import arrow_table, assert_rows, configured, stopping_before
@@ -26,6 +23,15 @@ def folder_with(spark, tmp_path):
     return write
 
 
+@pytest.fixture
+def own_shared_folder(spark, tmp_path_factory, monkeypatch):
+    """A folder for scratch tables that no other session writes to."""
+    workspace.shared_folder(spark)
+    folder = tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(folder))
+    return folder
+
+
 def test_each_stage_takes_out_its_own_kind_and_the_rest_is_packed(spark, folder_with, tmp_path_factory):
     clean = {doc_id: prose(doc_id, 80) for doc_id in range(100, 200)}
     footed = [(doc_id, f"{text}\nAll rights reserved.", f"site {doc_id % 20}") for doc_id, text in clean.items()]
@@ -55,13 +61,13 @@ def test_each_stage_takes_out_its_own_kind_and_the_rest_is_packed(spark, folder_
     assert sum(len(row.ids) for row in sequences) == sum(map(len, joined.values()))
 
 
-def test_one_copy_of_a_syndicated_article_is_packed_and_no_scratch_table_is_left(spark, folder_with, tmp_path_factory):
+def test_one_copy_of_a_syndicated_article_is_packed_and_no_scratch_table_is_left(
+    spark, folder_with, own_shared_folder, tmp_path_factory
+):
     copies = [(doc_id, f"{prose(1, 40)}\n{prose(2, 40)}", f"site {doc_id}") for doc_id in range(5, 25)]
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.rglob("*.parquet"))
     packed = corpus_pipeline.run(spark, folder_with(copies, [], []), str(tmp_path_factory.mktemp("out")))
     assert_rows(packed.select("doc_id", "ids"), [(5, id_bytes(token_ids(copies[0][1])))])
-    assert set(shared.rglob("*.parquet")) == before
+    assert list(own_shared_folder.iterdir()) == []
 
 
 def test_empty_tables_give_no_sequences(spark, folder_with):
