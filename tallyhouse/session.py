@@ -1,8 +1,9 @@
 """The Spark session of the command-line jobs, and ways to hand work to a session."""
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -24,6 +25,19 @@ def build_session(name: str = "tallyhouse") -> SparkSession:
     return spark
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a ``with`` block, those of ``options`` that the session doesn't set itself."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, options[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 4) -> list[T]:
     """Run independent steps concurrently, so that one's last stage doesn't leave the cluster idle.
 

@@ -23,7 +23,7 @@ def _backfill_payments(spark: SparkSession, data_dir: str, output: str, job: Cal
     def write(payments: DataFrame, folder: str) -> None:
         payments.write.parquet(folder, partitionBy="wave")
 
-    replay(spark, data_dir, "loan_payments", "loaded_at", output, write, lambda feed: job(payment_feed(spark, feed)))
+    replay(spark, data_dir, "loan_payments", "loaded_at", output, write, payment_feed, job)
 
 
 def stream_payment_daily_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,8 +49,9 @@ def stream_ledger_workbooks(spark: SparkSession, data_dir: str, output: str | No
     def write(archive: DataFrame, folder: str) -> None:
         restore_workbooks(archive, folder, under=F.concat(F.lit("wave="), "wave"))
 
-    def update(inbox: str) -> None:
-        workbooks.update_branch_revenue(spark, inbox, output)
+    def update(feed: DataFrame) -> None:
+        workbooks.update_branch_revenue(spark, feed, output)
 
-    replay(spark, data_dir, "ledger_workbooks", "file_id", output, write, update)
+    open_feed = workbooks.workbook_feed
+    replay(spark, data_dir, "ledger_workbooks", "file_id", output, write, open_feed, update, order_matters=False)
     return workbooks.branch_revenue(workbooks.revenue_table(spark, output))

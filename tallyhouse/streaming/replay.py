@@ -21,29 +21,39 @@ def replay(
     arrival: str,
     output: str,
     write: Callable[[DataFrame, str], None],
-    job: Callable[[str], object],
+    open_feed: Callable[[SparkSession, str], DataFrame],
+    job: Callable[[DataFrame], object],
+    order_matters: bool = True,
 ) -> None:
-    """Deliver the table ``name`` to an inbox under ``output`` in waves, and run ``job(inbox)`` after each.
+    """Deliver the table ``name`` to an inbox under ``output`` in waves, and run ``job(feed)`` after each.
 
     The waves follow the non-null column ``arrival``, and there are enough of them that each is about one batch.
     ``write(rows, folder)`` gets all rows once, and puts each under ``folder/wave=<its wave>``. A wave is delivered by
     moving it, so a call that is repeated, after a stop or not, delivers nothing twice.
+
+    Spark lists the whole inbox whenever a stream is opened or started. So ``open_feed(spark, inbox)`` is called once,
+    before the waves, and unless ``order_matters`` their number is fixed and the stream cuts them into batches itself.
     """
 
     def write_waves(rows: DataFrame, folder: str) -> None:
-        waves = -(-folders.size(spark, table_path(data_dir, name)) // settings.max_batch_bytes(spark))
-        write(rows.withColumn("wave", _wave(rows, arrival, max(waves, _FEWEST_WAVES))), folder)
+        batches = -(-folders.size(spark, table_path(data_dir, name)) // settings.max_batch_bytes(spark))
+        waves = max(batches, _FEWEST_WAVES) if order_matters else _FEWEST_WAVES
+        write(rows.withColumn("wave", _wave(rows, arrival, waves)), folder)
 
     pending = restored(spark, data_dir, name, output, write_waves)
     inbox = f"{pending}-delivered"
     folders.make_folder(spark, inbox)
     waiting = folders.children(spark, pending)
-    # Whatever lies beside the waves sorts before them, and so is there when the job first runs.
-    for entry in waiting:
+    waves = [entry for entry in waiting if entry.startswith("wave=")]
+    # Whatever lies beside the waves must be there when the feed is opened.
+    for entry in set(waiting).difference(waves):
         folders.move(spark, f"{pending}/{entry}", f"{inbox}/{entry}")
-        if entry.startswith("wave=") and entry != waiting[-1]:
-            job(inbox)
-    job(inbox)
+    feed = open_feed(spark, inbox)
+    for wave in waves:
+        folders.move(spark, f"{pending}/{wave}", f"{inbox}/{wave}")
+        if wave != waves[-1]:
+            job(feed)
+    job(feed)
 
 
 def _wave(df: DataFrame, arrival: str, waves: int) -> Column:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse import settings
+from tallyhouse.session import temporary_defaults
 
 FEED_SCHEMA = "order_id bigint, paid_at timestamp_ntz, paid_sum decimal(18,2), loaded_at timestamp_ntz"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file once, in batches that ``files_per_batch`` or else the session's limit bounds."""
@@ -30,5 +33,8 @@ def drain(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], Non
     Progress is kept in ``output/_checkpoint``. A batch that was interrupted is handed over again with the
     same id and rows, so ``handle`` must be safe to repeat.
     """
+    spark = stream.sparkSession
     writer = stream.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
-    writer.trigger(availableNow=True).foreachBatch(handle).start().awaitTermination()
+    # By default Spark looks up each file of a batch in a task of its own, and each task sends kilobytes back.
+    with temporary_defaults(spark, {_LISTING_TASKS: str(settings.shuffle_partitions(spark))}):
+        writer.trigger(availableNow=True).foreachBatch(handle).start().awaitTermination()

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse import settings
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import Lookup
 from tallyhouse.plans.ledger import inbox, sales, sheets
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, temporary_defaults
 from tallyhouse.sources import folders
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.streaming.runner import drain, file_stream
@@ -17,24 +18,38 @@ REVENUE_SCHEMA = (
     "report_date date, deals bigint, revenue decimal(28,2)"
 )
 
+# A workbook takes far longer to unpack than to fetch, so listings needn't carry the hosts of its blocks.
+_WITHOUT_LOCATIONS = {"spark.sql.sources.ignoreDataLocality": "true"}
+
 
 def revenue_table(spark: SparkSession, output: str) -> KeyedTable:
     """The stored version and months of each branch. Read it with :func:`branch_revenue`."""
     return KeyedTable(spark, f"{output}/branch_revenue", REVENUE_SCHEMA, ["branch_code"])
 
 
+def workbook_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of :func:`inbox.scan_inbox` for the workbooks that arrive under ``folder``, as a stream."""
+    with temporary_defaults(spark, _WITHOUT_LOCATIONS):
+        return inbox.scan_inbox(file_stream(spark, files_per_batch), folder)
+
+
 def update_branch_revenue(
-    spark: SparkSession, folder: str, output: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str | DataFrame, output: str, files_per_batch: int | None = None
 ) -> KeyedTable:
     """Apply the newly arrived workbooks to the :func:`revenue_table` under ``output``, and return it.
 
     A readable workbook replaces all of its branch's rows if it is a later version than the stored one, so the
     order of arrival doesn't matter. Unreadable ones go to ``output/unreadable`` and change nothing.
+
+    ``source`` is the inbox. A caller that updates again and again saves a listing of it each time by passing its
+    :func:`workbook_feed` instead, which brings its own ``files_per_batch``.
     """
+    feed = source if isinstance(source, DataFrame) else workbook_feed(spark, source, files_per_batch)
     table = revenue_table(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scanned = materialize(batch)
+        # Small files make a partition of every few workbooks, which is too little for the passes after unpacking.
+        scanned = materialize(batch).coalesce(settings.shuffle_partitions(spark))
         run_together(
             spark,
             [
@@ -43,7 +58,8 @@ def update_branch_revenue(
             ],
         )
 
-    drain(inbox.scan_inbox(file_stream(spark, files_per_batch), folder), output, handle)
+    with temporary_defaults(spark, _WITHOUT_LOCATIONS):
+        drain(feed, output, handle)
     return table
 
 
@@ -51,7 +67,8 @@ def _replacements(scanned: DataFrame, table: KeyedTable) -> DataFrame:
     """The monthly rows of the branches whose latest workbook in this batch is newer than the stored one."""
     version = F.struct(*inbox.VERSION)
     stored = table.read().groupBy("branch_code").agg(F.max(version).alias("stored"))
-    arrived = inbox.latest_versions(scanned).join(stored, "branch_code", "left")
+    # The stored versions and the months grow with the branches, so neither is left to be broadcast.
+    arrived = inbox.latest_versions(scanned).join(stored.hint("merge"), "branch_code", "left")
     chosen = Lookup(arrived.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored"), "path")
 
     monthly = (
@@ -61,7 +78,7 @@ def _replacements(scanned: DataFrame, table: KeyedTable) -> DataFrame:
         .agg(F.count("*").alias("deals"), total(F.when(sales.not_overdue(), F.col("deal_sum"))).alias("revenue"))
     )
     # A workbook without any month leaves one undated row, so that its version is remembered.
-    return chosen.rows.join(monthly, "branch_code", "left")
+    return chosen.rows.join(monthly.hint("merge"), "branch_code", "left")
 
 
 def branch_revenue(table: KeyedTable) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import os
 from datetime import date
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,8 @@ import pytest
 from tallyhouse import settings
 from tallyhouse.sources.tables import read_table, table_path
 from tallyhouse.streaming import balances, queries, sql, takings, workbooks
-from tallyhouse.streaming.runner import payment_feed
-from tests.samples import SCHEMAS
+from tallyhouse.streaming.runner import drain, payment_feed
+from tests.samples import SCHEMAS, write_folder
 from tests.spreadsheets import HEADER, workbook
 from tests.support import (
     arrow_table,
@@ -47,6 +48,17 @@ def forget_last_commit(output):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+def tasks_per_stage(spark, action):
+    """Run ``action``, and give the number of tasks in each of its stages, whichever thread started them."""
+    scheduler, tracker = spark.sparkContext._jsc.sc().dagScheduler(), spark.sparkContext.statusTracker()
+    first_job = scheduler.numTotalJobs()
+    action()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, scheduler.numTotalJobs()))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return [stage.numTasks for stage in stages if stage]
+
+
 def test_daily_totals_survive_a_stop_between_their_two_writes(spark, deliver, tmp_path):
     output, payment = tmp_path / "out", (1, "2022-07-01 10:00", 50)
     takings.update_daily_totals(deliver((*payment, "2022-07-01 11:00"), (None, None, 5, "2022-07-01 11:00")), output)
@@ -140,3 +152,45 @@ def test_only_a_newer_readable_workbook_replaces_a_branchs_rows(spark, tmp_path)
     assert_rows(send(5, workbook([HEADER])), [])
     assert_rows(send(4, month("Май 2021", 30)), [])
     assert_rows(spark.read.parquet(f"{output}/unreadable").select("file_id"), [(9,)])
+
+
+def may_workbook(amount):
+    return workbook([HEADER, [None, None, "Май 2021"], [1, amount]])
+
+
+def test_a_batch_does_not_take_a_task_per_workbook(spark, tmp_path):
+    inbox, output, numbers = tmp_path / "inbox", tmp_path / "out", range(100)
+    write_files(inbox, {f"b{n}__2022-08-01T09-00-00__{n}.xlsx": may_workbook(n) for n in numbers})
+    with configured(spark, {"spark.sql.files.minPartitionNum": "2"}):
+        tasks = tasks_per_stage(spark, lambda: workbooks.update_branch_revenue(spark, inbox, output))
+    assert max(tasks) <= settings.shuffle_partitions(spark)
+    revenue = workbooks.branch_revenue(workbooks.revenue_table(spark, output))
+    assert_rows(revenue, [(f"b{n}", "2021-05-01", n, 1, n) for n in numbers])
+
+
+def test_a_workbook_backfill_does_not_list_its_inbox_for_every_batch(spark, tmp_path):
+    files = [(n, f"b{n % 4}", "2022-08-01", may_workbook(n)) for n in range(5)]
+    folder, output = write_folder(tmp_path, ledger_workbooks=files), str(tmp_path / "out")
+    with (
+        configured(spark, {settings.MAX_BATCH_BYTES: "500"}),
+        patch.object(workbooks, "file_stream", wraps=workbooks.file_stream) as opened,
+        patch.object(workbooks, "drain", wraps=drain) as started,
+    ):
+        revenue = queries.stream_ledger_workbooks(spark, folder, output)
+    assert (opened.call_count, started.call_count) == (1, 3)
+    assert len(workbooks.revenue_table(spark, output).labels()) == 5
+    assert_rows(revenue, [(f"b{n % 4}", "2021-05-01", n, 1, n) for n in range(1, 5)])
+
+
+@pytest.mark.parametrize("own, in_force", [(None, "2"), ("7", "7")])
+def test_a_stream_bounds_its_listing_tasks_and_leaves_the_session_as_it_was(spark, deliver, tmp_path, own, in_force):
+    key, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+
+    def stop(batch, batch_id):
+        seen.append(spark.conf.get(key))
+        raise InterruptedError("stopped by the test")
+
+    with configured(spark, {key: own} if own else {}):
+        with pytest.raises(Exception, match="stopped by the test"):
+            drain(deliver((1, "2022-07-01", 5, "2022-07-01")), tmp_path, stop)
+        assert (seen, spark.conf.get(key, None)) == ([in_force], own)
