loan_payment_reversals: read the booked payments once

Symptom: The job read all booked payments three times and shuffled them twice, though reversals concern few of them, and it joined reversals to their originals twice.
Evidence: On 0.06 GB (3.8 million journal rows) it read 24,248,880 rows, with 400 MB of shuffle written and 401 MB read, 644 CPU seconds a GB and 84 MB in the largest task.
Fix: Reversals are stored in files of their own. One pass writes the unaffected payments straight to the cleared table and sets the rest aside; only those are paired, once, and cleared. All four tables keep their rows and columns.
Effect: at 1 GB of input CPU 632 -> 637 s, shuffle 3.56 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2470 -> 2622 s, shuffle 27.63 -> 22.10 GB, spill 0.00 -> 0.00 GB, read 19.80 -> 11.96 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 583 -> 582 s, shuffle 3.30 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 1.92 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -123,14 +123,27 @@ def loan_payment_reversals(spark: SparkSession, data_dir: str, output: str | Non
     """Whether each negative payment reverses another. Also writes the payments and arrears without such pairs."""
     report = ReportFolder(spark, output or scratch_folder(spark, "reversals"), data_dir)
     journal = read_table(spark, data_dir, "loan_payment_journal")
-    payments = report.table("booked_payments", lambda: reversals.booked_payments(journal))
-    paired = report.table("reversals", lambda: reversals.pair_reversals(payments))
-    cleared = report.table("cleared_payments", lambda: reversals.cleared_payments(payments, paired))
+
+    def paired(payments: DataFrame) -> DataFrame:
+        return report.table("reversals", lambda: reversals.pair_reversals(payments))
+
+    # With the reversals in files of their own, a scan for them skips all other files.
+    booked = report.split_table(
+        "booked_payments",
+        lambda: reversals.booked_payments(journal).withColumn("is_reversal", reversals.is_reversal()),
+        flag="is_reversal",
+    )
+    cleared = report.split_table(
+        "cleared_payments",
+        lambda: reversals.with_involvement(booked),
+        flag="is_involved",
+        revise=lambda involved: reversals.cleared_payments(involved, paired(involved)),
+    )
     orders, plan = (read_table(spark, data_dir, name) for name in ("loan_orders", "loan_plan"))
     book = LoanBook(orders=orders, plan=plan, payments=cleared).through(AS_OF)
     wanted = ["order_id", "plan_at", "shortfall"]
     report.table("cleared_overdue", lambda: assessed(book).where("is_overdue").select(*wanted))
-    return paired
+    return paired(booked)
 
 
 def loan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Bounced payments: pairing each reversal in the bank's journal with the payment that it undoes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
@@ -15,6 +15,24 @@ def booked_payments(journal: DataFrame) -> DataFrame:
     return journal.select(*JOURNAL_COLUMNS).distinct()
 
 
+def is_reversal() -> Column:
+    """Whether a payment is negative, and so is meant to undo another."""
+    return F.col("paid_sum") < 0
+
+
+def with_involvement(payments: DataFrame) -> DataFrame:
+    """Add ``is_involved``: true for the reversals, and for the payments whose id a reversal has or names.
+
+    No other payment has a bearing on :func:`pair_reversals`, and :func:`cleared_payments` keeps them all.
+    """
+    ids = payments.where(is_reversal()).select(_both_ids()).distinct().withColumn("is_involved", F.lit(True))
+    return payments.join(ids, "payment_id", "left").withColumn("is_involved", F.coalesce("is_involved", is_reversal()))
+
+
+def _both_ids() -> Column:
+    return F.explode(F.array("payment_id", "reverses_id")).alias("payment_id")
+
+
 def pair_reversals(payments: DataFrame) -> DataFrame:
     """Each negative one of the :func:`booked_payments`, with a ``verdict`` on the payment that it names.
 
@@ -22,12 +40,12 @@ def pair_reversals(payments: DataFrame) -> DataFrame:
     and no later. Of the reversals that fit one original, the earliest is ``paired`` and gets ``original_paid_at`` and
     ``days_to_reversal``; the others are ``already_reversed``. ``payments`` is read twice.
     """
-    reversals = materialize(payments.where(F.col("paid_sum") < 0))
+    reversals = materialize(payments.where(is_reversal()))
     original = F.struct("order_id", "paid_at", "paid_sum").alias("original")
     named = payments.select(F.col("payment_id").alias("reverses_id"), original).join(
         reversals.select("reverses_id").distinct(), "reverses_id"
     )
-    compared = Lookup(named, "reverses_id").join(reversals)
+    compared = materialize(Lookup(named, "reverses_id").join(reversals))
 
     fits = (
         (F.col("original.order_id") == F.col("order_id"))
@@ -56,6 +74,5 @@ def pair_reversals(payments: DataFrame) -> DataFrame:
 
 def cleared_payments(payments: DataFrame, reversals: DataFrame) -> DataFrame:
     """``payments`` without both sides of each pair from :func:`pair_reversals`. Unpaired reversals stay."""
-    pairs = reversals.where(F.col("verdict") == "paired")
-    sides = pairs.select(F.explode(F.array("payment_id", "reverses_id")).alias("payment_id"))
+    sides = reversals.where(F.col("verdict") == "paired").select(_both_ids())
     return payments.join(sides, "payment_id", "left_anti")

@@ -7,10 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import run_together
+from tallyhouse.session import run_together, temporary_defaults
 from tallyhouse.sources import folders
 from tallyhouse.workspace import store
 
+# A task sorts its rows by partition once it has this many files open. With two partitions it never does.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 class ReportFolder:
     """One Parquet table per output, all computed from one state of the ``source`` with one set of ``options``.
@@ -35,6 +38,34 @@ class ReportFolder:
             return self.spark.read.parquet(path)
         return folders.publish(build(), path)
 
+    def split_table(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        flag: str,
+        revise: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Like :meth:`table`, with files of their own for the rows whose column ``flag`` is true. It isn't stored.
+
+        ``revise`` gets those rows and gives the ones to store in their place. However often it reads them, the
+        table is computed once and its other rows are not read again.
+        """
+
+        def write(path: str) -> None:
+            df = build().fillna(False, [flag])
+            with folders.temporary_folder(self.spark, f"{self.path}/_staging") as parts:
+                with temporary_defaults(self.spark, _WITHOUT_SORTING):
+                    df.write.parquet(parts, mode="append", partitionBy=flag)
+                flagged, others = f"{parts}/{flag}=true", f"{parts}/{flag}=false"
+                # Spark makes no folder for a part without rows.
+                folders.make_folder(self.spark, flagged)
+                folders.make_folder(self.spark, others)
+                folders.move(self.spark, others, path)
+                rows = self.spark.read.schema(df.drop(flag).schema).parquet(flagged)
+                (revise(rows) if revise else rows).write.parquet(path, mode="append")
+
+        return self.spark.read.parquet(self.folder(name, write))
+
     def folder(self, name: str, write: Callable[[str], None]) -> str:
         """The path of the subfolder ``name``; ``write`` is called to fill a new folder only if it isn't there yet."""
         folders.publish_folder(self.spark, f"{self.path}/{name}", write)

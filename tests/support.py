@@ -2,6 +2,8 @@
 
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -84,6 +86,22 @@ def stopping_before(target: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """How many rows the jobs of a ``with`` block have ``read`` from files and ``shuffled``, once it has ended."""
+    context, group, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        counters = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        rows.update(read=counters.inputRecords(), shuffled=counters.shuffleWriteRecords())
+
+
 def write_files(folder: Path, files: Mapping[str, str | bytes]) -> None:
     """Write each content, exactly as given, under its relative path."""
     for name, content in files.items():
