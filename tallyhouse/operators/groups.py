loan_key_audit: shuffle rows once, by loan

Symptom: Each table was shuffled by whole row, then by key, then by loan. Keys are nearly unique, so the rows hardly shrank from step to step.
Evidence: On 0.07 GB it wrote 262 MB of shuffle and read 265 MB, with 323 CPU seconds a GB, 101 MB in the largest task and 7,135,273 rows read.
Fix: Rows are shuffled once by loan and sorted, which serves the copies, the keys and the join with the known loans. A count over the id column first finds crowded partitions; only their rows take the three steps, so a huge loan or key still never fills one task. Nothing is broadcast for it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 394 -> 349 s, shuffle 2.88 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.39 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 738 -> 110 MB; at 6 GB of input CPU 1822 -> 869 s, shuffle 17.77 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 8.35 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 1208 -> 403 MB; with hot keys, at 1 GB of input CPU 382 -> 416 s, shuffle 2.70 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.55 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 738 -> 201 MB.

@@ -5,9 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse import settings
 from tallyhouse.functions.columns import column
 from tallyhouse.operators.joins import Lookup
 
+# A shuffle partition is crowded when it holds more than this many times the mean number of rows.
+_CROWDED = 1.5
+
 
 def with_group_aggregates(
     df: DataFrame, key: str, aggregates: Mapping[str, Column], having: Column | None = None
@@ -20,6 +24,22 @@ def with_group_aggregates(
     return Lookup(groups if having is None else groups.where(having), key).join(df, "inner")
 
 
+def gather_by(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows shuffled by ``key``, and the rows left in place because they would crowd a task.
+
+    All rows of a key are in the same part. Steps per key need no further shuffle on the first; reduce the second
+    before its keys meet. Runs a job over the ``key`` column, which returns one count per shuffle partition. If none
+    is crowded, the optimizer drops whatever is built on the second part.
+    """
+    spark = df.sparkSession
+    partitions = settings.shuffle_partitions(spark)
+    partition = F.pmod(F.hash(column(key)), F.lit(partitions))
+    sizes = dict(df.groupBy(partition).count().collect())
+    most_rows = max(_CROWDED * sum(sizes.values()) / partitions, settings.max_group_rows(spark))
+    is_crowded = partition.isin([number for number, rows in sizes.items() if rows > most_rows])
+    return df.where(~is_crowded).repartition(column(key)), df.where(is_crowded)
+
+
 def last_filled(value: str, position: str) -> Column:
     """An aggregate: the non-null ``value`` at the greatest ``position``."""
     return F.max_by(column(value), F.when(column(value).isNotNull(), column(position)))

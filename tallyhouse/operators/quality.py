@@ -1,13 +1,15 @@
 """Checks to run on a table before trusting it: gaps, keys, repeated rows and unreadable numbers."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_filled, column, columns, fingerprint, or_zero
+from tallyhouse.functions.columns import all_filled, column, columns, differs, fingerprint, or_zero
 from tallyhouse.functions.numbers import is_number
-from tallyhouse.operators.groups import with_group_aggregates
+from tallyhouse.operators.groups import gather_by, with_group_aggregates
 from tallyhouse.operators.joins import union_all
 from tallyhouse.workspace import materialize
 
@@ -52,25 +54,23 @@ def key_audit(df: DataFrame, key: Sequence[str], parents: DataFrame | None = Non
     """One row that says whether ``key`` identifies the rows of ``df``, with exact counts.
 
     ``repeated_rows`` are copies of a whole row, with nulls equal to each other. ``parents`` has one row per
-    known value of the key's first column; ``orphan_rows`` have some other non-null value there.
+    known value of the key's first column; ``orphan_rows`` have some other non-null value there. Runs a job.
     """
     parent, rows = key[0], F.col("rows")
-    versions = df.groupBy(*columns(df.columns)).agg(F.count("*").alias("_copies"))
-    keys = versions.groupBy(*columns(key)).agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
-    # One row per parent keeps the join even, however many rows a parent has.
-    per_parent = keys.groupBy(column(parent)).agg(
-        F.sum(rows).alias("rows"),
-        F.sum("versions").alias("versions"),
-        F.sum(F.when(~all_filled(key), rows)).alias("null_key_rows"),
-        F.count_if(all_filled(key)).alias("distinct_keys"),
-    )
+    # Maps can be grouped but not sorted.
+    if "map<" in df.schema.simpleString():
+        parts = [_count_by_grouping(df, key)]
+    else:
+        gathered, crowded = gather_by(df, parent)
+        parts = [_count_by_sorting(gathered, key), _count_by_grouping(crowded, key)]
     is_orphan = F.lit(False)
     if parents is not None:
-        per_parent = per_parent.join(parents.select(column(parent), F.lit(True).alias("_known")), parent, "left")
+        known = parents.select(column(parent), F.lit(True).alias("_known"))
+        parts = [part.join(known, parent, "left") for part in parts]
         is_orphan = column(parent).isNotNull() & F.col("_known").isNull()
 
     table_rows, distinct_keys = or_zero(F.sum(rows)), or_zero(F.sum("distinct_keys"))
-    return per_parent.agg(
+    return union_all(parts).agg(
         table_rows.alias("table_rows"),
         or_zero(F.sum("null_key_rows")).alias("null_key_rows"),
         distinct_keys.alias("distinct_keys"),
@@ -80,6 +80,37 @@ def key_audit(df: DataFrame, key: Sequence[str], parents: DataFrame | None = Non
     )
 
 
+def _count_by_sorting(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What each row adds to the audit. Sorted within their parent, equal keys and equal rows are neighbours."""
+    others = [name for name in df.columns if name not in key]
+    in_order = Window.partitionBy(column(key[0])).orderBy(*columns([*key, *others]))
+
+    def is_first_with_its(names: Sequence[str]) -> Column:
+        changes = [differs(F.lag(value).over(in_order), value) for value in columns(names)]
+        return reduce(operator.or_, changes, F.row_number().over(in_order) == 1)
+
+    return df.select(
+        column(key[0]),
+        F.lit(1).alias("rows"),
+        is_first_with_its(df.columns).cast("int").alias("versions"),
+        (~all_filled(key)).cast("int").alias("null_key_rows"),
+        (all_filled(key) & is_first_with_its(key)).cast("int").alias("distinct_keys"),
+    )
+
+
+def _count_by_grouping(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What each parent adds to the audit. It takes three shuffles, which stay even however many rows a parent has."""
+    rows = F.col("rows")
+    versions = df.groupBy(*columns(df.columns)).agg(F.count("*").alias("_copies"))
+    keys = versions.groupBy(*columns(key)).agg(F.sum("_copies").alias("rows"), F.count("*").alias("versions"))
+    return keys.groupBy(column(key[0])).agg(
+        F.sum(rows).alias("rows"),
+        F.sum("versions").alias("versions"),
+        F.sum(F.when(~all_filled(key), rows)).alias("null_key_rows"),
+        F.count_if(all_filled(key)).alias("distinct_keys"),
+    )
+
+
 def repeated_rows(df: DataFrame, row_id: str, carried: Sequence[str] = ()) -> DataFrame:
     """The rows that equal one with a smaller ``row_id`` in every other column, nulls included.
 

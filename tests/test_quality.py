@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import cleaning, profiling, quality
-from tests.support import assert_rows, table
+from tests.support import assert_rows, counting_rows, table
 
 
 @pytest.fixture
@@ -27,6 +27,36 @@ def test_a_key_with_a_null_is_not_unique(sheet):
     assert_rows(quality.key_audit(sheet, ["artist(s)_name", "No."]), [(4, 2, 2, False, 0, 0)])
 
 
+def test_a_key_audit_shuffles_each_row_once(spark):
+    rows = table(spark, "loan long, day int, note string", [(number % 1000, number) for number in range(4000)])
+    with counting_rows(spark) as counted:
+        assert_rows(quality.key_audit(rows, ["loan", "day"]), [(4000, 0, 4000, True, 0, 0)])
+    assert 4000 <= counted["shuffled"] < 4100
+
+
+@pytest.mark.parametrize(
+    ("crowd", "expected"),
+    [
+        ([], (11, 6, 2, False, 4, 3)),
+        ([(1, 5, "a")] * 50, (61, 6, 2, False, 54, 3)),
+        ([(1, 5, str(number)) for number in range(50)], (61, 6, 2, False, 4, 3)),
+        ([(9, 100 + number) for number in range(50)], (61, 6, 52, False, 4, 53)),
+        ([(None, 100 + number) for number in range(50)], (61, 56, 2, False, 4, 3)),
+    ],
+    ids=["even", "copies", "versions_of_a_key", "unknown_parent", "null_parent"],
+)
+def test_a_key_audit_counts_nulls_copies_and_orphans_however_uneven(spark, any_scale, crowd, expected):
+    keyed = [(1, 5, "a"), (1, 5, None), (1, 5, "a"), (1, 5, None), (9, 5, "a")]
+    gaps = [(None, None), (None, None), (None, 5), (2, None), (9, None, "a"), (9, None, "a")]
+    rows = table(spark, "loan long, day int, note string", [*keyed, *gaps, *crowd])
+    assert_rows(quality.key_audit(rows, ["loan", "day"], table(spark, "loan long", [(1,), (2,), (None,)])), [expected])
+
+
+def test_a_key_audit_compares_maps_though_they_have_no_order(spark):
+    rows = spark.range(3).select(F.lit(1).alias("loan"), F.create_map(F.lit("a"), F.col("id") % 2).alias("tags"))
+    assert_rows(quality.key_audit(rows, ["loan"]), [(3, 0, 1, False, 1, 0)])
+
+
 def test_missing_cells_are_not_listed_as_non_numeric(sheet):
     listed = quality.non_numeric_cells(sheet, ["artist(s)_name", "un`named"], "No.")
     assert_rows(listed, [(1, "artist(s)_name", "A"), (4, "artist(s)_name", "1,021")])

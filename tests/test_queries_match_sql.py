@@ -47,6 +47,7 @@ SIZE_DEPENDENT = [
     "ledger_client_concentration",
     "loan_folder_load",
     "loan_payment_reversals",
+    "loan_key_audit",
     "loan_plan_rescale",
     "loan_reported_lookup",
     "loan_paid_as_of",
