loan_repayment_profile: shuffle schedules and payments once, by loan

Symptom: Schedules and payments were shuffled by loan and day, which barely shrinks them, and again by loan; schedules went a third time to find where they end.
Evidence: On 0.07 GB it wrote 199 MB of shuffle and read 229 MB, with 351 CPU seconds a GB, 291 MB in the largest task and 6,636,299 rows read.
Fix: Rows are shuffled once by loan, and a loan's end and running totals come from windows in the same task. Only crowded partitions are summed per day first, so a huge loan never fills one task. That shuffle keeps the session's partition count, in loan_key_audit too, as merging its partitions raised task memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 411 -> 311 s, shuffle 2.17 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.58 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 1233 -> 272 MB; at 6 GB of input CPU 1782 -> 1109 s, shuffle 13.46 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 9.46 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 927 -> 730 MB; with hot keys, at 1 GB of input CPU 408 -> 347 s, shuffle 1.84 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.72 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 1384 -> 261 MB.

@@ -37,7 +37,8 @@ def gather_by(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     sizes = dict(df.groupBy(partition).count().collect())
     most_rows = max(_CROWDED * sum(sizes.values()) / partitions, settings.max_group_rows(spark))
     is_crowded = partition.isin([number for number, rows in sizes.items() if rows > most_rows])
-    return df.where(~is_crowded).repartition(column(key)), df.where(is_crowded)
+    # Without a number, Spark would merge partitions by their compressed size and give a task far more narrow rows.
+    return df.where(~is_crowded).repartition(partitions, column(key)), df.where(is_crowded)
 
 
 def last_filled(value: str, position: str) -> Column:

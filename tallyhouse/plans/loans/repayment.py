@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse import settings
 from tallyhouse.functions.columns import all_filled, or_zero
 from tallyhouse.functions.dates import day_of, on_day, up_to_day
 from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.operators import series
+from tallyhouse.operators.groups import gather_by
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.sketches import rolling_distinct
 from tallyhouse.plans.loans.book import LoanBook, daily_plan, due_by
@@ -57,51 +59,65 @@ def repayment_profile(book: LoanBook, as_of: date, stages: int = 10) -> DataFram
     It covers the loans whose schedule ended by ``as_of``. A term has ``stages`` equal parts, and one more stage holds
     what came after it. ``lump_loans`` counts the loans with a payment in that very stage that alone covers the total.
     """
-    schedule = daily_plan(book.plan)
-    ends = schedule.groupBy("order_id").agg(F.max("day").alias("last_day"), F.max("due").alias("total"))
-    loans = (
-        book.orders.select("order_id", day_of("put_at").alias("put_on"))
-        .join(ends, "order_id")
+    whole_loan = Window.partitionBy("order_id")
+    due_day = F.when(F.col("due").isNotNull(), F.col("day"))
+    entries = (
+        _entries_by_loan(book, as_of)
+        .join(book.orders.select("order_id", day_of("put_at").alias("put_on")), "order_id")
+        .withColumns({"last_day": F.max(due_day).over(whole_loan), "total": F.max("due").over(whole_loan)})
         .withColumn("term", F.datediff("last_day", "put_on"))
         .where((F.col("term") > 0) & (F.col("total") > 0) & (F.col("last_day") <= on_day(as_of)))
     )
-    payments = (
-        book.payments.where(all_filled(["order_id", "paid_sum"]) & up_to_day(F.col("paid_at"), as_of))
-        .groupBy("order_id", day_of("paid_at").alias("day"))
-        .agg(F.sum("paid_sum").alias("paid"), F.max("paid_sum").alias("largest"))
-    )
+    loan, reached = ["order_id", "term", "total"], F.col("own_stage") <= F.col("stage")
 
     def rounded_up(dividend: Column, divisor: Column) -> Column:
         return F.call_function("div", dividend + divisor - 1, divisor).cast("int")
 
     def mean_share(amount: str) -> Column:
-        return F.avg(or_zero(amount).cast("double") / F.col("total").cast("double"))
+        return F.avg(or_zero(F.when(reached, F.col(amount))).cast("double") / F.col("total").cast("double"))
 
     unbounded = rounded_up(stages * F.datediff("day", "put_on"), F.col("term"))
     own_stage = F.greatest(F.least(unbounded, F.lit(stages + 1)), F.lit(1))
-    loan, reached = ["order_id", "term", "total"], F.col("own_stage") <= F.col("stage")
+    # A stage with entries stands in for the empty ones after it, and a loan's first also for those before it.
+    in_order = Window.partitionBy(*loan).orderBy("own_stage")
+    covered = F.sequence(
+        F.when(F.row_number().over(in_order) == 1, 1).otherwise(F.col("own_stage")),
+        F.lead(F.col("own_stage") - 1, default=stages + 1).over(in_order),
+    )
+    is_lump = (F.col("own_stage") == F.col("stage")) & (F.col("largest") >= F.col("total"))
     return (
-        union_all([schedule, payments])
-        .join(loans, "order_id")
-        .groupBy(*loan, own_stage.alias("own_stage"))
+        entries.groupBy(*loan, own_stage.alias("own_stage"))
         .agg(F.max("due").alias("due"), F.sum("paid").alias("paid"), F.max("largest").alias("largest"))
-        .withColumn("stage", F.explode(F.sequence(F.lit(1), F.lit(stages + 1))))
-        .groupBy(*loan, "stage")
-        .agg(
-            F.max(F.when(reached, F.col("due"))).alias("due"),
-            F.sum(F.when(reached, F.col("paid"))).alias("paid"),
-            F.max(F.when(F.col("own_stage") == F.col("stage"), F.col("largest"))).alias("largest"),
-        )
+        .withColumns({"due": F.max("due").over(in_order), "paid": F.sum("paid").over(in_order), "covered": covered})
+        .withColumn("stage", F.explode("covered"))
         .groupBy(rounded_up(F.col("term"), F.lit(30)).alias("term_months"), "stage")
         .agg(
             F.count("*").alias("loans"),
             mean_share("due").alias("scheduled_share"),
             mean_share("paid").alias("paid_share"),
-            F.count_if(F.col("largest") >= F.col("total")).alias("lump_loans"),
+            F.count_if(is_lump).alias("lump_loans"),
         )
     )
 
 
+def _entries_by_loan(book: LoanBook, as_of: date) -> DataFrame:
+    """Each ``day``'s amount ``due``, and the payments up to ``as_of`` as sums ``paid`` with their ``largest`` part.
+
+    They are shuffled by loan. Where that would crowd a task, a loan's rows are first reduced to one per day.
+    """
+    received = book.payments.where(all_filled(["order_id", "paid_sum"]) & up_to_day(F.col("paid_at"), as_of))
+    dated = received.select("order_id", day_of("paid_at").alias("day"), F.col("paid_sum").alias("paid"))
+    payments, crowded_payments = gather_by(dated, "order_id")
+    plan, crowded_plan = gather_by(book.plan, "order_id")
+    daily_payments = crowded_payments.groupBy("order_id", "day").agg(
+        F.sum("paid").alias("paid"), F.max("paid").alias("largest")
+    )
+    partitions = settings.shuffle_partitions(dated.sparkSession)
+    reduced = union_all([daily_plan(crowded_plan), daily_payments]).repartition(partitions, "order_id")
+    # A union of parts that are partitioned alike needs no further shuffle.
+    return union_all([daily_plan(plan), payments.withColumn("largest", F.col("paid")), reduced])
+
+
 def cure_times(assessed: DataFrame, book: LoanBook, as_of: date) -> DataFrame:
     """For each overdue instalment, never-paying loans included, the first later day on which it was covered.
 

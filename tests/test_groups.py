@@ -22,3 +22,7 @@ def test_even_keys_are_all_gathered(spark):
     with configured(spark, AS_IF_HUGE):
         gathered, crowded = gather_by(spark.range(8000), "id")
         assert (gathered.count(), crowded.count()) == (8000, 0)
+
+
+def test_gathered_partitions_are_not_merged_into_larger_tasks(spark):
+    assert gather_by(spark.range(8000), "id")[0].rdd.getNumPartitions() == 8

@@ -12,7 +12,16 @@ from tallyhouse.plans.loans.queries import read_book
 from tallyhouse.plans.loans.sql import ORDERS_UPSERT_SQL, OVERDUE_SQL
 from tallyhouse.sources.tables import read_table
 from tests.samples import SCHEMAS
-from tests.support import AS_IF_HUGE, assert_rows, assert_same, configured, run_sql, stopping_before, table
+from tests.support import (
+    AS_IF_HUGE,
+    assert_rows,
+    assert_same,
+    configured,
+    counting_rows,
+    run_sql,
+    stopping_before,
+    table,
+)
 
 
 @pytest.fixture
@@ -138,6 +147,39 @@ def test_a_loan_repaid_in_one_sum_at_the_end_of_its_term(spark):
     assert_rows(repayment.repayment_profile(book, date(2022, 12, 8)), expected)
 
 
+def profile_of(spark, **rows):
+    book = LoanBook(**{name: table(spark, SCHEMAS[f"loan_{name}"], rows[name]) for name in rows})
+    return repayment.repayment_profile(book, date(2022, 12, 8))
+
+
+def test_the_repayment_profile_shuffles_each_row_once(spark):
+    orders = [(loan, None, "2022-06-01") for loan in range(500)]
+    entries = [(loan, f"2022-07-0{day}", 100) for day in range(1, 5) for loan in range(500)]
+    with configured(spark, AS_IF_HUGE), counting_rows(spark) as rows:
+        profile_of(spark, orders=orders, plan=entries, payments=entries).collect()
+    assert 4500 <= rows["shuffled"] < 5000
+
+
+@pytest.mark.parametrize("sweeps", [0, 200])
+def test_the_repayment_profile_skips_nulls_counts_repeats_and_fills_empty_stages(spark, any_scale, sweeps):
+    orders = [(loan, None, "2022-06-01") for loan in (1, 2, 3, 4, None)] + [(5, None, None)]
+    plan = [(1, "2022-06-04", 200), (1, "2022-06-04", 200), (1, "2022-06-11", 100), (1, "2022-07-01"), (1, None, 900)]
+    plan += [(2, "2022-06-11", 100), (3, "2022-12-09", 100), *[(loan, "2022-06-11", 100) for loan in (5, 6, None)]]
+    payments = [(1, "2022-06-06", 100), (1, "2022-06-06", 100), (1, "2022-06-09", 200), (1, "2022-06-12", -100)]
+    payments += [(1, None, 50), (1, "2022-06-02"), (1, "2022-12-09", 50), (None, "2022-06-02", 5), (4, "2022-06-02", 5)]
+    payments += [(2, "2022-06-03", 1), (2, "2022-06-03", -1)] * sweeps
+    scheduled = [0.0] * 2 + [0.5] * 7 + [1.0] * 2
+    paid = [0.0] * 4 + [0.5] * 3 + [1.0] * 3 + [0.75]
+    expected = [(1, stage, 2, scheduled[stage - 1], paid[stage - 1], int(stage == 8)) for stage in range(1, 12)]
+    assert_rows(profile_of(spark, orders=orders, plan=plan, payments=payments), expected)
+
+
+def test_a_loan_listed_twice_is_profiled_once_with_its_payments_doubled(spark):
+    entries = [(1, "2022-06-11", 100)]
+    profile = profile_of(spark, orders=[(1, None, "2022-06-01")] * 2, plan=entries, payments=entries)
+    assert_rows(profile.where("stage = 10"), [(1, 10, 1, 1.0, 2.0, 1)])
+
+
 def test_a_refresh_leaves_exactly_the_new_state_and_repeating_it_changes_nothing(spark, messy_folder, tmp_path):
     book, since = read_book(spark, messy_folder), date(2022, 12, 1)
     stored = maintenance.overdue_table(spark, tmp_path / "overdue")

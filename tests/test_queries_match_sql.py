@@ -48,6 +48,7 @@ SIZE_DEPENDENT = [
     "loan_folder_load",
     "loan_payment_reversals",
     "loan_key_audit",
+    "loan_repayment_profile",
     "loan_plan_rescale",
     "loan_reported_lookup",
     "loan_paid_as_of",
